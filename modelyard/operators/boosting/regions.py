@@ -1,0 +1,173 @@
+"""Reducing examples to binned cells and cutting those into regions of bounded size."""
+
+import math
+import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.functions.numeric import finite
+from modelyard.sources.folders import materialise
+
+# A missing value sorts below every number and has bin 0 to itself.
+MISSING = -math.inf
+LOWEST_PRESENT = -sys.float_info.max
+MAX_BINS = 256
+
+ROOT = 1
+MAX_TRUNK_DEPTH = 10
+TARGET_CELLS = 2_500
+MAX_CELLS = 500_000
+BALANCED_SHARE = 0.45
+
+# Trunk nodes are numbered like a heap: node n sends values below its threshold to 2n, others to 2n + 1.
+# A node without a (feature index, threshold) is a region.
+Trunk = dict[int, tuple[int, float]]
+
+
+def depth_of(node: int) -> int:
+    """The depth of a trunk node or region; 0 at the root."""
+    return node.bit_length() - 1
+
+
+def regions_of(trunk: Trunk) -> list[int]:
+    """The regions at the ends of a trunk, in ascending order."""
+    children = {2 * node + side for node in trunk for side in (0, 1)}
+    return sorted((children | {ROOT}) - trunk.keys())
+
+
+def feature_values(features: Sequence[str]) -> list[Column]:
+    """The feature columns as doubles, with null and non-finite values as ``MISSING``."""
+    return [F.coalesce(finite(name).cast("double"), F.lit(MISSING)).alias(name) for name in features]
+
+
+def with_region(rows: DataFrame, vector: str, trunk: Trunk) -> DataFrame:
+    """Add the ``region`` to which the trunk sends each row's ``vector``."""
+    rows = rows.withColumn("region", F.lit(ROOT))
+    for depth in sorted({depth_of(node) for node in trunk}):
+        level = {node: split for node, split in trunk.items() if depth_of(node) == depth}
+        entries = ", ".join(f"{node}, named_struct('index', {index}, 'below', {below!r}D)" for node, (index, below) in level.items())
+        split = F.try_element_at(F.expr(f"map({entries})"), F.col("region"))
+        goes_right = (F.get(vector, split["index"]) >= split["below"]).cast("int")
+        rows = rows.withColumn("region", F.coalesce(2 * F.col("region") + goes_right, "region"))
+    return rows
+
+
+@dataclass(frozen=True)
+class TrainingCells:
+    """``cells`` counts the ``positives`` and ``negatives`` for each ``region`` and array of ``bins``."""
+
+    cells: DataFrame
+    features: tuple[str, ...]
+    edges: np.ndarray
+    trunk: Trunk
+    positives: int
+    negatives: int
+
+    @property
+    def balancing_weight(self) -> float:
+        """The weight at which the positives count as much as the negatives."""
+        return self.negatives / self.positives if self.positives and self.negatives else 1.0
+
+
+def prepare_cells(
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    copies: Column | None = None,
+    max_depth: int = 20,
+    min_child_weight: float = 5.0,
+    target_cells: int = TARGET_CELLS,
+    max_cells: int = MAX_CELLS,
+) -> TrainingCells:
+    """Bin, count and partition examples with a 0 or 1 ``label``, each standing for ``copies`` rows.
+
+    The trunk takes at most half of ``max_depth``. A region that then still has more than ``max_cells``
+    cells gets wider bins until it fits; no example is ever left out.
+    """
+    copies = F.lit(1) if copies is None else copies
+    counts = [F.sum(copies * F.col(label)).alias("positives"), F.sum(copies * (1 - F.col(label))).alias("negatives")]
+    distinct = materialise(examples.groupBy(*feature_values(features)).agg(*counts))
+    shares = F.expr(f"array({', '.join(f'{step / (MAX_BINS - 2)}D' for step in range(1, MAX_BINS - 1))})")
+    positives, negatives, *quantiles = distinct.agg(
+        F.sum("positives"), F.sum("negatives"), *[F.percentile_approx(finite(name), shares) for name in features]
+    ).first()
+    if positives is None:
+        raise ValueError("there are no examples to train on")
+
+    edges = np.full((len(features), MAX_BINS + 1), math.inf)
+    for row, values in zip(edges, quantiles):
+        ends = sorted({LOWEST_PRESENT, *(values or [])})
+        row[: len(ends)] = ends
+    bin_columns = [f"_bin_{index}" for index in range(len(features))]
+    borders = [[MISSING, *np.unique(row).tolist()] for row in edges]
+    binned = Bucketizer(splitsArray=borders, inputCols=list(features), outputCols=bin_columns).transform(distinct)
+    cells = materialise(_merge_like_cells(binned, F.array(*bin_columns).cast("array<short>").alias("bins")))
+
+    # An example's curvature starts at a quarter.
+    cuts, sizes = _grow_trunk(cells, len(features), min(max_depth // 2, MAX_TRUNK_DEPTH), 4 * min_child_weight, target_cells)
+    cells = _widen_bins(with_region(cells, "bins", cuts), sizes, max_cells)
+    trunk = {node: (index, float(edges[index, int(cut)])) for node, (index, cut) in cuts.items()}
+    return TrainingCells(cells, tuple(features), edges, trunk, positives, negatives)
+
+
+def _merge_like_cells(cells: DataFrame, *key: Column | str) -> DataFrame:
+    return cells.groupBy(*key).agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+
+
+def _grow_trunk(cells: DataFrame, width: int, depth: int, min_examples: float, target_cells: int) -> tuple[Trunk, dict[int, float]]:
+    """Split regions level by level on histograms. Returns the cuts in bins and the regions' sizes."""
+    if depth == 0:
+        return {}, {ROOT: cells.count()}
+    cuts, sizes, splitting = {}, {}, [ROOT]
+    for _ in range(depth):
+        if not splitting:
+            break
+        counted = (
+            with_region(cells, "bins", cuts)
+            .filter(F.col("region").isin(splitting))
+            .select("region", "positives", "negatives", F.posexplode("bins").alias("feature", "bin"))
+            .groupBy("region", "feature", "bin")
+            .agg(F.count("*"), F.sum("positives"), F.sum("negatives"))
+            .toArrow()
+        )
+        region, feature, bin_no, *amounts = (column.to_numpy() for column in counted.columns)
+        histograms = np.zeros((len(splitting), width, MAX_BINS, 3))
+        histograms[np.searchsorted(splitting, region), feature, bin_no] = np.column_stack(amounts)
+        for node, histogram in zip(splitting, histograms):
+            sizes[node] = histogram[0, :, 0].sum()
+            if choice := _choose_cut(histogram, min_examples):
+                index, cut, left_cells = choice
+                cuts[node] = (index, cut + 0.5)
+                sizes[2 * node], sizes[2 * node + 1] = left_cells, sizes.pop(node) - left_cells
+        splitting = sorted(node for node, size in sizes.items() if node // 2 in splitting and size > target_cells)
+    return cuts, sizes
+
+
+def _choose_cut(histogram: np.ndarray, min_examples: float) -> tuple[int, int, float] | None:
+    """Of the nearly even cuts, the one that separates the labels best; without any, the most even one."""
+    left = histogram.cumsum(axis=1)
+    sides = np.stack([left, left[:, -1:] - left])
+    cells, positives, examples = sides[..., 0], sides[..., 1], sides[..., 1] + sides[..., 2]
+    evenness = cells.min(axis=0) / cells.sum(axis=0) * (examples.min(axis=0) >= min_examples)
+    purity = (positives**2 / np.maximum(examples, 1)).sum(axis=0)
+    merit = np.where(evenness >= BALANCED_SHARE, 1 + purity, evenness)
+    index, cut = np.unravel_index(merit.argmax(), merit.shape)
+    return (int(index), int(cut), cells[0, index, cut]) if merit[index, cut] > 0 else None
+
+
+def _widen_bins(cells: DataFrame, sizes: dict[int, float], max_cells: int) -> DataFrame:
+    """Merge neighbouring bins in the regions with too many cells. Bin 0, for missing, stays apart."""
+    for width in (2, 4, 8, 16, 32, 64, 128, 256):
+        crowded = [region for region, size in sizes.items() if size > max_cells]
+        if not crowded:
+            break
+        wider = F.expr(f"transform(bins, bin -> cast(ceil(bin / {width}) * {width} as short))")
+        bins = F.when(F.col("region").isin(crowded), wider).otherwise(F.col("bins"))
+        cells = materialise(_merge_like_cells(cells, "region", bins.alias("bins")))
+        sizes = dict(cells.groupBy("region").count().collect())
+    return cells
