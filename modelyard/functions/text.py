@@ -9,6 +9,10 @@ from modelyard.functions.numeric import as_column
 START_TOKEN = "sos"
 END_TOKEN = "eos"
 
+# The ids that no token gets, and how they are written.
+PADDING_ID, PADDING_TOKEN = 0, ""
+UNKNOWN_ID, UNKNOWN_TOKEN = 1, "[UNK]"
+
 # Event names are split at spaces, tabs, line feeds and all ASCII punctuation except the apostrophe.
 EVENT_SEPARATORS = r"[ \t\n\p{Punct}&&[^']]+"
 

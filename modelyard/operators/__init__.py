@@ -1 +1 @@
-"""Reusable DataFrame operators. They take column names as arguments and know no table."""
+"""Reusable DataFrame operators. None of them knows where its input comes from."""

@@ -1,0 +1,48 @@
+"""A light image encoder that imitates a pretrained one, learned from embeddings that the latter has given.
+
+It places new pictures in the pretrained network's embedding space when only the network's outputs are at
+hand and not its weights.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.functions.arrays import unit
+from modelyard.functions.pixels import resize
+from modelyard.operators.images.inference import ImageModel
+from modelyard.operators.images.pictures import describe_pictures
+from modelyard.operators.moments import second_moments, with_ones
+from modelyard.sources.weights import WEIGHTS_FILE, unpack_arrays, write_arrays
+
+COLOUR_LEVELS = 6
+THUMBNAIL_SIDE = 3
+FEATURE_COUNT = COLOUR_LEVELS**3 + 3 * THUMBNAIL_SIDE**2
+
+
+def appearance(picture: np.ndarray) -> np.ndarray:
+    """Which colours a picture holds, with small patches brought out by a square root, and roughly where."""
+    colours = (picture.astype(np.int32) * COLOUR_LEVELS >> 8) @ COLOUR_LEVELS ** np.arange(3)
+    shares = np.bincount(colours.ravel(), minlength=COLOUR_LEVELS**3) / colours.size
+    return np.append(np.sqrt(shares), resize(picture, THUMBNAIL_SIDE, THUMBNAIL_SIDE) / (255 * THUMBNAIL_SIDE))
+
+
+def distil_encoder(images: DataFrame, embeddings: DataFrame, width: int, folder: str, penalty: float = 1.0) -> str:
+    """Fit a ridge regression from appearance to each ``image_id``'s ``embedding``; return its saved file."""
+    examples = describe_pictures(images, appearance, "appearance").join(embeddings, "image_id")
+    moments = second_moments(examples, F.concat(unit("embedding"), "appearance"), width + FEATURE_COUNT)
+    projection = np.linalg.solve(moments[width:, width:] + penalty * np.eye(FEATURE_COUNT + 1), moments[width:, :width])
+    write_arrays(images.sparkSession, folder, {"projection": projection})
+    return f"{folder}/{WEIGHTS_FILE}"
+
+
+def open_distilled(content: bytes) -> ImageModel:
+    """Open what ``distil_encoder`` saved, for ``embed_pictures``."""
+    projection = unpack_arrays(content)["projection"]
+
+    def run(pictures: Sequence[np.ndarray]) -> np.ndarray:
+        return with_ones(np.stack([appearance(picture) for picture in pictures])) @ projection
+
+    return run

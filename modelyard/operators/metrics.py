@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite, first_argmax
 from modelyard.functions.numeric import logistic_loss, ratio_or_zero
-
-PADDING_ID = 0
+from modelyard.functions.text import PADDING_ID
 
 
 def value_counts(rows: DataFrame, column: str) -> DataFrame:

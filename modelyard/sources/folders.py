@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many levels below its file system's root a path lies."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
@@ -96,17 +102,22 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
         stream.close()
 
 
-def write_settings(spark: SparkSession, folder: str, settings: dict) -> None:
-    """Write a folder's settings file. It is written last and so marks the folder as complete."""
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Write one small new file, which appears whole or not at all."""
     with staging_folder(spark, folder) as staged:
-        file_system, location = _locate(spark, f"{staged}/{SETTINGS_FILE}")
+        file_system, location = _locate(spark, f"{staged}/{name}")
         stream = file_system.create(location, False)
         try:
-            stream.write(json.dumps(settings, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not publish(spark, f"{staged}/{SETTINGS_FILE}", f"{folder}/{SETTINGS_FILE}"):
-            raise FileExistsError(f"{folder} already has a {SETTINGS_FILE}")
+        if not publish(spark, f"{staged}/{name}", f"{folder}/{name}"):
+            raise FileExistsError(f"{folder} already has a {name}")
+
+
+def write_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Write a folder's settings file. It is written last and so marks the folder as complete."""
+    write_bytes(spark, folder, SETTINGS_FILE, json.dumps(settings, indent=1).encode())
 
 
 def read_settings(spark: SparkSession, folder: str) -> dict:
