@@ -44,18 +44,6 @@ def first_argmax(values: Column | str) -> Column:
     return F.array_position(values, F.array_max(values)) - 1
 
 
-def log_softmax(logits: Column | str) -> Column:
-    """Log-probabilities from raw scores, shifted by their maximum so that huge scores stay finite."""
-    peaks = F.array_repeat(F.array_max(logits).cast("double"), F.size(logits))
-    shifted = F.zip_with(logits, peaks, lambda logit, peak: logit - peak)
-    return F.aggregate(
-        shifted,
-        F.lit(0.0),
-        lambda running, logit: running + F.exp(logit),
-        lambda mass: F.transform(shifted, lambda logit: logit - F.log(mass)),
-    )
-
-
 def standardise(values: Column | str, epsilon: float = 1e-5) -> Column:
     """Each entry less the array's mean, over the root of its population variance plus ``epsilon``."""
     size = F.size(values)

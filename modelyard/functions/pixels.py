@@ -31,11 +31,15 @@ def resize(picture: np.ndarray, height: int, width: int) -> np.ndarray:
             places = np.clip((np.arange(size) + 0.5) * old / size - 0.5, 0, old - 1)
             before = places.astype(np.int64)
             share = (places - before).reshape((-1,) + (1,) * (2 - axis))
-            picture = picture.take(before, axis) * (1 - share) + picture.take(before + 1, axis, mode="clip") * share
+            picture = (
+                picture.take(before, axis) * (1 - share) + picture.take(before + 1, axis, mode="clip") * share
+            )
     return picture
 
 
-def rotate(picture: np.ndarray, degrees: np.ndarray, heights: np.ndarray, widths: np.ndarray, flipped: np.ndarray) -> np.ndarray:
+def rotate(
+    picture: np.ndarray, degrees: np.ndarray, heights: np.ndarray, widths: np.ndarray, flipped: np.ndarray
+) -> np.ndarray:
     """Turn a picture anticlockwise about its centre onto several black canvases at once.
 
     A ``flipped`` canvas is also turned upside down. Returns the RGB bytes of all their pixels in a row.
@@ -44,13 +48,21 @@ def rotate(picture: np.ndarray, degrees: np.ndarray, heights: np.ndarray, widths
     canvas = np.repeat(np.arange(len(degrees)), heights)
     line = np.arange(len(canvas)) - (np.cumsum(heights) - heights)[canvas]
     down = np.where(flipped[canvas], heights[canvas] - 1 - line, line) - heights[canvas] / 2
-    cos, sin, lengths = np.cos(np.radians(degrees))[canvas], np.sin(np.radians(degrees))[canvas], widths[canvas]
+    cos, sin, lengths = (
+        np.cos(np.radians(degrees))[canvas],
+        np.sin(np.radians(degrees))[canvas],
+        widths[canvas],
+    )
     across = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths / 2, lengths)
 
     # A black frame stands for everything outside the picture.
     framed = np.pad(picture, ((1, 2), (1, 2), (0, 0))).reshape(-1, 3).T.astype(np.float32, order="C")
-    x = np.clip(np.repeat(width / 2 + 1 - sin * down, lengths) + np.repeat(cos, lengths) * across, 0, width + 1)
-    y = np.clip(np.repeat(height / 2 + 1 + cos * down, lengths) + np.repeat(sin, lengths) * across, 0, height + 1)
+    x = np.clip(
+        np.repeat(width / 2 + 1 - sin * down, lengths) + np.repeat(cos, lengths) * across, 0, width + 1
+    )
+    y = np.clip(
+        np.repeat(height / 2 + 1 + cos * down, lengths) + np.repeat(sin, lengths) * across, 0, height + 1
+    )
     column, row = x.astype(np.int64), y.astype(np.int64)
     rightward, downward = (x - column).astype(np.float32), (y - row).astype(np.float32)
     upper, lower = (
@@ -60,9 +72,13 @@ def rotate(picture: np.ndarray, degrees: np.ndarray, heights: np.ndarray, widths
     return to_bytes(upper + (lower - upper) * downward).T
 
 
-def rotate_once(picture: np.ndarray, degrees: float, height: int, width: int, flipped: bool = False) -> np.ndarray:
+def rotate_once(
+    picture: np.ndarray, degrees: float, height: int, width: int, flipped: bool = False
+) -> np.ndarray:
     """``rotate`` for a single canvas."""
-    return rotate(picture, *(np.array([value]) for value in (degrees, height, width, flipped))).reshape(height, width, 3)
+    return rotate(picture, *(np.array([value]) for value in (degrees, height, width, flipped))).reshape(
+        height, width, 3
+    )
 
 
 def paste(canvas: np.ndarray, overlay: np.ndarray, top: int, left: int) -> np.ndarray:

@@ -82,7 +82,9 @@ def request_problem(categories: Sequence[str]) -> Column:
         F.when(fails(F.col("product_category").isin(list(categories))), "unknown product_category")
         .when(fails(method.isin(THRESHOLD, HEADCOUNT)), "unknown list_method")
         .when(fails(F.col("max_recency") >= 0), "max_recency is missing or negative")
-        .when((method == THRESHOLD) & fails(F.col("min_open_prob") >= 0), "min_open_prob is missing or negative")
+        .when(
+            (method == THRESHOLD) & fails(F.col("min_open_prob") >= 0), "min_open_prob is missing or negative"
+        )
         .when((method == HEADCOUNT) & fails(F.col("num_people") >= 0), "num_people is missing or negative")
     )
 
@@ -97,18 +99,31 @@ def answer_requests(requests: DataFrame, customers: DataFrame, key: Sequence[str
     banded = customers.filter(finite("recency").isNotNull()).withColumn("band", F.ceil("open_prob"))
     band = ["product_category", "band"]
     census = banded.groupBy(*band, F.floor("recency").alias("days")).count()
-    above = Window.partitionBy("request_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    above = (
+        Window.partitionBy("request_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    )
     by_threshold = F.col("list_method") == THRESHOLD
     reach = (
         requests.join(census, "product_category")
-        .filter((F.col("days") < F.col("max_recency")) & (~by_threshold | (F.col("band") > F.col("min_open_prob"))))
-        .groupBy("request_id", *band, "max_recency", F.when(~by_threshold, F.col("num_people")).alias("places"))
+        .filter(
+            (F.col("days") < F.col("max_recency"))
+            & (~by_threshold | (F.col("band") > F.col("min_open_prob")))
+        )
+        .groupBy(
+            "request_id", *band, "max_recency", F.when(~by_threshold, F.col("num_people")).alias("places")
+        )
         .agg(F.sum("count").alias("people"))
         .withColumn("ahead", F.coalesce(F.sum("people").over(above), F.lit(0)))
         .filter(F.isnull("places") | (F.col("ahead") < F.col("places")))
     )
-    reached = banded.join(broadcast_if_few(materialise(reach)), band).filter(F.col("recency") < F.col("max_recency"))
-    ranked = _with_list_rank(reached.select("request_id", "places", *customers.columns), [F.desc("open_prob"), *key], ["request_id"])
+    reached = banded.join(broadcast_if_few(materialise(reach)), band).filter(
+        F.col("recency") < F.col("max_recency")
+    )
+    ranked = _with_list_rank(
+        reached.select("request_id", "places", *customers.columns),
+        [F.desc("open_prob"), *key],
+        ["request_id"],
+    )
     return ranked.filter(F.isnull("places") | (F.col("list_rank") <= F.col("places"))).drop("places")
 
 

@@ -50,7 +50,10 @@ def with_region(rows: DataFrame, vector: str, trunk: Trunk) -> DataFrame:
     rows = rows.withColumn("region", F.lit(ROOT))
     for depth in sorted({depth_of(node) for node in trunk}):
         level = {node: split for node, split in trunk.items() if depth_of(node) == depth}
-        entries = ", ".join(f"{node}, named_struct('index', {index}, 'below', {below!r}D)" for node, (index, below) in level.items())
+        entries = ", ".join(
+            f"{node}, named_struct('index', {index}, 'below', {below!r}D)"
+            for node, (index, below) in level.items()
+        )
         split = F.try_element_at(F.expr(f"map({entries})"), F.col("region"))
         goes_right = (F.get(vector, split["index"]) >= split["below"]).cast("int")
         rows = rows.withColumn("region", F.coalesce(2 * F.col("region") + goes_right, "region"))
@@ -90,11 +93,16 @@ def prepare_cells(
     cells gets wider bins until it fits; no example is ever left out.
     """
     copies = F.lit(1) if copies is None else copies
-    counts = [F.sum(copies * F.col(label)).alias("positives"), F.sum(copies * (1 - F.col(label))).alias("negatives")]
+    counts = [
+        F.sum(copies * F.col(label)).alias("positives"),
+        F.sum(copies * (1 - F.col(label))).alias("negatives"),
+    ]
     distinct = materialise(examples.groupBy(*feature_values(features)).agg(*counts))
     shares = F.expr(f"array({', '.join(f'{step / (MAX_BINS - 2)}D' for step in range(1, MAX_BINS - 1))})")
     positives, negatives, *quantiles = distinct.agg(
-        F.sum("positives"), F.sum("negatives"), *[F.percentile_approx(finite(name), shares) for name in features]
+        F.sum("positives"),
+        F.sum("negatives"),
+        *[F.percentile_approx(finite(name), shares) for name in features],
     ).first()
     if positives is None:
         raise ValueError("there are no examples to train on")
@@ -105,21 +113,29 @@ def prepare_cells(
         row[: len(ends)] = ends
     bin_columns = [f"_bin_{index}" for index in range(len(features))]
     borders = [[MISSING, *np.unique(row).tolist()] for row in edges]
-    binned = Bucketizer(splitsArray=borders, inputCols=list(features), outputCols=bin_columns).transform(distinct)
+    binned = Bucketizer(splitsArray=borders, inputCols=list(features), outputCols=bin_columns).transform(
+        distinct
+    )
     cells = materialise(_merge_like_cells(binned, F.array(*bin_columns).cast("array<short>").alias("bins")))
 
     # An example's curvature starts at a quarter.
-    cuts, sizes = _grow_trunk(cells, len(features), min(max_depth // 2, MAX_TRUNK_DEPTH), 4 * min_child_weight, target_cells)
+    cuts, sizes = _grow_trunk(
+        cells, len(features), min(max_depth // 2, MAX_TRUNK_DEPTH), 4 * min_child_weight, target_cells
+    )
     cells = _widen_bins(with_region(cells, "bins", cuts), sizes, max_cells)
     trunk = {node: (index, float(edges[index, int(cut)])) for node, (index, cut) in cuts.items()}
     return TrainingCells(cells, tuple(features), edges, trunk, positives, negatives)
 
 
 def _merge_like_cells(cells: DataFrame, *key: Column | str) -> DataFrame:
-    return cells.groupBy(*key).agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    return cells.groupBy(*key).agg(
+        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
+    )
 
 
-def _grow_trunk(cells: DataFrame, width: int, depth: int, min_examples: float, target_cells: int) -> tuple[Trunk, dict[int, float]]:
+def _grow_trunk(
+    cells: DataFrame, width: int, depth: int, min_examples: float, target_cells: int
+) -> tuple[Trunk, dict[int, float]]:
     """Split regions level by level on histograms. Returns the cuts in bins and the regions' sizes."""
     if depth == 0:
         return {}, {ROOT: cells.count()}
@@ -144,7 +160,9 @@ def _grow_trunk(cells: DataFrame, width: int, depth: int, min_examples: float, t
                 index, cut, left_cells = choice
                 cuts[node] = (index, cut + 0.5)
                 sizes[2 * node], sizes[2 * node + 1] = left_cells, sizes.pop(node) - left_cells
-        splitting = sorted(node for node, size in sizes.items() if node // 2 in splitting and size > target_cells)
+        splitting = sorted(
+            node for node, size in sizes.items() if node // 2 in splitting and size > target_cells
+        )
     return cuts, sizes
 
 

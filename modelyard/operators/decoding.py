@@ -31,7 +31,9 @@ def greedy_decode(prompts: DataFrame, key: str, scores: DataFrame, max_tokens: i
     paths = best.select("context", "token", F.array("next_token").alias("path"))
     for _ in range((max_tokens - 1).bit_length()):
         paths = _doubled(materialise(paths))
-    answers = paths.filter(F.col("token") == START_TOKEN).select("context", F.slice("path", 1, max_tokens).alias("path"))
+    answers = paths.filter(F.col("token") == START_TOKEN).select(
+        "context", F.slice("path", 1, max_tokens).alias("path")
+    )
     path = F.coalesce("path", F.array())
     words = F.array_remove(path, END_TOKEN)
     return salted_join(prompts, answers, ["context"], [key], "left").select(

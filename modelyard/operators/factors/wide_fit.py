@@ -25,7 +25,12 @@ log = logging.getLogger(__name__)
 
 
 def fit_wide_factors(
-    scores: DataFrame, key: str, products: Sequence[str], rank: int = 100, penalty: float = 0.1, sweeps: int = 10
+    scores: DataFrame,
+    key: str,
+    products: Sequence[str],
+    rank: int = 100,
+    penalty: float = 0.1,
+    sweeps: int = 10,
 ) -> FactorModel:
     """Fit a model to one row of scores per ``key``, logging the loss of every sweep.
 
@@ -54,7 +59,9 @@ def fit_wide_factors(
     weighted = scores.filter(F.coalesce(*values).isNotNull()).select(
         F.col(key).alias("user_id"), customer_weights(F.array(*values).cast("array<double>")).alias("weights")
     )
-    users = materialise(weighted).select("user_id", padded.alias("factors"), F.get("weights", used).alias("bias"))
+    users = materialise(weighted).select(
+        "user_id", padded.alias("factors"), F.get("weights", used).alias("bias")
+    )
     items = pa.table(
         {
             "item_id": list(products),
@@ -71,7 +78,9 @@ def _customer_solvers(observed: np.ndarray, factors: np.ndarray, penalty: float)
     return np.linalg.solve(designs.mT @ designs + penalty * np.eye(designs.shape[2]), designs.mT)
 
 
-def _fit_products(summary: PatternMoments, rank: int, penalty: float, sweeps: int) -> tuple[np.ndarray, np.ndarray, float]:
+def _fit_products(
+    summary: PatternMoments, rank: int, penalty: float, sweeps: int
+) -> tuple[np.ndarray, np.ndarray, float]:
     """The products' factors and offsets (own plus global bias), and the global bias."""
     observed, sums = summary.observed, summary.sums
     width, customers = observed.shape[1], sums[:, -1, -1] * observed.any(axis=1)
@@ -96,7 +105,9 @@ def _fit_products(summary: PatternMoments, rank: int, penalty: float, sweeps: in
         normal = np.tensordot(observed.T, grams, 1) + penalty * np.eye(rank + 1)
         solved = np.linalg.solve(normal, moments[..., None])[..., 0]
         offsets = global_bias + solved[:, rank]
-        factors = _balanced_factors(solved[:, :rank] @ grams.sum(axis=0)[:rank, :rank] @ solved[:, :rank].T, rank)
+        factors = _balanced_factors(
+            solved[:, :rank] @ grams.sum(axis=0)[:rank, :rank] @ solved[:, :rank].T, rank
+        )
         squares = np.einsum("pc,pcd,pcd->", observed, targets @ sums, targets)
         loss = squares - (solved * (moments + penalty * solved)).sum()
         log.info("sweep %d of %d: squared error %.6g", sweep, sweeps, loss)

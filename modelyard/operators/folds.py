@@ -41,7 +41,8 @@ def stratified_kfold(rows: DataFrame, key: str, label: str, folds: int = 5) -> D
     placed = with_position(rows, [key], by=[label])
     firsts = placed.filter(F.col("position") == 0).select(key, label, "group_size")
     classes = with_running_totals(firsts, [key], {"rows": F.col("group_size")}).select(
-        group_key([label]).alias("_class"), (F.col("running_rows") - F.col("group_size")).alias("_dealt_before")
+        group_key([label]).alias("_class"),
+        (F.col("running_rows") - F.col("group_size")).alias("_dealt_before"),
     )
 
     def quota(fold: int):
@@ -62,8 +63,12 @@ def group_kfold(rows: DataFrame, key: str, group: str, folds: int = 5) -> DataFr
     """
     groups = with_position(rows.groupBy(group).agg(F.count("*").alias("size")), [F.desc("size"), group])
     census = sorted(groups.groupBy("size").count().collect(), reverse=True)
-    schema = pa.schema({"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "turns": pa.list_(pa.int32())})
-    stretches = rows.sparkSession.createDataFrame(pa.Table.from_pylist(list(_take_turns(census, folds)), schema))
+    schema = pa.schema(
+        {"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "turns": pa.list_(pa.int32())}
+    )
+    stretches = rows.sparkSession.createDataFrame(
+        pa.Table.from_pylist(list(take_turns(census, folds)), schema)
+    )
     turn = ((F.col("position") - F.col("first")) % F.size("turns")).cast("int")
     assigned = (
         groups.join(F.broadcast(stretches), "size")
@@ -101,7 +106,11 @@ def stratified_group_kfold(
         page = np.fromiter(itertools.islice(choices, groups_per_page), np.int32)
         if not len(page):
             break
-        pages.append(materialise(spark.createDataFrame(pa.table({"position": start + np.arange(len(page)), "fold": page}))))
+        pages.append(
+            materialise(
+                spark.createDataFrame(pa.table({"position": start + np.arange(len(page)), "fold": page}))
+            )
+        )
     assigned = queue.join(union_by_name(pages), "position").select(group_key([group]).alias("_group"), "fold")
     return _attach_folds(rows, assigned, key, group)
 
@@ -131,7 +140,7 @@ def _attach_folds(rows: DataFrame, assigned: DataFrame, key: str, group: str) ->
     return salted_join(keyed, assigned, ["_group"], [key]).select(*rows.columns, "fold")
 
 
-def _take_turns(census: Iterable[Row], folds: int) -> Iterator[dict]:
+def take_turns(census: Iterable[Row], folds: int) -> Iterator[dict]:
     """Describe the greedy assignment of (group size, number of groups), largest size first.
 
     Folds less than one group above the lightest take turns in a fixed order, until they have caught up

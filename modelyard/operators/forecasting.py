@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from modelyard.functions.numeric import add_up
 from modelyard.operators.moments import second_moments
 from modelyard.operators.scaling import restore
-from modelyard.operators.series import SCALED_RANGE, earlier_values, in_time_order, sliding_windows, whole_series
+from modelyard.operators.series import (
+    SCALED_RANGE,
+    earlier_values,
+    in_time_order,
+    sliding_windows,
+    whole_series,
+)
 from modelyard.sources.folders import read_settings, write_settings
 
 RANK_TOLERANCE = 1e-13
@@ -49,7 +55,9 @@ class Forecaster:
         """Add ``scaled_prediction`` and ``predicted_amount`` to every month that has a full window."""
         windows = sliding_windows(differences, "scaled", len(self.weights))
         predicted = windows.withColumn("scaled_prediction", self._next_value(F.col("window")))
-        return predicted.withColumn("predicted_amount", F.col("previous") + _predicted_difference()).drop("window")
+        return predicted.withColumn("predicted_amount", F.col("previous") + _predicted_difference()).drop(
+            "window"
+        )
 
     def forecast(self, differences: DataFrame, horizon: int) -> DataFrame:
         """Roll each series with a full window ``horizon`` steps ahead, feeding every prediction back in.
@@ -58,14 +66,19 @@ class Forecaster:
         """
         length = len(self.weights)
         latest = differences.withColumns(
-            {"window": earlier_values("scaled", length, skip=0), "following": F.lead("month_start").over(in_time_order())}
+            {
+                "window": earlier_values("scaled", length, skip=0),
+                "following": F.lead("month_start").over(in_time_order()),
+            }
         ).filter(F.isnull("following") & F.isnotnull(F.get("window", 0)))
         rolled = F.aggregate(
             F.array_repeat(F.lit(0), horizon),
             F.col("window"),
             lambda values, _: F.array_append(values, self._next_value(values)),
         )
-        steps = latest.select("*", F.posexplode(F.slice(rolled, length + 1, horizon)).alias("index", "scaled_prediction"))
+        steps = latest.select(
+            "*", F.posexplode(F.slice(rolled, length + 1, horizon)).alias("index", "scaled_prediction")
+        )
         so_far = whole_series().orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
         step = F.col("index") + 1
         return steps.select(

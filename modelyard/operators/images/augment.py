@@ -15,7 +15,9 @@ from modelyard.operators.images.edits import SIZE_TOLERANCE, rotated_size, scale
 from modelyard.operators.images.pictures import PICTURE, pictures_in
 
 PIXELS_PER_CHUNK = 100_000
-VARIANT_SCHEMA = "variant_no int, scale double, angle int, flipped boolean, height int, width int, pixels binary"
+VARIANT_SCHEMA = (
+    "variant_no int, scale double, angle int, flipped boolean, height int, width int, pixels binary"
+)
 
 
 def variation(scale: Column, angle: Column, flipped: Column) -> Column:
@@ -42,7 +44,9 @@ def augment(images: DataFrame, key: str, variants: int, max_scale: float, seed:
     area = F.col("height").cast("double") * F.col("width") * max_scale**2
     chunk_size = F.least(F.ceil(PIXELS_PER_CHUNK / area), F.lit(variants)).cast("int")
     numbers = F.sequence(F.col("first"), F.least(F.col("first") + chunk_size, F.lit(variants)) - 1)
-    draws = F.transform(numbers, lambda no: random_variation(max_scale, seed, key, no).withField("variant_no", no))
+    draws = F.transform(
+        numbers, lambda no: random_variation(max_scale, seed, key, no).withField("variant_no", no)
+    )
     chunks = images.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(variants - 1), chunk_size)))
     schema = StructType([images.schema.toNullable()[key], *StructType.fromDDL(VARIANT_SCHEMA)])
 
@@ -62,7 +66,9 @@ def _render_chunk(picture: np.ndarray, draws: pa.RecordBatch) -> pa.RecordBatch:
     for scale in np.unique(drawn["scale"]):
         alike = {name: values[drawn["scale"] == scale] for name, values in drawn.items()}
         small = pixels.to_bytes(pixels.resize(picture, alike["scaled_height"][0], alike["scaled_width"][0]))
-        parts.append(pixels.rotate(small, alike["angle"], alike["height"], alike["width"], alike["flipped"]).tobytes())
+        parts.append(
+            pixels.rotate(small, alike["angle"], alike["height"], alike["width"], alike["flipped"]).tobytes()
+        )
     offsets = np.append(0, np.cumsum(drawn["height"] * drawn["width"] * 3)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(parts))]
     return draws.append_column("pixels", pa.Array.from_buffers(pa.binary(), len(draws), buffers))

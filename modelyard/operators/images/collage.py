@@ -53,7 +53,9 @@ def make_collages(backgrounds: DataFrame, characters: DataFrame, settings: Colla
     null if the character does not fit and is skipped.
     """
     spark = backgrounds.sparkSession
-    (background_ids, background_count), (character_ids, character_count) = map_concurrently(spark, _number, [backgrounds, characters])
+    (background_ids, background_count), (character_ids, character_count) = map_concurrently(
+        spark, _number, [backgrounds, characters]
+    )
     most_layers = min(max(settings.layer_counts or [character_count]), character_count)
     if most_layers > MAX_LAYERS:
         raise ValueError(f"a collage takes at most {MAX_LAYERS} characters, not {most_layers}")
@@ -61,10 +63,14 @@ def make_collages(backgrounds: DataFrame, characters: DataFrame, settings: Colla
 
     def with_pictures(choices: DataFrame, ids: DataFrame, pictures: DataFrame) -> DataFrame:
         hint = F.broadcast if settings.count * max(most_layers, 1) <= BROADCAST_ROWS else lambda rows: rows
-        return pictures.select("image_id", *PICTURE).join(hint(ids.join(hint(choices), "position")), "image_id")
+        return pictures.select("image_id", *PICTURE).join(
+            hint(ids.join(hint(choices), "position")), "image_id"
+        )
 
     if background_count:
-        canvases = with_pictures(plan.select("collage_no", F.col("background").alias("position")), background_ids, backgrounds)
+        canvases = with_pictures(
+            plan.select("collage_no", F.col("background").alias("position")), background_ids, backgrounds
+        )
     else:
         canvases = plan.withColumns({"image_id": F.lit(None).cast("long"), **_blank(settings.blank_size)})
     picks = plan.select("collage_no", F.posexplode("characters").alias("layer_no", "position"))
@@ -83,13 +89,17 @@ def make_collages(backgrounds: DataFrame, characters: DataFrame, settings: Colla
         canvases.select("collage_no", F.col("image_id").alias("background_id"), *PICTURE)
         .repartition(tasks, "collage_no")
         .join(stacks.hint("shuffle_hash"), "collage_no", "left")
-        .withColumn("stack", F.transform(F.coalesce("stack", F.array()), lambda each: _placed(each, settings.seed)))
+        .withColumn(
+            "stack", F.transform(F.coalesce("stack", F.array()), lambda each: _placed(each, settings.seed))
+        )
         .withColumn("layers", F.transform("stack", lambda each: each.dropFields("layer_no", *PICTURE)))
     )
     return edit_pictures(placed, _paste_stack, "stack", consumed=["stack"])
 
 
-def paste_in_corners(backgrounds: DataFrame, characters: DataFrame, corners: Sequence[str] = CORNERS) -> DataFrame:
+def paste_in_corners(
+    backgrounds: DataFrame, characters: DataFrame, corners: Sequence[str] = CORNERS
+) -> DataFrame:
     """The first background with each character that fits lying flush in each ``corner``.
 
     ``centre_row`` and ``centre_column`` tell where the character's middle is.
@@ -110,7 +120,9 @@ def paste_in_corners(backgrounds: DataFrame, characters: DataFrame, corners: Seq
             *PICTURE,
         )
     )
-    return edit_pictures(placed, lambda character, *corner: pixels.paste(background.copy(), character, *corner), top, left)
+    return edit_pictures(
+        placed, lambda character, *corner: pixels.paste(background.copy(), character, *corner), top, left
+    )
 
 
 def _number(pictures: DataFrame) -> tuple[DataFrame, int]:
@@ -123,20 +135,31 @@ def _blank(size: tuple[int, int]) -> dict[str, Column]:
     return dict(zip(PICTURE, [F.lit(size[0]), F.lit(size[1]), F.lit(1), grey]))
 
 
-def _draw_pictures(numbers: DataFrame, backgrounds: int, characters: int, settings: CollageSettings) -> DataFrame:
+def _draw_pictures(
+    numbers: DataFrame, backgrounds: int, characters: int, settings: CollageSettings
+) -> DataFrame:
     """Per collage, the position of its ``background`` and those of its ``characters``."""
     if settings.layer_counts is None:
         background, chosen = F.lit(0), F.slice(F.sequence(F.lit(0), F.lit(characters)), 1, characters)
     else:
         background = random_below(max(backgrounds, 1), settings.seed, "background", "id")
         which = random_below(len(settings.layer_counts), settings.seed, "layers", "id").cast("int")
-        chosen = distinct_below(characters, F.get(F.lit(list(settings.layer_counts)), which), settings.seed, "character", "id")
-    return numbers.select(F.col("id").cast("int").alias("collage_no"), background.alias("background"), chosen.alias("characters"))
+        chosen = distinct_below(
+            characters, F.get(F.lit(list(settings.layer_counts)), which), settings.seed, "character", "id"
+        )
+    return numbers.select(
+        F.col("id").cast("int").alias("collage_no"),
+        background.alias("background"),
+        chosen.alias("characters"),
+    )
 
 
 def _placed(layer: Column, seed: int) -> Column:
     """Draw a layer's corner. The last possible row and column are used only by an exact fit."""
-    spare = {"top_row": F.col("height") - layer.change.height, "left_column": F.col("width") - layer.change.width}
+    spare = {
+        "top_row": F.col("height") - layer.change.height,
+        "left_column": F.col("width") - layer.change.width,
+    }
     fits, placed = F.least(*spare.values()) >= 0, layer
     for name, room in spare.items():
         offset = random_below(F.greatest(room, F.lit(1)), seed, name, "collage_no", layer.layer_no)
@@ -149,8 +172,12 @@ def _paste_stack(background: np.ndarray, stack: list[dict]) -> np.ndarray:
     for layer in stack:
         if layer["top_row"] is not None:
             change, character = layer["change"], pixels.to_rgb(*(layer[name] for name in PICTURE))
-            character = pixels.to_bytes(pixels.resize(character, change["scaled_height"], change["scaled_width"]))
+            character = pixels.to_bytes(
+                pixels.resize(character, change["scaled_height"], change["scaled_width"])
+            )
             if change["angle"] or change["flipped"]:
-                character = pixels.rotate_once(character, change["angle"], change["height"], change["width"], change["flipped"])
+                character = pixels.rotate_once(
+                    character, change["angle"], change["height"], change["width"], change["flipped"]
+                )
             pixels.paste(canvas, character, layer["top_row"], layer["left_column"])
     return canvas

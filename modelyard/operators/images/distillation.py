@@ -26,14 +26,20 @@ def appearance(picture: np.ndarray) -> np.ndarray:
     """Which colours a picture holds, with small patches brought out by a square root, and roughly where."""
     colours = (picture.astype(np.int32) * COLOUR_LEVELS >> 8) @ COLOUR_LEVELS ** np.arange(3)
     shares = np.bincount(colours.ravel(), minlength=COLOUR_LEVELS**3) / colours.size
-    return np.append(np.sqrt(shares), resize(picture, THUMBNAIL_SIDE, THUMBNAIL_SIDE) / (255 * THUMBNAIL_SIDE))
+    return np.append(
+        np.sqrt(shares), resize(picture, THUMBNAIL_SIDE, THUMBNAIL_SIDE) / (255 * THUMBNAIL_SIDE)
+    )
 
 
-def distil_encoder(images: DataFrame, embeddings: DataFrame, width: int, folder: str, penalty: float = 1.0) -> str:
+def distil_encoder(
+    images: DataFrame, embeddings: DataFrame, width: int, folder: str, penalty: float = 1.0
+) -> str:
     """Fit a ridge regression from appearance to each ``image_id``'s ``embedding``; return its saved file."""
     examples = describe_pictures(images, appearance, "appearance").join(embeddings, "image_id")
     moments = second_moments(examples, F.concat(unit("embedding"), "appearance"), width + FEATURE_COUNT)
-    projection = np.linalg.solve(moments[width:, width:] + penalty * np.eye(FEATURE_COUNT + 1), moments[width:, :width])
+    projection = np.linalg.solve(
+        moments[width:, width:] + penalty * np.eye(FEATURE_COUNT + 1), moments[width:, :width]
+    )
     write_arrays(images.sparkSession, folder, {"projection": projection})
     return f"{folder}/{WEIGHTS_FILE}"
 

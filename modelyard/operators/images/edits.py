@@ -37,7 +37,10 @@ def resize(images: DataFrame, scale: float) -> DataFrame:
 def fit_within(images: DataFrame, max_side: int) -> DataFrame:
     """Shrink the pictures whose longer side exceeds ``max_side``, and mark them as ``shrunk``."""
     longer = F.greatest("height", "width", F.lit(max_side))
-    sides = [F.greatest(whole_quotient(F.col(side).cast("long") * max_side, longer), F.lit(1)) for side in ("height", "width")]
+    sides = [
+        F.greatest(whole_quotient(F.col(side).cast("long") * max_side, longer), F.lit(1))
+        for side in ("height", "width")
+    ]
     return edit_pictures(images.withColumn("shrunk", longer > max_side), pixels.resize, *sides)
 
 
@@ -70,4 +73,6 @@ def square_values(images: DataFrame, side: int, normalise: bool = True) -> DataF
 
 def network_input(images: DataFrame, bgr_means: Sequence[float] = IMAGENET_BGR_MEANS) -> DataFrame:
     """Replace the pixels by ``network_input``: blue, green and red, each less its mean."""
-    return describe_pictures(images, lambda picture: picture[:, :, ::-1] - np.array(bgr_means), "network_input")
+    return describe_pictures(
+        images, lambda picture: picture[:, :, ::-1] - np.array(bgr_means), "network_input"
+    )

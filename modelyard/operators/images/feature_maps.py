@@ -25,7 +25,9 @@ RENDERS_PER_SALT = 20_000
 def valid_maps(outputs: DataFrame, layers: Sequence[str]) -> DataFrame:
     """The maps of some layers whose finite activations fill their positive shape. Copies remain."""
     filled = F.size("activations") == F.col("height").cast("double") * F.col("width") * F.col("channels")
-    return outputs.filter(F.col("layer").isin(list(layers)) & (F.least(*SHAPE) > 0) & filled & all_finite("activations"))
+    return outputs.filter(
+        F.col("layer").isin(list(layers)) & (F.least(*SHAPE) > 0) & filled & all_finite("activations")
+    )
 
 
 def gram(activations: Column | str, channels: Column | str) -> Column:
@@ -33,7 +35,10 @@ def gram(activations: Column | str, channels: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def multiply(maps: pa.Array, widths: pa.Array) -> pa.Array:
-        positions = (each.values.to_numpy().astype(float).reshape(-1, width) for each, width in zip(maps, widths.to_numpy()))
+        positions = (
+            each.values.to_numpy().astype(float).reshape(-1, width)
+            for each, width in zip(maps, widths.to_numpy())
+        )
         return pa.array([(matrix.T @ matrix).ravel() for matrix in positions], pa.list_(pa.float64()))
 
     return multiply(activations, channels)
@@ -41,7 +46,9 @@ def gram(activations: Column | str, channels: Column | str) -> Column:
 
 def gram_matrices(outputs: DataFrame, layers: Sequence[str]) -> DataFrame:
     """The ``gram`` of every valid map. Maps are reduced before copies are removed, so none is shuffled."""
-    grams = valid_maps(outputs, layers).select("subject_id", "layer", "channels", gram("activations", "channels").alias("gram"))
+    grams = valid_maps(outputs, layers).select(
+        "subject_id", "layer", "channels", gram("activations", "channels").alias("gram")
+    )
     return grams.dropDuplicates(["subject_id", "layer"])
 
 
@@ -58,24 +65,39 @@ def style_content_scores(
     Renders that lack a comparable pair of maps in any layer are left out.
     """
     shape = F.struct(*SHAPE).alias("shape")
-    styles = valid_maps(outputs, style_layers).select("subject_id", "layer", shape, gram("activations", "channels").alias("values"))
+    styles = valid_maps(outputs, style_layers).select(
+        "subject_id", "layer", shape, gram("activations", "channels").alias("values")
+    )
     contents = valid_maps(outputs, [content_layer]).select("subject_id", "layer", shape, "activations")
-    by_layer = [F.first(F.when(F.col("layer") == layer, F.struct("shape", "values")), ignorenulls=True).alias(layer) for layer in [*style_layers, content_layer]]
+    by_layer = [
+        F.first(F.when(F.col("layer") == layer, F.struct("shape", "values")), ignorenulls=True).alias(layer)
+        for layer in [*style_layers, content_layer]
+    ]
     subjects = materialise(styles.union(contents).groupBy("subject_id").agg(*by_layer))
 
     def maps_of(key: str, layers: Sequence[str], name: str) -> DataFrame:
-        return subjects.dropna(subset=list(layers)).select(F.col("subject_id").alias(key), F.struct(*layers).alias(name))
+        return subjects.dropna(subset=list(layers)).select(
+            F.col("subject_id").alias(key), F.struct(*layers).alias(name)
+        )
 
     own = renders.join(maps_of("image_id", [*style_layers, content_layer], "own"), "image_id")
     for key, layers, name in [("style_id", style_layers, "style"), ("content_id", [content_layer], "photo")]:
-        own = salted_join(own, maps_of(key, layers, name), [key], ["image_id"], rows_per_salt=RENDERS_PER_SALT)
+        own = salted_join(
+            own, maps_of(key, layers, name), [key], ["image_id"], rows_per_salt=RENDERS_PER_SALT
+        )
 
     def layer_loss(layer: str) -> Column:
         height, width, channels = (F.col("own")[layer]["shape"][name] for name in SHAPE)
-        return squared_distance(F.col("own")[layer]["values"], F.col("style")[layer]["values"]) / (2.0 * height * width * channels) ** 2
+        return (
+            squared_distance(F.col("own")[layer]["values"], F.col("style")[layer]["values"])
+            / (2.0 * height * width * channels) ** 2
+        )
 
     render, photo = F.col("own")[content_layer], F.col("photo")[content_layer]
-    same_channels = (F.col("own")[layer]["shape"]["channels"] == F.col("style")[layer]["shape"]["channels"] for layer in style_layers)
+    same_channels = (
+        F.col("own")[layer]["shape"]["channels"] == F.col("style")[layer]["shape"]["channels"]
+        for layer in style_layers
+    )
     return (
         own.filter(reduce(and_, same_channels, render["shape"] == photo["shape"]))
         .withColumn("layer_losses", F.array(*map(layer_loss, style_layers)))
@@ -94,9 +116,13 @@ def generated_pictures(outputs: DataFrame, layer: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def to_pixels(maps: pa.Array, widths: pa.Array) -> pa.Array:
-        colours = (each.values.to_numpy().reshape(-1, width)[:, :3] for each, width in zip(maps, widths.to_numpy()))
+        colours = (
+            each.values.to_numpy().reshape(-1, width)[:, :3] for each, width in zip(maps, widths.to_numpy())
+        )
         return pa.array([from_signed(values).tobytes() for values in colours], pa.binary())
 
     maps = valid_maps(outputs, [layer]).filter(F.col("channels") >= 3)
-    pictures = maps.select("subject_id", "height", "width", to_pixels("activations", "channels").alias("pixels"))
+    pictures = maps.select(
+        "subject_id", "height", "width", to_pixels("activations", "channels").alias("pixels")
+    )
     return pictures.dropDuplicates(["subject_id"])

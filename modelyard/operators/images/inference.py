@@ -40,7 +40,10 @@ def open_onnx(content: bytes) -> ImageModel:
 
 
 def embed_pictures(
-    images: DataFrame, model_path: str, open_model: Callable[[bytes], ImageModel] = open_onnx, batch_size: int = 64
+    images: DataFrame,
+    model_path: str,
+    open_model: Callable[[bytes], ImageModel] = open_onnx,
+    batch_size: int = 64,
 ) -> DataFrame:
     """Replace each picture by the ``embedding`` that a saved model gives it.
 
@@ -48,12 +51,20 @@ def embed_pictures(
     once per task, and that function gets up to ``batch_size`` pictures at a time.
     """
     spark, kept = images.sparkSession, images.drop(*PICTURE)
-    content, columns = spark.sparkContext.broadcast(read_bytes(spark, model_path, MAX_MODEL_BYTES)), kept.columns
+    content, columns = (
+        spark.sparkContext.broadcast(read_bytes(spark, model_path, MAX_MODEL_BYTES)),
+        kept.columns,
+    )
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = open_model(content.value)
         for batch in filter(len, batches):
-            parts = [model(list(pictures_in(batch.slice(start, batch_size)))) for start in range(0, len(batch), batch_size)]
-            yield batch.select(columns).append_column("embedding", from_matrix(np.concatenate(parts).astype(float)))
+            parts = [
+                model(list(pictures_in(batch.slice(start, batch_size))))
+                for start in range(0, len(batch), batch_size)
+            ]
+            yield batch.select(columns).append_column(
+                "embedding", from_matrix(np.concatenate(parts).astype(float))
+            )
 
     return images.mapInArrow(embed, kept.schema.toNullable().add("embedding", ArrayType(DoubleType())))

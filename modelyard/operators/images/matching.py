@@ -26,7 +26,11 @@ def valid_embeddings(rows: DataFrame, width: int) -> DataFrame:
 
 
 def match_prompts(
-    images: DataFrame, prompts: DataFrame, width: int, sharpness: float = 100.0, prompts_per_page: int = PROMPTS_PER_PAGE
+    images: DataFrame,
+    prompts: DataFrame,
+    width: int,
+    sharpness: float = 100.0,
+    prompts_per_page: int = PROMPTS_PER_PAGE,
 ) -> DataFrame:
     """For each ``image_id`` and ``prompt_id``: the ``cosine`` of their embeddings, and its ``prob``.
 
@@ -58,9 +62,13 @@ def match_prompts(
     )
     cosines = materialise(scored.drop("prob"))
     peaks = cosines.groupBy("image_id").agg(F.max("cosine").alias("peak"))
-    weighted = cosines.join(peaks, "image_id").withColumn("weight", F.exp(sharpness * (F.col("cosine") - F.col("peak"))))
+    weighted = cosines.join(peaks, "image_id").withColumn(
+        "weight", F.exp(sharpness * (F.col("cosine") - F.col("peak")))
+    )
     masses = weighted.groupBy("image_id").agg(F.sum("weight").alias("mass"))
-    return weighted.join(masses, "image_id").select(*cosines.columns, (F.col("weight") / F.col("mass")).alias("prob"))
+    return weighted.join(masses, "image_id").select(
+        *cosines.columns, (F.col("weight") / F.col("mass")).alias("prob")
+    )
 
 
 def best_per_prompt(matches: DataFrame) -> DataFrame:

@@ -25,20 +25,21 @@ def usable_pictures(images: DataFrame, struct: str = "image") -> DataFrame:
     return unpacked.filter((F.least("height", "width") > 0) & F.col("channels").isin(1, 3, 4) & filled)
 
 
-def edit_pictures(images: DataFrame, edit: Callable[..., np.ndarray], *arguments: Column | str, consumed: Sequence[str] = ()) -> DataFrame:
+def edit_pictures(
+    images: DataFrame, edit: Callable[..., np.ndarray], *arguments: Column | str, consumed: Sequence[str] = ()
+) -> DataFrame:
     """Replace each picture by ``edit(RGB picture, *arguments)``, rounded to bytes.
 
     All other columns are passed through, except the ``consumed`` ones.
     """
-
-    def as_columns(results: list[np.ndarray]) -> list[pa.Array]:
-        shapes = np.array([result.shape for result in results], np.int32).T
-        return [*map(pa.array, shapes), pa.array([to_bytes(result).tobytes() for result in results], pa.binary())]
-
-    return _map_pictures(images, edit, arguments, images.drop(*PICTURE, *consumed).columns, PICTURE_SCHEMA, as_columns)
+    return _map_pictures(
+        images, edit, arguments, images.drop(*PICTURE, *consumed).columns, PICTURE_SCHEMA, picture_columns
+    )
 
 
-def describe_pictures(images: DataFrame, describe: Callable[..., np.ndarray], name: str, *arguments: Column | str) -> DataFrame:
+def describe_pictures(
+    images: DataFrame, describe: Callable[..., np.ndarray], name: str, *arguments: Column | str
+) -> DataFrame:
     """Replace the pixels by a float array ``name`` with the values of ``describe(RGB picture, *arguments)``."""
 
     def as_columns(results: list[np.ndarray]) -> list[pa.Array]:
@@ -54,6 +55,15 @@ def pictures_in(batch: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
     return (to_rgb(*size, pixels.as_buffer()) for size, pixels in zip(sizes, batch["pixels"]))
 
 
+def picture_columns(pictures: Sequence[np.ndarray]) -> list[pa.Array]:
+    """Pictures, rounded to bytes, as the four Arrow columns."""
+    shapes = np.array([picture.shape for picture in pictures], np.int32).T
+    return [
+        *map(pa.array, shapes),
+        pa.array([to_bytes(picture).tobytes() for picture in pictures], pa.binary()),
+    ]
+
+
 def _map_pictures(
     images: DataFrame,
     function: Callable[..., np.ndarray],

@@ -64,7 +64,9 @@ def _replay(refills: Sequence[Refill], centred: np.ndarray) -> np.ndarray:
     return current[:, :-1]
 
 
-def _fit_in_one_pass(rows: DataFrame, centred: list[Column], visits: list[int], penalty: float) -> list[Refill]:
+def _fit_in_one_pass(
+    rows: DataFrame, centred: list[Column], visits: list[int], penalty: float
+) -> list[Refill]:
     """A refill is the same linear map for all rows with the same gaps, so their moments can follow it."""
     summary = pattern_moments(rows, centred)
     refills = []
@@ -78,7 +80,9 @@ def _fit_in_one_pass(rows: DataFrame, centred: list[Column], visits: list[int],
     return refills
 
 
-def _fit_pass_by_pass(rows: DataFrame, centred: list[Column], visits: list[int], penalty: float) -> list[Refill]:
+def _fit_pass_by_pass(
+    rows: DataFrame, centred: list[Column], visits: list[int], penalty: float
+) -> list[Refill]:
     """For wide tables: one scan for every regression, replaying the refills so far."""
     refills = []
     for column in visits:

@@ -35,7 +35,9 @@ def class_weights(rows: DataFrame, label: str, copies: Column | None = None) ->
     )
 
 
-def classification_report(rows: DataFrame, label: str, prediction: str, copies: Column | None = None) -> DataFrame:
+def classification_report(
+    rows: DataFrame, label: str, prediction: str, copies: Column | None = None
+) -> DataFrame:
     """Precision, recall, F1 and support of every class that occurs, beside the overall accuracy."""
     confusion = rows.groupBy(label, prediction).agg(_count(copies).alias("examples"))
     is_true, is_predicted = F.col(label) == F.col("class_label"), F.col(prediction) == F.col("class_label")
@@ -52,7 +54,12 @@ def classification_report(rows: DataFrame, label: str, prediction: str, copies:
             examples_where(is_true & is_predicted).alias("right"),
         )
     )
-    right, support, claimed, classes = F.col("right"), F.col("support"), F.col("claimed"), Window.partitionBy()
+    right, support, claimed, classes = (
+        F.col("right"),
+        F.col("support"),
+        F.col("claimed"),
+        Window.partitionBy(),
+    )
     return per_class.select(
         "class_label",
         ratio_or_zero(right, claimed).alias("class_precision"),
@@ -83,7 +90,11 @@ def token_batch_metrics(outputs: DataFrame) -> DataFrame:
     return (
         positions.dropDuplicates(["epoch_no", "example_id", "pos"])
         .groupBy("epoch_no", "batch_id")
-        .agg(F.count("loss").alias("position_count"), F.avg("loss").alias("loss"), F.avg("right").alias("accuracy"))
+        .agg(
+            F.count("loss").alias("position_count"),
+            F.avg("loss").alias("loss"),
+            F.avg("right").alias("accuracy"),
+        )
     )
 
 

@@ -1,0 +1,4 @@
+"""Small neural networks that train and run on a cluster of ordinary CPUs, with nothing but NumPy.
+
+Spark shards the data and averages the weights; a task only ever sees one bounded shard.
+"""

@@ -1,0 +1,110 @@
+"""A picture generator and its critic (Radford, Metz and Chintala, 2016) for one mini-batch.
+
+Both are stacks of two by two convolutions with a stride of two. Such a convolution is a matrix product and
+a rearrangement between channels and space.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from modelyard.operators.networks.layers import (
+    Backward,
+    Layer,
+    chain,
+    leaky,
+    linear,
+    normalise,
+    random_weights,
+)
+from modelyard.operators.networks.training import Weights
+
+SEED_SIDE = 4
+
+# The smoothed targets of the critic for real and for generated pictures.
+REAL, FAKE = 0.95, 0.05
+
+
+@dataclass(frozen=True)
+class AdversarialPair:
+    """The networks' shape, for RGB pictures in -1..1 whose ``side`` is a power of two from 8."""
+
+    side: int = 64
+    noise_size: int = 100
+    fine_channels: int = 8
+
+    def start_weights(self, seed: int) -> Weights:
+        """Random weights for this shape. Their names start with 'generator' or 'critic'."""
+        channels = [self.fine_channels << level for level in range(self._levels + 1)]
+        coarse = SEED_SIDE**2 * channels[-1]
+        shapes = {
+            "generator_seed": (self.noise_size + 1, coarse),
+            "generator_colour": (channels[0], 3),
+            "critic_verdict": (coarse, 1),
+        }
+        for level in range(self._levels):
+            shapes[f"generator{level}"] = (channels[level + 1], 4 * channels[level])
+            shapes[f"critic{level}"] = (4 * (channels[level] if level else 3) + 1, channels[level + 1])
+        return random_weights(shapes, seed)
+
+    def generate(self, weights: Weights, noise: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """One picture for each row of noise."""
+        layers = [_with_bias, linear(weights, "generator_seed"), _reshape(SEED_SIDE, SEED_SIDE, -1)]
+        for level in reversed(range(self._levels)):
+            layers += [leaky, normalise, linear(weights, f"generator{level}"), _unfold]
+        return chain(*layers, leaky, linear(weights, "generator_colour"), _squash)(noise)
+
+    def gradients(
+        self, weights: Weights, photos: np.ndarray, noise: np.ndarray
+    ) -> tuple[Weights, list[float]]:
+        """Each network's gradients for its own loss, with the real, the fake and the generator's loss."""
+        layers = []
+        for level in range(self._levels):
+            layers += [_fold, _with_bias, linear(weights, f"critic{level}"), leaky]
+        critic = chain(*layers, _reshape(-1), linear(weights, "critic_verdict"))
+        fakes, generator_backward = self.generate(weights, noise)
+        on_photos, on_fakes, gradients, losses = critic(photos), critic(fakes), {}, []
+
+        def slope_at_pictures(
+            verdicts: tuple[np.ndarray, Backward], target: float, into: Weights
+        ) -> np.ndarray:
+            logits, backward = verdicts
+            losses.append(np.mean(np.logaddexp(0, logits) - logits * target))
+            return backward((0.5 + 0.5 * np.tanh(logits / 2) - target) / len(logits), into)
+
+        slope_at_pictures(on_photos, REAL, gradients)
+        slope_at_pictures(on_fakes, FAKE, gradients)
+        generator_backward(slope_at_pictures(on_fakes, REAL, {}), gradients)
+        return gradients, losses
+
+    @property
+    def _levels(self) -> int:
+        if self.side <= SEED_SIDE or self.side.bit_count() != 1:
+            raise ValueError(f"the side must be a power of two above {SEED_SIDE}, not {self.side}")
+        return (self.side // SEED_SIDE).bit_length() - 1
+
+
+def _reshape(*shape: int) -> Layer:
+    return lambda inputs: (inputs.reshape(len(inputs), *shape), lambda slope, _: slope.reshape(inputs.shape))
+
+
+def _with_bias(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    return np.concatenate([inputs, np.ones_like(inputs[..., :1])], axis=-1), lambda slope, _: slope[..., :-1]
+
+
+def _squash(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    outputs = np.tanh(inputs)
+    return outputs, lambda slope, _: slope * (1 - outputs * outputs)
+
+
+def _fold(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Turn every two by two block of positions into one position with four times the channels."""
+    count, half = len(inputs), inputs.shape[1] // 2
+    outputs = inputs.reshape(count, half, 2, half, -1).swapaxes(2, 3).reshape(count, half, half, -1)
+    return outputs, lambda slope, _: _unfold(slope)[0]
+
+
+def _unfold(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    count, side = inputs.shape[:2]
+    outputs = inputs.reshape(count, side, side, 2, -1).swapaxes(2, 3).reshape(count, 2 * side, 2 * side, -1)
+    return outputs, lambda slope, _: _fold(slope)[0]

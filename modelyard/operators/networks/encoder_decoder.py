@@ -1,0 +1,184 @@
+"""An attention encoder-decoder (Vaswani et al., 2017) for one mini-batch of padded token ids."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from modelyard.functions.text import PADDING_ID, UNKNOWN_ID
+from modelyard.operators.networks.layers import (
+    Backward,
+    Layer,
+    chain,
+    leaky,
+    linear,
+    normalise,
+    random_weights,
+    residual,
+)
+from modelyard.operators.networks.training import Weights
+
+HIDDEN = np.float32(-1e9)
+
+
+@dataclass(frozen=True)
+class EncoderDecoder:
+    """The network's shape: ``depth`` blocks on either side, with ``heads`` that divide its ``width``."""
+
+    id_count: int
+    width: int = 64
+    heads: int = 4
+    depth: int = 2
+
+    def start_weights(self, seed: int) -> Weights:
+        """Random weights for this shape."""
+        width = self.width
+        shapes = {"embedding": (width, self.id_count), "output": (width, self.id_count)}
+        for block in range(self.depth):
+            for name in (f"encoder{block}", f"decoder{block}", f"across{block}"):
+                shapes |= {
+                    f"{name}_ask": (width, width),
+                    f"{name}_offer": (width, 2 * width),
+                    f"{name}_mix": (width, width),
+                }
+            for name in (f"encoder{block}", f"decoder{block}"):
+                shapes |= {f"{name}_widen": (width, 2 * width), f"{name}_narrow": (2 * width, width)}
+        return random_weights(shapes, seed)
+
+    def gradients(
+        self, weights: Weights, questions: np.ndarray, fed: np.ndarray, targets: np.ndarray
+    ) -> tuple[Weights, list[float]]:
+        """The gradients of the mean cross-entropy at the non-padding targets, with that loss and the accuracy."""
+        memory, encoder_backward = self._encoder(weights, questions)(questions)
+        states, decoder_backward = self._decoder(weights, questions, memory, {}, 0, fed.shape[1])(fed)
+        counted = targets != PADDING_ID
+        logits, output_backward = linear(weights, "output")(states[counted])
+        truth = np.arange(len(logits)), targets[counted]
+        chances = _softmax(logits)
+        metrics = [-np.log(chances[truth] + 1e-30).mean(), np.mean(chances.argmax(axis=1) == truth[1])]
+        chances[truth] -= 1
+        gradients, slope = {}, np.zeros_like(states)
+        slope[counted] = output_backward(chances / len(chances), gradients)
+        decoder_backward(slope, gradients)
+        encoder_backward(gradients.pop("memory"), gradients)
+        return gradients, metrics
+
+    def answer(
+        self, weights: Weights, questions: np.ndarray, start_id: int, end_id: int, length: int
+    ) -> np.ndarray:
+        """Append the likeliest known word to every answer until it ends. The rest is padding."""
+        memory, _ = self._encoder(weights, questions)(questions)
+        answers, open_rows = np.zeros((len(questions), length), np.int32), np.arange(len(questions))
+        latest, offers = np.full(len(questions), start_id), {}
+        for seat in range(length):
+            states, _ = self._decoder(weights, questions[open_rows], memory, offers, seat, 1)(latest[:, None])
+            latest = (states[:, 0] @ weights["output"])[:, UNKNOWN_ID + 1 :].argmax(axis=1) + UNKNOWN_ID + 1
+            answers[open_rows, seat], going = latest, latest != end_id
+            if not going.any():
+                break
+            open_rows, latest, offers = (
+                open_rows[going],
+                latest[going],
+                {name: kept[going] for name, kept in offers.items()},
+            )
+        return answers
+
+    def _encoder(self, weights: Weights, questions: np.ndarray) -> Layer:
+        layers, padding = [self._embed(weights, 0)], _padding(questions)
+        for name in (f"encoder{block}" for block in range(self.depth)):
+            layers += [self._attend(weights, name, padding, {}), _feed_forward(weights, name)]
+        return chain(*layers, normalise)
+
+    def _decoder(
+        self,
+        weights: Weights,
+        questions: np.ndarray,
+        memory: np.ndarray,
+        offers: Weights,
+        first: int,
+        count: int,
+    ) -> Layer:
+        """The decoder for ``count`` positions from ``first``. ``offers`` holds what earlier calls computed."""
+        layers, padding = [self._embed(weights, first)], _padding(questions)
+        ahead = np.arange(first + count) > np.arange(first, first + count)[:, None]
+        for block in range(self.depth):
+            layers += [
+                self._attend(weights, f"decoder{block}", ahead, offers),
+                self._attend(weights, f"across{block}", padding, offers, memory),
+                _feed_forward(weights, f"decoder{block}"),
+            ]
+        return chain(*layers, normalise)
+
+    def _embed(self, weights: Weights, first: int) -> Layer:
+        table, gain = weights["embedding"], self.width**0.5
+
+        def forward(ids: np.ndarray) -> tuple[np.ndarray, Backward]:
+            def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray:
+                np.add.at(gradients.setdefault("embedding", np.zeros_like(table)).T, ids, slope * gain)
+                return slope
+
+            angles = np.outer(first + np.arange(ids.shape[1]), np.geomspace(1, 1e-4, self.width // 2))
+            return (
+                table.T[ids] * gain + np.hstack([np.sin(angles), np.cos(angles)]).astype(table.dtype),
+                backward,
+            )
+
+        return forward
+
+    def _attend(
+        self,
+        weights: Weights,
+        name: str,
+        hidden: np.ndarray,
+        offers: Weights,
+        memory: np.ndarray | None = None,
+    ) -> Layer:
+        """A block in which every position gathers from the visible ones of ``memory``, or of its own side."""
+        size = self.width // self.heads
+
+        def by_head(values: np.ndarray) -> np.ndarray:
+            return values.reshape(*values.shape[:2], -1, size).swapaxes(1, 2)
+
+        def by_position(values: np.ndarray) -> np.ndarray:
+            return values.swapaxes(1, 2).reshape(len(values), values.shape[2], -1)
+
+        def forward(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+            asked, ask_backward = linear(weights, f"{name}_ask")(inputs)
+            if memory is None or name not in offers:
+                offered, offer_backward = linear(weights, f"{name}_offer")(
+                    inputs if memory is None else memory
+                )
+                offers[name] = np.concatenate([offers.get(name, offered[:, :0]), offered], axis=1)
+            queries, (keys, values) = by_head(asked), np.split(by_head(offers[name]), 2, axis=1)
+            shares = _softmax(queries @ keys.mT * size**-0.5 + hidden * HIDDEN)
+
+            def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray:
+                at_shares = by_head(slope) @ values.mT
+                at_scores = (
+                    shares * (at_shares - (at_shares * shares).sum(axis=-1, keepdims=True)) * size**-0.5
+                )
+                at_offers = np.concatenate([at_scores.mT @ queries, shares.mT @ by_head(slope)], axis=1)
+                at_inputs = ask_backward(by_position(at_scores @ keys), gradients)
+                at_source = offer_backward(by_position(at_offers), gradients)
+                if memory is None:
+                    return at_inputs + at_source
+                gradients["memory"] = gradients.get("memory", 0) + at_source
+                return at_inputs
+
+            return by_position(shares @ values), backward
+
+        return residual(forward, linear(weights, f"{name}_mix"))
+
+
+def _padding(questions: np.ndarray) -> np.ndarray:
+    """The hidden positions of questions. The first stays visible, so an empty question has one to attend to."""
+    return ((questions == PADDING_ID) & (np.arange(questions.shape[1]) > 0))[:, None, None, :]
+
+
+def _feed_forward(weights: Weights, name: str) -> Layer:
+    return residual(linear(weights, f"{name}_widen"), leaky, linear(weights, f"{name}_narrow"))
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    masses = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    masses /= masses.sum(axis=-1, keepdims=True)
+    return masses

@@ -1,0 +1,84 @@
+"""The few layers that the networks share.
+
+A layer returns its output and a function that takes the loss's gradient at that output, records the
+gradients of the layer's weights, and returns the gradient at the input.
+"""
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+
+from modelyard.operators.networks.training import Weights
+
+Backward = Callable[[np.ndarray, Weights], np.ndarray]
+Layer = Callable[[np.ndarray], tuple[np.ndarray, Backward]]
+
+
+def random_weights(shapes: Mapping[str, tuple[int, int]], seed: int) -> Weights:
+    """Normal weights, scaled so that a layer's outputs spread about as widely as its inputs."""
+    random = np.random.default_rng(seed)
+    return {
+        name: random.standard_normal(shape, np.float32) * shape[0] ** -0.5 for name, shape in shapes.items()
+    }
+
+
+def linear(weights: Weights, name: str) -> Layer:
+    """Multiply the last axis by a weight matrix."""
+    matrix = weights[name]
+
+    def forward(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+        flat = inputs.reshape(-1, len(matrix))
+
+        def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray:
+            slope = slope.reshape(len(flat), -1)
+            gradients[name] = gradients.get(name, 0) + flat.T @ slope
+            return (slope @ matrix.T).reshape(inputs.shape)
+
+        return (flat @ matrix).reshape(*inputs.shape[:-1], -1), backward
+
+    return forward
+
+
+def leaky(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Keep positive values and a fifth of negative ones."""
+    gate = (inputs > 0) * np.float32(0.8) + np.float32(0.2)
+    return inputs * gate, lambda slope, _: slope * gate
+
+
+def normalise(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Scale the last axis to a root mean square of 1."""
+    scale = 1 / np.sqrt(np.mean(inputs * inputs, axis=-1, keepdims=True) + 1e-6)
+    outputs = inputs * scale
+    return (
+        outputs,
+        lambda slope, _: scale * (slope - outputs * np.mean(slope * outputs, axis=-1, keepdims=True)),
+    )
+
+
+def chain(*layers: Layer) -> Layer:
+    """Several layers one after the other."""
+
+    def forward(values: np.ndarray) -> tuple[np.ndarray, Backward]:
+        steps = []
+        for layer in layers:
+            values, step = layer(values)
+            steps.append(step)
+
+        def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray:
+            for step in reversed(steps):
+                slope = step(slope, gradients)
+            return slope
+
+        return values, backward
+
+    return forward
+
+
+def residual(*layers: Layer) -> Layer:
+    """Add to the input what some layers make of its normalised form."""
+
+    def forward(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
+        change, backward = chain(normalise, *layers)(inputs)
+        return inputs + change, lambda slope, gradients: slope + backward(slope, gradients)
+
+    return forward

@@ -1,0 +1,174 @@
+"""Style transfer by optimising pixels (Gatys, Ecker and Bethge, 2016), tile by tile.
+
+Features are a bank of three by three filters applied at five scales. Random filters describe textures
+about as well as trained ones do (Ustyuzhaninov et al., 2017), so no pretrained weights are needed.
+
+A style's Gram matrices are computed once and joined to its photos. Photos are cut into overlapping tiles of
+about the same size, which Spark spreads evenly over tasks, so one large photo holds nothing up.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.functions.adam import Adam
+from modelyard.functions.pixels import to_rgb
+from modelyard.operators.images.pictures import (
+    PICTURE,
+    PICTURE_SCHEMA,
+    describe_pictures,
+    edit_pictures,
+    picture_columns,
+    pictures_in,
+)
+from modelyard.operators.skew import core_count, salted_join
+from modelyard.sources.folders import materialise
+
+FILTER_COUNT = 12
+SCALES = 5
+CONTENT_SCALE = 2
+NEIGHBOURHOOD = [(down, across) for down in range(3) for across in range(3)]
+
+TILE_SIDE = 72
+TILE_MARGIN = 4
+TILES_PER_TASK = 8
+PAIR = ["content_id", "style_id"]
+
+
+def transfer_styles(
+    pairs: DataFrame, images: DataFrame, steps: int, style_weight: float, content_weight: float, seed: int = 0
+) -> DataFrame:
+    """For each distinct ``content_id`` and ``style_id``, the one image repainted in the manner of the other."""
+    filters = random_filters(seed)
+
+    def repaint_tile(tile: np.ndarray, grams: list[float]) -> np.ndarray:
+        style = np.array(grams, np.float32).reshape(SCALES, FILTER_COUNT, FILTER_COUNT)
+        return repaint(tile, style, filters, steps, style_weight, content_weight)
+
+    def chosen(key: str) -> DataFrame:
+        return images.select(F.col("image_id").cast("long").alias(key), *PICTURE).join(
+            pairs, key, "left_semi"
+        )
+
+    styles = describe_pictures(chosen("style_id"), lambda picture: style_of(picture, filters), "grams")
+    tiles = chosen("content_id").mapInArrow(
+        _cut_tiles, f"content_id long, frame array<long>, {PICTURE_SCHEMA}"
+    )
+    wanted = salted_join(
+        pairs.select(*PAIR).distinct(), styles.select("style_id", "grams"), ["style_id"], PAIR
+    )
+    work = materialise(salted_join(wanted, tiles, ["content_id"], PAIR, rows_per_salt=1000))
+    spread = work.repartition(max(2 * core_count(work), work.count() // TILES_PER_TASK))
+    painted = edit_pictures(spread, repaint_tile, "grams", consumed=["grams"])
+    gathered = painted.groupBy(*PAIR).agg(F.collect_list(F.struct("frame", *PICTURE)).alias("tiles"))
+    return gathered.withColumn("picture", F.arrow_udf(_join_tiles, PICTURE_SCHEMA)("tiles")).select(
+        *PAIR, "picture.*"
+    )
+
+
+def random_filters(seed: int) -> np.ndarray:
+    """A row of weights over neighbourhood and colour for each filter; opposite pairs lose no signal."""
+    half = np.random.default_rng(seed).standard_normal(
+        (FILTER_COUNT // 2, 3 * len(NEIGHBOURHOOD)), np.float32
+    )
+    return np.vstack([half, -half]) * half.shape[1] ** -0.5
+
+
+def style_of(picture: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """A picture's Gram matrix at every scale, per position so that sizes need not agree."""
+    return np.stack([found @ found.T / found.shape[1] for found, _ in _features(_planes(picture), filters)])
+
+
+def repaint(
+    picture: np.ndarray,
+    style: np.ndarray,
+    filters: np.ndarray,
+    steps: int,
+    style_weight: float,
+    content_weight: float,
+) -> np.ndarray:
+    """Move a picture's pixels towards a style's Gram matrices while its coarse features stay put."""
+    planes = _planes(picture)
+    content, _ = _features(planes, filters)[CONTENT_SCALE]
+    adam = Adam(rate=0.25, mean_decay=0.99)
+    for _ in range(steps):
+        slope = None
+        for scale, (found, (height, width)) in reversed(list(enumerate(_features(planes, filters)))):
+            positions = found.shape[1]
+            pull = (
+                (found @ found.T / positions - style[scale])
+                * (style_weight / positions / FILTER_COUNT**2)
+                @ found
+            )
+            if scale == CONTENT_SCALE:
+                pull += content_weight * (found - content)
+            framed = np.zeros((3, height + 2, width + 2), np.float32)
+            for (down, across), part in zip(
+                NEIGHBOURHOOD, (filters.T @ (pull * (found > 0))).reshape(-1, 3, height, width)
+            ):
+                framed[:, down : down + height, across : across + width] += part
+            coarser, slope = slope, framed[:, 1:-1, 1:-1]
+            if coarser is not None:
+                slope += (coarser / 4).repeat(2, axis=2).repeat(2, axis=1)[:, :height, :width]
+        planes = np.clip(planes - adam(slope), -127.5, 127.5)
+    return planes.transpose(1, 2, 0) + 127.5
+
+
+def _planes(picture: np.ndarray) -> np.ndarray:
+    return picture.transpose(2, 0, 1).astype(np.float32, order="C") - 127.5
+
+
+def _features(planes: np.ndarray, filters: np.ndarray) -> list[tuple[np.ndarray, tuple[int, int]]]:
+    """Per scale, the rectified responses by filter and position, and the size of the picture there."""
+    scales = []
+    for _ in range(SCALES):
+        _, height, width = planes.shape
+        framed = np.zeros((3, height + 2, width + 2), np.float32)
+        framed[:, 1:-1, 1:-1] = planes
+        shifted = [framed[:, down : down + height, across : across + width] for down, across in NEIGHBOURHOOD]
+        scales.append(
+            (np.maximum(filters @ np.concatenate(shifted).reshape(-1, height * width), 0), (height, width))
+        )
+        rows = framed[:, 1:-1:2] + framed[:, 2::2]
+        planes = (rows[:, :, 1:-1:2] + rows[:, :, 2::2]) / 4
+    return scales
+
+
+def _spans(length: int) -> list[tuple[int, int]]:
+    ends = np.linspace(0, length, max(round(length / TILE_SIDE), 1) + 1).astype(int).tolist()
+    return list(zip(ends, ends[1:]))
+
+
+def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tiles with a margin. ``frame`` is the top, bottom, left and right of the part that a tile stands for."""
+    for batch in batches:
+        for picture, content_id in zip(pictures_in(batch), batch["content_id"]):
+            frames = [
+                (*rows, *columns) for rows in _spans(picture.shape[0]) for columns in _spans(picture.shape[1])
+            ]
+            tiles = [
+                picture[
+                    max(top - TILE_MARGIN, 0) : bottom + TILE_MARGIN,
+                    max(left - TILE_MARGIN, 0) : right + TILE_MARGIN,
+                ]
+                for top, bottom, left, right in frames
+            ]
+            columns = [pa.repeat(content_id, len(tiles)), pa.array(frames), *picture_columns(tiles)]
+            yield pa.record_batch(columns, ["content_id", "frame", *PICTURE])
+
+
+def _join_tiles(groups: pa.Array) -> pa.Array:
+    pictures = []
+    for tiles in groups.to_pylist():
+        _, height, _, width = max(tile["frame"] for tile in tiles)
+        pictures.append(np.empty((height, width, 3), np.uint8))
+        for tile in tiles:
+            top, bottom, left, right = tile["frame"]
+            inner = to_rgb(*(tile[name] for name in PICTURE))[
+                min(top, TILE_MARGIN) :, min(left, TILE_MARGIN) :
+            ]
+            pictures[-1][top:bottom, left:right] = inner[: bottom - top, : right - left]
+    return pa.StructArray.from_arrays(picture_columns(pictures), PICTURE)

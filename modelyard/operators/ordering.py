@@ -26,7 +26,11 @@ def group_key(by: Sequence[str]) -> Column:
 
 def _sorted_runs(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     runs = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    marks = {"_group": group_key(by), "_run": F.spark_partition_id(), "_seat": F.monotonically_increasing_id()}
+    marks = {
+        "_group": group_key(by),
+        "_run": F.spark_partition_id(),
+        "_seat": F.monotonically_increasing_id(),
+    }
     return materialise(runs.withColumns(marks))
 
 

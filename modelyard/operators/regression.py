@@ -20,7 +20,9 @@ COLLINEAR_BELOW = 1e-12
 Optimiser = Callable[[np.ndarray], np.ndarray]
 
 
-def least_squares(rows: DataFrame, inputs: Mapping[str, Column], target: Column, by: Sequence[str] = ()) -> DataFrame:
+def least_squares(
+    rows: DataFrame, inputs: Mapping[str, Column], target: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """One fit per ``by`` group: ``row_count``, the weights, ``intercept`` and ``mean_squared_error``.
 
     All but the count are null where no single best fit exists.
@@ -34,11 +36,18 @@ def least_squares(rows: DataFrame, inputs: Mapping[str, Column], target: Column,
 
     fits = _summarise(rows, inputs, target, by).withColumn("fit", solve("row_count", "means", "covariances"))
     names = [*inputs, "intercept", "mean_squared_error"]
-    return fits.select(*by, "row_count", *[finite(F.get("fit", index)).alias(name) for index, name in enumerate(names)])
+    return fits.select(
+        *by, "row_count", *[finite(F.get("fit", index)).alias(name) for index, name in enumerate(names)]
+    )
 
 
 def descent_trace(
-    rows: DataFrame, inputs: Mapping[str, Column], target: Column, optimiser: Optimiser, steps: int, start: float
+    rows: DataFrame,
+    inputs: Mapping[str, Column],
+    target: Column,
+    optimiser: Optimiser,
+    steps: int,
+    start: float,
 ) -> DataFrame:
     """The weights, ``intercept`` and mean squared ``loss`` after every ``step`` of full-batch descent.
 
@@ -70,8 +79,12 @@ def plain_descent(rate: float) -> Optimiser:
     return lambda gradient: rate * gradient
 
 
-def _summarise(rows: DataFrame, inputs: Mapping[str, Column], target: Column, by: Sequence[str] = ()) -> DataFrame:
-    values = {f"_v{index}": finite(value.cast("double")) for index, value in enumerate([*inputs.values(), target])}
+def _summarise(
+    rows: DataFrame, inputs: Mapping[str, Column], target: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    values = {
+        f"_v{index}": finite(value.cast("double")) for index, value in enumerate([*inputs.values(), target])
+    }
 
     def covariance(a: str, b: str) -> Column:
         # Exactly 0 for a constant, which rounding in the running means would otherwise blur.

@@ -30,13 +30,17 @@ def merge_scores(sources: Sequence[DataFrame], products: Sequence[str], key: str
 
 def unpivot_scores(wide: DataFrame, keep: Sequence[str], products: Sequence[str]) -> DataFrame:
     """One row of ``keep`` columns, ``product`` and ``score`` per finite score. Zero is a score."""
-    cells = wide.select(*keep, *finite_columns(products)).unpivot(list(keep), list(products), "product", "score")
+    cells = wide.select(*keep, *finite_columns(products)).unpivot(
+        list(keep), list(products), "product", "score"
+    )
     return cells.dropna(subset="score")
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """One row per ``user_id`` and ``item_id`` with the pair's largest finite ``rating``."""
-    return ratings.filter(is_finite("rating")).groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
+    return (
+        ratings.filter(is_finite("rating")).groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
+    )
 
 
 def column_cosines(wide: DataFrame, products: Sequence[str]) -> DataFrame:

@@ -42,7 +42,9 @@ def earlier_values(column: str, count: int, skip: int = 1) -> Column:
 def lag_features(amounts: DataFrame, lags: int) -> DataFrame:
     """Add ``lag_1`` to ``lag_<lags>``, keeping the rows that have the deepest one."""
     order = in_time_order()
-    lagged = amounts.withColumns({f"lag_{steps}": F.lag("amount", steps).over(order) for steps in range(1, lags + 1)})
+    lagged = amounts.withColumns(
+        {f"lag_{steps}": F.lag("amount", steps).over(order) for steps in range(1, lags + 1)}
+    )
     return lagged.dropna(subset=f"lag_{lags}")
 
 
@@ -61,7 +63,9 @@ def scaled_differences(amounts: DataFrame) -> DataFrame:
         amounts.withColumn("previous", F.lag("amount").over(in_time_order()))
         .dropna(subset="previous")
         .withColumn("difference", F.col("amount") - F.col("previous"))
-        .withColumns({"minimum": F.min("difference").over(series), "maximum": F.max("difference").over(series)})
+        .withColumns(
+            {"minimum": F.min("difference").over(series), "maximum": F.max("difference").over(series)}
+        )
         .withColumn("scaled", rescale(F.col("difference"), F.col("minimum"), F.col("maximum"), SCALED_RANGE))
     )
 

@@ -79,7 +79,11 @@ def apply_in_slices(
         renamed = side.toDF(*side.columns).drop("_slices")
         return renamed.repartition(tasks, *on, "_slice").groupBy(*on, "_slice")
 
-    return grouped(sliced).cogroup(grouped(repeated)).applyInArrow(lambda part, whole: function(part, whole), schema)
+    return (
+        grouped(sliced)
+        .cogroup(grouped(repeated))
+        .applyInArrow(lambda part, whole: function(part, whole), schema)
+    )
 
 
 def apply_per_block(

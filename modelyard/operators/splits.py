@@ -44,7 +44,9 @@ def hide_share(rows: DataFrame, key: Sequence[str], share: float, seed: int = 0)
     return placed.select(*rows.columns, (F.col("position") < quota).alias("hidden"))
 
 
-def stratified_split(rows: DataFrame, key: Sequence[str], label: str, test_share: float, seed: int = 0) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, key: Sequence[str], label: str, test_share: float, seed: int = 0
+) -> DataFrame:
     """Add ``side``: 'test' for exactly ``test_share`` of the rows, rounded up, and 'train' for the rest.
 
     Every class gets its proportional number of test rows, rounded down. The places left go to the classes
@@ -54,7 +56,9 @@ def stratified_split(rows: DataFrame, key: Sequence[str], label: str, test_share
     classes = placed.filter(F.col("position") == 0).select(label, F.col("group_size").alias("size"))
     quotas = broadcast_if_few(_test_quotas(classes, label, _exact_share(test_share)))
     side = F.when(F.col("position") < F.col("quota"), "test").otherwise("train")
-    return placed.join(quotas, group_key([label]) == quotas["class"]).select(*rows.columns, side.alias("side"))
+    return placed.join(quotas, group_key([label]) == quotas["class"]).select(
+        *rows.columns, side.alias("side")
+    )
 
 
 def _exact_share(share: float) -> Fraction:
@@ -73,8 +77,15 @@ def _test_quotas(classes: DataFrame, label: str, share: Fraction) -> DataFrame:
     tests = _wide(whole_quotient(rows * share.numerator + share.denominator - 1, share.denominator))
     claim = tests * _wide(F.col("size"))
     claims = with_running_totals(classes, [label], {"rows": F.col("size")}).select(
-        label, tests.alias("tests"), whole_quotient(claim, rows).alias("sure"), (claim % rows).alias("remainder")
+        label,
+        tests.alias("tests"),
+        whole_quotient(claim, rows).alias("sure"),
+        (claim % rows).alias("remainder"),
+    )
+    queue = with_running_totals(
+        claims, [F.desc("remainder"), label], {"place": F.lit(1), "sure": F.col("sure")}
     )
-    queue = with_running_totals(claims, [F.desc("remainder"), label], {"place": F.lit(1), "sure": F.col("sure")})
     extra = F.col("running_place") <= F.col("tests") - F.col("total_sure")
-    return queue.select(group_key([label]).alias("class"), (F.col("sure") + extra.cast("long")).alias("quota"))
+    return queue.select(
+        group_key([label]).alias("class"), (F.col("sure") + extra.cast("long")).alias("quota")
+    )

@@ -17,7 +17,12 @@ from modelyard.operators.audiences import (
 )
 from modelyard.operators.score_tables import union_by_name
 from modelyard.plans.campaigns.examples import PROFILE_KEY, CampaignData, user_profiles
-from modelyard.plans.campaigns.open_model import load_open_model, model_store, refresh_open_model, with_open_prob
+from modelyard.plans.campaigns.open_model import (
+    load_open_model,
+    model_store,
+    refresh_open_model,
+    with_open_prob,
+)
 from modelyard.plans.recommenders.scores import complete_scores, read_score_sources
 from modelyard.sources.csv_files import write_csv
 from modelyard.sources.folders import materialise, new_output_folder
@@ -45,7 +50,9 @@ def rule_columns(category: str) -> dict:
     return {"interested_product": interested_product(products), "open_prob": rule_open_prob(products)}
 
 
-def rule_audience(profiles: DataFrame, category: str, method: str, output: str, file_format: str = "csv", **bounds: float) -> DataFrame:
+def rule_audience(
+    profiles: DataFrame, category: str, method: str, output: str, file_format: str = "csv", **bounds: float
+) -> DataFrame:
     """Select and export one list by the category's fixed rule. ``bounds`` are those of ``select_audience``."""
     customers = profiles.filter("opted_in").withColumns(rule_columns(category))
     needed = customers.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency")
@@ -58,10 +65,18 @@ def model_audiences(
     data: CampaignData, category: str, methods: Sequence[str], store: ModelStore, output: str, **bounds: float
 ) -> DataFrame:
     """Select and export a list per method with the category's saved model, training one if there is none."""
-    model = load_open_model(store, category) if store.versions(category) else refresh_open_model(data, category, store)
+    model = (
+        load_open_model(store, category)
+        if store.versions(category)
+        else refresh_open_model(data, category, store)
+    )
     product = interested_product(category_products(PURCHASE_PRODUCTS, category)).alias("interested_product")
-    customers = data.profiles.filter("opted_in").select(*PROFILE_KEY, "full_name", "email", product, *model.features)
-    scored = materialise(with_open_prob(customers, model).select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency"))
+    customers = data.profiles.filter("opted_in").select(
+        *PROFILE_KEY, "full_name", "email", product, *model.features
+    )
+    scored = materialise(
+        with_open_prob(customers, model).select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency")
+    )
     lists = []
     for method in methods:
         audience = select_audience(scored, PROFILE_KEY, method, **bounds)
@@ -71,13 +86,20 @@ def model_audiences(
 
 
 def completed_audience(
-    completed: DataFrame, members: DataFrame, category: str, output: str, max_recency: float = 1000, headcount: int = 5000
+    completed: DataFrame,
+    members: DataFrame,
+    category: str,
+    output: str,
+    max_recency: float = 1000,
+    headcount: int = 5000,
 ) -> DataFrame:
     """Select and export a headcount list from predicted scores, so that gaps count against nobody."""
     opted_in = members.filter(F.col("epaper") == 1).select("member_id", "full_name", "email")
     customers = opted_in.join(completed, "email").withColumns(rule_columns(category))
     described = ["full_name", "email", "recency", "open_prob", "interested_product"]
-    audience = select_audience(customers.select("member_id", *described), ["member_id"], HEADCOUNT, max_recency, headcount=headcount)
+    audience = select_audience(
+        customers.select("member_id", *described), ["member_id"], HEADCOUNT, max_recency, headcount=headcount
+    )
     audience = materialise(audience.select("member_id", "list_rank", *described))
     export_list(audience, f"{output}/{category}_{HEADCOUNT}")
     return audience
@@ -91,12 +113,21 @@ def deliver_requests(requests: DataFrame, profiles: DataFrame, output: str) -> D
     checked = materialise(requests.distinct().withColumn("reason", request_problem(CATEGORIES)))
     checked.filter(F.isnotnull("reason")).write.json(f"{output}/rejected", ignoreNullFields=False)
     per_category = [
-        F.struct(F.lit(category).alias("product_category"), *[value.alias(name) for name, value in rule_columns(category).items()])
+        F.struct(
+            F.lit(category).alias("product_category"),
+            *[value.alias(name) for name, value in rule_columns(category).items()],
+        )
         for category in CATEGORIES
     ]
-    customers = profiles.filter("opted_in").select(*PROFILE_KEY, "full_name", "email", "recency", F.inline(F.array(*per_category)))
-    lists = answer_requests(checked.filter(F.isnull("reason")), customers, PROFILE_KEY).select("request_id", *LIST_COLUMNS)
-    lists.sortWithinPartitions("request_id", "list_rank").write.partitionBy("request_id").json(f"{output}/lists", ignoreNullFields=False)
+    customers = profiles.filter("opted_in").select(
+        *PROFILE_KEY, "full_name", "email", "recency", F.inline(F.array(*per_category))
+    )
+    lists = answer_requests(checked.filter(F.isnull("reason")), customers, PROFILE_KEY).select(
+        "request_id", *LIST_COLUMNS
+    )
+    lists.sortWithinPartitions("request_id", "list_rank").write.partitionBy("request_id").json(
+        f"{output}/lists", ignoreNullFields=False
+    )
     return lists
 
 
@@ -115,14 +146,18 @@ def audience_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the whole table of mailing-list requests in one run."""
     output = new_output_folder(spark, "audience_request_batch")
-    return deliver_requests(read_table(spark, data_dir, "audience_requests"), user_profiles(spark, data_dir), output)
+    return deliver_requests(
+        read_table(spark, data_dir, "audience_requests"), user_profiles(spark, data_dir), output
+    )
 
 
 def campaign_audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export two news lists from the open model: everybody above 55%, and the best 500."""
     output = new_output_folder(spark, "campaign_audience_export")
     data, store = CampaignData.read(spark, data_dir), model_store(spark, output)
-    return model_audiences(data, "news", [THRESHOLD, HEADCOUNT], store, output, min_open_prob=55, headcount=500)
+    return model_audiences(
+        data, "news", [THRESHOLD, HEADCOUNT], store, output, min_open_prob=55, headcount=500
+    )
 
 
 def completed_score_audience(spark: SparkSession, data_dir: str) -> DataFrame:

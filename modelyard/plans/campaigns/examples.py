@@ -37,14 +37,22 @@ class CampaignData:
     training_campaigns: Sequence[str] = TRAINING_CAMPAIGNS
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, training_campaigns: Sequence[str] = TRAINING_CAMPAIGNS) -> CampaignData:
+    def read(
+        cls, spark: SparkSession, data_dir: str, training_campaigns: Sequence[str] = TRAINING_CAMPAIGNS
+    ) -> CampaignData:
         """Read the sends, the purchase scores and the members with their declared schemas."""
         sends = label_sends(read_table(spark, data_dir, "campaign_sends"))
-        return cls(sends.select("send_id", "email", "campaign", "opened"), user_profiles(spark, data_dir), training_campaigns)
+        return cls(
+            sends.select("send_id", "email", "campaign", "opened"),
+            user_profiles(spark, data_dir),
+            training_campaigns,
+        )
 
     def is_training(self) -> Column:
         """Whether a send's campaign is one to learn from."""
-        return reduce(or_, (F.col("campaign").startswith(start) for start in self.training_campaigns), F.lit(False))
+        return reduce(
+            or_, (F.col("campaign").startswith(start) for start in self.training_campaigns), F.lit(False)
+        )
 
     @property
     def training_sends(self) -> DataFrame:
@@ -66,7 +74,9 @@ def build_profiles(scores: DataFrame, members: DataFrame) -> DataFrame:
     """Each score row that has an email, with the name and consent of every member of that email, if any."""
     joined = scores.filter(F.isnotnull("email")).join(members.filter(F.isnotnull("email")), "email", "left")
     opted_in = F.col("epaper").eqNullSafe(1).alias("opted_in")
-    return joined.select(*PROFILE_KEY, "email", "full_name", opted_in, *finite_columns([*PURCHASE_PRODUCTS, "recency"]))
+    return joined.select(
+        *PROFILE_KEY, "email", "full_name", opted_in, *finite_columns([*PURCHASE_PRODUCTS, "recency"])
+    )
 
 
 def build_examples(sends: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -74,7 +84,9 @@ def build_examples(sends: DataFrame, profiles: DataFrame) -> DataFrame:
 
     The join is salted, because placeholder addresses receive a large share of all mail.
     """
-    return salted_join(sends.filter(F.isnotnull("email")), profiles.dropna(subset="recency"), ["email"], ["send_id"])
+    return salted_join(
+        sends.filter(F.isnotnull("email")), profiles.dropna(subset="recency"), ["email"], ["send_id"]
+    )
 
 
 def count_examples(sends: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -90,7 +102,9 @@ def ingest_campaign_files(spark: SparkSession, folder: str, output: str) -> Data
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the purchase scores to the member list, for each customer's name and mail consent."""
-    return build_profiles(read_table(spark, data_dir, "purchase_scores"), read_table(spark, data_dir, "members"))
+    return build_profiles(
+        read_table(spark, data_dir, "purchase_scores"), read_table(spark, data_dir, "members")
+    )
 
 
 def campaign_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +118,6 @@ def campaign_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count opens and non-opens among the training examples, with the weights that even them out."""
     data = CampaignData.read(spark, data_dir)
-    return metrics.class_weights(count_examples(data.training_sends, data.profiles), "opened", F.col("copies"))
+    return metrics.class_weights(
+        count_examples(data.training_sends, data.profiles), "opened", F.col("copies")
+    )

@@ -1,0 +1,128 @@
+"""Training an encoder-decoder on the dialogue pairs, and answering questions with it."""
+
+import logging
+from collections.abc import Iterator
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.functions.adam import Adam
+from modelyard.functions.batches import from_matrix, to_matrix
+from modelyard.functions.text import END_TOKEN, START_TOKEN
+from modelyard.operators.networks.encoder_decoder import EncoderDecoder
+from modelyard.operators.networks.training import TrainingState, Weights, train_epochs
+from modelyard.operators.skew import use_all_cores
+from modelyard.operators.vocabulary import Vocabulary
+from modelyard.plans.dialogue.examples import BATCH_SIZE, EPOCHS, encode_pairs, learn_vocabulary, read_pairs
+from modelyard.sources.folders import materialise, new_output_folder
+from modelyard.sources.model_store import ModelStore
+from modelyard.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+VOCABULARY = "dialogue_vocabulary"
+CHECKPOINTS = "dialogue_model"
+ID_COLUMNS = ("question_ids", "decoder_ids", "target_ids")
+
+# The network has a weight vector per id, so it knows this many and reads rarer words as unknown.
+MODEL_IDS = 4096
+LEARNING_RATE = 0.003
+QUESTIONS_PER_STEP = 256
+
+
+def train_dialogue_model(
+    pairs: DataFrame,
+    store: ModelStore,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+    seed: int = 0,
+    **shape: int,
+) -> DataFrame:
+    """Train up to epoch ``epochs``, saving a checkpoint after each, and return the learning curve.
+
+    If the store already has a vocabulary and checkpoints, training resumes from the latest. Otherwise
+    ``shape`` may set the ``width``, ``heads`` and ``depth`` of a new network.
+    """
+    spark = store.spark
+    if not store.versions(VOCABULARY):
+        store.save(VOCABULARY, learn_vocabulary(pairs, MODEL_IDS))
+    vocabulary = Vocabulary.load(spark, store.folder(VOCABULARY))
+    if store.versions(CHECKPOINTS):
+        state = TrainingState.load(spark, store.folder(CHECKPOINTS))
+    else:
+        new = EncoderDecoder(vocabulary.entries.count(), **shape)
+        state = TrainingState.start(asdict(new), new.start_weights(seed))
+    network, length = EncoderDecoder(**state.settings), vocabulary.length
+
+    def batch_steps(shard: pa.Table, weights: Weights, random: np.random.Generator) -> Iterator[tuple]:
+        arrays = [to_matrix(shard[name], length) for name in ID_COLUMNS]
+        batches = _batches_of_like_length(arrays[0] | arrays[1], batch_size)
+        for rows in (batches[index] for index in random.permutation(len(batches))):
+            yield network.gradients(weights, *(_trimmed(ids[rows]) for ids in arrays))
+
+    examples = materialise(encode_pairs(pairs, vocabulary).select("pair_id", *ID_COLUMNS))
+    optimiser = Adam(LEARNING_RATE, square_decay=0.98, epsilon=1e-9)
+    for state in train_epochs(examples, "pair_id", state, batch_steps, optimiser, epochs, seed):
+        store.save(CHECKPOINTS, state)
+        log.info("epoch %d: loss %.4f, accuracy %.4f", state.epoch, *state.history[-1])
+    return state.learning_curve(spark, "loss", "accuracy")
+
+
+def answer_questions(questions: DataFrame, store: ModelStore) -> DataFrame:
+    """Answer each ``pair_id``'s ``question`` word by word with the latest checkpoint and its vocabulary."""
+    spark = store.spark
+    vocabulary = Vocabulary.load(spark, store.folder(VOCABULARY))
+    state = TrainingState.load(spark, store.folder(CHECKPOINTS))
+    network, length, weights = (
+        EncoderDecoder(**state.settings),
+        vocabulary.length,
+        spark.sparkContext.broadcast(state.weights),
+    )
+    markers = dict(
+        vocabulary.entries.filter(F.col("token").isin(START_TOKEN, END_TOKEN))
+        .select("token", "token_id")
+        .collect()
+    )
+
+    @F.arrow_udf("array<int>")
+    def answer(question_ids: pa.Array) -> pa.Array:
+        asked = to_matrix(question_ids, length)
+        answers = np.zeros(asked.shape, np.int32)
+        for rows in _batches_of_like_length(asked, QUESTIONS_PER_STEP):
+            answers[rows] = network.answer(
+                weights.value, _trimmed(asked[rows]), markers[START_TOKEN], markers[END_TOKEN], length
+            )
+        return from_matrix(answers)
+
+    encoded = vocabulary.encode(questions, "pair_id", "question")
+    decoded = vocabulary.decode(
+        encoded.select("pair_id", "question", answer("token_ids").alias("ids")), "pair_id", "ids"
+    )
+    return decoded.select("pair_id", "question", F.col("decoded").alias("generated"), "token_count", "ended")
+
+
+def _batches_of_like_length(ids: np.ndarray, size: int) -> list[np.ndarray]:
+    """Row numbers in batches that waste little work on padding."""
+    return np.split(np.argsort(np.count_nonzero(ids, axis=1), kind="stable"), range(size, len(ids), size))
+
+
+def _trimmed(ids: np.ndarray) -> np.ndarray:
+    return ids[:, : max(np.count_nonzero(ids.any(axis=0)), 1)]
+
+
+def qa_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the encoder-decoder for ten epochs and report each epoch's loss and accuracy."""
+    return train_dialogue_model(
+        read_pairs(spark, data_dir), ModelStore(spark, new_output_folder(spark, "qa_model_train"))
+    )
+
+
+def qa_model_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the encoder-decoder, then answer every question with the saved model."""
+    store = ModelStore(spark, new_output_folder(spark, "qa_model_answer"))
+    train_dialogue_model(read_pairs(spark, data_dir), store)
+    questions = read_table(spark, data_dir, "qa_pairs").filter(F.isnotnull("question"))
+    return answer_questions(use_all_cores(questions), store)

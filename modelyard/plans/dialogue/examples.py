@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.text import END_TOKEN, START_TOKEN, hidden_tail_lengths, padding_mask, word_tokens, wrap_answer
+from modelyard.functions.text import (
+    END_TOKEN,
+    START_TOKEN,
+    hidden_tail_lengths,
+    padding_mask,
+    word_tokens,
+    wrap_answer,
+)
 from modelyard.operators.skew import use_all_cores
 from modelyard.operators.splits import epoch_visits, with_batch_no
 from modelyard.operators.vocabulary import Vocabulary, word_vocabulary
@@ -25,7 +32,9 @@ def distinct_corpus(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("question", wrap_answer("answer"))).alias("sentence")).distinct()
 
 
-def learn_vocabulary(pairs: DataFrame, max_ids: int | None = None, length: int = SENTENCE_LENGTH) -> Vocabulary:
+def learn_vocabulary(
+    pairs: DataFrame, max_ids: int | None = None, length: int = SENTENCE_LENGTH
+) -> Vocabulary:
     """The vocabulary of the distinct sentences, by default with no more ids than there are sentences."""
     corpus = materialise(distinct_corpus(pairs))
     return word_vocabulary(corpus, "sentence", corpus.count() if max_ids is None else max_ids, length)
@@ -48,7 +57,9 @@ def encode_pairs(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(*pairs.columns, *texts)
 
 
-def prepare_examples(pairs: DataFrame, output: str, batch_size: int = BATCH_SIZE, length: int = SENTENCE_LENGTH) -> DataFrame:
+def prepare_examples(
+    pairs: DataFrame, output: str, batch_size: int = BATCH_SIZE, length: int = SENTENCE_LENGTH
+) -> DataFrame:
     """Save the ``vocabulary``, encode the pairs with it as loaded back, and write the batched ``examples``."""
     vocabulary = learn_vocabulary(pairs, length=length).stored(f"{output}/vocabulary")
     encoded = encode_pairs(with_batch_no(pairs, ["pair_id"], batch_size), vocabulary)
@@ -76,7 +87,9 @@ def qa_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def qa_sequence_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the padding mask of every question and the look-ahead mask of every answer."""
     counted = use_all_cores(read_pairs(spark, data_dir)).select(
-        "pair_id", F.size(word_tokens("question")).alias("asked"), (F.size(word_tokens("answer")) + 1).alias("fed")
+        "pair_id",
+        F.size(word_tokens("question")).alias("asked"),
+        (F.size(word_tokens("answer")) + 1).alias("fed"),
     )
     return counted.select(
         "pair_id",

@@ -25,7 +25,9 @@ def quadratic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.year("month_start") * 12 + F.month("month_start")
     amounts = latest_amounts(read_table(spark, data_dir, "monthly_series"))
     aged = amounts.withColumn("age", (month - F.min(month).over(whole_series())).cast("double"))
-    return least_squares(aged, {"w1": F.col("age") ** 2, "w2": F.col("age")}, F.col("amount"), by=["series_id"])
+    return least_squares(
+        aged, {"w1": F.col("age") ** 2, "w2": F.col("age")}, F.col("amount"), by=["series_id"]
+    )
 
 
 def multiple_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +38,14 @@ def multiple_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a straight line by 2,000 steps of gradient descent and record every step."""
-    scores = read_table(spark, data_dir, "purchase_scores").filter(is_finite("news_daily") & is_finite("news_weekly"))
+    scores = read_table(spark, data_dir, "purchase_scores").filter(
+        is_finite("news_daily") & is_finite("news_weekly")
+    )
     scaled = scale_columns(scores, column_bounds(scores, ["news_daily"]))
     inputs = {"slope": F.col("news_daily")}
-    return descent_trace(scaled, inputs, F.col("news_weekly"), plain_descent(LEARNING_RATE), 2000, START_WEIGHT)
+    return descent_trace(
+        scaled, inputs, F.col("news_weekly"), plain_descent(LEARNING_RATE), 2000, START_WEIGHT
+    )
 
 
 def quadratic_adam_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_amounts(read_table(spark, data_dir, "monthly_series"))
 
 
-def forecast_series(reports: DataFrame, output: str, window: int = WINDOW, horizon: int = HORIZON) -> DataFrame:
+def forecast_series(
+    reports: DataFrame, output: str, window: int = WINDOW, horizon: int = HORIZON
+) -> DataFrame:
     """Learn the next step of all series, save the ``model`` and the ``bounds``, and predict with it.
 
     Rows of kind 'fit' predict known months one step ahead; those of kind 'forecast' continue the series.
@@ -36,8 +38,13 @@ def forecast_series(reports: DataFrame, output: str, window: int = WINDOW, horiz
     Forecaster.fit(differences, window).save(spark, f"{output}/model")
     model = Forecaster.load(spark, f"{output}/model")
     fits, forecasts = (
-        rows.select("series_id", "month_start", F.lit(kind).alias("kind"), "scaled_prediction", "predicted_amount")
-        for kind, rows in [("fit", model.fitted(differences)), ("forecast", model.forecast(differences, horizon))]
+        rows.select(
+            "series_id", "month_start", F.lit(kind).alias("kind"), "scaled_prediction", "predicted_amount"
+        )
+        for kind, rows in [
+            ("fit", model.fitted(differences)),
+            ("forecast", model.forecast(differences, horizon)),
+        ]
     )
     return fits.union(forecasts)
 
@@ -61,7 +68,9 @@ def backtest(reports: DataFrame, window: int = WINDOW, held_back: int = 12) -> D
 
 def monthly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Difference, scale and lag the monthly series, learn the next step and forecast 100 months."""
-    return forecast_series(read_table(spark, data_dir, "monthly_series"), new_output_folder(spark, "monthly_forecast"))
+    return forecast_series(
+        read_table(spark, data_dir, "monthly_series"), new_output_folder(spark, "monthly_forecast")
+    )
 
 
 def series_difference_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +82,9 @@ def series_difference_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the twelve previous amounts to each month of every series."""
-    return lag_features(latest_amounts(read_table(spark, data_dir, "monthly_series"), keep_empty=True), WINDOW)
+    return lag_features(
+        latest_amounts(read_table(spark, data_dir, "monthly_series"), keep_empty=True), WINDOW
+    )
 
 
 def series_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +103,9 @@ def forecast_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     differences = scaled_differences(_amounts(spark, data_dir))
     model = Forecaster.fit(differences, WINDOW)
     model.save(spark, f"{new_output_folder(spark, 'forecast_linear_fit')}/model")
-    return model.fitted(differences).select("series_id", "month_start", "scaled", F.col("scaled_prediction").alias("fitted"))
+    return model.fitted(differences).select(
+        "series_id", "month_start", "scaled", F.col("scaled_prediction").alias("fitted")
+    )
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:

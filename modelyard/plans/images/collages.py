@@ -17,31 +17,52 @@ NOT_PLACED = -1
 
 
 def generate_collages(
-    backgrounds: DataFrame, characters: DataFrame, output: str, count: int = 2000, scale: float = 0.3, seed: int = 0
+    backgrounds: DataFrame,
+    characters: DataFrame,
+    output: str,
+    count: int = 2000,
+    scale: float = 0.3,
+    seed: int = 0,
 ) -> DataFrame:
     """Write ``collages`` of one random scaled character at a random place on a random background."""
     collages = make_collages(backgrounds, characters, CollageSettings(count, scale=scale, seed=seed))
     draws = [F.get("layers", 0)[name].alias(name) for name in ("character_id", "top_row", "left_column")]
-    return store_table(collages.select("collage_no", "background_id", *draws, "height", "width", "pixels"), f"{output}/collages")
+    return store_table(
+        collages.select("collage_no", "background_id", *draws, "height", "width", "pixels"),
+        f"{output}/collages",
+    )
 
 
-def generate_layered_collages(backgrounds: DataFrame, characters: DataFrame, output: str, settings: CollageSettings) -> DataFrame:
+def generate_layered_collages(
+    backgrounds: DataFrame, characters: DataFrame, output: str, settings: CollageSettings
+) -> DataFrame:
     """Write ``collages`` of several characters, with their draws as lists. A skipped one is placed at -1."""
     places = [
         F.transform(f"layers.{name}", lambda place: F.coalesce(place, F.lit(NOT_PLACED))).alias(f"{name}s")
         for name in ("top_row", "left_column")
     ]
     collages = make_collages(backgrounds, characters, settings).select(
-        "collage_no", "background_id", F.col("layers.character_id").alias("character_ids"), *places, "height", "width", "pixels"
+        "collage_no",
+        "background_id",
+        F.col("layers.character_id").alias("character_ids"),
+        *places,
+        "height",
+        "width",
+        "pixels",
     )
     return store_table(collages, f"{output}/collages")
 
 
 def search_collages(
-    collages: DataFrame, prompts: DataFrame, model_path: str, open_model: Callable[[bytes], ImageModel] = open_onnx
+    collages: DataFrame,
+    prompts: DataFrame,
+    model_path: str,
+    open_model: Callable[[bytes], ImageModel] = open_onnx,
 ) -> DataFrame:
     """For each prompt, the collage that a saved image encoder finds likeliest to show it, with its ``prob``."""
-    pictures = collages.select(F.col("collage_no").alias("image_id"), "height", "width", F.lit(3).alias("channels"), "pixels")
+    pictures = collages.select(
+        F.col("collage_no").alias("image_id"), "height", "width", F.lit(3).alias("channels"), "pixels"
+    )
     embeddings = valid_embeddings(embed_pictures(pictures, model_path, open_model), EMBEDDING_WIDTH)
     best = best_images(embeddings, prompts).withColumn("collage_no", F.col("image_id").cast("int"))
     return best.join(collages, "collage_no").select("prompt_id", "prompt", "prob", *collages.columns)
@@ -59,18 +80,25 @@ def collage_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 def collage_layered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make 2,000 collages that each paste one to three distinct random characters onto a random background."""
     output = new_output_folder(spark, "collage_layered")
-    return generate_layered_collages(*_both_folders(spark, data_dir), output, CollageSettings(layer_counts=(1, 2, 3)))
+    return generate_layered_collages(
+        *_both_folders(spark, data_dir), output, CollageSettings(layer_counts=(1, 2, 3))
+    )
 
 
 def collage_varied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make 2,000 collages whose one to three characters are each shrunk, rotated and flipped at random."""
     settings = CollageSettings(layer_counts=(1, 2, 3), scale=0.5, vary=True)
-    return generate_layered_collages(*_both_folders(spark, data_dir), new_output_folder(spark, "collage_varied"), settings)
+    return generate_layered_collages(
+        *_both_folders(spark, data_dir), new_output_folder(spark, "collage_varied"), settings
+    )
 
 
 def overlay_corners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paste every character into each corner of the first background, keeping dark pixels transparent."""
-    backgrounds, characters = read_images(spark, data_dir, "background"), read_pictures(spark, data_dir, "character")
+    backgrounds, characters = (
+        read_images(spark, data_dir, "background"),
+        read_pictures(spark, data_dir, "character"),
+    )
     return paste_in_corners(backgrounds, characters).drop("channels")
 
 

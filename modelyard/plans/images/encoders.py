@@ -46,7 +46,11 @@ def best_images(embeddings: DataFrame, prompts: DataFrame) -> DataFrame:
 
 
 def embed_images(
-    images: DataFrame, model_path: str, output: str, open_model: Callable[[bytes], ImageModel] = open_onnx, batch_size: int = 64
+    images: DataFrame,
+    model_path: str,
+    output: str,
+    open_model: Callable[[bytes], ImageModel] = open_onnx,
+    batch_size: int = 64,
 ) -> DataFrame:
     """Apply any saved model to every image and write the ``embeddings``. ``open_model`` reads its format."""
     return store_table(embed_pictures(images, model_path, open_model, batch_size), f"{output}/embeddings")
@@ -85,14 +89,22 @@ def style_content_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generated_image_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the float outputs of the first feature layer into RGB images and store them."""
-    pictures = feature_maps.generated_pictures(read_table(spark, data_dir, "encoder_outputs"), STYLE_LAYERS[0])
+    pictures = feature_maps.generated_pictures(
+        read_table(spark, data_dir, "encoder_outputs"), STYLE_LAYERS[0]
+    )
     return store_table(pictures, f"{new_output_folder(spark, 'generated_image_export')}/images")
 
 
 def adversarial_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the critic's and the generator's smoothed losses, with photos as real and renders as fake."""
-    verdicts = read_table(spark, data_dir, "encoder_outputs").filter((F.col("layer") == "critic") & (F.size("activations") == 1))
-    logits = verdicts.select(F.col("subject_id").alias("image_id"), F.get("activations", 0).cast("double").alias("logit"))
+    verdicts = read_table(spark, data_dir, "encoder_outputs").filter(
+        (F.col("layer") == "critic") & (F.size("activations") == 1)
+    )
+    logits = verdicts.select(
+        F.col("subject_id").alias("image_id"), F.get("activations", 0).cast("double").alias("logit")
+    )
     judged = read_table(spark, data_dir, "images").filter(F.col("folder").isin("photo", "render"))
     origins = judged.select("image_id", (F.col("folder") == "photo").alias("is_real"))
-    return metrics.adversarial_losses(logits.filter(is_finite("logit")).dropDuplicates(["image_id"]).join(origins, "image_id"))
+    return metrics.adversarial_losses(
+        logits.filter(is_finite("logit")).dropDuplicates(["image_id"]).join(origins, "image_id")
+    )

@@ -1,0 +1,109 @@
+"""Making new pictures: an adversarial generator of photos, and photos repainted in a style."""
+
+import logging
+from collections.abc import Iterator
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.functions import pixels
+from modelyard.functions.adam import Adam
+from modelyard.operators.images.edits import fit_within
+from modelyard.operators.images.pictures import PICTURE, edit_pictures, picture_columns, pictures_in
+from modelyard.operators.networks.adversarial import AdversarialPair
+from modelyard.operators.networks.style import transfer_styles
+from modelyard.operators.networks.training import TrainingState, Weights, train_epochs
+from modelyard.plans.images.editing import MAX_SIDE, read_pictures
+from modelyard.plans.images.encoders import CONTENT_WEIGHT, STYLE_WEIGHT
+from modelyard.sources.folders import materialise, new_output_folder, publish, staging_folder, store_table
+from modelyard.sources.model_store import ModelStore
+from modelyard.sources.tables import read_table
+
+log = logging.getLogger(__name__)
+
+CHECKPOINTS = "networks"
+EPOCHS_PER_CHECKPOINT = 10
+SAMPLE_COUNT = 16
+LEARNING_RATE = 0.001
+
+
+def train_generator(
+    photos: DataFrame,
+    output: str,
+    epochs: int = 20,
+    batch_size: int = 32,
+    pair: AdversarialPair = AdversarialPair(),
+    seed: int = 0,
+) -> DataFrame:
+    """Train a generator against a critic up to epoch ``epochs``, resuming from any checkpoint in ``output``.
+
+    After every epoch, 16 ``samples`` are drawn from the same noise and stored with the epoch's losses; they
+    are what is returned. Both networks are saved every ten epochs and at the end.
+    """
+    spark = photos.sparkSession
+    store = ModelStore(spark, output)
+    if store.versions(CHECKPOINTS):
+        state = TrainingState.load(spark, store.folder(CHECKPOINTS))
+        pair = AdversarialPair(**state.settings)
+    else:
+        state = TrainingState.start(asdict(pair), pair.start_weights(seed))
+
+    def batch_steps(shard: pa.Table, weights: Weights, random: np.random.Generator) -> Iterator[tuple]:
+        pictures = random.permutation(list(pictures_in(shard)))
+        for batch in np.split(pictures, range(batch_size, len(pictures), batch_size)):
+            noise = random.standard_normal((len(batch), pair.noise_size), np.float32)
+            yield pair.gradients(weights, batch.astype(np.float32) / 127.5 - 1, noise)
+
+    squares = materialise(edit_pictures(photos, pixels.resize, F.lit(pair.side), F.lit(pair.side)))
+    sample_noise = np.random.default_rng(seed).standard_normal((SAMPLE_COUNT, pair.noise_size), np.float32)
+    for state in train_epochs(
+        squares, "image_id", state, batch_steps, Adam(LEARNING_RATE, mean_decay=0.5), epochs, seed
+    ):
+        losses = dict(zip(("real_loss", "fake_loss", "generator_loss"), state.history[-1]))
+        log.info("epoch %d: %s", state.epoch, losses)
+        _store_samples(spark, pair.generate(state.weights, sample_noise)[0], losses, output, state.epoch)
+        if state.epoch % EPOCHS_PER_CHECKPOINT == 0 or state.epoch == epochs:
+            store.save(CHECKPOINTS, state)
+    samples = spark.read.parquet(f"{output}/samples")
+    return samples.select("epoch_no", *samples.drop("epoch_no", "channels").columns)
+
+
+def _store_samples(
+    spark: SparkSession, samples: np.ndarray, losses: dict[str, float], output: str, epoch: int
+) -> None:
+    """An epoch that is repeated after a restart keeps the samples that it already has."""
+    table = pa.table(
+        [np.arange(len(samples), dtype=np.int32), *picture_columns(pixels.from_signed(samples))],
+        ["sample_no", *PICTURE],
+    )
+    rows = spark.createDataFrame(table).withColumns({name: F.lit(loss) for name, loss in losses.items()})
+    with staging_folder(spark, output) as staged:
+        rows.coalesce(1).write.parquet(staged)
+        publish(spark, staged, f"{output}/samples/epoch_no={epoch}")
+
+
+def repaint_photos(pairs: DataFrame, images: DataFrame, output: str, steps: int = 2000) -> DataFrame:
+    """Repaint each pair's photo in its style, at no more than 600 pixels a side, and write the ``pictures``."""
+    repainted = transfer_styles(pairs, fit_within(images, MAX_SIDE), steps, STYLE_WEIGHT, CONTENT_WEIGHT)
+    return store_table(repainted.drop("channels"), f"{output}/pictures")
+
+
+def image_generator_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a generator of 64 by 64 photos for 20 epochs and return each epoch's samples and losses."""
+    return train_generator(
+        read_pictures(spark, data_dir, "photo"), new_output_folder(spark, "image_generator_train")
+    )
+
+
+def style_transfer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaint every photo in each style that a render pairs it with, by 2,000 steps on its pixels."""
+    pairs = (
+        read_table(spark, data_dir, "images")
+        .filter(F.col("folder") == "render")
+        .select("content_id", "style_id")
+    )
+    images = read_pictures(spark, data_dir, "photo", "style")
+    return repaint_photos(pairs, images, new_output_folder(spark, "style_transfer_batch"))

@@ -17,4 +17,6 @@ def half_even(numerator: str, denominator: str) -> str:
     """An exact quotient of integers, rounded to a whole number with halves to even."""
     size, whole = f"abs({numerator})::HUGEINT", f"({denominator})::HUGEINT"
     half_up = f"((2 * {size} + {whole}) // (2 * {whole}))"
-    return f"(sign({numerator}) * ({half_up} - (2 * ({size} % {whole}) = {whole} AND {half_up} % 2 = 1)::INT))"
+    return (
+        f"(sign({numerator}) * ({half_up} - (2 * ({size} % {whole}) = {whole} AND {half_up} % 2 = 1)::INT))"
+    )

@@ -15,12 +15,22 @@ def _sequences(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "event_sequences").select("sequence_id", *columns)
 
 
-def write_holdout(rows: DataFrame, key: str, label: str, output: str, test_share: float = 0.2, seed: int = 0) -> DataFrame:
+def write_holdout(
+    rows: DataFrame, key: str, label: str, output: str, test_share: float = 0.2, seed: int = 0
+) -> DataFrame:
     """Split labelled rows by class and write ``features`` and ``labels`` by side, and the ``class_counts``."""
     sides = splits.stratified_split(rows.dropna(subset=label), [key], label, test_share, seed)
     labels = materialise(sides.select(key, label, "side"))
-    tables = {"features": sides.drop(label), "labels": labels, "class_counts": labels.groupBy("side", label).count()}
-    map_concurrently(rows.sparkSession, lambda name: tables[name].write.parquet(f"{output}/{name}", partitionBy="side"), tables)
+    tables = {
+        "features": sides.drop(label),
+        "labels": labels,
+        "class_counts": labels.groupBy("side", label).count(),
+    }
+    map_concurrently(
+        rows.sparkSession,
+        lambda name: tables[name].write.parquet(f"{output}/{name}", partitionBy="side"),
+        tables,
+    )
     return labels
 
 
@@ -60,7 +70,9 @@ def fold_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "group": lambda: folds.group_kfold(tagged, "sequence_id", "device_id"),
         "stratified": lambda: folds.stratified_kfold(tagged, "sequence_id", "tag"),
     }
-    assigned = map_concurrently(spark, lambda name: schemes[name]().withColumn("scheme", F.lit(name)), schemes)
+    assigned = map_concurrently(
+        spark, lambda name: schemes[name]().withColumn("scheme", F.lit(name)), schemes
+    )
     return folds.fold_distribution(union_by_name(assigned), "tag", by=["scheme"])
 
 

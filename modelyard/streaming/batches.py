@@ -10,10 +10,14 @@ from modelyard.sources.tables import SCHEMAS
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return (
+        spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    )
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
+) -> StreamingQuery:
     """Start handling batches where the last run on ``output`` left off.
 
     With ``every``, such as '1 minute', the query keeps running; without, it ends when it has caught up.

@@ -10,7 +10,9 @@ from modelyard.streaming.batches import for_each_batch
 PREDICTION_SCHEMA = "sequence_id bigint, token_ids array<int>, prob double, predicted int"
 
 
-def score_arriving_sequences(sequences: DataFrame, model_folder: str, output: str, every: str | None = None) -> StreamingQuery:
+def score_arriving_sequences(
+    sequences: DataFrame, model_folder: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Append a saved model's ``predictions`` for every sequence, however late it arrives.
 
     A batch is written aside and renamed into place under its number, so a repeated batch adds nothing.

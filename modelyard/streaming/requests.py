@@ -16,7 +16,10 @@ DELIVERY_SCHEMA = (
 
 
 def serve_requests(
-    requests: DataFrame, current_profiles: Callable[[SparkSession], DataFrame], output: str, every: str | None = None
+    requests: DataFrame,
+    current_profiles: Callable[[SparkSession], DataFrame],
+    output: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Deliver each request's list to ``lists/request_id=<id>`` and put invalid ones in ``rejected``.
 

@@ -54,6 +54,8 @@ class ScoreTable:
         return steps[max((index for index, step in enumerate(steps) if step.endswith(SNAPSHOT)), default=0) :]
 
 
-def upsert_sign_ups(sign_ups: DataFrame, table: ScoreTable, output: str, every: str | None = None) -> StreamingQuery:
+def upsert_sign_ups(
+    sign_ups: DataFrame, table: ScoreTable, output: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert every arriving batch of sign-up scores into the table."""
     return for_each_batch(sign_ups, lambda batch, _: table.upsert(batch), output, every)

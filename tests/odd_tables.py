@@ -14,7 +14,19 @@ START = datetime(2024, 12, 1, tzinfo=timezone.utc)
 HOT_EMAIL = "desk@shop.example"
 EMAILS = [None, "", "A1@shop.example", "a1@shop.example ", 'a,"b"\n@shop.example', HOT_EMAIL]
 EMAILS += [f"a{number}@shop.example" for number in range(25)]
-NAMES = [None, "", " Ann ", 'Bo "B" Lee', "Lee, Bo", "two\nlines", "old\r\nend", "lone\rreturn", "李雷", "#1 \\", '"']
+NAMES = [
+    None,
+    "",
+    " Ann ",
+    'Bo "B" Lee',
+    "Lee, Bo",
+    "two\nlines",
+    "old\r\nend",
+    "lone\rreturn",
+    "李雷",
+    "#1 \\",
+    '"',
+]
 SCORES = [None, None, nan, inf, -inf, 0.0, -2.0, 1.0, 2.5, 2.5, 3.125, 4.0, 5.0, 5.0, 30.0]
 RECENCIES = [None, nan, inf, -3.0, 0.0, 10.5, 200.0, 364.5, 365.0, 999.0, 1000.0]
 INT32_COLUMNS = {
@@ -53,13 +65,16 @@ def _narrowed(field: pa.Field) -> pa.Field:
 def _rows(draw: random.Random, count: int, key: str | None, **choices: list) -> list[dict]:
     """Rows with a random choice in each column, and ids that start below zero and have gaps."""
     return [
-        ({key: 3 * number - 10} if key else {}) | {name: draw.choice(values) for name, values in choices.items()}
+        ({key: 3 * number - 10} if key else {})
+        | {name: draw.choice(values) for name, values in choices.items()}
         for number in range(count)
     ]
 
 
 def _campaign_tables(draw: random.Random) -> dict[str, list[dict]]:
-    purchases = _rows(draw, 60, "row_id", email=EMAILS, **dict.fromkeys(PURCHASE_PRODUCTS, SCORES), recency=RECENCIES)
+    purchases = _rows(
+        draw, 60, "row_id", email=EMAILS, **dict.fromkeys(PURCHASE_PRODUCTS, SCORES), recency=RECENCIES
+    )
     purchases[0] |= {"email": HOT_EMAIL, "recency": 5.0}
     purchases[1] |= dict.fromkeys(PURCHASE_PRODUCTS, None)
     purchases[2] |= dict.fromkeys(PURCHASE_PRODUCTS, 0.0)
@@ -89,8 +104,24 @@ def _campaign_tables(draw: random.Random) -> dict[str, list[dict]]:
     )
     return {
         "purchase_scores": purchases,
-        "register_scores": _rows(draw, 40, None, email=[*EMAILS, "new@shop.example"], recency=RECENCIES, **dict.fromkeys(REGISTER_PRODUCTS, SCORES)) * 2,
-        "members": _rows(draw, 45, "member_id", full_name=NAMES, email=EMAILS, epaper=[1, 1, 1, 1, 0, 2, None], joined_on=[None, date(2020, 1, 1)]),
+        "register_scores": _rows(
+            draw,
+            40,
+            None,
+            email=[*EMAILS, "new@shop.example"],
+            recency=RECENCIES,
+            **dict.fromkeys(REGISTER_PRODUCTS, SCORES),
+        )
+        * 2,
+        "members": _rows(
+            draw,
+            45,
+            "member_id",
+            full_name=NAMES,
+            email=EMAILS,
+            epaper=[1, 1, 1, 1, 0, 2, None],
+            joined_on=[None, date(2020, 1, 1)],
+        ),
         "campaign_sends": sends,
         "audience_requests": requests + requests[:15],
     }
@@ -104,7 +135,17 @@ def _ratings(draw: random.Random) -> list[dict]:
 
 
 def _event_sequences(draw: random.Random) -> list[dict]:
-    events = ["add_cart", "View.Item", "editor's_pick", "CAFÉ", "a b", "x\ry", "home\thome", "pay\nstart", "a&b"]
+    events = [
+        "add_cart",
+        "View.Item",
+        "editor's_pick",
+        "CAFÉ",
+        "a b",
+        "x\ry",
+        "home\thome",
+        "pay\nstart",
+        "a&b",
+    ]
     texts = [" ".join(draw.choices(events, k=draw.choice([1, 3, 6, 45]))) for _ in range(30)]
     return _rows(
         draw,
@@ -131,7 +172,9 @@ def _monthly_series(draw: random.Random) -> list[dict]:
         ]
 
     def noisy(count: int, *gaps: float | None) -> list:
-        return [draw.choice([*gaps, *(round(draw.uniform(-50, 900), 2) for _ in range(6))]) for _ in range(count)]
+        return [
+            draw.choice([*gaps, *(round(draw.uniform(-50, 900), 2) for _ in range(6))]) for _ in range(count)
+        ]
 
     return [
         *reports("single", [5.0]),
@@ -151,15 +194,47 @@ def _qa_pairs(draw: random.Random) -> list[dict]:
     words = ["Ka", "ka,", "do-re", "mi", "ÉTÉ", "好，", "a　b", "sos", "EOS", "x\ty", "l\nm", "v\x0bw", "[UNK]"]
     words += [f"w{number}" for number in range(70)]
     texts = [" ".join(draw.choices(words[: 6 * count], k=count)) for count in (1, 2, 2, 3, 5, 130) * 4]
-    rows = _rows(draw, 70, "pair_id", question=[None, "", "?!", "sos mi eos", *texts], answer=[None, "", "...", "mi", *texts])
-    chains = {"loop": "la la la", **{f"upto{count}": " ".join(f"n{step}" for step in range(count)) for count in (99, 100)}}
-    return rows + [{"pair_id": 1000 + seat, "question": cue, "answer": chains[cue]} for seat, cue in enumerate(chains)]
+    rows = _rows(
+        draw,
+        70,
+        "pair_id",
+        question=[None, "", "?!", "sos mi eos", *texts],
+        answer=[None, "", "...", "mi", *texts],
+    )
+    chains = {
+        "loop": "la la la",
+        **{f"upto{count}": " ".join(f"n{step}" for step in range(count)) for count in (99, 100)},
+    }
+    return (
+        rows
+        + [
+            {"pair_id": 1000 + seat, "question": cue, "answer": chains[cue]}
+            for seat, cue in enumerate(chains)
+        ]
+    )
 
 
 def _token_outputs(draw: random.Random) -> list[dict]:
-    logits = [None, [], [1.0, None, 2.0], [nan, 1.0, 2.0], [inf, 0.0, 0.0], [1.0, 2.0, 2.0], [3e38, -3e38, 0.0]]
+    logits = [
+        None,
+        [],
+        [1.0, None, 2.0],
+        [nan, 1.0, 2.0],
+        [inf, 0.0, 0.0],
+        [1.0, 2.0, 2.0],
+        [3e38, -3e38, 0.0],
+    ]
     logits += [[draw.gauss(0, 3) for _ in range(4)] for _ in range(10)]
-    rows = _rows(draw, 120, "example_id", epoch_no=[1, 2], batch_id=range(9), pos=[0, 1], target_token=[-1, 0, 1, 2, 3, 9], logits=logits)
+    rows = _rows(
+        draw,
+        120,
+        "example_id",
+        epoch_no=[1, 2],
+        batch_id=range(9),
+        pos=[0, 1],
+        target_token=[-1, 0, 1, 2, 3, 9],
+        logits=logits,
+    )
     return [*rows, *rows[:30], rows[0] | {"epoch_no": 3, "target_token": 0}]
 
 
@@ -192,9 +267,14 @@ def _images(draw: random.Random) -> list[dict]:
 
 def _encoder_outputs(draw: random.Random) -> list[dict]:
     def output(subject: int, layer: str, height: int, channels: int, spoilt: float) -> dict:
-        values = [draw.gauss(0, 1) * (1e4 if layer == "critic" and subject % 3 == 0 else 1) for _ in range(height * channels)]
+        values = [
+            draw.gauss(0, 1) * (1e4 if layer == "critic" and subject % 3 == 0 else 1)
+            for _ in range(height * channels)
+        ]
         if draw.random() < spoilt:
-            values = draw.choice([None, values[1:], [nan, *values[1:]], [None, *values[1:]], [0.0] * len(values)])
+            values = draw.choice(
+                [None, values[1:], [nan, *values[1:]], [None, *values[1:]], [0.0] * len(values)]
+            )
         prompt = draw.choice([None, "a kite", "a kite", "a fox"]) if layer == "prompt_embedding" else None
         shape = {"height": height, "width": 1, "channels": channels}
         return {"subject_id": subject, "layer": layer, "prompt": prompt, **shape, "activations": values}
@@ -202,6 +282,9 @@ def _encoder_outputs(draw: random.Random) -> list[dict]:
     rows = [output(subject, "prompt_embedding", 1, 32, 0.2) for subject in range(7)]
     for subject in range(38):
         rows += [output(subject, "embedding", 1, 32, 0.2), output(subject, "critic", 1, 1, 0.2)]
-        rows += [output(subject, f"style_{depth}", draw.randint(1, 4), 2 if subject == 25 else 4, 0.02) for depth in range(1, 6)]
+        rows += [
+            output(subject, f"style_{depth}", draw.randint(1, 4), 2 if subject == 25 else 4, 0.02)
+            for depth in range(1, 6)
+        ]
         rows.append(output(subject, "content", 3 if subject == 26 else 2, 3, 0.02))
     return rows + rows[::4]

@@ -1,0 +1,134 @@
+"""The networks: gradients against finite differences, learning on held-out data, and resuming."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pytest import approx
+
+from modelyard.operators.images.pictures import PICTURE, picture_columns
+from modelyard.operators.networks.adversarial import AdversarialPair
+from modelyard.operators.networks.encoder_decoder import EncoderDecoder
+from modelyard.operators.networks.style import random_filters, style_of
+from modelyard.plans.dialogue import answering
+from modelyard.plans.images import generation
+from modelyard.sources.model_store import ModelStore
+from tests.helpers import assert_close, records, tuples
+from tests.pictures import assert_picture, picture_of
+
+QUESTIONS = np.array([[4, 5, 6], [7, 0, 0], [0, 0, 0]])
+
+
+def assert_gradients(weights: dict, evaluate, loss_of) -> None:
+    """Compare each gradient with the change in its loss along a random direction."""
+    weights, random = {name: array.astype(float) for name, array in weights.items()}, np.random.default_rng(0)
+    gradients, _ = evaluate(weights)
+    for name, array in weights.items():
+        nudge = random.normal(size=array.shape) * 1e-7
+        up, down = (loss_of(name, evaluate(weights | {name: array + sign * nudge})[1]) for sign in (1, -1))
+        assert (gradients[name] * nudge).sum() == approx((up - down) / 2, rel=1e-3), name
+
+
+def as_images(spark, pictures: list[np.ndarray]):
+    return spark.createDataFrame(
+        pa.table([np.arange(len(pictures)), *picture_columns(pictures)], ["image_id", *PICTURE])
+    )
+
+
+def test_encoder_decoder_gradients():
+    network = EncoderDecoder(id_count=9, width=8, heads=2)
+    fed, targets = np.array([[2, 8, 4], [2, 0, 0]]), np.array([[8, 4, 3], [3, 0, 0]])
+    assert_gradients(
+        network.start_weights(1),
+        lambda weights: network.gradients(weights, QUESTIONS[:2], fed, targets),
+        lambda _, metrics: metrics[0],
+    )
+
+
+def test_adversarial_gradients():
+    pair, random = AdversarialPair(side=16, noise_size=5, fine_channels=2), np.random.default_rng(2)
+    photos, noise = random.uniform(-1, 1, (3, 16, 16, 3)), random.normal(size=(3, 5))
+    assert_gradients(
+        pair.start_weights(1),
+        lambda weights: pair.gradients(weights, photos, noise),
+        lambda name, losses: losses[2] if name.startswith("generator") else losses[0] + losses[1],
+    )
+
+
+def test_an_answer_does_not_depend_on_its_batch_or_padding():
+    network = EncoderDecoder(id_count=40, width=16, heads=2)
+    weights = network.start_weights(3)
+    alone = [
+        network.answer(weights, row[None, : max(np.count_nonzero(row), 1)], 2, 3, 6)[0] for row in QUESTIONS
+    ]
+    assert (network.answer(weights, QUESTIONS, 2, 3, 6) == alone).all()
+
+
+@pytest.fixture(scope="module")
+def swaps(spark):
+    """Dialogue that is made up for the test: the answer repeats two words of the question in reverse."""
+    words = [(a, b) for a in "abcdefgh" for b in "stuvwxyz"] * 15
+    rows = [(number, f"{a} {b}?", f"{b} {a}.", number % 64 % 9 == 0) for number, (a, b) in enumerate(words)]
+    return spark.createDataFrame(
+        [*rows, (-1, "", "", False)], "pair_id long, question string, answer string, unseen boolean"
+    )
+
+
+def test_dialogue_model_answers_questions_it_has_never_seen(spark, swaps, output):
+    store = ModelStore(spark, output)
+    curve = records(answering.train_dialogue_model(swaps.filter("NOT unseen"), store, epochs=6), "epoch_no")
+    assert curve[-1]["loss"] < curve[0]["loss"] / 5
+    unseen = swaps.filter("unseen AND pair_id < 64")
+    answers = records(answering.answer_questions(unseen, store))
+    assert (
+        [(row["generated"], row["ended"]) for row in answers]
+        == [(row["question"][2::-1], True) for row in answers]
+    )
+
+
+def test_resumed_training_equals_uninterrupted_training(spark, swaps, output):
+    resumed, straight = ModelStore(spark, f"{output}/resumed"), ModelStore(spark, f"{output}/straight")
+    answering.train_dialogue_model(swaps, resumed, epochs=1, width=8)
+    curves = [
+        answering.train_dialogue_model(swaps, store, epochs=2, width=8) for store in (resumed, straight)
+    ]
+    assert_close(*(tuples(curve, "epoch_no") for curve in curves), tolerance=1e-5)
+    assert resumed.versions(answering.CHECKPOINTS) == [1, 2]
+
+
+def test_generator_learns_the_colour_of_the_photos_and_resumes(spark, output):
+    colour, random = np.array([220, 40, 60]), np.random.default_rng(4)
+    photos = as_images(spark, [colour + random.uniform(-20, 20, (5, 9, 3)) for _ in range(400)])
+    generation.train_generator(photos, output, epochs=2, batch_size=4, pair=AdversarialPair(side=8))
+    samples = records(
+        generation.train_generator(photos, output, epochs=5, batch_size=4), "epoch_no", "sample_no"
+    )
+    assert (
+        [(row["epoch_no"], row["sample_no"]) for row in samples]
+        == [(epoch, no) for epoch in range(1, 6) for no in range(16)]
+    )
+    assert np.mean([np.abs(picture_of(row) - colour) for row in samples[-16:]]) < 35
+    assert ModelStore(spark, output).versions(generation.CHECKPOINTS) == [1, 2]
+
+
+def test_repainting_takes_on_the_style_and_keeps_the_content(spark, output):
+    rows, columns = np.indices((40, 130))
+    photo = np.dstack([np.where((columns // 20) % 2, 200.0, 60.0)] * 3)
+    stripes = np.dstack([rows % 2 * 255.0, 100 + 0 * rows, columns % 3 * 100])[:20, :20]
+    images = as_images(spark, [photo, stripes, photo[:1, :1]])
+    pairs = spark.createDataFrame(
+        [(0, 1), (0, 1), (2, 1), (0, None), (9, 1)], "content_id long, style_id long"
+    )
+    untouched, dot = records(
+        generation.repaint_photos(pairs, images, f"{output}/none", steps=0), "content_id"
+    )
+    assert_picture(untouched, photo)
+    assert_picture(dot, photo[:1, :1])
+
+    def style_distance(picture: np.ndarray) -> float:
+        return ((style_of(picture, random_filters(0)) - style_of(stripes, random_filters(0))) ** 2).sum()
+
+    repainted = picture_of(
+        records(generation.repaint_photos(pairs, images, output, steps=400), "content_id")[0]
+    )
+    assert style_distance(repainted) < 0.7 * style_distance(photo)
+    assert np.corrcoef(repainted.mean(axis=(0, 2)), photo.mean(axis=(0, 2)))[0, 1] > 0.8
