@@ -29,7 +29,7 @@ def variation(scale: Column, angle: Column, flipped: Column) -> Column:
 
 
 def random_variation(max_scale: float, seed: int, *key: Column | str) -> Column:
-    """A ``variation`` with a scale in tenths up to ``max_scale``, a whole angle and an even chance of a flip."""
+    """A ``variation`` with a scale in tenths up to ``max_scale``, a whole angle and perhaps a flip."""
     tenths = random_below(math.ceil(max_scale * 10 - SIZE_TOLERANCE), seed, "scale", *key) + 1
     angle = random_below(360, seed, "angle", *key).cast("int")
     return variation(tenths / 10, angle, random_below(2, seed, "flip", *key) == 1)

@@ -66,7 +66,7 @@ def flip(images: DataFrame) -> DataFrame:
 
 
 def square_values(images: DataFrame, side: int, normalise: bool = True) -> DataFrame:
-    """Replace the pixels by unrounded ``pixel_values`` of a ``side`` by ``side`` picture, 0..1 if normalised."""
+    """Replace the pixels by unrounded ``pixel_values`` of a square picture, in 0..1 if normalised."""
     top = 255 if normalise else 1
     return describe_pictures(images, lambda picture: pixels.resize(picture, side, side) / top, "pixel_values")
 

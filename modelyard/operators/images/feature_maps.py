@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from modelyard.operators.skew import salted_join
 from modelyard.sources.folders import materialise
 
 SHAPE = ["height", "width", "channels"]
-RENDERS_PER_SALT = 20_000
+RENDERS_PER_SALT = 1000
 
 
 def valid_maps(outputs: DataFrame, layers: Sequence[str]) -> DataFrame:
@@ -83,7 +82,7 @@ def style_content_scores(
     own = renders.join(maps_of("image_id", [*style_layers, content_layer], "own"), "image_id")
     for key, layers, name in [("style_id", style_layers, "style"), ("content_id", [content_layer], "photo")]:
         own = salted_join(
-            own, maps_of(key, layers, name), [key], ["image_id"], rows_per_salt=RENDERS_PER_SALT
+            own, maps_of(key, layers, name), [key], ["image_id"], "inner", RENDERS_PER_SALT, renders
         )
 
     def layer_loss(layer: str) -> Column:

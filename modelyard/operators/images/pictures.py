@@ -40,7 +40,7 @@ def edit_pictures(
 def describe_pictures(
     images: DataFrame, describe: Callable[..., np.ndarray], name: str, *arguments: Column | str
 ) -> DataFrame:
-    """Replace the pixels by a float array ``name`` with the values of ``describe(RGB picture, *arguments)``."""
+    """Replace the pixels by a float array ``name``, from ``describe(RGB picture, *arguments)``."""
 
     def as_columns(results: list[np.ndarray]) -> list[pa.Array]:
         return [pa.array([result.astype(np.float32).ravel() for result in results], pa.list_(pa.float32()))]

@@ -13,9 +13,15 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.filter(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def accuracy(label: str, prediction: str) -> Column:
-    """Aggregate: the fraction of rows predicted rightly."""
-    return F.avg((F.col(label) == F.col(prediction)).cast("int"))
+def example_count(copies: Column | None = None) -> Column:
+    """Aggregate: the number of examples, if each row stands for ``copies`` of them."""
+    return F.count("*") if copies is None else F.coalesce(F.sum(copies), F.lit(0))
+
+
+def accuracy(label: str, prediction: str, copies: Column | None = None) -> Column:
+    """Aggregate: the fraction of examples predicted rightly."""
+    right = (F.col(label) == F.col(prediction)).cast("int")
+    return F.try_divide(F.sum(right if copies is None else right * copies), example_count(copies))
 
 
 def class_weights(rows: DataFrame, label: str, copies: Column | None = None) -> DataFrame:
@@ -24,7 +30,7 @@ def class_weights(rows: DataFrame, label: str, copies: Column | None = None) ->
     ``balanced_weight`` gives each class the same total. ``scale_weight`` leaves class 0 at 1 and raises
     class 1 to match it. Each row stands for ``copies`` examples.
     """
-    counts = rows.groupBy(label).agg(_count(copies).alias("example_count"))
+    counts = rows.groupBy(label).agg(example_count(copies).alias("example_count"))
     size, classes = F.col("example_count"), Window.partitionBy()
     negatives = F.sum(F.when(F.col(label) == 0, size).otherwise(0)).over(classes)
     return counts.withColumns(
@@ -39,7 +45,7 @@ def classification_report(
     rows: DataFrame, label: str, prediction: str, copies: Column | None = None
 ) -> DataFrame:
     """Precision, recall, F1 and support of every class that occurs, beside the overall accuracy."""
-    confusion = rows.groupBy(label, prediction).agg(_count(copies).alias("examples"))
+    confusion = rows.groupBy(label, prediction).agg(example_count(copies).alias("examples"))
     is_true, is_predicted = F.col(label) == F.col("class_label"), F.col(prediction) == F.col("class_label")
 
     def examples_where(condition: Column) -> Column:
@@ -116,7 +122,3 @@ def adversarial_losses(samples: DataFrame, smoothing: float = 0.1) -> DataFrame:
         F.avg(F.when(~real, as_fake)).alias("fake_loss"),
         F.avg(F.when(~real, as_real)).alias("generator_loss"),
     )
-
-
-def _count(copies: Column | None) -> Column:
-    return F.count("*") if copies is None else F.sum(copies)

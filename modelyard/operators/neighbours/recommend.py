@@ -14,7 +14,7 @@ from modelyard.sources.folders import materialise
 CELL = ["user_id", "item_id"]
 
 # Every follower of a neighbour is joined to all of that neighbour's ratings, so salting starts early.
-FOLLOWERS_PER_SALT = 20_000
+FOLLOWERS_PER_SALT = 5000
 
 
 def neighbour_ratings(neighbours: DataFrame, cells: DataFrame) -> DataFrame:

@@ -45,7 +45,14 @@ class AdversarialPair:
         for level in range(self._levels):
             shapes[f"generator{level}"] = (channels[level + 1], 4 * channels[level])
             shapes[f"critic{level}"] = (4 * (channels[level] if level else 3) + 1, channels[level + 1])
-        return random_weights(shapes, seed)
+        weights = random_weights(shapes, seed)
+        # All positions start with the same kernel, or the pictures would begin as checkerboards.
+        for name, positions in [
+            ("generator_seed", SEED_SIDE**2),
+            *((f"generator{n}", 4) for n in range(self._levels)),
+        ]:
+            weights[name] = np.tile(np.hsplit(weights[name], positions)[0], positions)
+        return weights
 
     def generate(self, weights: Weights, noise: np.ndarray) -> tuple[np.ndarray, Backward]:
         """One picture for each row of noise."""

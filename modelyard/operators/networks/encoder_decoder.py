@@ -47,7 +47,7 @@ class EncoderDecoder:
     def gradients(
         self, weights: Weights, questions: np.ndarray, fed: np.ndarray, targets: np.ndarray
     ) -> tuple[Weights, list[float]]:
-        """The gradients of the mean cross-entropy at the non-padding targets, with that loss and the accuracy."""
+        """Gradients of the mean cross-entropy at non-padding targets, with that loss and the accuracy."""
         memory, encoder_backward = self._encoder(weights, questions)(questions)
         states, decoder_backward = self._decoder(weights, questions, memory, {}, 0, fed.shape[1])(fed)
         counted = targets != PADDING_ID
@@ -97,7 +97,7 @@ class EncoderDecoder:
         first: int,
         count: int,
     ) -> Layer:
-        """The decoder for ``count`` positions from ``first``. ``offers`` holds what earlier calls computed."""
+        """The decoder for ``count`` positions from ``first``. ``offers`` keeps the work of earlier calls."""
         layers, padding = [self._embed(weights, first)], _padding(questions)
         ahead = np.arange(first + count) > np.arange(first, first + count)[:, None]
         for block in range(self.depth):
@@ -170,7 +170,7 @@ class EncoderDecoder:
 
 
 def _padding(questions: np.ndarray) -> np.ndarray:
-    """The hidden positions of questions. The first stays visible, so an empty question has one to attend to."""
+    """The hidden positions of questions. The first stays visible, even in an empty question."""
     return ((questions == PADDING_ID) & (np.arange(questions.shape[1]) > 0))[:, None, None, :]
 
 

@@ -30,6 +30,8 @@ from modelyard.sources.folders import materialise
 FILTER_COUNT = 12
 SCALES = 5
 CONTENT_SCALE = 2
+# Brings the content loss of these features to the order of their style loss.
+CONTENT_UNIT = 0.1
 NEIGHBOURHOOD = [(down, across) for down in range(3) for across in range(3)]
 
 TILE_SIDE = 72
@@ -41,7 +43,7 @@ PAIR = ["content_id", "style_id"]
 def transfer_styles(
     pairs: DataFrame, images: DataFrame, steps: int, style_weight: float, content_weight: float, seed: int = 0
 ) -> DataFrame:
-    """For each distinct ``content_id`` and ``style_id``, the one image repainted in the manner of the other."""
+    """For each distinct ``content_id`` and ``style_id``, the one repainted in the manner of the other."""
     filters = random_filters(seed)
 
     def repaint_tile(tile: np.ndarray, grams: list[float]) -> np.ndarray:
@@ -90,33 +92,39 @@ def repaint(
     style_weight: float,
     content_weight: float,
 ) -> np.ndarray:
-    """Move a picture's pixels towards a style's Gram matrices while its coarse features stay put."""
+    """Move a picture's pixels towards a style's Gram matrices while its coarse layout stays put.
+
+    The layout is how the coarse features vary about their means, which leaves the colours to the style.
+    """
     planes = _planes(picture)
     content, _ = _features(planes, filters)[CONTENT_SCALE]
     adam = Adam(rate=0.25, mean_decay=0.99)
     for _ in range(steps):
         slope = None
         for scale, (found, (height, width)) in reversed(list(enumerate(_features(planes, filters)))):
-            positions = found.shape[1]
-            pull = (
-                (found @ found.T / positions - style[scale])
-                * (style_weight / positions / FILTER_COUNT**2)
-                @ found
-            )
+            mismatch = found @ found.T / (height * width) - style[scale]
+            pull = mismatch * (style_weight / (height * width * FILTER_COUNT**2)) @ found
             if scale == CONTENT_SCALE:
-                pull += content_weight * (found - content)
-            framed = np.zeros((3, height + 2, width + 2), np.float32)
-            for (down, across), part in zip(
-                NEIGHBOURHOOD, (filters.T @ (pull * (found > 0))).reshape(-1, 3, height, width)
-            ):
-                framed[:, down : down + height, across : across + width] += part
-            coarser, slope = slope, framed[:, 1:-1, 1:-1]
+                drift = found - content
+                pull += content_weight * (drift - drift.mean(axis=1, keepdims=True)) * CONTENT_UNIT
+            coarser, slope = slope, _gather_neighbours(filters.T @ (pull * (found > 0)), height, width)
             if coarser is not None:
                 slope += (coarser / 4).repeat(2, axis=2).repeat(2, axis=1)[:, :height, :width]
         planes = np.clip(planes - adam(slope), -127.5, 127.5)
     return planes.transpose(1, 2, 0) + 127.5
 
 
+def _gather_neighbours(slopes: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Add up, for each pixel, the slopes of all the neighbourhoods that it is part of."""
+    framed = np.zeros((3, height + 2, width + 2), np.float32)
+    for (down, across), part in zip(NEIGHBOURHOOD, slopes.reshape(-1, 3, height, width)):
+        framed[:, down : down + height, across : across + width] += part
+    for side in (framed, framed.swapaxes(1, 2)):
+        side[:, 1] += side[:, 0]
+        side[:, -2] += side[:, -1]
+    return framed[:, 1:-1, 1:-1]
+
+
 def _planes(picture: np.ndarray) -> np.ndarray:
     return picture.transpose(2, 0, 1).astype(np.float32, order="C") - 127.5
 
@@ -128,6 +136,8 @@ def _features(planes: np.ndarray, filters: np.ndarray) -> list[tuple[np.ndarray,
         _, height, width = planes.shape
         framed = np.zeros((3, height + 2, width + 2), np.float32)
         framed[:, 1:-1, 1:-1] = planes
+        for side in (framed, framed.swapaxes(1, 2)):
+            side[:, 0], side[:, -1] = side[:, 1], side[:, -2]
         shifted = [framed[:, down : down + height, across : across + width] for down, across in NEIGHBOURHOOD]
         scales.append(
             (np.maximum(filters @ np.concatenate(shifted).reshape(-1, height * width), 0), (height, width))
@@ -143,7 +153,7 @@ def _spans(length: int) -> list[tuple[int, int]]:
 
 
 def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tiles with a margin. ``frame`` is the top, bottom, left and right of the part that a tile stands for."""
+    """Tiles with a margin. ``frame`` is the top, bottom, left and right of a tile without it."""
     for batch in batches:
         for picture, content_id in zip(pictures_in(batch), batch["content_id"]):
             frames = [

@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 from modelyard.sources.folders import materialise
 
 BROADCAST_ROWS = 500_000
-ROWS_PER_SALT = 1_000_000
-MAX_HOT_KEYS = 10_000
 SLICES_PER_TASK = 8
 
+ROWS_PER_SALT = 50_000
+SAMPLED_PER_SALT = 100
+MAX_SALTS_PER_PARTITION = 4
+MAX_HOT_KEYS = 10_000
+
 
 def broadcast_if_few(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a narrow table and mark it for broadcast only if it is short; otherwise joins shuffle it."""
@@ -27,20 +30,18 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which the hot keys of ``rows`` are shared among many tasks.
 
-    A key gets one salt for every ``rows_per_salt`` of its rows. Its rows pick a salt by the hash of
-    ``spread_by`` and its ``lookup`` rows are repeated for each. The salt table holds the
-    ``MAX_HOT_KEYS`` largest keys at most, so it is safe to broadcast; all other keys join unsalted.
+    A key gets a salt for about every ``rows_per_salt`` of its rows. Its rows pick one by the hash of
+    ``spread_by`` and its ``lookup`` rows are repeated for each. The result is that of a plain join.
+
+    Finding the hot keys takes a pass over the key columns of ``rows``, or of a cheaper ``keys_from``.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .filter(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
+    hot_keys = _hot_keys((rows if keys_from is None else keys_from).select(*on), rows_per_salt)
+    if hot_keys is None:
+        return rows.join(lookup, list(on), how)
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = lookup.join(hot_keys, list(on), "left").withColumn(
@@ -49,6 +50,17 @@ def salted_join(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame | None:
+    """A broadcast table of the ``_salts`` of the largest keys, estimated from a sample; None without any."""
+    spark, share = keys.sparkSession, min(SAMPLED_PER_SALT / rows_per_salt, 1.0)
+    counts = keys.sample(share, seed=0).groupBy(*keys.columns).count()
+    hot = counts.filter(F.col("count") > rows_per_salt * share).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    most = MAX_SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / (rows_per_salt * share)), F.lit(most))
+    found = hot.select(*keys.columns, salts.alias("_salts")).toArrow()
+    return F.broadcast(spark.createDataFrame(found)) if len(found) else None
+
+
 def apply_in_slices(
     rows: DataFrame,
     shared: DataFrame,

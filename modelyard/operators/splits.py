@@ -1,8 +1,10 @@
 """Shuffles, batches and exact random hold-outs. All are repeatable from a seed and the rows' keys."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from modelyard.functions.numeric import whole_quotient
 from modelyard.operators.ordering import Order, group_key, with_position, with_running_totals
 from modelyard.operators.skew import broadcast_if_few
 
+# Together these bound the histograms that are collected: 4,096 counts for each of 100 classes.
+BITS_PER_PASS = 12
+FEW_CLASSES = 100
+
 
 def random_order(key: Sequence[str], seed: int) -> Order:
     """A sort order that is a seeded random permutation of the keys."""
@@ -37,11 +43,12 @@ def epoch_visits(batches: DataFrame, epochs: int, seed: int = 0) -> DataFrame:
 
 
 def hide_share(rows: DataFrame, key: Sequence[str], share: float, seed: int = 0) -> DataFrame:
-    """Add ``hidden``, true for exactly ``share`` of the rows, rounded down and chosen at random."""
-    exact = _exact_share(share)
-    placed = with_position(rows, random_order(key, seed))
-    quota = whole_quotient(_wide(F.col("group_size")) * exact.numerator, exact.denominator)
-    return placed.select(*rows.columns, (F.col("position") < quota).alias("hidden"))
+    """Add ``hidden``, true for exactly ``share`` of the rows, rounded down and chosen at random.
+
+    The keys are read a few times, but no row is shuffled.
+    """
+    quota = math.floor(_exact_share(share) * rows.count())
+    return rows.withColumn("hidden", _lowest_draws(rows, random_key(seed, "order", *key), F.lit(0), [quota]))
 
 
 def stratified_split(
@@ -50,15 +57,60 @@ def stratified_split(
     """Add ``side``: 'test' for exactly ``test_share`` of the rows, rounded up, and 'train' for the rest.
 
     Every class gets its proportional number of test rows, rounded down. The places left go to the classes
-    with the largest remainders, ties to the smaller label.
+    with the largest remainders, ties to the smaller label. With up to ``FEW_CLASSES`` classes, keys and
+    labels are read a few times but no row is shuffled; with more, the rows are sorted.
     """
-    placed = with_position(rows, random_order(key, seed), by=[label])
-    classes = placed.filter(F.col("position") == 0).select(label, F.col("group_size").alias("size"))
-    quotas = broadcast_if_few(_test_quotas(classes, label, _exact_share(test_share)))
-    side = F.when(F.col("position") < F.col("quota"), "test").otherwise("train")
-    return placed.join(quotas, group_key([label]) == quotas["class"]).select(
-        *rows.columns, side.alias("side")
-    )
+    share = _exact_share(test_share)
+    classes = rows.groupBy(label).agg(F.count("*").alias("size"))
+    sizes = dict(classes.orderBy(label).take(FEW_CLASSES + 1))
+    if len(sizes) > FEW_CLASSES:
+        quotas = broadcast_if_few(_test_quotas(classes, label, share))
+        placed = with_position(rows, random_order(key, seed), by=[label])
+        marked = placed.withColumn("class", group_key([label])).join(quotas, "class")
+        tested = F.col("position") < F.col("quota")
+    else:
+        matches = F.array(*[F.col(label).eqNullSafe(value) for value in sizes], F.lit(True))
+        class_no = F.array_position(matches, True).cast("int") - 1
+        places = _apportion(math.ceil(share * sum(sizes.values())), list(sizes.values()))
+        marked, tested = rows, _lowest_draws(rows, random_key(seed, "order", *key), class_no, places)
+    return marked.select(*rows.columns, F.when(tested, "test").otherwise("train").alias("side"))
+
+
+def _apportion(places: int, sizes: list[int]) -> list[int]:
+    claims = [divmod(places * size, sum(sizes)) for size in sizes]
+    queue = sorted(range(len(sizes)), key=lambda index: -claims[index][1])
+    lucky = queue[: places - sum(sure for sure, _ in claims)]
+    return [sure + (index in lucky) for index, (sure, _) in enumerate(claims)]
+
+
+def _lowest_draws(rows: DataFrame, draw: Column, class_no: Column, quotas: list[int]) -> Column:
+    """A condition that holds for the ``quotas[n]`` rows of class ``n`` with the lowest 64-bit draws.
+
+    Each class's cut-off is found like a number in a guessing game: a histogram of the draws' leading bits
+    tells in which range it lies, and the next pass looks only there. A trillion rows take four passes.
+    """
+
+    def of_class(values: list[int]) -> Column:
+        return F.get(F.lit(values).cast("array<long>"), class_no)
+
+    cutoffs, missing, bits = [-(2**63)] * len(quotas), list(quotas), 64
+    undecided = rows
+    while any(missing):
+        if bits == 0:
+            raise ValueError("two rows drew the same number, so the key does not identify a row")
+        bits = max(bits - BITS_PER_PASS, 0)
+        ranges = undecided.groupBy(class_no.alias("class_no"), F.shiftright(draw, bits)).count().toArrow()
+        class_nos, starts, counts = (
+            column.to_numpy() for column in ranges.sort_by(ranges.column_names[1]).columns
+        )
+        for index in np.flatnonzero(missing):
+            below = np.append(0, counts[class_nos == index].cumsum())
+            whole = np.searchsorted(below, missing[index], side="left") - 1
+            start, left = int(starts[class_nos == index][whole]) << bits, missing[index] - int(below[whole])
+            settled = below[whole + 1] == missing[index]
+            cutoffs[index], missing[index] = (start + (1 << bits) - 1, 0) if settled else (start, left)
+        undecided = rows.filter(F.shiftright(draw, bits) == F.shiftright(of_class(cutoffs), bits))
+    return (of_class(quotas) > 0) & (draw <= of_class(cutoffs))
 
 
 def _exact_share(share: float) -> Fraction:

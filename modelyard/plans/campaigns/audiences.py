@@ -53,7 +53,7 @@ def rule_columns(category: str) -> dict:
 def rule_audience(
     profiles: DataFrame, category: str, method: str, output: str, file_format: str = "csv", **bounds: float
 ) -> DataFrame:
-    """Select and export one list by the category's fixed rule. ``bounds`` are those of ``select_audience``."""
+    """Select and export one list by the category's fixed rule. ``bounds`` go to ``select_audience``."""
     customers = profiles.filter("opted_in").withColumns(rule_columns(category))
     needed = customers.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency")
     audience = materialise(select_audience(needed, PROFILE_KEY, method, **bounds).select(*LIST_COLUMNS))

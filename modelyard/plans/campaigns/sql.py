@@ -87,16 +87,20 @@ GROUP BY opened
 
 CLASSIFICATION_REPORT_SQL = f"""
 WITH {_EXAMPLES},
-judged AS (SELECT opened, (open_prob > 50)::INT AS predicted FROM examples WHERE NOT trains),
+outcomes AS (
+    SELECT opened, (open_prob > 50)::INT AS predicted, (opened = predicted)::INT AS hit
+    FROM examples
+    WHERE NOT trains
+),
 rates AS (
     SELECT class_label,
-           (SELECT coalesce(avg((opened = predicted)::INT), 0) FROM judged WHERE predicted = class_label) AS p,
-           (SELECT coalesce(avg((opened = predicted)::INT), 0) FROM judged WHERE opened = class_label) AS r,
-           (SELECT count(*) FROM judged WHERE opened = class_label) AS support
-    FROM (SELECT opened AS class_label FROM judged UNION SELECT predicted FROM judged)
+           (SELECT coalesce(avg(hit), 0) FROM outcomes WHERE predicted = class_label) AS p,
+           (SELECT coalesce(avg(hit), 0) FROM outcomes WHERE opened = class_label) AS r,
+           (SELECT count(*) FROM outcomes WHERE opened = class_label) AS support
+    FROM (SELECT opened AS class_label FROM outcomes UNION SELECT predicted FROM outcomes)
 )
 SELECT class_label, p AS class_precision, r AS class_recall, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f1,
-       support, (SELECT avg((opened = predicted)::INT) FROM judged) AS accuracy
+       support, (SELECT avg(hit) FROM outcomes) AS accuracy
 FROM rates
 """
 

@@ -60,7 +60,7 @@ def encode_pairs(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def prepare_examples(
     pairs: DataFrame, output: str, batch_size: int = BATCH_SIZE, length: int = SENTENCE_LENGTH
 ) -> DataFrame:
-    """Save the ``vocabulary``, encode the pairs with it as loaded back, and write the batched ``examples``."""
+    """Save the ``vocabulary``, encode the pairs with it as loaded back, and write batched ``examples``."""
     vocabulary = learn_vocabulary(pairs, length=length).stored(f"{output}/vocabulary")
     encoded = encode_pairs(with_batch_no(pairs, ["pair_id"], batch_size), vocabulary)
     examples = encoded.select("pair_id", "batch_no", "question_ids", "decoder_ids", "target_ids")

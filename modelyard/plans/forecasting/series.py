@@ -109,7 +109,7 @@ def forecast_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the shared linear model 100 months ahead for every series. Without any window there are no rows."""
+    """Roll the shared linear model 100 months ahead for every series."""
     differences = scaled_differences(_amounts(spark, data_dir))
     model = Forecaster.fit(differences, WINDOW)
     return model.forecast(differences, HORIZON if model.window_count else 0).drop("month_start")

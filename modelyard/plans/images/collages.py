@@ -59,7 +59,7 @@ def search_collages(
     model_path: str,
     open_model: Callable[[bytes], ImageModel] = open_onnx,
 ) -> DataFrame:
-    """For each prompt, the collage that a saved image encoder finds likeliest to show it, with its ``prob``."""
+    """For each prompt, the collage that a saved image encoder finds likeliest to show it."""
     pictures = collages.select(
         F.col("collage_no").alias("image_id"), "height", "width", F.lit(3).alias("channels"), "pixels"
     )
@@ -78,7 +78,7 @@ def collage_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collage_layered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make 2,000 collages that each paste one to three distinct random characters onto a random background."""
+    """Make 2,000 collages of one to three distinct random characters on a random background."""
     output = new_output_folder(spark, "collage_layered")
     return generate_layered_collages(
         *_both_folders(spark, data_dir), output, CollageSettings(layer_counts=(1, 2, 3))

@@ -103,8 +103,8 @@ def adversarial_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     logits = verdicts.select(
         F.col("subject_id").alias("image_id"), F.get("activations", 0).cast("double").alias("logit")
     )
-    judged = read_table(spark, data_dir, "images").filter(F.col("folder").isin("photo", "render"))
-    origins = judged.select("image_id", (F.col("folder") == "photo").alias("is_real"))
+    samples = read_table(spark, data_dir, "images").filter(F.col("folder").isin("photo", "render"))
+    origins = samples.select("image_id", (F.col("folder") == "photo").alias("is_real"))
     return metrics.adversarial_losses(
         logits.filter(is_finite("logit")).dropDuplicates(["image_id"]).join(origins, "image_id")
     )

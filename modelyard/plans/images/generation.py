@@ -86,7 +86,7 @@ def _store_samples(
 
 
 def repaint_photos(pairs: DataFrame, images: DataFrame, output: str, steps: int = 2000) -> DataFrame:
-    """Repaint each pair's photo in its style, at no more than 600 pixels a side, and write the ``pictures``."""
+    """Repaint each pair's photo in its style, at most 600 pixels a side, and write the ``pictures``."""
     repainted = transfer_styles(pairs, fit_within(images, MAX_SIDE), steps, STYLE_WEIGHT, CONTENT_WEIGHT)
     return store_table(repainted.drop("channels"), f"{output}/pictures")
 

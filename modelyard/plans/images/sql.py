@@ -19,7 +19,9 @@ matches AS (
 
 _GRAMS = f"""
 {_OUTPUTS},
-maps AS (FROM outputs WHERE least(height, width, channels) > 0 AND len(v) = height::HUGEINT * width * channels),
+maps AS (
+    FROM outputs WHERE least(height, width, channels) > 0 AND len(v) = height::HUGEINT * width * channels
+),
 entries AS (
     SELECT subject_id, layer, channels, len(v) AS size, unnest(v) AS x,
            (generate_subscripts(v, 1) - 1) // channels AS place,

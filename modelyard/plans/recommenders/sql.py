@@ -3,9 +3,8 @@
 from modelyard.plans.sql_parts import each, finite
 from modelyard.sources.tables import ALL_PRODUCTS, PURCHASE_PRODUCTS
 
-CELLS = (
-    "cells AS (SELECT user_id, item_id, max(rating) AS rating FROM ratings WHERE isfinite(rating) GROUP BY ALL)"
-)
+CELLS = """
+cells AS (SELECT user_id, item_id, max(rating) AS rating FROM ratings WHERE isfinite(rating) GROUP BY ALL)"""
 
 _FINITE = finite("{0}")
 _ZERO_FILLED = f"coalesce({_FINITE}, 0)"

@@ -18,9 +18,9 @@ def _sequences(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def write_holdout(
     rows: DataFrame, key: str, label: str, output: str, test_share: float = 0.2, seed: int = 0
 ) -> DataFrame:
-    """Split labelled rows by class and write ``features`` and ``labels`` by side, and the ``class_counts``."""
+    """Split labelled rows by class and write ``features``, ``labels`` and ``class_counts`` by side."""
     sides = splits.stratified_split(rows.dropna(subset=label), [key], label, test_share, seed)
-    labels = materialise(sides.select(key, label, "side"))
+    labels = sides.select(key, label, "side")
     tables = {
         "features": sides.drop(label),
         "labels": labels,

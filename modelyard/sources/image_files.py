@@ -1,4 +1,4 @@
-"""A folder tree of image files, laid out as ``<folder>/<image id>`` or ``<folder>/<subfolder>/<image id>``."""
+"""A folder tree of image files, laid out as ``<folder>/[<subfolder>/]<image id>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -49,7 +49,8 @@ def test_array_helpers(spark):
 
 def test_tokenisers_differ_on_punctuation(spark):
     line = F.lit(" Add_Cart  editor's\tÉTÉ!")
-    assert evaluate(spark, text.event_tokens(line), text.word_tokens(line), text.word_tokens(F.lit(None))) == (
+    tokenised = text.event_tokens(line), text.word_tokens(line), text.word_tokens(F.lit(None))
+    assert evaluate(spark, *tokenised) == (
         ["add", "cart", "editor's", "été"],
         ["addcart", "editors", "été"],
         [],

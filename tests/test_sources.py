@@ -82,7 +82,8 @@ def test_image_tree_is_decoded_to_rgb_and_broken_files_are_listed(spark, tmp_pat
         "style/8.bmp": one_line_bitmap((9, 9, 8)),
         "photo/9.png": b"broken",
     }
-    assert tuples(ingest_image_folder(spark, write_tree(tmp_path / "my files", files), output), "image_id") == [
+    root = write_tree(tmp_path / "my files", files)
+    assert tuples(ingest_image_folder(spark, root, output), "image_id") == [
         (7, "photo", "é +%", 1, 2, bytes([1, 2, 3, 200, 100, 0])),
         (8, "style", None, 1, 1, bytes([9, 9, 8])),
     ]

@@ -53,9 +53,9 @@ def test_first_folds_take_the_spare_rows(spark, rows, expected):
     assert [fold for _, fold in tuples(folds.kfold(spark.range(rows), "id", folds=3), "id")] == expected
 
 
-@pytest.mark.parametrize("classes", [3, 40])
+@pytest.mark.parametrize("classes", [3, 40, splits.FEW_CLASSES + 20])
 def test_stratified_split_gives_each_class_its_quota(spark, classes):
-    rows = spark.range(203).withColumn("label", F.least(F.col("id") % 50, F.lit(classes - 1)))
+    rows = spark.range(203).withColumn("label", F.least(F.col("id") % (classes + 47), F.lit(classes - 1)))
     sides = records(splits.stratified_split(rows, ["id"], "label", 0.2))
     sizes = Counter(row["label"] for row in sides)
     quotas = Counter({label: 41 * size // 203 for label, size in sizes.items()})
