@@ -11,6 +11,11 @@ from modelyard.functions.batches import flat_values
 from modelyard.functions.numeric import as_column, is_finite
 
 
+def indices(count: Column | int) -> Column:
+    """The array 0, 1, ..., ``count - 1``, for a positive count."""
+    return F.sequence(F.lit(0), F.lit(count) - 1, F.lit(1))
+
+
 def total(values: Column | str) -> Column:
     """The sum of an array, in double precision."""
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)

@@ -76,9 +76,8 @@ def rotate_once(
     picture: np.ndarray, degrees: float, height: int, width: int, flipped: bool = False
 ) -> np.ndarray:
     """``rotate`` for a single canvas."""
-    return rotate(picture, *(np.array([value]) for value in (degrees, height, width, flipped))).reshape(
-        height, width, 3
-    )
+    canvas = (np.array([value]) for value in (degrees, height, width, flipped))
+    return rotate(picture, *canvas).reshape(height, width, 3)
 
 
 def paste(canvas: np.ndarray, overlay: np.ndarray, top: int, left: int) -> np.ndarray:

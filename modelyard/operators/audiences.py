@@ -18,6 +18,9 @@ CATCH_ALL_PRODUCT = "other"
 # Up to this length, each task keeps only its own best people and nobody else is shuffled.
 SHORT_LIST = 50_000
 
+MAX_RECENCY = 2**31 - 1
+STEPS_PER_DOUBLING = 2
+
 
 def category_products(products: Sequence[str], category: str) -> list[str]:
     """The products whose name contains the category, so ``book`` includes ``course_bookkeeping``."""
@@ -92,39 +95,55 @@ def request_problem(categories: Sequence[str]) -> Column:
 def answer_requests(requests: DataFrame, customers: DataFrame, key: Sequence[str]) -> DataFrame:
     """``select_audience`` for a table of distinct valid requests, with one ``list_rank`` per ``request_id``.
 
-    ``customers`` has a row for each ``product_category`` and is read twice. They are first counted by whole
-    percent of ``open_prob``, which tells how far down each request reaches. A request then meets only the
-    customers of those bands, so a short list never ranks the whole table.
+    ``customers`` has a row for each ``product_category`` and is read twice. They fall into bands of a whole
+    percent of ``open_prob``, and a request meets only the bands that it can reach down to. So a short list
+    never ranks the whole table.
     """
-    banded = customers.filter(finite("recency").isNotNull()).withColumn("band", F.ceil("open_prob"))
-    band = ["product_category", "band"]
-    census = banded.groupBy(*band, F.floor("recency").alias("days")).count()
-    above = (
-        Window.partitionBy("request_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    dated = customers.filter(finite("recency").isNotNull())
+    banded = dated.withColumn("band", F.ceil("open_prob").cast("int"))
+    reach = broadcast_if_few(materialise(_bands_in_reach(requests, banded)))
+    reached = (
+        banded.join(reach, ["product_category", "band"])
+        .filter(F.col("recency") < F.col("max_recency"))
+        .select("request_id", "places", *customers.columns)
     )
-    by_threshold = F.col("list_method") == THRESHOLD
-    reach = (
-        requests.join(census, "product_category")
-        .filter(
-            (F.col("days") < F.col("max_recency"))
-            & (~by_threshold | (F.col("band") > F.col("min_open_prob")))
-        )
-        .groupBy(
-            "request_id", *band, "max_recency", F.when(~by_threshold, F.col("num_people")).alias("places")
-        )
-        .agg(F.sum("count").alias("people"))
-        .withColumn("ahead", F.coalesce(F.sum("people").over(above), F.lit(0)))
-        .filter(F.isnull("places") | (F.col("ahead") < F.col("places")))
-    )
-    reached = banded.join(broadcast_if_few(materialise(reach)), band).filter(
-        F.col("recency") < F.col("max_recency")
+    ranked = _with_list_rank(reached, [F.desc("open_prob"), *key], by=["request_id"])
+    return ranked.filter(F.isnull("places") | (F.col("list_rank") <= F.col("places"))).drop("places")
+
+
+def _bands_in_reach(requests: DataFrame, banded: DataFrame) -> DataFrame:
+    """A row for each request and band that it may need, with the ``places`` of a headcount list.
+
+    Such a list ends, at the latest, in the band where the customers who are surely recent enough fill it.
+    They are counted by coarse steps of recency, so the counts have a fixed size.
+    """
+
+    def step_of(days: Column) -> Column:
+        return F.ceil(STEPS_PER_DOUBLING * F.log2(F.greatest(days, F.lit(0)) + 1.0))
+
+    own_step, last_step = step_of(F.col("recency")), step_of(F.lit(MAX_RECENCY))
+    from_the_top = Window.partitionBy("product_category", "step").orderBy(F.desc("band"))
+    census = (
+        banded.filter(own_step < last_step)
+        .groupBy("product_category", "band", own_step.alias("own_step"))
+        .count()
+        .withColumn("step", F.explode(F.sequence(F.col("own_step") + 1, last_step)))
+        .groupBy("product_category", "step", "band")
+        .agg(F.sum(F.sum("count")).over(from_the_top).alias("people"))
+        .groupBy("product_category", "step")
+        .agg(F.collect_list(F.struct("band", "people")).alias("down_to"))
     )
-    ranked = _with_list_rank(
-        reached.select("request_id", "places", *customers.columns),
-        [F.desc("open_prob"), *key],
-        ["request_id"],
+    by_threshold = F.col("list_method") == THRESHOLD
+    filled_at = F.array_max(F.filter("down_to", lambda level: level.people >= F.col("num_people"))["band"])
+    above_floor = F.col("min_open_prob").cast("long") + 1
+    lowest = F.when(by_threshold, above_floor).otherwise(F.coalesce(filled_at, F.lit(0)))
+    bands = F.filter(F.sequence(F.lit(0), F.lit(100)), lambda band: band >= F.col("lowest"))
+    return (
+        requests.withColumn("step", step_of(F.col("max_recency")))
+        .join(census, ["product_category", "step"], "left")
+        .withColumns({"lowest": lowest, "places": F.when(~by_threshold, F.col("num_people"))})
+        .select("request_id", "product_category", "max_recency", "places", F.explode(bands).alias("band"))
     )
-    return ranked.filter(F.isnull("places") | (F.col("list_rank") <= F.col("places"))).drop("places")
 
 
 def _with_list_rank(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:

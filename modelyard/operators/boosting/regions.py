@@ -10,13 +10,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import finite
+from modelyard.functions.numeric import finite, finite_columns
 from modelyard.sources.folders import materialise
 
 # A missing value sorts below every number and has bin 0 to itself.
 MISSING = -math.inf
 LOWEST_PRESENT = -sys.float_info.max
 MAX_BINS = 256
+QUANTILE_ERROR = 1e-4
 
 ROOT = 1
 MAX_TRUNK_DEPTH = 10
@@ -98,35 +99,38 @@ def prepare_cells(
         F.sum(copies * (1 - F.col(label))).alias("negatives"),
     ]
     distinct = materialise(examples.groupBy(*feature_values(features)).agg(*counts))
-    shares = F.expr(f"array({', '.join(f'{step / (MAX_BINS - 2)}D' for step in range(1, MAX_BINS - 1))})")
-    positives, negatives, *quantiles = distinct.agg(
-        F.sum("positives"),
-        F.sum("negatives"),
-        *[F.percentile_approx(finite(name), shares) for name in features],
-    ).first()
+    positives, negatives = distinct.agg(F.sum("positives"), F.sum("negatives")).first()
     if positives is None:
         raise ValueError("there are no examples to train on")
-
-    edges = np.full((len(features), MAX_BINS + 1), math.inf)
-    for row, values in zip(edges, quantiles):
-        ends = sorted({LOWEST_PRESENT, *(values or [])})
-        row[: len(ends)] = ends
-    bin_columns = [f"_bin_{index}" for index in range(len(features))]
-    borders = [[MISSING, *np.unique(row).tolist()] for row in edges]
-    binned = Bucketizer(splitsArray=borders, inputCols=list(features), outputCols=bin_columns).transform(
-        distinct
-    )
-    cells = materialise(_merge_like_cells(binned, F.array(*bin_columns).cast("array<short>").alias("bins")))
+    edges = _bin_edges(distinct, features)
+    cells = materialise(_merge_like_cells(_with_bins(distinct, features, edges), "bins"))
 
     # An example's curvature starts at a quarter.
-    cuts, sizes = _grow_trunk(
-        cells, len(features), min(max_depth // 2, MAX_TRUNK_DEPTH), 4 * min_child_weight, target_cells
-    )
+    depth, min_examples = min(max_depth // 2, MAX_TRUNK_DEPTH), 4 * min_child_weight
+    cuts, sizes = _grow_trunk(cells, len(features), depth, min_examples, target_cells)
     cells = _widen_bins(with_region(cells, "bins", cuts), sizes, max_cells)
     trunk = {node: (index, float(edges[index, int(cut)])) for node, (index, cut) in cuts.items()}
     return TrainingCells(cells, tuple(features), edges, trunk, positives, negatives)
 
 
+def _bin_edges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Per feature, where each bin ends: at quantiles of its values, then at infinity for the unused bins."""
+    shares = np.linspace(0, 1, MAX_BINS - 1)[1:-1].tolist()
+    quantiles = rows.select(*finite_columns(features)).approxQuantile(list(features), shares, QUANTILE_ERROR)
+    edges = np.full((len(features), MAX_BINS + 1), math.inf)
+    for row, values in zip(edges, quantiles):
+        ends = sorted({LOWEST_PRESENT, *values})
+        row[: len(ends)] = ends
+    return edges
+
+
+def _with_bins(rows: DataFrame, features: Sequence[str], edges: np.ndarray) -> DataFrame:
+    columns = [f"_bin_{index}" for index in range(len(features))]
+    borders = [[MISSING, *np.unique(row).tolist()] for row in edges]
+    binned = Bucketizer(splitsArray=borders, inputCols=list(features), outputCols=columns).transform(rows)
+    return binned.withColumn("bins", F.array(*columns).cast("array<short>"))
+
+
 def _merge_like_cells(cells: DataFrame, *key: Column | str) -> DataFrame:
     return cells.groupBy(*key).agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")

@@ -45,13 +45,15 @@ def fit_wide_factors(
 
     values = [finite(product) for product in products]
     used, width = min(rank, len(products)), len(products)
-    factors, offsets, global_bias = _fit_products(pattern_moments(scores, values), used, penalty, sweeps)
+    factors, offsets = _fit_products(pattern_moments(scores, values), used, penalty, sweeps)
+    global_bias = float(offsets.mean())
 
     @F.arrow_udf("array<double>")
     def customer_weights(vectors: pa.Array) -> pa.Array:
         residuals = to_matrix(vectors, width) - offsets
         observed = ~np.isnan(residuals)
-        _, firsts, patterns = np.unique(observed @ (1 << np.arange(width)), True, True)
+        codes = observed @ (1 << np.arange(width))
+        _, firsts, patterns = np.unique(codes, return_index=True, return_inverse=True)
         solvers = _customer_solvers(observed[firsts], factors, penalty)
         return from_matrix(np.einsum("nkc,nc->nk", solvers[patterns], np.nan_to_num(residuals)))
 
@@ -80,38 +82,53 @@ def _customer_solvers(observed: np.ndarray, factors: np.ndarray, penalty: float)
 
 def _fit_products(
     summary: PatternMoments, rank: int, penalty: float, sweeps: int
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The products' factors and offsets (own plus global bias), and the global bias."""
-    observed, sums = summary.observed, summary.sums
-    width, customers = observed.shape[1], sums[:, -1, -1] * observed.any(axis=1)
-    if not customers.any():
-        return np.zeros((width, rank)), np.zeros(width), 0.0
-    counts, totals = customers @ observed, sums[:, :-1, -1].sum(axis=0)
+) -> tuple[np.ndarray, np.ndarray]:
+    """The products' factors, and their offsets: each one's own bias plus the global one."""
+    counts, totals = summary.sums[:, -1, -1] @ summary.observed, summary.sums[:, :-1, -1].sum(axis=0)
+    if not counts.any():
+        return np.zeros((len(counts), rank)), np.zeros(len(counts))
     offsets = np.where(counts > 0, totals / np.maximum(counts, 1), totals.sum() / counts.sum())
-    # Every stack below holds, per pattern, a linear map from a customer's (*scores, 1).
-    residuals = observed[:, :, None] * np.column_stack([np.eye(width), -offsets])
-    factors = _balanced_factors((residuals @ sums @ residuals.mT).sum(axis=0), rank)
+    residuals = summary.observed[:, :, None] * _less(offsets)
+    factors = _balanced_factors((residuals @ summary.sums @ residuals.mT).sum(axis=0), rank)
     for sweep in range(1, sweeps + 1):
-        weights = _customer_solvers(observed, factors, penalty) @ np.column_stack([np.eye(width), -offsets])
-        # The global bias is free, so the mean customer bias belongs there.
-        drift = np.einsum("pc,pc->", weights[:, rank], sums[:, -1]) / customers.sum()
-        global_bias = offsets.mean() + drift
-        targets = np.column_stack([np.eye(width), np.full(width, drift - global_bias)]) - weights[:, rank:]
-        designs = weights.copy()
-        designs[:, rank] = np.eye(width + 1)[-1]
-        weighted = designs @ sums
-        grams = weighted @ designs.mT
-        moments = np.einsum("pc,pkc->ck", observed, weighted @ targets.mT)
-        normal = np.tensordot(observed.T, grams, 1) + penalty * np.eye(rank + 1)
-        solved = np.linalg.solve(normal, moments[..., None])[..., 0]
-        offsets = global_bias + solved[:, rank]
-        factors = _balanced_factors(
-            solved[:, :rank] @ grams.sum(axis=0)[:rank, :rank] @ solved[:, :rank].T, rank
-        )
-        squares = np.einsum("pc,pcd,pcd->", observed, targets @ sums, targets)
-        loss = squares - (solved * (moments + penalty * solved)).sum()
+        customers = _customer_solvers(summary.observed, factors, penalty) @ _less(offsets)
+        factors, offsets, loss = _refit_products(summary, customers, offsets.mean(), penalty)
         log.info("sweep %d of %d: squared error %.6g", sweep, sweeps, loss)
-    return factors, offsets, float(offsets.mean())
+    return factors, offsets
+
+
+def _less(offsets: np.ndarray) -> np.ndarray:
+    """The linear map from a customer's (*scores, 1) to their scores less the offsets."""
+    return np.column_stack([np.eye(len(offsets)), -offsets])
+
+
+def _refit_products(
+    summary: PatternMoments, customers: np.ndarray, global_bias: float, penalty: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Every product's ridge regression on its customers' factors: new factors, offsets and squared error.
+
+    ``customers`` maps (*scores, 1) to (*factors, bias) for each pattern. The regression's inputs and targets
+    are such maps too, so their sums of products follow from the summary.
+    """
+    observed, sums = summary.observed, summary.sums
+    width, rank = observed.shape[1], customers.shape[1] - 1
+    biases = customers[:, rank:]
+    targets = _less(np.full(width, global_bias)) - biases
+    inputs = customers.copy()
+    inputs[:, rank] = np.eye(width + 1)[-1]
+
+    input_sums = inputs @ sums
+    grams = input_sums @ inputs.mT
+    moments = np.einsum("pc,pkc->ck", observed, input_sums @ targets.mT)
+    normal = np.tensordot(observed.T, grams, 1) + penalty * np.eye(rank + 1)
+    solved = np.linalg.solve(normal, moments[..., None])[..., 0]
+    squares = np.einsum("pc,pcd,pcd->", observed, targets @ sums, targets)
+    loss = squares - (solved * (moments + penalty * solved)).sum()
+
+    # The global bias is free, so the mean customer bias belongs there.
+    mean_bias = (biases[:, 0] * sums[:, -1]).sum() / sums[observed.any(axis=1), -1, -1].sum()
+    fitted_gram = solved[:, :rank] @ grams.sum(axis=0)[:rank, :rank] @ solved[:, :rank].T
+    return _balanced_factors(fitted_gram, rank), global_bias + mean_bias + solved[:, rank], loss
 
 
 def _balanced_factors(gram: np.ndarray, rank: int) -> np.ndarray:

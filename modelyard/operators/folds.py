@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import add_up, percent, whole_quotient
@@ -21,14 +21,18 @@ GROUPS_PER_PAGE = 200_000
 MAX_CLASSES = 10_000
 IMBALANCE_TOLERANCE = 1e-9
 
+STRETCH_SCHEMA = pa.schema(
+    {"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "turns": pa.list_(pa.int32())}
+)
+
 
 def kfold(rows: DataFrame, key: str, folds: int = 5) -> DataFrame:
     """Consecutive runs of rows, of which the first ``n mod folds`` are one row longer."""
     position, size = F.col("position"), F.col("group_size")
     short, long_runs = whole_quotient(size, folds), size % folds
-    fold = F.when(position < long_runs * (short + 1), whole_quotient(position, short + 1)).otherwise(
-        whole_quotient(position - long_runs, F.greatest(short, F.lit(1)))
-    )
+    in_long_run = whole_quotient(position, short + 1)
+    in_short_run = whole_quotient(position - long_runs, F.greatest(short, F.lit(1)))
+    fold = F.when(in_long_run < long_runs, in_long_run).otherwise(in_short_run)
     return with_position(rows, [key]).select(*rows.columns, fold.cast("int").alias("fold"))
 
 
@@ -45,7 +49,7 @@ def stratified_kfold(rows: DataFrame, key: str, label: str, folds: int = 5) -> D
         (F.col("running_rows") - F.col("group_size")).alias("_dealt_before"),
     )
 
-    def quota(fold: int):
+    def quota(fold: int) -> Column:
         wait = F.pmod(fold - F.col("_dealt_before"), F.lit(folds))
         return whole_quotient(F.col("group_size") - wait + folds - 1, folds)
 
@@ -63,15 +67,11 @@ def group_kfold(rows: DataFrame, key: str, group: str, folds: int = 5) -> DataFr
     """
     groups = with_position(rows.groupBy(group).agg(F.count("*").alias("size")), [F.desc("size"), group])
     census = sorted(groups.groupBy("size").count().collect(), reverse=True)
-    schema = pa.schema(
-        {"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "turns": pa.list_(pa.int32())}
-    )
-    stretches = rows.sparkSession.createDataFrame(
-        pa.Table.from_pylist(list(take_turns(census, folds)), schema)
-    )
+    patterns = pa.Table.from_pylist(list(take_turns(census, folds)), STRETCH_SCHEMA)
+    stretches = rows.sparkSession.createDataFrame(patterns)
     turn = ((F.col("position") - F.col("first")) % F.size("turns")).cast("int")
     assigned = (
-        groups.join(F.broadcast(stretches), "size")
+        groups.join(broadcast_if_few(stretches), "size")
         .filter(F.col("position").between(F.col("first"), F.col("last")))
         .select(group_key([group]).alias("_group"), F.get("turns", turn).alias("fold"))
     )
@@ -99,18 +99,13 @@ def stratified_group_kfold(
         (len(classes) * F.sum(count * count) - F.sum(count) * F.sum(count)).alias("spread"),
     )
     queue = with_position(profiles, [F.desc("spread"), group])
-    waiting = queue.select("position", "counts").orderBy("position").toLocalIterator()
-    choices = _spread_classes((row.counts for row in waiting), dict(classes), folds)
-    pages = []
-    for start in itertools.count(step=groups_per_page):
-        page = np.fromiter(itertools.islice(choices, groups_per_page), np.int32)
-        if not len(page):
-            break
-        pages.append(
-            materialise(
-                spark.createDataFrame(pa.table({"position": start + np.arange(len(page)), "fold": page}))
-            )
-        )
+    sizes = dict(classes)
+    held, pages = np.zeros((folds, len(sizes)), np.int64), []
+    for start in range(0, queue.count(), groups_per_page):
+        page = queue.filter(F.col("position").between(start, start + groups_per_page - 1))
+        positions, page_counts = zip(*sorted(page.select("position", "counts").collect()))
+        chosen = np.array([_place_group(dict(pairs), sizes, held) for pairs in page_counts], np.int32)
+        pages.append(materialise(spark.createDataFrame(pa.table({"position": positions, "fold": chosen}))))
     assigned = queue.join(union_by_name(pages), "position").select(group_key([group]).alias("_group"), "fold")
     return _attach_folds(rows, assigned, key, group)
 
@@ -162,16 +157,12 @@ def take_turns(census: Iterable[Row], folds: int) -> Iterator[dict]:
             first, waiting = first + taken, waiting - taken
 
 
-def _spread_classes(groups: Iterable[list[Row]], class_sizes: dict, folds: int) -> Iterator[int]:
-    """Yield the fold of each group, given as its (class, count) pairs."""
-    totals = np.array(list(class_sizes.values()))
-    held = np.zeros((folds, len(totals)), np.int64)
-    for pairs in groups:
-        own = dict(pairs)
-        counts = np.array([own.get(label, 0) for label in class_sizes])
-        trials = held + np.eye(folds)[:, :, None] * counts
-        imbalance = (trials / totals).std(axis=1).mean(axis=1)
-        tied = np.flatnonzero(imbalance <= imbalance.min() + IMBALANCE_TOLERANCE)
-        fold = tied[held[tied].sum(axis=1).argmin()]
-        held[fold] += counts
-        yield fold
+def _place_group(own: dict, class_sizes: dict, held: np.ndarray) -> int:
+    """Choose the fold for a group's class counts, and add them to what that fold has ``held`` so far."""
+    counts = np.array([own.get(label, 0) for label in class_sizes])
+    trials = held + np.eye(len(held))[:, :, None] * counts
+    imbalance = (trials / list(class_sizes.values())).std(axis=1).mean(axis=1)
+    tied = np.flatnonzero(imbalance <= imbalance.min() + IMBALANCE_TOLERANCE)
+    fold = tied[held[tied].sum(axis=1).argmin()]
+    held[fold] += counts
+    return fold

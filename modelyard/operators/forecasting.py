@@ -1,8 +1,7 @@
 """One linear next-step model shared by all series. Inputs come from ``series.scaled_differences``."""
 
-from __future__ import annotations
-
 from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +32,7 @@ class Forecaster:
     mean_squared_error: float | None
 
     @classmethod
-    def fit(cls, differences: DataFrame, window: int) -> Forecaster:
+    def fit(cls, differences: DataFrame, window: int) -> Self:
         """Least squares over the windows of all series in one pass; of several solutions, the smallest."""
         examples = sliding_windows(differences, "scaled", window)
         moments = second_moments(examples, F.array_prepend("window", F.col("scaled")), window + 1)
@@ -47,7 +46,7 @@ class Forecaster:
         write_settings(spark, folder, asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Forecaster:
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` wrote."""
         return cls(**read_settings(spark, folder))
 
@@ -55,9 +54,8 @@ class Forecaster:
         """Add ``scaled_prediction`` and ``predicted_amount`` to every month that has a full window."""
         windows = sliding_windows(differences, "scaled", len(self.weights))
         predicted = windows.withColumn("scaled_prediction", self._next_value(F.col("window")))
-        return predicted.withColumn("predicted_amount", F.col("previous") + _predicted_difference()).drop(
-            "window"
-        )
+        amount = F.col("previous") + _predicted_difference()
+        return predicted.withColumn("predicted_amount", amount).drop("window")
 
     def forecast(self, differences: DataFrame, horizon: int) -> DataFrame:
         """Roll each series with a full window ``horizon`` steps ahead, feeding every prediction back in.
@@ -65,12 +63,11 @@ class Forecaster:
         Returns ``series_id``, ``step``, ``month_start``, ``scaled_prediction`` and ``predicted_amount``.
         """
         length = len(self.weights)
-        latest = differences.withColumns(
-            {
-                "window": earlier_values("scaled", length, skip=0),
-                "following": F.lead("month_start").over(in_time_order()),
-            }
-        ).filter(F.isnull("following") & F.isnotnull(F.get("window", 0)))
+        latest = (
+            differences.withColumn("window", earlier_values("scaled", length, skip=0))
+            .withColumn("following", F.lead("month_start").over(in_time_order()))
+            .filter(F.isnull("following") & F.isnotnull(F.get("window", 0)))
+        )
         rolled = F.aggregate(
             F.array_repeat(F.lit(0), horizon),
             F.col("window"),

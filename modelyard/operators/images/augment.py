@@ -35,12 +35,22 @@ def random_variation(max_scale: float, seed: int, *key: Column | str) -> Column:
     return variation(tenths / 10, angle, random_below(2, seed, "flip", *key) == 1)
 
 
+def apply_variation(picture: np.ndarray, change: dict) -> np.ndarray:
+    """Inside a task: a picture with one ``variation`` applied."""
+    scaled = pixels.to_bytes(pixels.resize(picture, change["scaled_height"], change["scaled_width"]))
+    if not (change["angle"] or change["flipped"]):
+        return scaled
+    return pixels.rotate_once(scaled, change["angle"], change["height"], change["width"], change["flipped"])
+
+
 def augment(images: DataFrame, key: str, variants: int, max_scale: float, seed: int = 0) -> DataFrame:
     """``variants`` rows per picture, each with its ``variant_no``, its draws and its RGB pixels.
 
     A picture is not copied for each variant. It travels once per chunk of variants, which a task renders
     together, and chunks are sized by their pixels.
     """
+    if variants < 1:
+        raise ValueError("ask for at least one variant")
     area = F.col("height").cast("double") * F.col("width") * max_scale**2
     chunk_size = F.least(F.ceil(PIXELS_PER_CHUNK / area), F.lit(variants)).cast("int")
     numbers = F.sequence(F.col("first"), F.least(F.col("first") + chunk_size, F.lit(variants)) - 1)

@@ -5,6 +5,7 @@ Collages are planned on ids alone. Pixels are joined in last, and only those of
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.functions import pixels
 from modelyard.functions.draws import distinct_below, random_below
 from modelyard.functions.numeric import whole_quotient
-from modelyard.operators.images.augment import random_variation, variation
+from modelyard.operators.images.augment import apply_variation, random_variation, variation
 from modelyard.operators.images.pictures import PICTURE, edit_pictures
 from modelyard.operators.ordering import with_position
 from modelyard.operators.skew import BROADCAST_ROWS, core_count
@@ -46,41 +47,54 @@ class CollageSettings:
     blank_size: tuple[int, int] = BLANK_SIZE
 
 
+@dataclass(frozen=True)
+class _Album:
+    """Pictures numbered from 0, so that a random number picks one."""
+
+    pictures: DataFrame
+    positions: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, pictures: DataFrame) -> Self:
+        """Number the pictures by their ids."""
+        positions = with_position(pictures.select("image_id"), ["image_id"]).drop("group_size")
+        return cls(pictures.select("image_id", *PICTURE), positions, positions.count())
+
+    def fetch(self, choices: DataFrame, at_most: int) -> DataFrame:
+        """Add the picture at each choice's ``position``. With few choices, no other picture is shuffled."""
+        hint = F.broadcast if at_most <= BROADCAST_ROWS else lambda rows: rows
+        return self.pictures.join(hint(self.positions.join(hint(choices), "position")), "image_id")
+
+
 def make_collages(backgrounds: DataFrame, characters: DataFrame, settings: CollageSettings) -> DataFrame:
     """One picture per ``collage_no``, with its ``background_id`` and its ``layers`` in pasting order.
 
     A layer has a ``character_id`` and the random ``top_row`` and ``left_column`` of its corner, which are
     null if the character does not fit and is skipped.
     """
-    spark = backgrounds.sparkSession
-    (background_ids, background_count), (character_ids, character_count) = map_concurrently(
-        spark, _number, [backgrounds, characters]
-    )
-    most_layers = min(max(settings.layer_counts or [character_count]), character_count)
+    spark, seed = backgrounds.sparkSession, settings.seed
+    scenes, figures = map_concurrently(spark, _Album.of, [backgrounds, characters])
+    most_layers = min(max(settings.layer_counts or [figures.size]), figures.size)
     if most_layers > MAX_LAYERS:
         raise ValueError(f"a collage takes at most {MAX_LAYERS} characters, not {most_layers}")
-    plan = _draw_pictures(spark.range(settings.count), background_count, character_count, settings)
-
-    def with_pictures(choices: DataFrame, ids: DataFrame, pictures: DataFrame) -> DataFrame:
-        hint = F.broadcast if settings.count * max(most_layers, 1) <= BROADCAST_ROWS else lambda rows: rows
-        return pictures.select("image_id", *PICTURE).join(
-            hint(ids.join(hint(choices), "position")), "image_id"
-        )
-
-    if background_count:
-        canvases = with_pictures(
-            plan.select("collage_no", F.col("background").alias("position")), background_ids, backgrounds
+    plan = _draw_pictures(spark.range(settings.count), scenes.size, figures.size, settings)
+    if scenes.size:
+        canvases = scenes.fetch(
+            plan.select("collage_no", F.col("background").alias("position")), settings.count
         )
     else:
         canvases = plan.withColumns({"image_id": F.lit(None).cast("long"), **_blank(settings.blank_size)})
-    picks = plan.select("collage_no", F.posexplode("characters").alias("layer_no", "position"))
-    change = variation(F.lit(float(settings.scale)), F.lit(0), F.lit(False))
+
     if settings.vary:
-        change = random_variation(settings.scale, settings.seed, "collage_no", "layer_no")
+        change = random_variation(settings.scale, seed, "collage_no", "layer_no")
+    else:
+        change = variation(F.lit(float(settings.scale)), F.lit(0), F.lit(False))
     layer = F.struct("layer_no", F.col("image_id").alias("character_id"), change.alias("change"), *PICTURE)
+    picks = plan.select("collage_no", F.posexplode("characters").alias("layer_no", "position"))
     tasks = max(core_count(plan), settings.count // COLLAGES_PER_TASK)
     stacks = (
-        with_pictures(picks, character_ids, characters)
+        figures.fetch(picks, settings.count * most_layers)
         .repartition(tasks, "collage_no")
         .groupBy("collage_no")
         .agg(F.sort_array(F.collect_list(layer)).alias("stack"))
@@ -89,9 +103,7 @@ def make_collages(backgrounds: DataFrame, characters: DataFrame, settings: Colla
         canvases.select("collage_no", F.col("image_id").alias("background_id"), *PICTURE)
         .repartition(tasks, "collage_no")
         .join(stacks.hint("shuffle_hash"), "collage_no", "left")
-        .withColumn(
-            "stack", F.transform(F.coalesce("stack", F.array()), lambda each: _placed(each, settings.seed))
-        )
+        .withColumn("stack", F.transform(F.coalesce("stack", F.array()), lambda each: _placed(each, seed)))
         .withColumn("layers", F.transform("stack", lambda each: each.dropFields("layer_no", *PICTURE)))
     )
     return edit_pictures(placed, _paste_stack, "stack", consumed=["stack"])
@@ -125,11 +137,6 @@ def paste_in_corners(
     )
 
 
-def _number(pictures: DataFrame) -> tuple[DataFrame, int]:
-    ids = with_position(pictures.select("image_id"), ["image_id"]).drop("group_size")
-    return ids, ids.count()
-
-
 def _blank(size: tuple[int, int]) -> dict[str, Column]:
     grey = F.unhex(F.repeat(F.lit(f"{WHITE:x}"), size[0] * size[1]))
     return dict(zip(PICTURE, [F.lit(size[0]), F.lit(size[1]), F.lit(1), grey]))
@@ -171,13 +178,6 @@ def _paste_stack(background: np.ndarray, stack: list[dict]) -> np.ndarray:
     canvas = background.copy()
     for layer in stack:
         if layer["top_row"] is not None:
-            change, character = layer["change"], pixels.to_rgb(*(layer[name] for name in PICTURE))
-            character = pixels.to_bytes(
-                pixels.resize(character, change["scaled_height"], change["scaled_width"])
-            )
-            if change["angle"] or change["flipped"]:
-                character = pixels.rotate_once(
-                    character, change["angle"], change["height"], change["width"], change["flipped"]
-                )
+            character = apply_variation(pixels.to_rgb(*(layer[name] for name in PICTURE)), layer["change"])
             pixels.paste(canvas, character, layer["top_row"], layer["left_column"])
     return canvas

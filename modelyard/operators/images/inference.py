@@ -63,8 +63,7 @@ def embed_pictures(
                 model(list(pictures_in(batch.slice(start, batch_size))))
                 for start in range(0, len(batch), batch_size)
             ]
-            yield batch.select(columns).append_column(
-                "embedding", from_matrix(np.concatenate(parts).astype(float))
-            )
+            embeddings = from_matrix(np.concatenate(parts).astype(float))
+            yield batch.select(columns).append_column("embedding", embeddings)
 
     return images.mapInArrow(embed, kept.schema.toNullable().add("embedding", ArrayType(DoubleType())))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import all_finite
+from modelyard.functions.arrays import all_finite, indices
 from modelyard.functions.batches import to_matrix
 from modelyard.operators.ordering import best_first, top_per_key
 from modelyard.operators.skew import apply_in_slices
@@ -52,7 +52,7 @@ def match_prompts(
 
     pages = math.ceil(prompts.count() / prompts_per_page)
     scored = apply_in_slices(
-        images.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))),
+        images.withColumn("page", F.explode(indices(pages))),
         prompts.withColumn("page", F.pmod(F.hash("prompt_id"), F.lit(pages))),
         ["page"],
         ["image_id"],
@@ -62,13 +62,11 @@ def match_prompts(
     )
     cosines = materialise(scored.drop("prob"))
     peaks = cosines.groupBy("image_id").agg(F.max("cosine").alias("peak"))
-    weighted = cosines.join(peaks, "image_id").withColumn(
-        "weight", F.exp(sharpness * (F.col("cosine") - F.col("peak")))
-    )
+    weight = F.exp(sharpness * (F.col("cosine") - F.col("peak")))
+    weighted = cosines.join(peaks, "image_id").withColumn("weight", weight)
     masses = weighted.groupBy("image_id").agg(F.sum("weight").alias("mass"))
-    return weighted.join(masses, "image_id").select(
-        *cosines.columns, (F.col("weight") / F.col("mass")).alias("prob")
-    )
+    prob = (F.col("weight") / F.col("mass")).alias("prob")
+    return weighted.join(masses, "image_id").select(*cosines.columns, prob)
 
 
 def best_per_prompt(matches: DataFrame) -> DataFrame:

@@ -24,9 +24,8 @@ def impute(rows: DataFrame, columns: Sequence[str], sweeps: int = 10, penalty: f
     Observed values never change, and a column without any stays null.
     """
     rows = rows.withColumns({name: finite(name) for name in columns})
-    total, counts, averages = rows.agg(
-        F.count("*"), F.array(*map(F.count, columns)), F.array(*map(F.avg, columns))
-    ).first()
+    census = F.count("*"), F.array(*map(F.count, columns)), F.array(*map(F.avg, columns))
+    total, counts, averages = rows.agg(*census).first()
     means = {name: mean for name, mean in zip(columns, averages) if mean is not None}
     if not means:
         return rows.withColumn("filled_cells", F.lit(0))

@@ -37,6 +37,7 @@ NEIGHBOURHOOD = [(down, across) for down in range(3) for across in range(3)]
 TILE_SIDE = 72
 TILE_MARGIN = 4
 TILES_PER_TASK = 8
+TILE_SCHEMA = f"content_id long, frame array<long>, {PICTURE_SCHEMA}"
 PAIR = ["content_id", "style_id"]
 
 
@@ -51,14 +52,11 @@ def transfer_styles(
         return repaint(tile, style, filters, steps, style_weight, content_weight)
 
     def chosen(key: str) -> DataFrame:
-        return images.select(F.col("image_id").cast("long").alias(key), *PICTURE).join(
-            pairs, key, "left_semi"
-        )
+        keyed = images.select(F.col("image_id").cast("long").alias(key), *PICTURE)
+        return keyed.join(pairs, key, "left_semi")
 
     styles = describe_pictures(chosen("style_id"), lambda picture: style_of(picture, filters), "grams")
-    tiles = chosen("content_id").mapInArrow(
-        _cut_tiles, f"content_id long, frame array<long>, {PICTURE_SCHEMA}"
-    )
+    tiles = chosen("content_id").mapInArrow(_cut_tiles, TILE_SCHEMA)
     wanted = salted_join(
         pairs.select(*PAIR).distinct(), styles.select("style_id", "grams"), ["style_id"], PAIR
     )
@@ -66,17 +64,15 @@ def transfer_styles(
     spread = work.repartition(max(2 * core_count(work), work.count() // TILES_PER_TASK))
     painted = edit_pictures(spread, repaint_tile, "grams", consumed=["grams"])
     gathered = painted.groupBy(*PAIR).agg(F.collect_list(F.struct("frame", *PICTURE)).alias("tiles"))
-    return gathered.withColumn("picture", F.arrow_udf(_join_tiles, PICTURE_SCHEMA)("tiles")).select(
-        *PAIR, "picture.*"
-    )
+    whole = F.arrow_udf(_join_tiles, PICTURE_SCHEMA)("tiles")
+    return gathered.withColumn("picture", whole).select(*PAIR, "picture.*")
 
 
 def random_filters(seed: int) -> np.ndarray:
     """A row of weights over neighbourhood and colour for each filter; opposite pairs lose no signal."""
-    half = np.random.default_rng(seed).standard_normal(
-        (FILTER_COUNT // 2, 3 * len(NEIGHBOURHOOD)), np.float32
-    )
-    return np.vstack([half, -half]) * half.shape[1] ** -0.5
+    inputs = 3 * len(NEIGHBOURHOOD)
+    half = np.random.default_rng(seed).standard_normal((FILTER_COUNT // 2, inputs), np.float32)
+    return np.vstack([half, -half]) * inputs**-0.5
 
 
 def style_of(picture: np.ndarray, filters: np.ndarray) -> np.ndarray:

@@ -5,11 +5,10 @@ shard, starting from the shared weights, and Spark averages the results. An epoc
 so a lost executor costs only the shards that it was working on.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +46,7 @@ class TrainingState:
     history: list[list[float]]
 
     @classmethod
-    def start(cls, settings: dict, weights: Weights) -> TrainingState:
+    def start(cls, settings: dict, weights: Weights) -> Self:
         """The state before the first epoch. Weights are broadcast, so their number is checked."""
         count = sum(array.size for array in weights.values())
         if count > MAX_WEIGHT_COUNT:
@@ -68,7 +67,7 @@ class TrainingState:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> TrainingState:
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` wrote."""
         optimiser = read_arrays(spark, f"{folder}/optimiser")
         return cls(weights=read_arrays(spark, folder), **optimiser, **read_settings(spark, folder))

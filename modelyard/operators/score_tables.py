@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import indices
 from modelyard.functions.numeric import finite, finite_columns, is_finite, ratio_or_zero
 
 
@@ -30,10 +31,8 @@ def merge_scores(sources: Sequence[DataFrame], products: Sequence[str], key: str
 
 def unpivot_scores(wide: DataFrame, keep: Sequence[str], products: Sequence[str]) -> DataFrame:
     """One row of ``keep`` columns, ``product`` and ``score`` per finite score. Zero is a score."""
-    cells = wide.select(*keep, *finite_columns(products)).unpivot(
-        list(keep), list(products), "product", "score"
-    )
-    return cells.dropna(subset="score")
+    cleaned = wide.select(*keep, *finite_columns(products))
+    return cleaned.unpivot(list(keep), list(products), "product", "score").dropna(subset="score")
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
@@ -50,13 +49,14 @@ def column_cosines(wide: DataFrame, products: Sequence[str]) -> DataFrame:
     sums = [F.sum(F.col(a) * F.col(b)) for index, a in enumerate(products) for b in products[: index + 1]]
     triangle = filled.agg(F.array(*sums).alias("dots"))
 
-    def dot(first, second):
+    def dot(first: Column, second: Column) -> Column:
         longer = F.greatest(first, second)
         return F.get("dots", (longer * (longer + 1) / 2).cast("int") + F.least(first, second))
 
     a, b = (F.col("pair") / count).cast("int"), F.col("pair") % count
     names = F.lit(list(products))
-    return triangle.select("dots", F.explode(F.sequence(F.lit(0), F.lit(count**2 - 1))).alias("pair")).select(
+    pairs = triangle.withColumn("pair", F.explode(indices(count**2)))
+    return pairs.select(
         F.get(names, a).alias("product_a"),
         F.get(names, b).alias("product_b"),
         ratio_or_zero(dot(a, b), F.sqrt(dot(a, a) * dot(b, b))).alias("similarity"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.functions.arrays import indices
 from modelyard.sources.folders import materialise
 
 BROADCAST_ROWS = 500_000
@@ -44,9 +45,7 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     salts = F.coalesce("_salts", F.lit(1))
     salted = rows.join(hot_keys, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = lookup.join(hot_keys, list(on), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    repeated = lookup.join(hot_keys, list(on), "left").withColumn("_salt", F.explode(indices(salts)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -80,9 +79,7 @@ def apply_in_slices(
     if groups <= BROADCAST_ROWS:
         counts = F.broadcast(counts)
     sliced = rows.join(counts, list(on)).withColumn("_slice", F.pmod(F.xxhash64(*spread_by), "_slices"))
-    repeated = shared.join(counts, list(on)).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    )
+    repeated = shared.join(counts, list(on)).withColumn("_slice", F.explode(indices(F.col("_slices"))))
     # A slice is far more work than its bytes suggest, so the task count is not left to adaptive execution.
     tasks = max(min(slices or 1, 2 * core_count(rows)), (slices or 0) // SLICES_PER_TASK)
 

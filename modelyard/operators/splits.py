@@ -37,7 +37,7 @@ def with_batch_no(rows: DataFrame, order: Order, batch_size: int) -> DataFrame:
 
 def epoch_visits(batches: DataFrame, epochs: int, seed: int = 0) -> DataFrame:
     """Repeat one row per ``batch_no`` for each ``epoch_no``, with that epoch's own random ``visit_order``."""
-    visits = batches.withColumn("epoch_no", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    visits = batches.withColumn("epoch_no", F.explode(F.sequence(F.lit(1), F.lit(epochs), F.lit(1))))
     placed = with_position(visits, random_order(["epoch_no", "batch_no"], seed), by=["epoch_no"])
     return placed.select("epoch_no", *batches.columns, F.col("position").alias("visit_order"))
 

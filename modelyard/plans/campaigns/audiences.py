@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.audiences import (
@@ -44,7 +44,7 @@ def export_list(audience: DataFrame, path: str, file_format: str = "csv") -> Non
         raise ValueError(f"lists are exported as 'csv' or 'json', not {file_format!r}")
 
 
-def rule_columns(category: str) -> dict:
+def rule_columns(category: str) -> dict[str, Column]:
     """The ``interested_product`` and the fixed rule's ``open_prob`` for a category."""
     products = category_products(PURCHASE_PRODUCTS, category)
     return {"interested_product": interested_product(products), "open_prob": rule_open_prob(products)}
@@ -65,11 +65,9 @@ def model_audiences(
     data: CampaignData, category: str, methods: Sequence[str], store: ModelStore, output: str, **bounds: float
 ) -> DataFrame:
     """Select and export a list per method with the category's saved model, training one if there is none."""
-    model = (
-        load_open_model(store, category)
-        if store.versions(category)
-        else refresh_open_model(data, category, store)
-    )
+    if not store.versions(category):
+        refresh_open_model(data, category, store)
+    model = load_open_model(store, category)
     product = interested_product(category_products(PURCHASE_PRODUCTS, category)).alias("interested_product")
     customers = data.profiles.filter("opted_in").select(
         *PROFILE_KEY, "full_name", "email", product, *model.features
@@ -122,12 +120,10 @@ def deliver_requests(requests: DataFrame, profiles: DataFrame, output: str) -> D
     customers = profiles.filter("opted_in").select(
         *PROFILE_KEY, "full_name", "email", "recency", F.inline(F.array(*per_category))
     )
-    lists = answer_requests(checked.filter(F.isnull("reason")), customers, PROFILE_KEY).select(
-        "request_id", *LIST_COLUMNS
-    )
-    lists.sortWithinPartitions("request_id", "list_rank").write.partitionBy("request_id").json(
-        f"{output}/lists", ignoreNullFields=False
-    )
+    valid = checked.filter(F.isnull("reason"))
+    lists = answer_requests(valid, customers, PROFILE_KEY).select("request_id", *LIST_COLUMNS)
+    best_first = lists.sortWithinPartitions("request_id", "list_rank")
+    best_first.write.partitionBy("request_id").json(f"{output}/lists", ignoreNullFields=False)
     return lists
 
 

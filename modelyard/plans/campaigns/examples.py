@@ -3,11 +3,10 @@
 Emails match exactly, and an email that occurs several times multiplies the rows it joins.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +38,7 @@ class CampaignData:
     @classmethod
     def read(
         cls, spark: SparkSession, data_dir: str, training_campaigns: Sequence[str] = TRAINING_CAMPAIGNS
-    ) -> CampaignData:
+    ) -> Self:
         """Read the sends, the purchase scores and the members with their declared schemas."""
         sends = label_sends(read_table(spark, data_dir, "campaign_sends"))
         return cls(

@@ -38,9 +38,8 @@ def multiple_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_descent_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a straight line by 2,000 steps of gradient descent and record every step."""
-    scores = read_table(spark, data_dir, "purchase_scores").filter(
-        is_finite("news_daily") & is_finite("news_weekly")
-    )
+    both_known = is_finite("news_daily") & is_finite("news_weekly")
+    scores = read_table(spark, data_dir, "purchase_scores").filter(both_known)
     scaled = scale_columns(scores, column_bounds(scores, ["news_daily"]))
     inputs = {"slope": F.col("news_daily")}
     return descent_trace(

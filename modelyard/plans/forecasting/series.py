@@ -103,9 +103,8 @@ def forecast_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     differences = scaled_differences(_amounts(spark, data_dir))
     model = Forecaster.fit(differences, WINDOW)
     model.save(spark, f"{new_output_folder(spark, 'forecast_linear_fit')}/model")
-    return model.fitted(differences).select(
-        "series_id", "month_start", "scaled", F.col("scaled_prediction").alias("fitted")
-    )
+    fitted = model.fitted(differences).withColumnRenamed("scaled_prediction", "fitted")
+    return fitted.select("series_id", "month_start", "scaled", "fitted")
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:

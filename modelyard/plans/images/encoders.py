@@ -97,9 +97,8 @@ def generated_image_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adversarial_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the critic's and the generator's smoothed losses, with photos as real and renders as fake."""
-    verdicts = read_table(spark, data_dir, "encoder_outputs").filter(
-        (F.col("layer") == "critic") & (F.size("activations") == 1)
-    )
+    outputs = read_table(spark, data_dir, "encoder_outputs")
+    verdicts = outputs.filter((F.col("layer") == "critic") & (F.size("activations") == 1))
     logits = verdicts.select(
         F.col("subject_id").alias("image_id"), F.get("activations", 0).cast("double").alias("logit")
     )

@@ -54,9 +54,8 @@ def score_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 def observed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the merged scores with one row per observed customer and product."""
     merged = merge_scores(read_score_sources(spark, data_dir), ALL_PRODUCTS)
-    return unpivot_scores(merged, ["email", "recency"], ALL_PRODUCTS).select(
-        "email", "product", "score", "recency"
-    )
+    cells = unpivot_scores(merged, ["email", "recency"], ALL_PRODUCTS)
+    return cells.select("email", "product", "score", "recency")
 
 
 def score_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
