@@ -30,9 +30,17 @@ def variation(scale: Column, angle: Column, flipped: Column) -> Column:
 
 def random_variation(max_scale: float, seed: int, *key: Column | str) -> Column:
     """A ``variation`` with a scale in tenths up to ``max_scale``, a whole angle and perhaps a flip."""
+    drawn = _draw(max_scale, seed, *key)
+    return variation(drawn.scale, drawn.angle, drawn.flipped)
+
+
+def _draw(max_scale: float, seed: int, *key: Column | str) -> Column:
     tenths = random_below(math.ceil(max_scale * 10 - SIZE_TOLERANCE), seed, "scale", *key) + 1
-    angle = random_below(360, seed, "angle", *key).cast("int")
-    return variation(tenths / 10, angle, random_below(2, seed, "flip", *key) == 1)
+    return F.struct(
+        (tenths / 10).alias("scale"),
+        random_below(360, seed, "angle", *key).cast("int").alias("angle"),
+        (random_below(2, seed, "flip", *key) == 1).alias("flipped"),
+    )
 
 
 def apply_variation(picture: np.ndarray, change: dict) -> np.ndarray:
@@ -54,8 +62,10 @@ def augment(images: DataFrame, key: str, variants: int, max_scale: float, seed:
     area = F.col("height").cast("double") * F.col("width") * max_scale**2
     chunk_size = F.least(F.ceil(PIXELS_PER_CHUNK / area), F.lit(variants)).cast("int")
     numbers = F.sequence(F.col("first"), F.least(F.col("first") + chunk_size, F.lit(variants)) - 1)
+    drawn = F.transform(numbers, lambda no: _draw(max_scale, seed, key, no).withField("variant_no", no))
     draws = F.transform(
-        numbers, lambda no: random_variation(max_scale, seed, key, no).withField("variant_no", no)
+        drawn,
+        lambda each: variation(each.scale, each.angle, each.flipped).withField("variant_no", each.variant_no),
     )
     chunks = images.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(variants - 1), chunk_size)))
     schema = StructType([images.schema.toNullable()[key], *StructType.fromDDL(VARIANT_SCHEMA)])

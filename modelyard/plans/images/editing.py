@@ -29,7 +29,8 @@ def read_pictures(spark: SparkSession, data_dir: str, *folders: str) -> DataFram
 
 def ingest_image_folder(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Decode a tree of image files once, and write the RGB ``images`` and the ``undecodable`` paths."""
-    files = materialise(read_image_tree(spark, root))
+    # Small files make for tiny partitions, which would in turn be written as tiny files.
+    files = materialise(read_image_tree(spark, root).hint("rebalance"))
     files.filter(F.col("image.height") < 1).drop("image").write.parquet(f"{output}/undecodable")
     red_first = edit_pictures(usable_pictures(files).drop("path"), lambda picture: picture[:, :, ::-1])
     return store_table(red_first.drop("channels"), f"{output}/images")
