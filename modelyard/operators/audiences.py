@@ -95,12 +95,12 @@ def request_problem(categories: Sequence[str]) -> Column:
 def answer_requests(requests: DataFrame, customers: DataFrame, key: Sequence[str]) -> DataFrame:
     """``select_audience`` for a table of distinct valid requests, with one ``list_rank`` per ``request_id``.
 
-    ``customers`` has a row for each ``product_category`` and is read twice. They fall into bands of a whole
-    percent of ``open_prob``, and a request meets only the bands that it can reach down to. So a short list
-    never ranks the whole table.
+    ``customers`` has a row for each ``product_category``. They fall into bands of a whole percent of
+    ``open_prob``, and a request meets only the bands that it can reach down to. So a short list never ranks
+    the whole table.
     """
     dated = customers.filter(finite("recency").isNotNull())
-    banded = dated.withColumn("band", F.ceil("open_prob").cast("int"))
+    banded = materialise(dated.withColumn("band", F.ceil("open_prob").cast("int")))
     reach = broadcast_if_few(materialise(_bands_in_reach(requests, banded)))
     reached = (
         banded.join(reach, ["product_category", "band"])

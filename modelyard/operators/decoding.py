@@ -12,7 +12,8 @@ from modelyard.sources.folders import materialise
 def adjacent_token_counts(rows: DataFrame, context: Column, tokens: Column) -> DataFrame:
     """A score table that counts, per context, how often one token follows another."""
     sentences = rows.select(context.alias("context"), tokens.alias("tokens"))
-    pairs = sentences.select("context", "tokens", F.posexplode("tokens").alias("seat", "token"))
+    # The outer form keeps Spark from inferring a filter on the tokens, which would tokenise twice.
+    pairs = sentences.select("context", "tokens", F.posexplode_outer("tokens").alias("seat", "token"))
     followed = pairs.withColumn("next_token", F.get("tokens", F.col("seat") + 1)).dropna(subset="next_token")
     return followed.groupBy("context", "token", "next_token").agg(F.count("*").alias("score"))
 

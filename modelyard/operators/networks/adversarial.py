@@ -11,13 +11,13 @@ import numpy as np
 from modelyard.operators.networks.layers import (
     Backward,
     Layer,
+    Weights,
     chain,
     leaky,
     linear,
     normalise,
     random_weights,
 )
-from modelyard.operators.networks.training import Weights
 
 SEED_SIDE = 4
 

@@ -8,6 +8,7 @@ from modelyard.functions.text import PADDING_ID, UNKNOWN_ID
 from modelyard.operators.networks.layers import (
     Backward,
     Layer,
+    Weights,
     chain,
     leaky,
     linear,
@@ -15,7 +16,6 @@ from modelyard.operators.networks.layers import (
     random_weights,
     residual,
 )
-from modelyard.operators.networks.training import Weights
 
 HIDDEN = np.float32(-1e9)
 

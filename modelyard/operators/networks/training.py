@@ -1,8 +1,8 @@
 """Data-parallel training by model averaging (McDonald, Hall and Mann, 2010).
 
 In every epoch the rows are dealt into new random shards. Each task takes mini-batch steps through one
-shard, starting from the shared weights, and Spark averages the results. An epoch is one ordinary Spark job,
-so a lost executor costs only the shards that it was working on.
+shard, starting from the shared weights with a new optimiser, and Spark averages the results. An epoch is one
+ordinary Spark job, so a lost executor costs only the shards that it was working on.
 """
 
 import math
@@ -19,12 +19,11 @@ from modelyard.functions.adam import Adam
 from modelyard.functions.arrays import sum_arrays
 from modelyard.functions.batches import flat_values
 from modelyard.functions.draws import random_below
+from modelyard.operators.networks.layers import Weights
 from modelyard.operators.skew import apply_per_block, core_count
 from modelyard.sources.folders import read_settings, write_settings
 from modelyard.sources.weights import read_arrays, write_arrays
 
-Weights = dict[str, np.ndarray]
-
 # Goes through a shard and yields each mini-batch's gradients and metrics. The weights are updated in place
 # between two batches.
 BatchSteps = Callable[[pa.Table, Weights, np.random.Generator], Iterator[tuple[Weights, list[float]]]]
@@ -37,22 +36,12 @@ MAX_WEIGHT_COUNT = 20_000_000
 
 @dataclass(frozen=True)
 class TrainingState:
-    """Everything that it takes to resume: weights, optimiser moments and the metrics of each epoch so far."""
+    """All that it takes to resume: the network's ``settings`` and weights, and each past epoch's metrics."""
 
     settings: dict
     weights: Weights
-    moments: np.ndarray
-    steps: int
     history: list[list[float]]
 
-    @classmethod
-    def start(cls, settings: dict, weights: Weights) -> Self:
-        """The state before the first epoch. Weights are broadcast, so their number is checked."""
-        count = sum(array.size for array in weights.values())
-        if count > MAX_WEIGHT_COUNT:
-            raise ValueError(f"{count} weights are too many to average; the limit is {MAX_WEIGHT_COUNT}")
-        return cls(settings, weights, np.zeros((2, count), np.float32), 0, [])
-
     @property
     def epoch(self) -> int:
         """How many epochs are done."""
@@ -61,93 +50,76 @@ class TrainingState:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a checkpoint."""
         write_arrays(spark, folder, self.weights)
-        write_arrays(spark, f"{folder}/optimiser", {"moments": self.moments})
-        write_settings(
-            spark, folder, {"settings": self.settings, "steps": self.steps, "history": self.history}
-        )
+        write_settings(spark, folder, {"settings": self.settings, "history": self.history})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` wrote."""
-        optimiser = read_arrays(spark, f"{folder}/optimiser")
-        return cls(weights=read_arrays(spark, folder), **optimiser, **read_settings(spark, folder))
+        return cls(weights=read_arrays(spark, folder), **read_settings(spark, folder))
 
     def learning_curve(self, spark: SparkSession, *metrics: str) -> DataFrame:
         """One row per ``epoch_no`` with the means of its batches' metrics, under the given names."""
+        epochs = np.arange(1, self.epoch + 1, dtype=np.int32)
         columns = np.reshape(self.history, (self.epoch, len(metrics))).T
-        return spark.createDataFrame(
-            pa.table([np.arange(1, self.epoch + 1, dtype=np.int32), *columns], ["epoch_no", *metrics])
+        return spark.createDataFrame(pa.table([epochs, *columns], ["epoch_no", *metrics]))
+
+
+@dataclass(frozen=True)
+class Trainer:
+    """How to learn from a table whose rows are identified by ``key``."""
+
+    key: str
+    batch_steps: BatchSteps
+    optimiser: Adam
+    seed: int = 0
+
+    def epochs(self, rows: DataFrame, state: TrainingState, until: int) -> Iterator[TrainingState]:
+        """Yield the state after each further epoch up to number ``until``, reading ``rows`` once for each."""
+        if sum(array.size for array in state.weights.values()) > MAX_WEIGHT_COUNT:
+            raise ValueError(f"weights are broadcast, so there may be at most {MAX_WEIGHT_COUNT}")
+        count = rows.count()
+        if count == 0:
+            raise ValueError("there are no examples to train on")
+        shards = max(math.ceil(count / MAX_SHARD_ROWS), min(core_count(rows), count // MIN_SHARD_ROWS), 2)
+        while state.epoch < until:
+            state = self._epoch(rows, shards, state)
+            yield state
+
+    def _epoch(self, rows: DataFrame, shards: int, state: TrainingState) -> TrainingState:
+        key, batch_steps, optimiser, seed = self.key, self.batch_steps, self.optimiser, self.seed
+        shapes, epoch = {name: array.shape for name, array in state.weights.items()}, state.epoch
+        start = rows.sparkSession.sparkContext.broadcast(_flatten(state.weights, shapes))
+
+        def train_shard(shard: pa.Table) -> pa.Table:
+            numbers, step, metrics = start.value.copy(), replace(optimiser), []
+            random = np.random.default_rng([seed, epoch, shard["block"][0].as_py()])
+            for gradients, measured in batch_steps(shard.sort_by(key), _unflatten(numbers, shapes), random):
+                numbers -= step(_flatten(gradients, shapes))
+                metrics.append(measured)
+            # Shards count by their number of batches, whose total ends up in the last entry.
+            result = len(metrics) * np.concatenate([numbers, np.mean(metrics, axis=0), [1.0]])
+            chunks = np.array_split(result, math.ceil(len(result) / NUMBERS_PER_CHUNK))
+            return pa.table({"chunk": np.arange(len(chunks)), "numbers": chunks})
+
+        dealt = rows.withColumn("block", random_below(shards, seed, "shard", F.lit(epoch), key))
+        chunk_sums = (
+            apply_per_block(dealt, shards, train_shard, "chunk long, numbers array<double>")
+            .groupBy("chunk")
+            .agg(sum_arrays("numbers").alias("sums"))
+            .toArrow()
         )
+        start.destroy()
+        sums = flat_values(chunk_sums.sort_by("chunk")["sums"])
+        numbers, metrics = np.split(sums[:-1] / sums[-1], [sum(map(math.prod, shapes.values()))])
+        weights = _unflatten(numbers.astype(np.float32), shapes)
+        return TrainingState(state.settings, weights, [*state.history, metrics.tolist()])
 
 
-def train_epochs(
-    rows: DataFrame,
-    key: str,
-    state: TrainingState,
-    batch_steps: BatchSteps,
-    optimiser: Adam,
-    until: int,
-    seed: int = 0,
-) -> Iterator[TrainingState]:
-    """Yield the state after each further epoch up to number ``until``. ``rows`` is read once per epoch."""
-    count = rows.count()
-    if count == 0:
-        raise ValueError("there are no examples to train on")
-    shards = max(math.ceil(count / MAX_SHARD_ROWS), min(core_count(rows), count // MIN_SHARD_ROWS), 2)
-    while state.epoch < until:
-        state = _train_epoch(rows, key, shards, state, batch_steps, optimiser, seed)
-        yield state
-
-
-def _views(numbers: np.ndarray, shapes: dict[str, tuple]) -> Weights:
-    parts = np.split(numbers, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+def _flatten(arrays: Weights, shapes: dict[str, tuple]) -> np.ndarray:
+    return np.concatenate([arrays[name].ravel() for name in shapes])
 
 
-def _train_epoch(
-    rows: DataFrame,
-    key: str,
-    shards: int,
-    state: TrainingState,
-    batch_steps: BatchSteps,
-    optimiser: Adam,
-    seed: int,
-) -> TrainingState:
-    shapes, epoch, steps = (
-        {name: array.shape for name, array in state.weights.items()},
-        state.epoch,
-        state.steps,
-    )
-    start = np.vstack([np.concatenate([array.ravel() for array in state.weights.values()]), state.moments])
-    shipped = rows.sparkSession.sparkContext.broadcast(start)
-
-    def train_shard(shard: pa.Table) -> pa.Table:
-        numbers, mean, square = shipped.value.copy()
-        adam, metrics = replace(optimiser, steps=steps, mean=mean, square=square), []
-        random = np.random.default_rng([seed, epoch, shard["block"][0].as_py()])
-        for gradients, measured in batch_steps(shard.sort_by(key), _views(numbers, shapes), random):
-            numbers -= adam(np.concatenate([gradients[name].ravel() for name in shapes]))
-            metrics.append(measured)
-        # Shards count by their number of batches, whose total ends up in the last entry.
-        result = (
-            len(metrics) * np.concatenate([numbers, adam.mean, adam.square, np.mean(metrics, axis=0), [1.0]])
-        )
-        chunks = np.array_split(result, math.ceil(len(result) / NUMBERS_PER_CHUNK))
-        return pa.table({"chunk": np.arange(len(chunks)), "numbers": chunks})
-
-    dealt = rows.withColumn("block", random_below(shards, seed, "shard", F.lit(epoch), key))
-    results = apply_per_block(dealt, shards, train_shard, "chunk long, numbers array<double>")
-    sums = flat_values(
-        results.groupBy("chunk").agg(sum_arrays("numbers").alias("sums")).toArrow().sort_by("chunk")["sums"]
-    )
-    shipped.destroy()
-    means = sums[:-1] / sums[-1]
-    numbers, *moments = means[: start.size].astype(np.float32).reshape(start.shape)
-    history = [*state.history, means[start.size :].tolist()]
-    return TrainingState(
-        state.settings,
-        _views(numbers, shapes),
-        np.stack(moments),
-        steps + math.ceil(sums[-1] / shards),
-        history,
-    )
+def _unflatten(numbers: np.ndarray, shapes: dict[str, tuple]) -> Weights:
+    """Views of ``numbers``, which therefore follow any change to it."""
+    parts = np.split(numbers, np.cumsum([math.prod(shape) for shape in shapes.values()]))
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}

@@ -13,7 +13,8 @@ from modelyard.functions.adam import Adam
 from modelyard.functions.batches import from_matrix, to_matrix
 from modelyard.functions.text import END_TOKEN, START_TOKEN
 from modelyard.operators.networks.encoder_decoder import EncoderDecoder
-from modelyard.operators.networks.training import TrainingState, Weights, train_epochs
+from modelyard.operators.networks.layers import Weights
+from modelyard.operators.networks.training import Trainer, TrainingState
 from modelyard.operators.skew import use_all_cores
 from modelyard.operators.vocabulary import Vocabulary
 from modelyard.plans.dialogue.examples import BATCH_SIZE, EPOCHS, encode_pairs, learn_vocabulary, read_pairs
@@ -51,11 +52,11 @@ def train_dialogue_model(
         store.save(VOCABULARY, learn_vocabulary(pairs, MODEL_IDS))
     vocabulary = Vocabulary.load(spark, store.folder(VOCABULARY))
     if store.versions(CHECKPOINTS):
-        state = TrainingState.load(spark, store.folder(CHECKPOINTS))
+        start = TrainingState.load(spark, store.folder(CHECKPOINTS))
     else:
         new = EncoderDecoder(vocabulary.entries.count(), **shape)
-        state = TrainingState.start(asdict(new), new.start_weights(seed))
-    network, length = EncoderDecoder(**state.settings), vocabulary.length
+        start = TrainingState(asdict(new), new.start_weights(seed), history=[])
+    state, network, length = start, EncoderDecoder(**start.settings), vocabulary.length
 
     def batch_steps(shard: pa.Table, weights: Weights, random: np.random.Generator) -> Iterator[tuple]:
         arrays = [to_matrix(shard[name], length) for name in ID_COLUMNS]
@@ -64,8 +65,8 @@ def train_dialogue_model(
             yield network.gradients(weights, *(_trimmed(ids[rows]) for ids in arrays))
 
     examples = materialise(encode_pairs(pairs, vocabulary).select("pair_id", *ID_COLUMNS))
-    optimiser = Adam(LEARNING_RATE, square_decay=0.98, epsilon=1e-9)
-    for state in train_epochs(examples, "pair_id", state, batch_steps, optimiser, epochs, seed):
+    trainer = Trainer("pair_id", batch_steps, Adam(LEARNING_RATE, square_decay=0.98, epsilon=1e-9), seed)
+    for state in trainer.epochs(examples, start, until=epochs):
         store.save(CHECKPOINTS, state)
         log.info("epoch %d: loss %.4f, accuracy %.4f", state.epoch, *state.history[-1])
     return state.learning_curve(spark, "loss", "accuracy")
@@ -76,25 +77,18 @@ def answer_questions(questions: DataFrame, store: ModelStore) -> DataFrame:
     spark = store.spark
     vocabulary = Vocabulary.load(spark, store.folder(VOCABULARY))
     state = TrainingState.load(spark, store.folder(CHECKPOINTS))
-    network, length, weights = (
-        EncoderDecoder(**state.settings),
-        vocabulary.length,
-        spark.sparkContext.broadcast(state.weights),
-    )
-    markers = dict(
-        vocabulary.entries.filter(F.col("token").isin(START_TOKEN, END_TOKEN))
-        .select("token", "token_id")
-        .collect()
-    )
+    network, length = EncoderDecoder(**state.settings), vocabulary.length
+    weights = spark.sparkContext.broadcast(state.weights)
+    markers = vocabulary.entries.filter(F.col("token").isin(START_TOKEN, END_TOKEN))
+    ids = {entry.token: entry.token_id for entry in markers.collect()}
+    start_id, end_id = ids[START_TOKEN], ids[END_TOKEN]
 
     @F.arrow_udf("array<int>")
     def answer(question_ids: pa.Array) -> pa.Array:
         asked = to_matrix(question_ids, length)
         answers = np.zeros(asked.shape, np.int32)
         for rows in _batches_of_like_length(asked, QUESTIONS_PER_STEP):
-            answers[rows] = network.answer(
-                weights.value, _trimmed(asked[rows]), markers[START_TOKEN], markers[END_TOKEN], length
-            )
+            answers[rows] = network.answer(weights.value, _trimmed(asked[rows]), start_id, end_id, length)
         return from_matrix(answers)
 
     encoded = vocabulary.encode(questions, "pair_id", "question")

@@ -14,8 +14,9 @@ from modelyard.functions.adam import Adam
 from modelyard.operators.images.edits import fit_within
 from modelyard.operators.images.pictures import PICTURE, edit_pictures, picture_columns, pictures_in
 from modelyard.operators.networks.adversarial import AdversarialPair
+from modelyard.operators.networks.layers import Weights
 from modelyard.operators.networks.style import transfer_styles
-from modelyard.operators.networks.training import TrainingState, Weights, train_epochs
+from modelyard.operators.networks.training import Trainer, TrainingState
 from modelyard.plans.images.editing import MAX_SIDE, read_pictures
 from modelyard.plans.images.encoders import CONTENT_WEIGHT, STYLE_WEIGHT
 from modelyard.sources.folders import materialise, new_output_folder, publish, staging_folder, store_table
@@ -46,10 +47,10 @@ def train_generator(
     spark = photos.sparkSession
     store = ModelStore(spark, output)
     if store.versions(CHECKPOINTS):
-        state = TrainingState.load(spark, store.folder(CHECKPOINTS))
-        pair = AdversarialPair(**state.settings)
+        start = TrainingState.load(spark, store.folder(CHECKPOINTS))
+        pair = AdversarialPair(**start.settings)
     else:
-        state = TrainingState.start(asdict(pair), pair.start_weights(seed))
+        start = TrainingState(asdict(pair), pair.start_weights(seed), history=[])
 
     def batch_steps(shard: pa.Table, weights: Weights, random: np.random.Generator) -> Iterator[tuple]:
         pictures = random.permutation(list(pictures_in(shard)))
@@ -59,9 +60,8 @@ def train_generator(
 
     squares = materialise(edit_pictures(photos, pixels.resize, F.lit(pair.side), F.lit(pair.side)))
     sample_noise = np.random.default_rng(seed).standard_normal((SAMPLE_COUNT, pair.noise_size), np.float32)
-    for state in train_epochs(
-        squares, "image_id", state, batch_steps, Adam(LEARNING_RATE, mean_decay=0.5), epochs, seed
-    ):
+    trainer = Trainer("image_id", batch_steps, Adam(LEARNING_RATE, mean_decay=0.5), seed)
+    for state in trainer.epochs(squares, start, until=epochs):
         losses = dict(zip(("real_loss", "fake_loss", "generator_loss"), state.history[-1]))
         log.info("epoch %d: %s", state.epoch, losses)
         _store_samples(spark, pair.generate(state.weights, sample_noise)[0], losses, output, state.epoch)
