@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import add_up, percent, whole_quotient
 from modelyard.operators.ordering import group_key, with_position, with_running_totals
-from modelyard.operators.score_tables import union_by_name
 from modelyard.operators.skew import broadcast_if_few, salted_join
+from modelyard.operators.unions import union_by_name
 from modelyard.sources.folders import materialise
 
 GROUPS_PER_PAGE = 200_000

@@ -75,11 +75,8 @@ class EncoderDecoder:
             answers[open_rows, seat], going = latest, latest != end_id
             if not going.any():
                 break
-            open_rows, latest, offers = (
-                open_rows[going],
-                latest[going],
-                {name: kept[going] for name, kept in offers.items()},
-            )
+            open_rows, latest = open_rows[going], latest[going]
+            offers = {name: kept[going] for name, kept in offers.items()}
         return answers
 
     def _encoder(self, weights: Weights, questions: np.ndarray) -> Layer:
@@ -117,10 +114,8 @@ class EncoderDecoder:
                 return slope
 
             angles = np.outer(first + np.arange(ids.shape[1]), np.geomspace(1, 1e-4, self.width // 2))
-            return (
-                table.T[ids] * gain + np.hstack([np.sin(angles), np.cos(angles)]).astype(table.dtype),
-                backward,
-            )
+            positions = np.hstack([np.sin(angles), np.cos(angles)]).astype(table.dtype)
+            return table.T[ids] * gain + positions, backward
 
         return forward
 
@@ -144,9 +139,8 @@ class EncoderDecoder:
         def forward(inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
             asked, ask_backward = linear(weights, f"{name}_ask")(inputs)
             if memory is None or name not in offers:
-                offered, offer_backward = linear(weights, f"{name}_offer")(
-                    inputs if memory is None else memory
-                )
+                source = inputs if memory is None else memory
+                offered, offer_backward = linear(weights, f"{name}_offer")(source)
                 offers[name] = np.concatenate([offers.get(name, offered[:, :0]), offered], axis=1)
             queries, (keys, values) = by_head(asked), np.split(by_head(offers[name]), 2, axis=1)
             shares = _softmax(queries @ keys.mT * size**-0.5 + hidden * HIDDEN)

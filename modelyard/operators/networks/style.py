@@ -24,7 +24,7 @@ from modelyard.operators.images.pictures import (
     picture_columns,
     pictures_in,
 )
-from modelyard.operators.skew import core_count, salted_join
+from modelyard.operators.skew import salted_join, task_count
 from modelyard.sources.folders import materialise
 
 FILTER_COUNT = 12
@@ -57,11 +57,10 @@ def transfer_styles(
 
     styles = describe_pictures(chosen("style_id"), lambda picture: style_of(picture, filters), "grams")
     tiles = chosen("content_id").mapInArrow(_cut_tiles, TILE_SCHEMA)
-    wanted = salted_join(
-        pairs.select(*PAIR).distinct(), styles.select("style_id", "grams"), ["style_id"], PAIR
-    )
+    distinct = pairs.select(*PAIR).distinct()
+    wanted = salted_join(distinct, styles.select("style_id", "grams"), ["style_id"], PAIR)
     work = materialise(salted_join(wanted, tiles, ["content_id"], PAIR, rows_per_salt=1000))
-    spread = work.repartition(max(2 * core_count(work), work.count() // TILES_PER_TASK))
+    spread = work.repartition(task_count(work, work.count(), TILES_PER_TASK))
     painted = edit_pictures(spread, repaint_tile, "grams", consumed=["grams"])
     gathered = painted.groupBy(*PAIR).agg(F.collect_list(F.struct("frame", *PICTURE)).alias("tiles"))
     whole = F.arrow_udf(_join_tiles, PICTURE_SCHEMA)("tiles")
@@ -135,9 +134,8 @@ def _features(planes: np.ndarray, filters: np.ndarray) -> list[tuple[np.ndarray,
         for side in (framed, framed.swapaxes(1, 2)):
             side[:, 0], side[:, -1] = side[:, 1], side[:, -2]
         shifted = [framed[:, down : down + height, across : across + width] for down, across in NEIGHBOURHOOD]
-        scales.append(
-            (np.maximum(filters @ np.concatenate(shifted).reshape(-1, height * width), 0), (height, width))
-        )
+        responses = filters @ np.concatenate(shifted).reshape(-1, height * width)
+        scales.append((np.maximum(responses, 0), (height, width)))
         rows = framed[:, 1:-1:2] + framed[:, 2::2]
         planes = (rows[:, :, 1:-1:2] + rows[:, :, 2::2]) / 4
     return scales
@@ -173,8 +171,7 @@ def _join_tiles(groups: pa.Array) -> pa.Array:
         pictures.append(np.empty((height, width, 3), np.uint8))
         for tile in tiles:
             top, bottom, left, right = tile["frame"]
-            inner = to_rgb(*(tile[name] for name in PICTURE))[
-                min(top, TILE_MARGIN) :, min(left, TILE_MARGIN) :
-            ]
+            painted = to_rgb(*(tile[name] for name in PICTURE))
+            inner = painted[min(top, TILE_MARGIN) :, min(left, TILE_MARGIN) :]
             pictures[-1][top:bottom, left:right] = inner[: bottom - top, : right - left]
     return pa.StructArray.from_arrays(picture_columns(pictures), PICTURE)

@@ -1,18 +1,13 @@
 """Customer-by-product scores: wide with a column per product, or long with a row per observed cell."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import indices
 from modelyard.functions.numeric import finite, finite_columns, is_finite, ratio_or_zero
-
-
-def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of several tables, columns matched by name; one that a table lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+from modelyard.operators.unions import union_by_name
 
 
 def merge_scores(sources: Sequence[DataFrame], products: Sequence[str], key: str = "email") -> DataFrame:

@@ -12,6 +12,7 @@ from modelyard.sources.folders import materialise
 
 BROADCAST_ROWS = 500_000
 SLICES_PER_TASK = 8
+MAX_TASKS_PER_CORE = 16
 
 ROWS_PER_SALT = 50_000
 SAMPLED_PER_SALT = 100
@@ -80,8 +81,7 @@ def apply_in_slices(
         counts = F.broadcast(counts)
     sliced = rows.join(counts, list(on)).withColumn("_slice", F.pmod(F.xxhash64(*spread_by), "_slices"))
     repeated = shared.join(counts, list(on)).withColumn("_slice", F.explode(indices(F.col("_slices"))))
-    # A slice is far more work than its bytes suggest, so the task count is not left to adaptive execution.
-    tasks = max(min(slices or 1, 2 * core_count(rows)), (slices or 0) // SLICES_PER_TASK)
+    tasks = task_count(rows, slices or 0, SLICES_PER_TASK)
 
     def grouped(side: DataFrame) -> GroupedData:
         # Renaming gives the columns new identities, as both sides may stem from the same table.
@@ -98,9 +98,9 @@ def apply_in_slices(
 def apply_per_block(
     rows: DataFrame, blocks: int, function: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """Call ``function`` on each block of rows in a task of its own. Column ``block`` counts from 0."""
+    """Call ``function`` on each block of rows, evenly spread over tasks. Column ``block`` counts from 0."""
     numbered = rows.withColumn("block", F.col("block").cast("int"))
-    grouped = numbered.repartitionById(blocks, "block").groupBy("block")
+    grouped = numbered.repartitionById(task_count(rows, blocks), "block").groupBy("block")
     return grouped.applyInArrow(lambda block: function(block), schema)
 
 
@@ -109,6 +109,15 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(rows: DataFrame, pieces: int, pieces_per_task: int = 1) -> int:
+    """How many tasks to give some pieces of work: enough to fill the cores, and not many times more.
+
+    Adaptive execution goes by bytes, which says little about work that is heavy on arithmetic.
+    """
+    cores = core_count(rows)
+    return max(min(pieces, 2 * cores), min(pieces // pieces_per_task, MAX_TASKS_PER_CORE * cores), 1)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Repartition a scan that has fewer splits than there are cores. Larger inputs are not shuffled."""
     cores = core_count(scan)

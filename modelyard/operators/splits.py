@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,20 +101,23 @@ def _lowest_draws(rows: DataFrame, draw: Column, class_no: Column, quotas: list[
         if bits == 0:
             raise ValueError("two rows drew the same number, so the key does not identify a row")
         bits = max(bits - BITS_PER_PASS, 0)
-        ranges = undecided.groupBy(class_no.alias("class_no"), F.shiftright(draw, bits)).count().toArrow()
-        class_nos, starts, counts = (
-            column.to_numpy() for column in ranges.sort_by(ranges.column_names[1]).columns
-        )
+        prefix = F.shiftright(draw, bits)
+        histograms = undecided.groupBy(class_no.alias("class_no"), prefix.alias("prefix")).count().toArrow()
         for index in np.flatnonzero(missing):
-            below = np.append(0, counts[class_nos == index].cumsum())
-            whole = np.searchsorted(below, missing[index], side="left") - 1
-            start, left = int(starts[class_nos == index][whole]) << bits, missing[index] - int(below[whole])
-            settled = below[whole + 1] == missing[index]
-            cutoffs[index], missing[index] = (start + (1 << bits) - 1, 0) if settled else (start, left)
-        undecided = rows.filter(F.shiftright(draw, bits) == F.shiftright(of_class(cutoffs), bits))
+            histogram = histograms.filter(pc.field("class_no") == index).sort_by("prefix")
+            cutoffs[index], missing[index] = _narrow_cutoff(histogram, missing[index], bits)
+        undecided = rows.filter(prefix == F.shiftright(of_class(cutoffs), bits))
     return (of_class(quotas) > 0) & (draw <= of_class(cutoffs))
 
 
+def _narrow_cutoff(histogram: pa.Table, wanted: int, bits: int) -> tuple[int, int]:
+    """The top of the range that holds the last wanted draw, and how many are wanted of it; 0 for all."""
+    counts = histogram["count"].to_numpy()
+    last = int(np.searchsorted(counts.cumsum(), wanted))
+    top = ((histogram["prefix"][last].as_py() + 1) << bits) - 1
+    return top, int((wanted - counts[:last].sum()) % counts[last])
+
+
 def _exact_share(share: float) -> Fraction:
     if not 0 <= share <= 1:
         raise ValueError(f"a share lies between 0 and 1, not at {share}")

@@ -15,7 +15,7 @@ from modelyard.operators.audiences import (
     rule_open_prob,
     select_audience,
 )
-from modelyard.operators.score_tables import union_by_name
+from modelyard.operators.unions import union_by_name
 from modelyard.plans.campaigns.examples import PROFILE_KEY, CampaignData, user_profiles
 from modelyard.plans.campaigns.open_model import (
     load_open_model,

@@ -80,25 +80,21 @@ def collage_generate(spark: SparkSession, data_dir: str) -> DataFrame:
 def collage_layered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make 2,000 collages of one to three distinct random characters on a random background."""
     output = new_output_folder(spark, "collage_layered")
-    return generate_layered_collages(
-        *_both_folders(spark, data_dir), output, CollageSettings(layer_counts=(1, 2, 3))
-    )
+    settings = CollageSettings(layer_counts=(1, 2, 3))
+    return generate_layered_collages(*_both_folders(spark, data_dir), output, settings)
 
 
 def collage_varied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make 2,000 collages whose one to three characters are each shrunk, rotated and flipped at random."""
+    output = new_output_folder(spark, "collage_varied")
     settings = CollageSettings(layer_counts=(1, 2, 3), scale=0.5, vary=True)
-    return generate_layered_collages(
-        *_both_folders(spark, data_dir), new_output_folder(spark, "collage_varied"), settings
-    )
+    return generate_layered_collages(*_both_folders(spark, data_dir), output, settings)
 
 
 def overlay_corners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paste every character into each corner of the first background, keeping dark pixels transparent."""
-    backgrounds, characters = (
-        read_images(spark, data_dir, "background"),
-        read_pictures(spark, data_dir, "character"),
-    )
+    backgrounds = read_images(spark, data_dir, "background")
+    characters = read_pictures(spark, data_dir, "character")
     return paste_in_corners(backgrounds, characters).drop("channels")
 
 

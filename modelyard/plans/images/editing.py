@@ -45,24 +45,21 @@ def prepare_training_set(
     seed: int = 0,
 ) -> DataFrame:
     """Write square ``examples`` with the ``class_index`` of their subfolder and a random ``batch_no``."""
-    batched = with_batch_no(
-        photos.select("image_id", "subfolder"), random_order(["image_id"], seed), batch_size
-    )
+    order = random_order(["image_id"], seed)
+    batched = with_batch_no(photos.select("image_id", "subfolder"), order, batch_size)
     names = with_position(batched.select("subfolder").dropna().distinct(), ["subfolder"])
     classes = names.select("subfolder", F.col("position").cast("int").alias("class_index"))
     labels = salted_join(batched, classes, ["subfolder"], ["image_id"], "left")
     squares = edits.square_values(use_all_cores(photos.select("image_id", *PICTURE)), side, normalise)
-    examples = squares.join(broadcast_if_few(materialise(labels.drop("subfolder"))), "image_id")
-    return store_table(
-        examples.select("image_id", "class_index", "batch_no", "pixel_values"), f"{output}/examples"
-    )
+    labelled = squares.join(broadcast_if_few(materialise(labels.drop("subfolder"))), "image_id")
+    examples = labelled.select("image_id", "class_index", "batch_no", "pixel_values")
+    return store_table(examples, f"{output}/examples")
 
 
 def image_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the photos for an image generator as labelled, normalised 64 by 64 arrays in batches."""
-    return prepare_training_set(
-        read_images(spark, data_dir, "photo"), new_output_folder(spark, "image_training_set")
-    )
+    output = new_output_folder(spark, "image_training_set")
+    return prepare_training_set(read_images(spark, data_dir, "photo"), output)
 
 
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +79,8 @@ def image_rotate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_crop_flip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop every image to a window, turn it upside down and store the result."""
-    cropped = edits.crop(
-        read_pictures(spark, data_dir), rows=range(50, 380), columns=range(20, 380), flipped=True
-    )
+    pictures = read_pictures(spark, data_dir)
+    cropped = edits.crop(pictures, rows=range(50, 380), columns=range(20, 380), flipped=True)
     return store_table(cropped.drop("channels"), f"{new_output_folder(spark, 'image_crop_flip')}/images")
 
 

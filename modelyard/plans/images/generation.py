@@ -93,17 +93,13 @@ def repaint_photos(pairs: DataFrame, images: DataFrame, output: str, steps: int
 
 def image_generator_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a generator of 64 by 64 photos for 20 epochs and return each epoch's samples and losses."""
-    return train_generator(
-        read_pictures(spark, data_dir, "photo"), new_output_folder(spark, "image_generator_train")
-    )
+    output = new_output_folder(spark, "image_generator_train")
+    return train_generator(read_pictures(spark, data_dir, "photo"), output)
 
 
 def style_transfer_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaint every photo in each style that a render pairs it with, by 2,000 steps on its pixels."""
-    pairs = (
-        read_table(spark, data_dir, "images")
-        .filter(F.col("folder") == "render")
-        .select("content_id", "style_id")
-    )
+    renders = read_table(spark, data_dir, "images").filter(F.col("folder") == "render")
+    pairs = renders.select("content_id", "style_id")
     images = read_pictures(spark, data_dir, "photo", "style")
     return repaint_photos(pairs, images, new_output_folder(spark, "style_transfer_batch"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators import folds, metrics, splits
-from modelyard.operators.score_tables import union_by_name
+from modelyard.operators.unions import union_by_name
 from modelyard.session import map_concurrently
 from modelyard.sources.campaign_files import label_sends
 from modelyard.sources.folders import materialise, new_output_folder

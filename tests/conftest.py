@@ -15,6 +15,8 @@ def spark():
         "spark.default.parallelism": "4",
         # Small tables would otherwise collapse into one partition and hide mistakes at the boundaries.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # Any join that loses its keys and pairs all rows with all rows fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         # The tests are many short queries, for which the JVM's quick compiler is the faster one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
