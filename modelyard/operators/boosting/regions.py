@@ -10,14 +10,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import finite, finite_columns
+from modelyard.functions.numeric import finite
 from modelyard.sources.folders import materialise
 
 # A missing value sorts below every number and has bin 0 to itself.
 MISSING = -math.inf
 LOWEST_PRESENT = -sys.float_info.max
 MAX_BINS = 256
-QUANTILE_ERROR = 1e-4
 
 ROOT = 1
 MAX_TRUNK_DEPTH = 10
@@ -115,11 +114,11 @@ def prepare_cells(
 
 def _bin_edges(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
     """Per feature, where each bin ends: at quantiles of its values, then at infinity for the unused bins."""
-    shares = np.linspace(0, 1, MAX_BINS - 1)[1:-1].tolist()
-    quantiles = rows.select(*finite_columns(features)).approxQuantile(list(features), shares, QUANTILE_ERROR)
+    shares = F.expr(f"array({', '.join(f'{step} / {MAX_BINS - 2}' for step in range(1, MAX_BINS - 2))})")
+    quantiles = rows.agg(*[F.percentile_approx(finite(name), shares) for name in features]).first()
     edges = np.full((len(features), MAX_BINS + 1), math.inf)
     for row, values in zip(edges, quantiles):
-        ends = sorted({LOWEST_PRESENT, *values})
+        ends = sorted({LOWEST_PRESENT, *(values or [])})
         row[: len(ends)] = ends
     return edges
 

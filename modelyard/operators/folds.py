@@ -94,10 +94,10 @@ def stratified_group_kfold(
     if not classes:
         return rows.withColumn("fold", F.lit(0))
     count = F.col("count").cast("decimal(15, 0)")
-    profiles = counts.groupBy(group).agg(
-        F.collect_list(F.struct(label, "count")).alias("counts"),
-        (len(classes) * F.sum(count * count) - F.sum(count) * F.sum(count)).alias("spread"),
-    )
+    # An exact multiple of the variance of a group's class counts. A lone class is set against an empty one.
+    spread = max(len(classes), 2) * F.sum(count * count) - F.sum(count) * F.sum(count)
+    class_counts = F.collect_list(F.struct(label, "count"))
+    profiles = counts.groupBy(group).agg(class_counts.alias("counts"), spread.alias("spread"))
     queue = with_position(profiles, [F.desc("spread"), group])
     sizes = dict(classes)
     held, pages = np.zeros((folds, len(sizes)), np.int64), []
