@@ -15,6 +15,7 @@ from modelyard.operators.audiences import (
     rule_open_prob,
     select_audience,
 )
+from modelyard.operators.skew import salted_join
 from modelyard.operators.unions import union_by_name
 from modelyard.plans.campaigns.examples import PROFILE_KEY, CampaignData, user_profiles
 from modelyard.plans.campaigns.open_model import (
@@ -93,7 +94,7 @@ def completed_audience(
 ) -> DataFrame:
     """Select and export a headcount list from predicted scores, so that gaps count against nobody."""
     opted_in = members.filter(F.col("epaper") == 1).select("member_id", "full_name", "email")
-    customers = opted_in.join(completed, "email").withColumns(rule_columns(category))
+    customers = salted_join(opted_in, completed, ["email"], ["member_id"]).withColumns(rule_columns(category))
     described = ["full_name", "email", "recency", "open_prob", "interested_product"]
     audience = select_audience(
         customers.select("member_id", *described), ["member_id"], HEADCOUNT, max_recency, headcount=headcount

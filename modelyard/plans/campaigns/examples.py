@@ -71,7 +71,8 @@ def category_features(category: str) -> list[str]:
 
 def build_profiles(scores: DataFrame, members: DataFrame) -> DataFrame:
     """Each score row that has an email, with the name and consent of every member of that email, if any."""
-    joined = scores.filter(F.isnotnull("email")).join(members.filter(F.isnotnull("email")), "email", "left")
+    has_email = F.isnotnull("email")
+    joined = salted_join(scores.filter(has_email), members.filter(has_email), ["email"], ["row_id"], "left")
     opted_in = F.col("epaper").eqNullSafe(1).alias("opted_in")
     return joined.select(
         *PROFILE_KEY, "email", "full_name", opted_in, *finite_columns([*PURCHASE_PRODUCTS, "recency"])

@@ -79,6 +79,14 @@ def test_scores_and_objective_of_a_worked_example(spark, output):
     assert tuples(ratings.measure_objective(cells, output)) == [(1, 1.0, 1.0, 0.75, 1.75)]
 
 
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_scores(spark, matrix, monkeypatch):
+    cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
+    broadcast = tuples(fit_factors(cells, rank=2, sweeps=1).score(cells), "user_id", "item_id")
+    for module in ("model", "sparse_fit"):
+        monkeypatch.setattr(f"modelyard.operators.factors.{module}.BROADCAST_WEIGHTS", 0)
+    assert_close(tuples(fit_factors(cells, rank=2, sweeps=1).score(cells), "user_id", "item_id"), broadcast)
+
+
 def test_sparse_fit_nears_the_minimum_and_logs_its_error(spark, matrix, caplog):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
     with caplog.at_level(logging.INFO, "modelyard"):

@@ -48,6 +48,14 @@ def test_stratified_groups_equal_brute_force_across_pages(spark):
     assert [row[-1] for row in tuples(assigned, "id")] == [expected[group] for group in groups]
 
 
+def test_groups_of_a_single_class_go_largest_first(spark):
+    shops = spark.createDataFrame(list(enumerate("abbccc")), "id int, shop string")
+    assigned = folds.stratified_group_kfold(
+        shops.withColumn("label", F.lit(1)), "id", "shop", "label", folds=2
+    )
+    assert [row[-1] for row in tuples(assigned, "id")] == [1, 1, 1, 0, 0, 0]
+
+
 @pytest.mark.parametrize(("rows", "expected"), [(7, [0, 0, 0, 1, 1, 2, 2]), (2, [0, 1]), (0, [])])
 def test_first_folds_take_the_spare_rows(spark, rows, expected):
     assert [fold for _, fold in tuples(folds.kfold(spark.range(rows), "id", folds=3), "id")] == expected
@@ -92,9 +100,14 @@ def test_mask_hides_an_exact_share_whatever_the_layout(spark, odd_dir):
     assert sum(row[-1] for row in first) == sum(row[-1] for row in other) == len(first) * 3 // 5
 
 
-@pytest.mark.parametrize(("share", "hidden"), [(0, 0), (0.29, 29), (1, 100)])
+@pytest.mark.parametrize(("share", "hidden"), [(0, 0), (0.29, 29_000), (1, 100_000)])
 def test_shares_are_exact(spark, share, hidden):
-    assert splits.hide_share(spark.range(100), ["id"], share).filter("hidden").count() == hidden
+    assert splits.hide_share(spark.range(100_000), ["id"], share).filter("hidden").count() == hidden
+
+
+def test_a_key_must_identify_its_row(spark):
+    with pytest.raises(ValueError, match="does not identify"):
+        splits.hide_share(spark.range(4).withColumn("key", F.lit(1)), ["key"], 0.5)
 
 
 def test_shuffle_is_an_uncorrelated_permutation(spark, sample_dir):
