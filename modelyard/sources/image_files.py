@@ -12,7 +12,8 @@ def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
 
     Spark decodes PNG, JPEG, BMP and GIF, with the channels as blue, green, red and perhaps alpha. A file
     that cannot be decoded has a height of -1. ``image_id`` is the file's name up to its ending, or null if
-    that is no number.
+    that is no number. As in any Spark source, empty files and names that start with ``_`` or ``.`` are
+    passed over.
     """
     files = spark.read.format("image").options(recursiveFileLookup=True, dropInvalid=False).load(root)
     parts = F.array_remove(F.split(decode_path(F.parse_url("image.origin", F.lit("PATH"))), "/"), "")
