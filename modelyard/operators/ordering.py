@@ -86,7 +86,8 @@ def with_running_totals(
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of every key, numbered from 1 in column ``rank``.
 
-    Spark trims each input partition to ``count`` rows per key before the shuffle, so hot keys are cheap.
+    For a ``count`` of up to 1,000, Spark trims each input partition before the shuffle, so hot keys are
+    cheap.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return numbered.filter(F.col(rank) <= count)

@@ -109,9 +109,8 @@ def _trimmed(ids: np.ndarray) -> np.ndarray:
 
 def qa_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the encoder-decoder for ten epochs and report each epoch's loss and accuracy."""
-    return train_dialogue_model(
-        read_pairs(spark, data_dir), ModelStore(spark, new_output_folder(spark, "qa_model_train"))
-    )
+    store = ModelStore(spark, new_output_folder(spark, "qa_model_train"))
+    return train_dialogue_model(read_pairs(spark, data_dir), store)
 
 
 def qa_model_answer(spark: SparkSession, data_dir: str) -> DataFrame:
