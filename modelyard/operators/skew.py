@@ -50,6 +50,15 @@ def salted_join(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a narrow, stored summary: by broadcast if it counts few rows, otherwise with salts."""
+    if summary.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), list(on), how)
+    return salted_join(rows, summary, on, spread_by, how)
+
+
 def _hot_keys(keys: DataFrame, rows_per_salt: int) -> DataFrame | None:
     """A broadcast table of the ``_salts`` of the largest keys, estimated from a sample; None without any."""
     spark, share = keys.sparkSession, min(SAMPLED_PER_SALT / rows_per_salt, 1.0)

@@ -53,6 +53,20 @@ def hide_share(rows: DataFrame, key: Sequence[str], share: float, seed: int = 0)
     return rows.withColumn("hidden", _lowest_draws(rows, random_key(seed, "order", *key), F.lit(0), [quota]))
 
 
+def bounded_sample(rows: DataFrame, key: Sequence[str], max_rows: int, seed: int = 0) -> DataFrame:
+    """All rows if there are at most ``max_rows``, otherwise that many at random. No row is shuffled.
+
+    Rows with the same key are taken or left together, which may leave the sample short of the bound.
+    """
+    total = rows.count()
+    if total <= max_rows:
+        return rows
+    draw = random_key(seed, "sample", *key)
+    generous = int(min(Fraction(2 * max_rows + 100, total), 1) * (2**64 - 1)) - 2**63
+    lowest = rows.filter(draw <= generous).select(draw.alias("draw")).orderBy("draw").limit(max_rows + 1)
+    return rows.filter(draw < F.lit(lowest.agg(F.max("draw")).first()[0]))
+
+
 def stratified_split(
     rows: DataFrame, key: Sequence[str], label: str, test_share: float, seed: int = 0
 ) -> DataFrame:

@@ -1,0 +1,55 @@
+"""Files that tasks open by themselves, for formats and names that Spark's readers do not cover.
+
+These go through PyArrow, which reaches local and mounted folders, HDFS, S3, GCS and Azure.
+"""
+
+import io
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import BinaryIO
+
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import SparkSession
+
+from modelyard.sources.folders import full_uri
+
+BUFFER_BYTES = 1 << 20
+
+
+@dataclass(frozen=True)
+class FileTree:
+    """The files below one folder, by their relative names. It can be sent to tasks."""
+
+    file_system: FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "FileTree":
+        """The tree at a path, which means what it would mean to Spark."""
+        file_system, root = FileSystem.from_uri(full_uri(spark, folder))
+        return cls(file_system, root.rstrip("/"))
+
+    def names(self) -> list[str]:
+        """The sorted names of all files, at any depth."""
+        entries = self.file_system.get_file_info(FileSelector(self.root, recursive=True))
+        return sorted(posixpath.relpath(entry.path, self.root) for entry in entries if entry.is_file)
+
+    def make_folder(self, name: str = "") -> None:
+        """Make the root, or a folder below it, unless it is there."""
+        self.file_system.create_dir(f"{self.root}/{name}".rstrip("/"))
+
+    def open(self, name: str) -> BinaryIO:
+        """The stored bytes of a file, buffered and seekable."""
+        return io.BufferedReader(self.file_system.open_input_file(f"{self.root}/{name}"), BUFFER_BYTES)
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[BinaryIO]:
+        """A file to write that appears whole or not at all, so that a lost task can simply be run again."""
+        self.make_folder(posixpath.dirname(name))
+        partial = f"{self.root}/_partial-{uuid.uuid4().hex}"
+        with self.file_system.open_output_stream(partial, None, BUFFER_BYTES) as stream:
+            yield stream
+        self.file_system.move(partial, f"{self.root}/{name}")

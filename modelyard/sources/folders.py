@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def path_depth(spark: SparkSession, path: str) -> int:
     """How many levels below its file system's root a path lies."""
     file_system, location = _locate(spark, path)
@@ -129,3 +135,13 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return them as read back from it."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for what only this run needs."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, but as Parquet: compressed, and later steps read only the columns they use."""
+    return store_table(rows, scratch_path(rows.sparkSession, "table"))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from modelyard.sources.folders import publish, staging_folder
 from modelyard.sources.tables import SCHEMAS
 
 
@@ -16,12 +17,24 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start handling batches where the last run on ``output`` left off.
 
     With ``every``, such as '1 minute', the query keeps running; without, it ends when it has caught up.
     Spark repeats a batch that was cut short, so ``handle`` must be safe to call twice with one batch.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/progress")
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    writer = writer.option("checkpointLocation", f"{output}/progress")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def write_once(rows: DataFrame, output: str, name: str) -> None:
+    """Write rows aside and rename them to ``<output>/<name>``, so that a repeated batch adds nothing."""
+    with staging_folder(rows.sparkSession, output) as staged:
+        rows.write.parquet(staged)
+        publish(rows.sparkSession, staged, f"{output}/{name}")

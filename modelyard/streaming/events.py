@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.plans.events.classifier import EventModel
-from modelyard.sources.folders import exists, publish, staging_folder
-from modelyard.streaming.batches import for_each_batch
+from modelyard.sources.folders import exists
+from modelyard.streaming.batches import for_each_batch, write_once
 
 PREDICTION_SCHEMA = "sequence_id bigint, token_ids array<int>, prob double, predicted int"
 
@@ -21,9 +21,8 @@ def score_arriving_sequences(
     model = EventModel.load(spark, model_folder)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with staging_folder(spark, output) as staged:
-            model.predict(batch).select("sequence_id", "token_ids", "prob", "predicted").write.parquet(staged)
-            publish(spark, staged, f"{output}/predictions/batch={batch_id}")
+        predictions = model.predict(batch).select("sequence_id", "token_ids", "prob", "predicted")
+        write_once(predictions, output, f"predictions/batch={batch_id}")
 
     return for_each_batch(sequences, append, output, every)
 
