@@ -13,6 +13,7 @@ from modelyard.functions import pixels
 from modelyard.functions.draws import random_below
 from modelyard.operators.images.edits import SIZE_TOLERANCE, rotated_size, scaled_side
 from modelyard.operators.images.pictures import PICTURE, pictures_in
+from modelyard.operators.skew import core_count
 
 PIXELS_PER_CHUNK = 100_000
 VARIANT_SCHEMA = (
@@ -55,7 +56,7 @@ def augment(images: DataFrame, key: str, variants: int, max_scale: float, seed:
     """``variants`` rows per picture, each with its ``variant_no``, its draws and its RGB pixels.
 
     A picture is not copied for each variant. It travels once per chunk of variants, which a task renders
-    together, and chunks are sized by their pixels.
+    together. Chunks are sized by their pixels and dealt out over all tasks.
     """
     if variants < 1:
         raise ValueError("ask for at least one variant")
@@ -68,6 +69,7 @@ def augment(images: DataFrame, key: str, variants: int, max_scale: float, seed:
         lambda each: variation(each.scale, each.angle, each.flipped).withField("variant_no", each.variant_no),
     )
     chunks = images.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(variants - 1), chunk_size)))
+    chunks = chunks.repartition(max(core_count(images), images.rdd.getNumPartitions()), key, "first")
     schema = StructType([images.schema.toNullable()[key], *StructType.fromDDL(VARIANT_SCHEMA)])
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

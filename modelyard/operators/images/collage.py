@@ -27,6 +27,7 @@ BLANK_SIZE = (600, 800)
 WHITE = 255
 
 MAX_LAYERS = 1000
+MAX_SHARED_BYTES = 1 << 28
 COLLAGES_PER_TASK = 1000
 
 
@@ -116,7 +117,10 @@ def paste_in_corners(
 
     ``centre_row`` and ``centre_column`` tell where the character's middle is.
     """
-    first = backgrounds.orderBy("image_id").select(*PICTURE).first()
+    bounded = F.when(F.length("pixels") <= MAX_SHARED_BYTES, F.col("pixels"))
+    first = backgrounds.withColumn("pixels", bounded).orderBy("image_id").select(*PICTURE).first()
+    if first and first.pixels is None:
+        raise ValueError(f"a background for every task may have at most {MAX_SHARED_BYTES} bytes")
     background = pixels.to_rgb(*first) if first else np.full((*BLANK_SIZE, 3), WHITE, np.uint8)
     spare_rows, spare_columns = background.shape[0] - F.col("height"), background.shape[1] - F.col("width")
     top = F.when(F.col("corner").startswith("top"), 0).otherwise(spare_rows)

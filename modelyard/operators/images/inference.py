@@ -1,16 +1,19 @@
 """Applying a saved model to every picture of a table."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from modelyard.functions.batches import from_matrix
+from modelyard.functions import pixels
+from modelyard.functions.batches import flat_values, from_matrix
 from modelyard.operators.images.pictures import PICTURE, pictures_in
 from modelyard.sources.folders import read_bytes
-from modelyard.sources.weights import MAX_MODEL_BYTES
+from modelyard.sources.weights import MAX_MODEL_BYTES, WEIGHTS_FILE, unpack_arrays, write_arrays
 
 # A model turns a batch of RGB pictures of any sizes into a matrix with a row for each.
 ImageModel = Callable[[Sequence[np.ndarray]], np.ndarray]
@@ -39,6 +42,32 @@ def open_onnx(content: bytes) -> ImageModel:
     return run
 
 
+def export_units(units: DataFrame, folder: str) -> str:
+    """Turn a table of a network's hidden units into a file for ``open_units``, and return its path.
+
+    A unit has a ``bias``, ``weights`` for a square RGB picture in 0..1, and a ``direction`` in the embedding.
+    """
+    numbers = units.agg(F.sum(F.size("weights") + F.size("direction") + 1)).first()[0]
+    if not numbers or 4 * numbers > MAX_MODEL_BYTES:
+        raise ValueError(f"an encoder needs at least one unit and at most {MAX_MODEL_BYTES} bytes")
+    table = units.toArrow().sort_by("unit_id")
+    arrays = {name: flat_values(table[name]).reshape(len(table), -1) for name in ("weights", "direction")}
+    write_arrays(units.sparkSession, folder, {**arrays, "bias": table["bias"].to_numpy()})
+    return f"{folder}/{WEIGHTS_FILE}"
+
+
+def open_units(content: bytes) -> ImageModel:
+    """Open a network of one rectified hidden layer. Pictures are resized to the square that it reads."""
+    network = unpack_arrays(content)
+    side = math.isqrt(network["weights"].shape[1] // 3)
+
+    def run(pictures: Sequence[np.ndarray]) -> np.ndarray:
+        inputs = np.stack([pixels.resize(picture, side, side).ravel() for picture in pictures]) / 255
+        return np.maximum(inputs @ network["weights"].T + network["bias"], 0) @ network["direction"]
+
+    return run
+
+
 def embed_pictures(
     images: DataFrame,
     model_path: str,

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.images.collage import CollageSettings, make_collages, paste_in_corners
-from modelyard.operators.images.distillation import distil_encoder, open_distilled
-from modelyard.operators.images.inference import ImageModel, embed_pictures, open_onnx
+from modelyard.operators.images.inference import (
+    ImageModel,
+    embed_pictures,
+    export_units,
+    open_onnx,
+    open_units,
+)
 from modelyard.operators.images.matching import valid_embeddings
 from modelyard.plans.images.editing import read_images, read_pictures
-from modelyard.plans.images.encoders import EMBEDDING_WIDTH, best_images, read_image_embeddings, read_prompts
+from modelyard.plans.images.encoders import EMBEDDING_WIDTH, best_images, read_prompts
 from modelyard.sources.folders import new_output_folder, store_table
+from modelyard.sources.tables import read_table
 
 NOT_PLACED = -1
 
@@ -36,7 +42,11 @@ def generate_collages(
 def generate_layered_collages(
     backgrounds: DataFrame, characters: DataFrame, output: str, settings: CollageSettings
 ) -> DataFrame:
-    """Write ``collages`` of several characters, with their draws as lists. A skipped one is placed at -1."""
+    """Write ``collages`` of several characters, with their draws as lists. A skipped one is placed at -1.
+
+    Varied characters also have their ``scales``, ``angles`` and ``flips``.
+    """
+    changes = {"scale": "scales", "angle": "angles", "flipped": "flips"} if settings.vary else {}
     places = [
         F.transform(f"layers.{name}", lambda place: F.coalesce(place, F.lit(NOT_PLACED))).alias(f"{name}s")
         for name in ("top_row", "left_column")
@@ -46,6 +56,7 @@ def generate_layered_collages(
         "background_id",
         F.col("layers.character_id").alias("character_ids"),
         *places,
+        *[F.col("layers.change")[field].alias(name) for field, name in changes.items()],
         "height",
         "width",
         "pixels",
@@ -99,13 +110,8 @@ def overlay_corners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collage_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make 2,000 collages and return the best one for each text prompt.
-
-    The tables hold a pretrained network's embeddings but not the network, so the collages are embedded by
-    an encoder distilled from those embeddings.
-    """
+    """Make 2,000 collages and return the best one for each text prompt, by the saved image encoder."""
     output = new_output_folder(spark, "collage_text_search")
-    embeddings = read_image_embeddings(spark, data_dir)
-    encoder = distil_encoder(read_pictures(spark, data_dir), embeddings, EMBEDDING_WIDTH, f"{output}/encoder")
+    encoder = export_units(read_table(spark, data_dir, "image_encoder"), f"{output}/encoder")
     collages = generate_collages(*_both_folders(spark, data_dir), output)
-    return search_collages(collages, read_prompts(spark, data_dir), encoder, open_distilled)
+    return search_collages(collages, read_prompts(spark, data_dir), encoder, open_units)

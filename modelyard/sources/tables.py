@@ -70,6 +70,7 @@ SCHEMAS = {
         "subject_id bigint, layer string, prompt string, height int, width int, channels int, "
         "activations array<float>"
     ),
+    "image_encoder": "unit_id bigint, bias float, weights array<float>, direction array<float>",
 }
 
 

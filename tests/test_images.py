@@ -3,13 +3,13 @@
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from modelyard.operators.images import edits
+from modelyard.operators.images.augment import augment
 from modelyard.operators.images.collage import CollageSettings, make_collages, paste_in_corners
-from modelyard.operators.images.distillation import distil_encoder, open_distilled
 from modelyard.operators.images.matching import match_prompts
 from modelyard.plans.images import collages, editing, encoders
 from tests.helpers import assert_close, physical_plan, records, table_records, tuples
@@ -229,27 +229,8 @@ def test_a_saved_onnx_model_embeds_pictures_of_any_size(spark, odd_dir, tmp_path
     assert_close(tuples(embedded, "image_id"), expected, tolerance=1e-4)
 
 
-def test_a_distilled_encoder_finds_the_collage_that_a_prompt_describes(spark, output):
-    random = np.random.default_rng(11)
-    hues = np.arange(90) % 3
-    pixels = [
-        (np.eye(3)[hue] * 180 + random.integers(0, 70, (8, 8, 3))).astype(np.uint8).tobytes() for hue in hues
-    ]
-    meanings = np.eye(32)[hues] + random.normal(0, 0.05, (90, 32))
-    images = spark.createDataFrame(
-        pa.table({"image_id": np.arange(90), "pixels": pixels, "embedding": meanings.tolist()})
-    )
-    images = images.selectExpr("*", "8 AS height", "8 AS width", "3 AS channels")
-    encoder = distil_encoder(
-        images.drop("embedding").filter("image_id < 60"), images.select("image_id", "embedding"), 32, output
-    )
-    unseen = images.filter("image_id >= 60").selectExpr(
-        "int(image_id) AS collage_no", "height", "width", "pixels"
-    )
-    prompts = spark.createDataFrame(
-        pa.table(
-            {"prompt_id": [0, 1, 2], "prompt": ["red", "green", "blue"], "embedding": np.eye(3, 32).tolist()}
-        )
-    )
-    found = records(collages.search_collages(unseen, prompts, encoder, open_distilled), "prompt_id")
-    assert [row["collage_no"] % 3 for row in found] == [0, 1, 2]
+def test_the_variants_of_one_picture_are_rendered_by_several_tasks(spark):
+    schema = "image_id long, height int, width int, channels int, pixels binary"
+    picture = spark.createDataFrame([(1, 60, 60, 3, bytes(10_800))], schema)
+    tasks = augment(picture, "image_id", 2000, 0.5).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(count for _, count in tasks) == 2000
