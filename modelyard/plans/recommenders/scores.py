@@ -15,13 +15,18 @@ PROFILE_COLUMNS = (*PURCHASE_PRODUCTS, "recency")
 REQUIRED_COLUMNS = ("email", "recency")
 
 
-def merge_score_files(spark: SparkSession, purchase_path: str, register_path: str, output: str) -> DataFrame:
-    """Combine the purchase and the sign-up CSV export into one CSV with a row per customer."""
-    purchases = read_csv(spark, purchase_path, SCHEMAS["purchase_scores"], REQUIRED_COLUMNS)
-    sign_ups = read_csv(spark, register_path, SCHEMAS["register_scores"], REQUIRED_COLUMNS)
+def merge_score_files(
+    spark: SparkSession, purchase_path: str, register_path: str, output: str, line_breaks: bool = True
+) -> DataFrame:
+    """Combine the purchase and the sign-up CSV export into one CSV with a row per customer.
+
+    Pass ``line_breaks=False`` when no email holds one: Spark can then split a large file among tasks.
+    """
+    purchases = read_csv(spark, purchase_path, SCHEMAS["purchase_scores"], REQUIRED_COLUMNS, line_breaks)
+    sign_ups = read_csv(spark, register_path, SCHEMAS["register_scores"], REQUIRED_COLUMNS, line_breaks)
     merged = merge_scores([purchases, sign_ups], ALL_PRODUCTS)
     write_csv(merged, f"{output}/merged_scores")
-    return read_csv(spark, f"{output}/merged_scores", merged.schema)
+    return read_csv(spark, f"{output}/merged_scores", merged.schema, line_breaks=line_breaks)
 
 
 def complete_scores(

@@ -5,6 +5,7 @@ These go through PyArrow, which reaches local and mounted folders, HDFS, S3, GCS
 
 import io
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,13 +30,17 @@ class FileTree:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "FileTree":
         """The tree at a path, which means what it would mean to Spark."""
-        file_system, root = FileSystem.from_uri(full_uri(spark, folder))
+        file_system, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", full_uri(spark, folder)))
         return cls(file_system, root.rstrip("/"))
 
-    def names(self) -> list[str]:
-        """The sorted names of all files, at any depth."""
+    def sizes(self) -> dict[str, int]:
+        """The size in bytes of every file at any depth, by name."""
         entries = self.file_system.get_file_info(FileSelector(self.root, recursive=True))
-        return sorted(posixpath.relpath(entry.path, self.root) for entry in entries if entry.is_file)
+        return {entry.path[len(self.root) + 1 :]: entry.size for entry in entries if entry.is_file}
+
+    def names(self) -> list[str]:
+        """The sorted names of all files."""
+        return sorted(self.sizes())
 
     def make_folder(self, name: str = "") -> None:
         """Make the root, or a folder below it, unless it is there."""

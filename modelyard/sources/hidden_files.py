@@ -1,0 +1,42 @@
+"""Reading the files that Spark's sources pass over, as a part of their path starts with ``_`` or ``.``."""
+
+import shutil
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from modelyard.sources.files import FileTree
+from modelyard.sources.folders import scratch_path
+
+MARK = "v"
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over the file with this relative name. It takes ``_a=b`` for a partition."""
+    return any(part[0] == "." or (part[0] == "_" and "=" not in part) for part in name.split("/"))
+
+
+def visible_copies(spark: SparkSession, tree: FileTree, names: Sequence[str]) -> str:
+    """Copy some files, in tasks, to a new shared folder where every path part has a mark in front."""
+    folder = scratch_path(spark, "revealed")
+    copies = FileTree.at(spark, folder)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                marked = "/".join(MARK + part for part in name.split("/"))
+                with tree.open(name) as source, copies.create(marked) as target:
+                    shutil.copyfileobj(source, target)
+            yield batch
+
+    listing = spark.createDataFrame(pa.table({"name": names}))
+    spread = listing.repartition(min(len(names), spark.sparkContext.defaultParallelism))
+    spread.mapInArrow(copy, listing.schema).write.format("noop").mode("append").save()
+    return folder
+
+
+def unmarked(part: Column) -> Column:
+    """A path part of a visible copy as it was in the original."""
+    return F.substr(part, F.lit(len(MARK) + 1))

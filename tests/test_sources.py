@@ -13,6 +13,7 @@ from modelyard.plans.images.editing import ingest_image_folder
 from modelyard.plans.recommenders.scores import merge_score_files
 from modelyard.plans.recommenders.sql import MERGED_SCORES_SQL
 from modelyard.sources import folders
+from modelyard.sources.campaign_files import read_campaign_folder
 from modelyard.sources.csv_files import read_csv, write_csv
 from modelyard.sources.model_store import ModelStore
 from modelyard.sources.tables import read_table
@@ -123,3 +124,32 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.checkpoint_folder(cluster)
+
+
+def test_campaign_files_are_read_whatever_their_names_start_with(spark, tmp_path):
+    names = ["2024a_OPEN.csv", "_promo_OPEN.csv", ".x_NOT_OPEN.csv", "_old/b_OPEN.csv", "_k=v_OPEN.csv"]
+    folder = write_tree(tmp_path / "in", dict.fromkeys(names, b"a,b,c,d\nAda,ada@example.org,gold,1\n"))
+    sends = read_campaign_folder(spark, folder).select("campaign", "opened")
+    assert tuples(sends, "campaign") == [(".x", 0), ("2024a", 1), ("_k=v", 1), ("_promo", 1), ("b", 1)]
+
+
+def test_a_large_campaign_file_without_line_breaks_is_split(spark, tmp_path):
+    content = b"a,b,c,d\n" + b"Ada Made-Up,ada@example.org,gold,1\n" * 400_000
+    sends = read_campaign_folder(spark, write_tree(tmp_path, {"a_OPEN.csv": content}), line_breaks=False)
+    assert sends.rdd.getNumPartitions() > 1 and sends.count() == 400_000
+
+
+def test_every_image_file_is_decoded_or_listed(spark, tmp_path, output):
+    good = ["photo/cats/1.bmp", "photo/_new/2.bmp", "photo/.old/3.bmp", "_style/4.bmp", "photo/_5.bmp"]
+    bad = {"photo/6.bmp": b"", "photo/_new/7.bmp": b"", "photo/.old/8.bmp": b"made-up damage"}
+    root = write_tree(tmp_path / "in", dict.fromkeys(good, one_line_bitmap((1, 2, 3))) | bad)
+    images = ingest_image_folder(spark, root, output)
+    assert tuples(images.select("image_id", "folder", "subfolder"), "image_id") == [
+        (1, "photo", "cats"),
+        (2, "photo", "_new"),
+        (3, "photo", ".old"),
+        (4, "_style", None),
+        (None, "photo", None),
+    ]
+    listed = {row.path for row in spark.read.parquet(f"{output}/undecodable").collect()}
+    assert listed == {f"{root}/{name}" for name in bad}
