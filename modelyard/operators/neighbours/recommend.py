@@ -20,9 +20,8 @@ FOLLOWERS_PER_SALT = 5000
 def neighbour_ratings(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     """One row for each user, neighbour and item that the neighbour rated."""
     rated = cells.select(F.col("user_id").alias("neighbour_id"), "item_id", "rating")
-    return salted_join(
-        materialise(neighbours), rated, ["neighbour_id"], ["user_id"], "inner", FOLLOWERS_PER_SALT
-    )
+    salting = {"rows_per_salt": FOLLOWERS_PER_SALT, "spread_lookup_by": ["item_id"]}
+    return salted_join(materialise(neighbours), rated, ["neighbour_id"], ["user_id"], **salting)
 
 
 def neighbour_means(neighbours: DataFrame, cells: DataFrame) -> DataFrame:

@@ -33,21 +33,42 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
     keys_from: DataFrame | None = None,
+    spread_lookup_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left equi-join in which the hot keys of ``rows`` are shared among many tasks.
+    """An inner or left equi-join in which hot keys are shared among many tasks.
 
     A key gets a salt for about every ``rows_per_salt`` of its rows. Its rows pick one by the hash of
-    ``spread_by`` and its ``lookup`` rows are repeated for each. The result is that of a plain join.
+    ``spread_by`` and its ``lookup`` rows are repeated for each. With ``spread_lookup_by``, the keys that are
+    hot in ``lookup`` are split likewise. The result is that of a plain join.
 
     Finding the hot keys takes a pass over the key columns of ``rows``, or of a cheaper ``keys_from``.
     """
-    hot_keys = _hot_keys((rows if keys_from is None else keys_from).select(*on), rows_per_salt)
-    if hot_keys is None:
-        return rows.join(lookup, list(on), how)
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot_keys, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = lookup.join(hot_keys, list(on), "left").withColumn("_salt", F.explode(indices(salts)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    hot_in_rows = _hot_keys((rows if keys_from is None else keys_from).select(*on), rows_per_salt)
+    hot_in_lookup = _hot_keys(lookup.select(*on), rows_per_salt) if spread_lookup_by else None
+    keys = list(on)
+    if hot_in_rows is not None:
+        rows, lookup = _add_salt(rows, lookup, hot_in_rows, on, spread_by, "_salt")
+        keys.append("_salt")
+    if hot_in_lookup is None:
+        return rows.join(lookup, keys, how).drop("_salt")
+    lookup, rows = _add_salt(lookup, rows, hot_in_lookup, on, spread_lookup_by, "_copy")
+    joined = rows.join(lookup.withColumn("_found", F.lit(True)), [*keys, "_copy"], how)
+    # A hot key surely has matches, so a copy of its row that met none is not an unmatched row.
+    return joined.filter(F.col("_found") | (F.col("_copy") == 0)).drop("_salt", "_copy", "_found")
+
+
+def _add_salt(
+    split: DataFrame, repeated: DataFrame, hot: DataFrame, on: Sequence[str], by: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Salts count from 1, and are 0 for ordinary keys. Null keys match nothing, so they are scattered."""
+    draw, salts = F.xxhash64(*by), F.col("_salts")
+    has_null = F.array_contains(F.array(*map(F.isnull, on)), True)
+    own = F.when(has_null, draw).otherwise(F.coalesce(F.pmod(draw, salts) + 1, F.lit(0)))
+    every = F.coalesce(F.sequence(F.lit(1), salts), F.array(F.lit(0)))
+    return (
+        split.join(hot, list(on), "left").withColumn(name, own).drop("_salts"),
+        repeated.join(hot, list(on), "left").withColumn(name, F.explode(every)).drop("_salts"),
+    )
 
 
 def lookup_join(

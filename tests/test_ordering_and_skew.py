@@ -44,6 +44,15 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert tuples(salted, "id", "tag") == tuples(skewed.join(lookup, "key", how), "id", "tag")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salts_on_both_sides_equal_a_plain_join(spark, skewed, how):
+    # Two tags reach at most two of the hot key's salts, so most copies of its rows meet nothing.
+    rows = [(key, number, number % 2) for key in (0, 3, None, 99) for number in range(90)] + [(4, 0, 0)]
+    lookup = spark.createDataFrame(rows, "key long, number long, tag long")
+    salted = salted_join(skewed, lookup, ["key"], ["id"], how, rows_per_salt=20, spread_lookup_by=["tag"])
+    assert tuples(salted, "id", "number") == tuples(skewed.join(lookup, "key", how), "id", "number")
+
+
 def test_salted_join_spreads_the_hot_key(spark, skewed):
     lookup = spark.range(7).toDF("key").hint("merge")
     joined = salted_join(skewed, lookup, ["key"], ["id"], rows_per_salt=20).withColumn(
