@@ -4,13 +4,15 @@
 """
 
 import itertools
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import indices
 from modelyard.functions.numeric import add_up, percent, whole_quotient
 from modelyard.operators.ordering import group_key, with_position, with_running_totals
 from modelyard.operators.skew import broadcast_if_few, salted_join
@@ -84,7 +86,8 @@ def stratified_group_kfold(
     """Whole groups, most lopsided first, each into the fold that leaves the classes most evenly spread.
 
     Unevenness is the mean over classes of the standard deviation of the folds' shares of the class. Every
-    choice depends on all earlier ones, so the groups' class counts are walked in order, a page at a time.
+    choice depends on all earlier ones, so the groups are walked in order, a page at a time. Consecutive
+    groups with equal class counts are collected as one run, and placed only until their folds repeat.
     """
     spark = rows.sparkSession
     counts = materialise(rows.groupBy(group, label).count())
@@ -96,17 +99,31 @@ def stratified_group_kfold(
     count = F.col("count").cast("decimal(15, 0)")
     # An exact multiple of the variance of a group's class counts. A lone class is set against an empty one.
     spread = max(len(classes), 2) * F.sum(count * count) - F.sum(count) * F.sum(count)
-    class_counts = F.collect_list(F.struct(label, "count"))
+    class_counts = F.sort_array(F.collect_list(F.struct(label, "count")))
     profiles = counts.groupBy(group).agg(class_counts.alias("counts"), spread.alias("spread"))
     queue = with_position(profiles, [F.desc("spread"), group])
-    sizes = dict(classes)
-    held, pages = np.zeros((folds, len(sizes)), np.int64), []
-    for start in range(0, queue.count(), groups_per_page):
-        page = queue.filter(F.col("position").between(start, start + groups_per_page - 1))
-        positions, page_counts = zip(*sorted(page.select("position", "counts").collect()))
-        chosen = np.array([_place_group(dict(pairs), sizes, held) for pairs in page_counts], np.int32)
-        pages.append(materialise(spark.createDataFrame(pa.table({"position": positions, "fold": chosen}))))
-    assigned = queue.join(union_by_name(pages), "position").select(group_key([group]).alias("_group"), "fold")
+    page = Window.partitionBy("page").orderBy("position")
+    begins = ~F.col("counts").eqNullSafe(F.lag("counts").over(page))
+    queue = queue.withColumn("page", whole_quotient(F.col("position"), groups_per_page))
+    queue = queue.withColumn("run", F.when(begins, F.col("position")))
+    queue = materialise(queue.withColumn("run", F.max("run").over(page)))
+
+    sizes, pages = dict(classes), []
+    held = np.zeros((folds, len(sizes)), np.int64)
+    for page_no in range(math.ceil(queue.count() / groups_per_page)):
+        runs = queue.filter(F.col("page") == page_no).groupBy("run", "counts").count().collect()
+        placed = [(run, size, *_place_run(dict(own), size, sizes, held)) for run, own, size in sorted(runs)]
+        table = pa.table(list(zip(*placed)), names=["run", "size", "turns", "cycle_start"])
+        pages.append(materialise(spark.createDataFrame(table)))
+
+    def fold_at(step: Column) -> Column:
+        start = F.col("cycle_start").cast("int")
+        in_cycle = start + (step - start) % (F.size("turns") - start)
+        return F.get("turns", F.when(step < start, step).otherwise(in_cycle)).cast("int")
+
+    steps = F.posexplode(F.transform(indices(F.col("size").cast("int")), fold_at)).alias("step", "fold")
+    chosen = union_by_name(pages).select("run", steps).selectExpr("run + step AS position", "fold")
+    assigned = queue.join(chosen, "position").select(group_key([group]).alias("_group"), "fold")
     return _attach_folds(rows, assigned, key, group)
 
 
@@ -157,6 +174,21 @@ def take_turns(census: Iterable[Row], folds: int) -> Iterator[dict]:
             first, waiting = first + taken, waiting - taken
 
 
+def _place_run(own: dict, groups: int, class_sizes: dict, held: np.ndarray) -> tuple[list[int], int]:
+    """The folds of the first of some equal groups, and from which of these on the rest go round in a cycle.
+
+    A choice depends only on how the folds differ from each other. When that recurs, so do the choices.
+    """
+    turns, seen = [], {}
+    while len(turns) < groups and (differences := (held - held[0]).tobytes()) not in seen:
+        seen[differences] = len(turns)
+        turns.append(_place_group(own, class_sizes, held))
+    cycle, counts = turns[seen[differences] :], np.array([own.get(label, 0) for label in class_sizes])
+    for seat, fold in enumerate(cycle):
+        held[fold] += counts * len(range(seat, groups - len(turns), len(cycle)))
+    return turns, seen[differences]
+
+
 def _place_group(own: dict, class_sizes: dict, held: np.ndarray) -> int:
     """Choose the fold for a group's class counts, and add them to what that fold has ``held`` so far."""
     counts = np.array([own.get(label, 0) for label in class_sizes])
@@ -165,4 +197,4 @@ def _place_group(own: dict, class_sizes: dict, held: np.ndarray) -> int:
     tied = np.flatnonzero(imbalance <= imbalance.min() + IMBALANCE_TOLERANCE)
     fold = tied[held[tied].sum(axis=1).argmin()]
     held[fold] += counts
-    return fold
+    return int(fold)

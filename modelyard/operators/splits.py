@@ -68,7 +68,7 @@ def bounded_sample(rows: DataFrame, key: Sequence[str], max_rows: int, seed: int
 
 
 def stratified_split(
-    rows: DataFrame, key: Sequence[str], label: str, test_share: float, seed: int = 0
+    rows: DataFrame, key: Sequence[str], label: str, test_share: float | Fraction, seed: int = 0
 ) -> DataFrame:
     """Add ``side``: 'test' for exactly ``test_share`` of the rows, rounded up, and 'train' for the rest.
 
@@ -92,6 +92,17 @@ def stratified_split(
     return marked.select(*rows.columns, F.when(tested, "test").otherwise("train").alias("side"))
 
 
+def stratified_sample(
+    rows: DataFrame, key: Sequence[str], label: str, max_rows: int, seed: int = 0
+) -> DataFrame:
+    """All rows if there are at most ``max_rows``, otherwise that many, in proportion to the classes."""
+    total = rows.count()
+    if total <= max_rows:
+        return rows
+    sides = stratified_split(rows, key, label, Fraction(max_rows, total), seed)
+    return sides.filter(F.col("side") == "test").drop("side")
+
+
 def _apportion(places: int, sizes: list[int]) -> list[int]:
     claims = [divmod(places * size, sum(sizes)) for size in sizes]
     queue = sorted(range(len(sizes)), key=lambda index: -claims[index][1])
@@ -132,10 +143,10 @@ def _narrow_cutoff(histogram: pa.Table, wanted: int, bits: int) -> tuple[int, in
     return top, int((wanted - counts[:last].sum()) % counts[last])
 
 
-def _exact_share(share: float) -> Fraction:
+def _exact_share(share: float | Fraction) -> Fraction:
     if not 0 <= share <= 1:
         raise ValueError(f"a share lies between 0 and 1, not at {share}")
-    return Fraction(share).limit_denominator(10**9)
+    return share if isinstance(share, Fraction) else Fraction(share).limit_denominator(10**9)
 
 
 def _wide(count: Column) -> Column:

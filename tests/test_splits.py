@@ -1,6 +1,7 @@
 """Random hold-outs and the greedy fold assignments."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -48,6 +49,19 @@ def test_stratified_groups_equal_brute_force_across_pages(spark):
     assert [row[-1] for row in tuples(assigned, "id")] == [expected[group] for group in groups]
 
 
+def test_runs_of_equal_groups_are_placed_together_with_the_same_result(spark, monkeypatch):
+    shapes = [[0] * 9 + [1]] * 2 + [[0, 0, 0, 1]] * 403 + [[1]] * 301 + [[0, 1]] * 202
+    sizes, held = Counter(label for shape in shapes for label in shape), np.zeros((5, 2), np.int64)
+    expected = [folds._place_group(Counter(shape), sizes, held) for shape in shapes]
+    pairs = [(shop, label) for shop, shape in enumerate(shapes) for label in shape]
+    numbered = [(key, *pair) for key, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(numbered, "id int, shop int, label int")
+    monkeypatch.setattr(folds, "_place_group", Mock(wraps=folds._place_group))
+    assigned = folds.stratified_group_kfold(rows, "id", "shop", "label", groups_per_page=500)
+    assert tuples(assigned.select("shop", "fold").distinct(), "shop") == list(enumerate(expected))
+    assert folds._place_group.call_count < len(shapes) / 10
+
+
 def test_groups_of_a_single_class_go_largest_first(spark):
     shops = spark.createDataFrame(list(enumerate("abbccc")), "id int, shop string")
     assigned = folds.stratified_group_kfold(
@@ -124,3 +138,12 @@ def test_every_epoch_visits_the_same_batches_in_its_own_order(spark, sample_dir)
     assert (batches[0, 1:, 2] > batches[0, :-1, 3]).all()
     assert (np.sort(orders) == batches[0, :, 0]).all()
     assert len(np.unique(orders, axis=0)) == 10
+
+
+def test_samples_keep_their_bound(spark):
+    rows = spark.range(5000).withColumn("label", (F.col("id") % 5 == 0).cast("int"))
+    assert splits.bounded_sample(rows, ["id"], 5000) is rows
+    assert splits.bounded_sample(rows, ["id"], 70).count() == 70
+    assert splits.bounded_sample(rows.union(rows), ["id"], 71).count() == 70
+    by_class = splits.stratified_sample(rows, ["id"], "label", 100).groupBy("label").count()
+    assert tuples(by_class, "label") == [(0, 80), (1, 20)]
