@@ -1,10 +1,9 @@
-"""Gradient-boosted trees for a yes-or-no label, trained with one shuffle.
+"""Gradient-boosted trees for a yes-or-no label.
 
 MLlib's ``GBTClassifier`` runs a Spark job for each level of each tree: 4,000 jobs for 200 trees of depth 20,
-and several hundred thousand for a parameter search. Here all trees share their top levels, the *trunk*,
-which cuts the feature space into *regions*. What a tree does in one region cannot affect the examples of
-another, so every region boosts its own *branches* of all the trees in a task of its own.
+and several hundred thousand for a parameter search. Here Spark draws a stratified sample of at most
+``max_examples`` labelled rows, bins it and counts like examples. Each setting is then boosted on those counts
+in a task of its own. Scoring and validation cover every row.
 
-Every example takes part and the branches are exact. The price is that the trunk is chosen once, for
-balance first and for gain second, instead of anew for each tree.
+The model depends on the sample and the settings alone, and every split obeys those settings.
 """

@@ -1,6 +1,6 @@
 """Mailing lists: by a fixed rule, by the open model, from completed scores, or for a table of requests."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,30 +9,26 @@ from modelyard.operators.audiences import (
     HEADCOUNT,
     THRESHOLD,
     answer_requests,
-    category_products,
-    interested_product,
     request_problem,
     rule_open_prob,
     select_audience,
 )
 from modelyard.operators.skew import salted_join
 from modelyard.operators.unions import union_by_name
-from modelyard.plans.campaigns.examples import PROFILE_KEY, CampaignData, user_profiles
-from modelyard.plans.campaigns.open_model import (
-    load_open_model,
-    model_store,
-    refresh_open_model,
-    with_open_prob,
-)
+from modelyard.plans.campaigns.examples import PROFILE_KEY, CampaignData, Catalogue, user_profiles
+from modelyard.plans.campaigns.open_model import ensure_open_models, load_open_model, model_store
 from modelyard.plans.recommenders.scores import complete_scores, read_score_sources
 from modelyard.sources.csv_files import write_csv
 from modelyard.sources.folders import materialise, new_output_folder
 from modelyard.sources.model_store import ModelStore
-from modelyard.sources.tables import CATEGORIES, PURCHASE_PRODUCTS, read_table
+from modelyard.sources.tables import CATEGORIES, read_table
 
 EXPORT_COLUMNS = ["full_name", "email", "interested_product"]
 LIST_COLUMNS = [*PROFILE_KEY, "list_rank", *EXPORT_COLUMNS, "open_prob"]
 
+# For a category, the columns ``interested_product`` and ``open_prob`` as expressions over the profiles.
+Scorer = Callable[[str], dict[str, Column]]
+
 
 def export_list(audience: DataFrame, path: str, file_format: str = "csv") -> None:
     """Write name, email and product as 'csv' or 'json' files, which in name order hold the best first."""
@@ -45,17 +41,33 @@ def export_list(audience: DataFrame, path: str, file_format: str = "csv") -> Non
         raise ValueError(f"lists are exported as 'csv' or 'json', not {file_format!r}")
 
 
-def rule_columns(category: str) -> dict[str, Column]:
-    """The ``interested_product`` and the fixed rule's ``open_prob`` for a category."""
-    products = category_products(PURCHASE_PRODUCTS, category)
-    return {"interested_product": interested_product(products), "open_prob": rule_open_prob(products)}
+def rule_scorer(catalogue: Catalogue = Catalogue()) -> Scorer:
+    """Scores by each category's fixed rule."""
+    return lambda category: {
+        "interested_product": catalogue.interest(category),
+        "open_prob": rule_open_prob(catalogue.products_of(category)),
+    }
+
+
+def model_scorer(store: ModelStore, catalogue: Catalogue = Catalogue()) -> Scorer:
+    """Scores by whichever of a category's saved models is the latest at the time of asking."""
+    return lambda category: {
+        "interested_product": catalogue.interest(category),
+        "open_prob": 100 * load_open_model(store, category).probability(),
+    }
 
 
 def rule_audience(
-    profiles: DataFrame, category: str, method: str, output: str, file_format: str = "csv", **bounds: float
+    profiles: DataFrame,
+    category: str,
+    method: str,
+    output: str,
+    file_format: str = "csv",
+    catalogue: Catalogue = Catalogue(),
+    **bounds: float,
 ) -> DataFrame:
     """Select and export one list by the category's fixed rule. ``bounds`` go to ``select_audience``."""
-    customers = profiles.filter("opted_in").withColumns(rule_columns(category))
+    customers = profiles.filter("opted_in").withColumns(rule_scorer(catalogue)(category))
     needed = customers.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency")
     audience = materialise(select_audience(needed, PROFILE_KEY, method, **bounds).select(*LIST_COLUMNS))
     export_list(audience, f"{output}/{category}_{method}", file_format)
@@ -66,16 +78,9 @@ def model_audiences(
     data: CampaignData, category: str, methods: Sequence[str], store: ModelStore, output: str, **bounds: float
 ) -> DataFrame:
     """Select and export a list per method with the category's saved model, training one if there is none."""
-    if not store.versions(category):
-        refresh_open_model(data, category, store)
-    model = load_open_model(store, category)
-    product = interested_product(category_products(PURCHASE_PRODUCTS, category)).alias("interested_product")
-    customers = data.profiles.filter("opted_in").select(
-        *PROFILE_KEY, "full_name", "email", product, *model.features
-    )
-    scored = materialise(
-        with_open_prob(customers, model).select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency")
-    )
+    ensure_open_models(data, store, [category])
+    customers = data.profiles.filter("opted_in").withColumns(model_scorer(store, data.catalogue)(category))
+    scored = materialise(customers.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency"))
     lists = []
     for method in methods:
         audience = select_audience(scored, PROFILE_KEY, method, **bounds)
@@ -91,10 +96,12 @@ def completed_audience(
     output: str,
     max_recency: float = 1000,
     headcount: int = 5000,
+    catalogue: Catalogue = Catalogue(),
 ) -> DataFrame:
     """Select and export a headcount list from predicted scores, so that gaps count against nobody."""
     opted_in = members.filter(F.col("epaper") == 1).select("member_id", "full_name", "email")
-    customers = salted_join(opted_in, completed, ["email"], ["member_id"]).withColumns(rule_columns(category))
+    joined = salted_join(opted_in, completed, ["email"], ["member_id"])
+    customers = joined.withColumns(rule_scorer(catalogue)(category))
     described = ["full_name", "email", "recency", "open_prob", "interested_product"]
     audience = select_audience(
         customers.select("member_id", *described), ["member_id"], HEADCOUNT, max_recency, headcount=headcount
@@ -104,19 +111,25 @@ def completed_audience(
     return audience
 
 
-def deliver_requests(requests: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
-    """Answer every valid request once, by the fixed rule of its category.
+def deliver_requests(
+    requests: DataFrame,
+    profiles: DataFrame,
+    output: str,
+    scorer: Scorer = rule_scorer(),
+    categories: Sequence[str] = CATEGORIES,
+) -> DataFrame:
+    """Answer every valid request once, with the scores that ``scorer`` gives for its category.
 
     Writes the ``lists`` as JSON, a folder per ``request_id``, and the ``rejected`` requests with a reason.
     """
-    checked = materialise(requests.distinct().withColumn("reason", request_problem(CATEGORIES)))
+    checked = materialise(requests.distinct().withColumn("reason", request_problem(categories)))
     checked.filter(F.isnotnull("reason")).write.json(f"{output}/rejected", ignoreNullFields=False)
     per_category = [
         F.struct(
             F.lit(category).alias("product_category"),
-            *[value.alias(name) for name, value in rule_columns(category).items()],
+            *[value.alias(name) for name, value in scorer(category).items()],
         )
-        for category in CATEGORIES
+        for category in categories
     ]
     customers = profiles.filter("opted_in").select(
         *PROFILE_KEY, "full_name", "email", "recency", F.inline(F.array(*per_category))

@@ -3,18 +3,18 @@
 Emails match exactly, and an email that occurs several times multiplies the rows it joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
 from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import finite_columns
 from modelyard.operators import metrics
-from modelyard.operators.audiences import category_products
+from modelyard.operators.audiences import category_products, interested_product
 from modelyard.operators.skew import salted_join
 from modelyard.sources.campaign_files import label_sends, read_campaign_folder
 from modelyard.sources.folders import store_table
@@ -26,6 +26,31 @@ TRAINING_CAMPAIGNS = ("2024",)
 PROFILE_KEY = ["row_id", "member_id"]
 EXAMPLE_KEY = ["send_id", *PROFILE_KEY]
 
+# The category that holds all products of a catalogue.
+EVERY_PRODUCT = "all"
+
+
+@dataclass(frozen=True)
+class Catalogue:
+    """The columns of the product scores, and optionally the ``names`` that lists show for them."""
+
+    products: Sequence[str] = PURCHASE_PRODUCTS
+    names: Mapping[str, str] | None = None
+
+    def products_of(self, category: str) -> list[str]:
+        """The score columns of a category."""
+        if category == EVERY_PRODUCT:
+            return list(self.products)
+        return category_products(self.products, category)
+
+    def features(self, category: str) -> list[str]:
+        """What the open model of a category looks at: its products' scores, and recency."""
+        return [*self.products_of(category), "recency"]
+
+    def interest(self, category: str) -> Column:
+        """The name of the category's product that a customer scores highest."""
+        return interested_product(self.products_of(category), self.names)
+
 
 @dataclass(frozen=True)
 class CampaignData:
@@ -34,6 +59,7 @@ class CampaignData:
     sends: DataFrame
     profiles: DataFrame
     training_campaigns: Sequence[str] = TRAINING_CAMPAIGNS
+    catalogue: Catalogue = Catalogue()
 
     @classmethod
     def read(
@@ -64,40 +90,36 @@ class CampaignData:
         return self.sends.filter(~self.is_training())
 
 
-def category_features(category: str) -> list[str]:
-    """What the open model of a category looks at: its products' scores, and recency."""
-    return [*category_products(PURCHASE_PRODUCTS, category), "recency"]
-
-
-def build_profiles(scores: DataFrame, members: DataFrame) -> DataFrame:
+def build_profiles(scores: DataFrame, members: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFrame:
     """Each score row that has an email, with the name and consent of every member of that email, if any."""
-    has_email = F.isnotnull("email")
-    joined = salted_join(scores.filter(has_email), members.filter(has_email), ["email"], ["row_id"], "left")
+    scores, members = scores.dropna(subset="email"), members.dropna(subset="email")
+    joined = salted_join(scores, members, ["email"], ["row_id"], "left", spread_lookup_by=["member_id"])
     opted_in = F.col("epaper").eqNullSafe(1).alias("opted_in")
     return joined.select(
-        *PROFILE_KEY, "email", "full_name", opted_in, *finite_columns([*PURCHASE_PRODUCTS, "recency"])
+        *PROFILE_KEY, "email", "full_name", opted_in, *finite_columns([*catalogue.products, "recency"])
     )
 
 
 def build_examples(sends: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row for each send and each profile of its email that has a recency.
 
-    The join is salted, because placeholder addresses receive a large share of all mail.
+    Both sides are salted, because placeholder addresses hold a large share of all mail and all customers.
     """
-    return salted_join(
-        sends.filter(F.isnotnull("email")), profiles.dropna(subset="recency"), ["email"], ["send_id"]
-    )
+    sends, dated = sends.dropna(subset="email"), profiles.dropna(subset="recency")
+    return salted_join(sends, dated, ["email"], ["send_id"], spread_lookup_by=PROFILE_KEY)
 
 
 def count_examples(sends: DataFrame, profiles: DataFrame) -> DataFrame:
     """``build_examples`` for jobs that need only totals: a row per profile and label, with its ``copies``."""
     counted = sends.groupBy("email", "opened").agg(F.count("*").alias("copies"))
-    return counted.join(profiles.dropna(subset="recency"), "email")
+    return salted_join(profiles.dropna(subset="recency"), counted, ["email"], PROFILE_KEY)
 
 
-def ingest_campaign_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def ingest_campaign_files(
+    spark: SparkSession, folder: str, output: str, line_breaks: bool = True
+) -> DataFrame:
     """Load a folder of the mail tool's result files into one stored table of labelled sends."""
-    return store_table(read_campaign_folder(spark, folder), f"{output}/sends")
+    return store_table(read_campaign_folder(spark, folder, line_breaks), f"{output}/sends")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +134,7 @@ def campaign_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     data = CampaignData.read(spark, data_dir)
     side = F.when(data.is_training(), "train").otherwise("validate").alias("side")
     examples = build_examples(data.sends, data.profiles)
-    return examples.select(*EXAMPLE_KEY, "campaign", side, "opened", *category_features("news"))
+    return examples.select(*EXAMPLE_KEY, "campaign", side, "opened", *data.catalogue.features("news"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

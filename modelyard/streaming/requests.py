@@ -1,12 +1,13 @@
 """Answering mailing-list requests as they arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from modelyard.plans.campaigns.audiences import deliver_requests
+from modelyard.plans.campaigns.audiences import Scorer, deliver_requests, rule_scorer
 from modelyard.sources.folders import exists, list_names, publish, staging_folder
+from modelyard.sources.tables import CATEGORIES
 from modelyard.streaming.batches import for_each_batch
 
 DELIVERY_SCHEMA = (
@@ -20,17 +21,20 @@ def serve_requests(
     current_profiles: Callable[[SparkSession], DataFrame],
     output: str,
     every: str | None = None,
+    scorer: Scorer = rule_scorer(),
+    categories: Sequence[str] = CATEGORIES,
 ) -> StreamingQuery:
     """Deliver each request's list to ``lists/request_id=<id>`` and put invalid ones in ``rejected``.
 
-    The profiles are read anew for every batch. A list is written aside and renamed into place only if its
-    request has none yet, so neither a redelivered request nor a repeated batch changes what was delivered.
+    The profiles, and the models of a ``model_scorer``, are read anew for every batch. A list is written aside
+    and renamed into place only if its request has none yet, so neither a redelivered request nor a repeated
+    batch changes what was delivered.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         with staging_folder(spark, output) as staged:
-            deliver_requests(batch, current_profiles(spark), staged)
+            deliver_requests(batch, current_profiles(spark), staged, scorer, categories)
             publish(spark, f"{staged}/rejected", f"{output}/rejected/batch={batch_id}")
             for request in list_names(spark, f"{staged}/lists", "request_id="):
                 publish(spark, f"{staged}/lists/{request}", f"{output}/lists/{request}")
