@@ -30,22 +30,26 @@ def fit_wide_factors(
     products: Sequence[str],
     rank: int = 100,
     penalty: float = 0.1,
-    sweeps: int = 10,
+    tolerance: float = 1e-3,
+    max_sweeps: int = 100,
+    max_summarised: int = MAX_PATTERN_COLUMNS,
 ) -> FactorModel:
     """Fit a model to one row of scores per ``key``, logging the loss of every sweep.
 
-    The best model needs no more factors than there are products, so any further ones are zero. Tables
-    with too many products for a summary by pattern are unpivoted and fitted as a sparse matrix.
+    The best model needs no more factors than there are products, so any further ones are zero. The fit ends
+    when a sweep changes the products' factors by less than the share ``tolerance``, and warns if
+    ``max_sweeps`` come first. The summary has a row per pattern of gaps, so a table of more than
+    ``max_summarised`` products is unpivoted, and ``fit_factors`` minimises the same objective.
     """
-    if rank < 1 or penalty <= 0 or sweeps < 1:
-        raise ValueError("rank, penalty and sweeps must be positive")
-    if len(products) > MAX_PATTERN_COLUMNS:
+    if rank < 1 or penalty <= 0 or max_sweeps < 1:
+        raise ValueError("rank, penalty and max_sweeps must be positive")
+    if len(products) > max_summarised:
         cells = unpivot_scores(scores, [key], products).toDF("user_id", "item_id", "rating")
-        return fit_factors(materialise(cells), rank, penalty, sweeps)
+        return fit_factors(materialise(cells), rank, penalty, tolerance, max_sweeps)
 
     values = [finite(product) for product in products]
     used, width = min(rank, len(products)), len(products)
-    factors, offsets = _fit_products(pattern_moments(scores, values), used, penalty, sweeps)
+    factors, offsets = _fit_products(pattern_moments(scores, values), used, penalty, tolerance, max_sweeps)
     global_bias = float(offsets.mean())
 
     @F.arrow_udf("array<double>")
@@ -81,7 +85,7 @@ def _customer_solvers(observed: np.ndarray, factors: np.ndarray, penalty: float)
 
 
 def _fit_products(
-    summary: PatternMoments, rank: int, penalty: float, sweeps: int
+    summary: PatternMoments, rank: int, penalty: float, tolerance: float, max_sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The products' factors, and their offsets: each one's own bias plus the global one."""
     counts, totals = summary.sums[:, -1, -1] @ summary.observed, summary.sums[:, :-1, -1].sum(axis=0)
@@ -90,10 +94,15 @@ def _fit_products(
     offsets = np.where(counts > 0, totals / np.maximum(counts, 1), totals.sum() / counts.sum())
     residuals = summary.observed[:, :, None] * _less(offsets)
     factors = _balanced_factors((residuals @ summary.sums @ residuals.mT).sum(axis=0), rank)
-    for sweep in range(1, sweeps + 1):
+    for sweep in range(1, max_sweeps + 1):
         customers = _customer_solvers(summary.observed, factors, penalty) @ _less(offsets)
+        before = factors @ factors.T
         factors, offsets, loss = _refit_products(summary, customers, offsets.mean(), penalty)
-        log.info("sweep %d of %d: squared error %.6g", sweep, sweeps, loss)
+        log.info("sweep %d: squared error %.6g", sweep, loss)
+        if np.linalg.norm(factors @ factors.T - before) <= tolerance * np.linalg.norm(before):
+            break
+    else:
+        log.warning("the factors had not settled after %d sweeps", max_sweeps)
     return factors, offsets
 
 

@@ -81,10 +81,14 @@ def test_scores_and_objective_of_a_worked_example(spark, output):
 
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_scores(spark, matrix, monkeypatch):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
-    broadcast = tuples(fit_factors(cells, rank=2, sweeps=1).score(cells), "user_id", "item_id")
+
+    def scores_after_one_sweep():
+        return tuples(fit_factors(cells, rank=2, max_sweeps=1).score(cells), "user_id", "item_id")
+
+    broadcast = scores_after_one_sweep()
     for module in ("model", "sparse_fit"):
         monkeypatch.setattr(f"modelyard.operators.factors.{module}.BROADCAST_WEIGHTS", 0)
-    assert_close(tuples(fit_factors(cells, rank=2, sweeps=1).score(cells), "user_id", "item_id"), broadcast)
+    assert_close(scores_after_one_sweep(), broadcast)
 
 
 def test_sparse_fit_nears_the_minimum_and_logs_its_error(spark, matrix, caplog):
@@ -92,12 +96,14 @@ def test_sparse_fit_nears_the_minimum_and_logs_its_error(spark, matrix, caplog):
     with caplog.at_level(logging.INFO, "modelyard"):
         error, objective = error_and_objective(fit_factors(cells, rank=6, penalty=1.0), cells_of(matrix), 1.0)
     assert objective < 1.05 * best_objective(matrix, 1.0)
-    assert caplog.records[-1].args[-1] == approx(error)
+    assert caplog.records[-1].args[1:] == approx((objective, error))
+    gains = -np.diff([record.args[1] for record in caplog.records if record.name.startswith("modelyard")])
+    assert gains[-1] <= 0.001 * np.nansum((matrix - np.nanmean(matrix)) ** 2) < gains[-2]
 
 
 def test_dealing_out_hot_entities_changes_nothing(spark, matrix):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
-    whole, dealt = (fit_factors(cells, rank=3, sweeps=1, cells_per_block=size) for size in (10_000, 32))
+    whole, dealt = (fit_factors(cells, rank=3, max_sweeps=1, cells_per_block=size) for size in (10_000, 32))
     assert_close(tuples(dealt.users, "user_id"), tuples(whole.users, "user_id"))
     assert_close(tuples(dealt.items, "item_id"), tuples(whole.items, "item_id"))
 
@@ -130,6 +136,7 @@ def test_recommendations_follow_from_the_saved_weights(spark, tiny_dir, output):
             (user, rank, item, score) for rank, (score, item) in enumerate(sorted(offers)[:-6:-1], 1)
         ]
     assert_close(tuples(model.recommend(cells), "user_id", "item_rank"), expected)
+    assert_close(tuples(model.recommend(cells, items_per_box=8), "user_id", "item_rank"), expected)
     shapes = {(row["kind"], len(row["factors"])) for row in records(model.weights())}
     assert shapes == {("user", 100), ("item", 100), ("global", 0)}
 
