@@ -1,14 +1,13 @@
 """Reading results and comparing them."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from modelyard.sources.tables import SCHEMAS
-
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries, sorted by some columns."""
@@ -29,8 +28,8 @@ def table_records(data_dir: str, name: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
