@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +14,29 @@ from modelyard import plans
 from modelyard.session import build_session
 from modelyard.sources.folders import OUTPUT_SETTING
 
+Jobs = Mapping[str, Callable[[SparkSession, str], DataFrame]]
 
-def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in the plans, other than those that only read."""
-    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of ``(spark, data_dir)`` in some modules, other than those that only read."""
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
         and not name.startswith(("_", "read_"))
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def find_jobs() -> Jobs:
+    """The jobs of all plans."""
+    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*(importlib.import_module(module.name) for module in modules))
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job and write its result to ``<output>/result``, beside whatever else the job stores."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     listing = "\n".join(f"  {name:<28} {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "modelyard", epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
