@@ -84,10 +84,14 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated row stays once."""
-    dropped = materialise(near_duplicate_groups(docs, likeness).filter(~F.col("kept")).select("doc_id"))
-    packed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    remaining = packed.join(broadcast_if_few(dropped), "doc_id", "left_anti")
-    return top_per_key(remaining, ["doc_id", "version"], ["version"], 1, "turn").select("row.*")
+    groups = near_duplicate_groups(docs, likeness)
+    dropped = broadcast_if_few(materialise(groups.filter(~F.col("kept")).select("doc_id")))
+    remaining = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    # Only repeated ids make it necessary to bring whole rows together.
+    if not docs.groupBy("doc_id").count().filter(F.col("count") > 1).count():
+        return remaining
+    packed = remaining.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
+    return top_per_key(packed, ["doc_id", "version"], ["version"], 1, "turn").select("row.*")
 
 
 def _digests(sets: Runs) -> pa.Array:
