@@ -3,6 +3,7 @@
 import numpy as np
 
 MAX_NEWTON_STEPS = 100
+ROWS_PER_BLOCK = 512
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -10,6 +11,31 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+class _SparseMatrix:
+    """The products of a matrix that is mostly zeros."""
+
+    def __init__(self, dense: np.ndarray):
+        self.dense, (self.rows, self.columns) = dense, dense.nonzero()
+        self.values = dense[self.rows, self.columns]
+        # Blocks of about equally full rows, each with the columns that it uses. Most use very few.
+        by_fill = np.bincount(self.rows, minlength=len(dense)).argsort(kind="stable")
+        blocks = np.split(by_fill, range(ROWS_PER_BLOCK, len(dense), ROWS_PER_BLOCK))
+        self.blocks = [(rows, np.flatnonzero(dense[rows].any(axis=0))) for rows in blocks]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], len(self.dense))
+
+    def weighted_sum(self, by_row: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * by_row[self.rows], self.dense.shape[1])
+
+    def gram(self, by_row: np.ndarray) -> np.ndarray:
+        total = np.zeros((self.dense.shape[1],) * 2)
+        for rows, columns in self.blocks:
+            block = self.dense[np.ix_(rows, columns)] * np.sqrt(by_row[rows, None])
+            total[np.ix_(columns, columns)] += block.T @ block
+        return total
+
+
 def fit_logistic(
     inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, evidence: int, l1: float, l2: float
 ) -> np.ndarray:
@@ -18,22 +44,20 @@ def fit_logistic(
     The first ``evidence`` inputs can only speak for label 1: their weights are never negative and cost ``l1``
     apiece, which leaves most at zero. All weights bear the ridge penalty ``l2``.
     """
-    bounded = np.arange(inputs.shape[1]) < evidence
+    matrix, bounded = _SparseMatrix(inputs), np.arange(inputs.shape[1]) < evidence
 
     def loss(weights: np.ndarray) -> float:
-        margins = inputs @ weights
+        margins = matrix.times(weights)
         penalty = l1 * weights[bounded].sum() + l2 * weights @ weights / 2
         return counts @ (np.logaddexp(0, margins) - labels * margins) + penalty
 
     weights = np.zeros(inputs.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
-        chances = sigmoid(inputs @ weights)
-        gradient = (counts * (chances - labels)) @ inputs + l1 * bounded + l2 * weights
-        curvature = counts * chances * (1 - chances)
-        free = ~bounded | (weights > 1e-3) | (gradient < 0)
-        hessian = inputs[:, free].T * curvature @ inputs[:, free] + l2 * np.eye(free.sum())
-        step = weights.copy()
-        step[free] = np.linalg.solve(hessian, gradient[free])
+        chances = sigmoid(matrix.times(weights))
+        gradient = matrix.weighted_sum(counts * (chances - labels)) + l1 * bounded + l2 * weights
+        hessian = matrix.gram(counts * chances * (1 - chances)) + l2 * np.eye(len(weights))
+        free, step = ~bounded | (weights > 1e-3) | (gradient < 0), weights.copy()
+        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
         trials = (np.maximum(weights - step / 2**cut, np.where(bounded, 0, -np.inf)) for cut in range(20))
         enough = loss(weights) * (1 - 1e-7)
         if (better := next((trial for trial in trials if loss(trial) < enough), None)) is None:

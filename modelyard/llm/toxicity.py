@@ -94,11 +94,11 @@ class Evidence:
 
     def inputs(self, cues: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """A row per text: log counts of some sorted cues, earlier probabilities, log length, and a one."""
-        matrix = np.zeros((len(self.lengths), len(cues)))
-        known = np.isin(self.cues.values, cues)
-        matrix[self.cues.owners()[known], cues.searchsorted(self.cues.values[known])] = self.counts[known]
-        size = np.log10(1 + self.lengths / 100)
-        return np.column_stack([np.log1p(matrix), earlier, size, np.ones(len(matrix))])
+        others = np.column_stack([earlier, np.log10(1 + self.lengths / 100), np.ones(len(self.lengths))])
+        matrix, known = np.pad(others, ((0, 0), (len(cues), 0))), np.isin(self.cues.values, cues)
+        cells = self.cues.owners()[known], cues.searchsorted(self.cues.values[known])
+        matrix[cells] = np.log1p(self.counts[known])
+        return matrix
 
 
 @dataclass(frozen=True)
