@@ -146,7 +146,7 @@ def _sharded_examples(sample: DataFrame, settings: FtrlSettings) -> DataFrame:
 
 
 def _averaged_epoch(examples: DataFrame, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:
-    """The mean change of the state over the shards. At most one row per slot is collected."""
+    """The mean change of the state over the shards. Each sends one array, whose size the settings fix."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,13 +155,10 @@ def _averaged_epoch(examples: DataFrame, state: np.ndarray, settings: FtrlSettin
             grams = Runs(flat_values(batch["grams"]), list_lengths(batch["grams"]))
             for slots, label in zip(grams.each(), batch["label"].to_numpy()):
                 ftrl_update(own, slots, label, settings)
-        own -= shared.value
-        changed = np.flatnonzero(own.any(axis=0))
-        yield pa.record_batch([changed, own[0, changed], own[1, changed]], ["slot", "pull", "squares"])
+        yield pa.record_batch({"change": [(own - shared.value).astype(np.float32).tobytes()]})
 
-    changes = examples.mapInArrow(learn, "slot long, pull double, squares double")
-    slots, *sums = changes.groupBy("slot").agg(F.sum("pull"), F.sum("squares")).toArrow().columns
+    total = np.zeros_like(state)
+    for change in examples.mapInArrow(learn, "change binary").toArrow()["change"]:
+        total += np.frombuffer(change.as_buffer(), np.float32).reshape(state.shape)
     shared.unpersist()
-    change = np.zeros_like(state)
-    change[:, slots.to_numpy()] = [column.to_numpy() for column in sums]
-    return change / settings.shards
+    return total / settings.shards
