@@ -1,7 +1,8 @@
 """Matching pictures to text prompts by their embeddings."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def match_prompts(
 
     That is the softmax of ``sharpness`` times the cosine, over all prompts. Prompts are the classes that
     an image is scored on and are usually few: one page of them is broadcast and nothing is shuffled. More
-    are scored page by page and normalised afterwards.
+    are scored page by page, twice: first for each image's normaliser, so that no pair has to be stored.
     """
     images, prompts = images.select("image_id", "embedding"), prompts.select("prompt_id", "embedding")
     page = prompts.limit(prompts_per_page + 1).toArrow()
@@ -51,22 +52,18 @@ def match_prompts(
         return images.mapInArrow(score_partition, PAIR_SCHEMA)
 
     pages = math.ceil(prompts.count() / prompts_per_page)
-    scored = apply_in_slices(
-        images.withColumn("page", F.explode(indices(pages))),
-        prompts.withColumn("page", F.pmod(F.hash("prompt_id"), F.lit(pages))),
-        ["page"],
-        ["image_id"],
-        step,
-        lambda part, shared: _score(part, shared, width, sharpness),
-        PAIR_SCHEMA,
-    )
-    cosines = materialise(scored.drop("prob"))
-    peaks = cosines.groupBy("image_id").agg(F.max("cosine").alias("peak"))
-    weight = F.exp(sharpness * (F.col("cosine") - F.col("peak")))
-    weighted = cosines.join(peaks, "image_id").withColumn("weight", weight)
-    masses = weighted.groupBy("image_id").agg(F.sum("weight").alias("mass"))
-    prob = (F.col("weight") / F.col("mass")).alias("prob")
-    return weighted.join(masses, "image_id").select(*cosines.columns, prob)
+    paged = prompts.withColumn("page", F.pmod(F.hash("prompt_id"), F.lit(pages)))
+
+    def by_page(rows: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+        repeated = rows.withColumn("page", F.explode(indices(pages)))
+        score = partial(function, width=width, sharpness=sharpness)
+        return apply_in_slices(repeated, paged, ["page"], ["image_id"], step, score, schema)
+
+    parts = by_page(images, _page_masses, "image_id long, log_mass double")
+    logs = F.collect_list("log_mass")
+    whole = F.aggregate(logs, F.lit(-math.inf), lambda a, b: F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b))))
+    masses = materialise(parts.groupBy("image_id").agg(whole.alias("log_mass")))
+    return by_page(images.join(masses, "image_id"), _score, PAIR_SCHEMA)
 
 
 def best_per_prompt(matches: DataFrame) -> DataFrame:
@@ -74,15 +71,28 @@ def best_per_prompt(matches: DataFrame) -> DataFrame:
     return top_per_key(matches, ["prompt_id"], best_first("prob", "image_id"), 1, "place").drop("place")
 
 
-def _score(images: pa.RecordBatch | pa.Table, prompts: pa.Table, width: int, sharpness: float) -> pa.Table:
+def _cosines(images: pa.RecordBatch | pa.Table, prompts: pa.Table, width: int) -> np.ndarray:
     left, right = (to_matrix(side["embedding"], width).astype(float) for side in (images, prompts))
-    cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    weights = np.exp(sharpness * (cosines - cosines.max(axis=1, keepdims=True, initial=-1)))
+    return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
+def _page_masses(images: pa.Table, prompts: pa.Table, width: int, sharpness: float) -> pa.Table:
+    masses = np.logaddexp.reduce(sharpness * _cosines(images, prompts, width), axis=1)
+    return pa.table({"image_id": images["image_id"].cast(pa.int64()), "log_mass": masses})
+
+
+def _score(images: pa.RecordBatch | pa.Table, prompts: pa.Table, width: int, sharpness: float) -> pa.Table:
+    """Images bring their ``log_mass`` over all pages, unless these prompts are the only page."""
+    cosines = _cosines(images, prompts, width)
+    if "log_mass" in images.column_names:
+        masses = images["log_mass"].to_numpy()
+    else:
+        masses = np.logaddexp.reduce(sharpness * cosines, axis=1)
     return pa.table(
         {
             "image_id": np.repeat(images["image_id"].to_numpy(), len(prompts)).astype(np.int64),
             "prompt_id": np.tile(prompts["prompt_id"].to_numpy(), len(images)).astype(np.int64),
             "cosine": cosines.ravel(),
-            "prob": (weights / weights.sum(axis=1, keepdims=True)).ravel(),
+            "prob": np.exp(sharpness * cosines - masses[:, None]).ravel(),
         }
     )
