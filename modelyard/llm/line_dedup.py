@@ -23,7 +23,7 @@ from modelyard.llm.expressions import WORD, let
 from modelyard.llm.tables import texts_of
 from modelyard.llm.words import Runs, scramble, small_batches, word_hashes
 from modelyard.operators.ordering import with_position
-from modelyard.operators.skew import BROADCAST_ROWS, broadcast_if_few, lookup_join, salted_join, use_all_cores
+from modelyard.operators.skew import broadcast_if_few, lookup_join, salted_join, use_all_cores
 from modelyard.sources.folders import materialise, scratch_table
 
 # The base of the polynomial that hashes a variant, and the value of a gap in it: arbitrary odd numbers.
@@ -39,14 +39,12 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8)
     so does one that loses every line. Repeated rows each get the same result. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    repeats = materialise(repeated_lines(docs, max_edits, min_words).select("place.*", "edits"))
+    repeats = repeated_lines(docs, max_edits, min_words).select("place.*", "edits")
     removals = repeats.groupBy("document").agg(
         F.collect_list("line_no").alias("removed"),
         F.count_if(F.col("edits") == 0).alias("n_exact"),
         F.count_if(F.col("edits") > 0).alias("n_near"),
     )
-    if repeats.count() <= BROADCAST_ROWS:
-        removals = F.broadcast(removals)
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(indices(F.size(lines)), F.col("removed"))
