@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.batches import list_lengths
 from modelyard.llm import chunks
-from modelyard.llm.tables import texts_of
+from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, small_batches
-from modelyard.operators.skew import use_all_cores
 
 Ids = tuple[int, ...]
 
 LEAF_BYTES = 6
 LEAF_IDS = 1 << 14
 MEMO_BYTES = 64 << 20
+MEMO_ENTRY_BYTES = 150
 
 
 class BytePairMonoid:
@@ -124,7 +124,7 @@ class BytePairMonoid:
     def _remember(self, content: bytes, ids: Ids) -> Ids:
         if self._held > MEMO_BYTES:
             self._memo, self._held = {}, 0
-        self._held += len(content) + 8 * len(ids) + chunks.ENTRY_BYTES
+        self._held += len(content) + 8 * len(ids) + MEMO_ENTRY_BYTES
         self._memo[content] = ids
         return ids
 
@@ -175,4 +175,4 @@ class BytePairCodec:
                 ids = self.monoid().encode_texts(batch["text"])
                 yield pa.record_batch({"doc_id": batch["doc_id"], **columns_of(ids)})
 
-        return use_all_cores(texts_of(docs)).mapInArrow(encode, f"doc_id long, {schema}")
+        return in_small_batches(texts_of(docs)).mapInArrow(encode, f"doc_id long, {schema}")

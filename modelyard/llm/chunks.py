@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from modelyard.llm.words import Runs
@@ -20,8 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_TYPE = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 1 << 28
-MEMO_BYTES = 96 << 20
-ENTRY_BYTES = 150
+MEMO_BYTES = 32 << 20
+MEMO_SCHEMA = pa.schema({"chunk": pa.binary(), "ids": pa.large_binary()})
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
@@ -69,28 +70,26 @@ class ChunkEncoder:
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]):
         self._encode_chunks = encode_chunks
-        self._memo: dict[bytes, bytes] = {}
-        self._held = 0
+        self._memo = MEMO_SCHEMA.empty_table()
 
     def encode(self, texts: pa.Array) -> Runs:
         """The token ids of each text."""
         content = byte_runs(texts)
         cuts = _chunk_offsets(content)
         coded = as_binary(Runs(content.values, np.diff(cuts))).dictionary_encode()
-        distinct = self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed = byte_runs(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        packed = byte_runs(self._packed_ids(coded.dictionary).take(coded.indices))
         sizes = np.diff(packed.offsets()[cuts.searchsorted(content.offsets())])
         return Runs(packed.values.view(ID_TYPE), sizes // ID_TYPE.itemsize)
 
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if self._held > MEMO_BYTES:
-            self._memo, self._held = {}, 0
-        packed = list(map(self._memo.get, chunks))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(new, self._encode_chunks([chunks[at].decode() for at in new])):
-            packed[at] = self._memo[chunks[at]] = ids
-            self._held += len(chunks[at]) + len(ids) + ENTRY_BYTES
-        return packed
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The memo is columnar, as a million small objects would fragment a reused worker's memory."""
+        known = self._memo.filter(pc.is_in(self._memo["chunk"], chunks))
+        new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"])))
+        spelt = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        fresh = pa.table([new, list(self._encode_chunks(spelt))], MEMO_SCHEMA)
+        self._memo = pa.concat_tables([self._memo if self._memo.nbytes < MEMO_BYTES else known, fresh])
+        both = pa.concat_tables([known, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
 
 
 def _chunk_offsets(content: Runs) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The logistic function, and a logistic regression for examples that Spark has boiled down to a matrix."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 MAX_NEWTON_STEPS = 100
@@ -11,53 +13,63 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-class _SparseMatrix:
-    """The products of a matrix that is mostly zeros."""
+class SparseMatrix(NamedTuple):
+    """The cells of a matrix that are not zero."""
 
-    def __init__(self, dense: np.ndarray):
-        self.dense, (self.rows, self.columns) = dense, dense.nonzero()
-        self.values = dense[self.rows, self.columns]
-        # Blocks of about equally full rows, each with the columns that it uses. Most use very few.
-        by_fill = np.bincount(self.rows, minlength=len(dense)).argsort(kind="stable")
-        blocks = np.split(by_fill, range(ROWS_PER_BLOCK, len(dense), ROWS_PER_BLOCK))
-        self.blocks = [(rows, np.flatnonzero(dense[rows].any(axis=0))) for rows in blocks]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], len(self.dense))
+        """The dot product of each row with the weights."""
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
     def weighted_sum(self, by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * by_row[self.rows], self.dense.shape[1])
+        """The sum of the rows, each times its own number."""
+        return np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1])
 
-    def gram(self, by_row: np.ndarray) -> np.ndarray:
-        total = np.zeros((self.dense.shape[1],) * 2)
-        for rows, columns in self.blocks:
-            block = self.dense[np.ix_(rows, columns)] * np.sqrt(by_row[rows, None])
-            total[np.ix_(columns, columns)] += block.T @ block
-        return total
+    def blocks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, columns and dense values of blocks of about equally full rows. Most use very few columns."""
+        by_fill = np.bincount(self.rows, minlength=self.shape[0]).argsort(kind="stable")
+        numbers, found = (by_fill.argsort() // ROWS_PER_BLOCK)[self.rows], []
+        for cells in (numbers == number for number in np.unique(numbers)):
+            rows, down = np.unique(self.rows[cells], return_inverse=True)
+            columns, across = np.unique(self.columns[cells], return_inverse=True)
+            block = np.zeros((len(columns), len(rows)), np.float32)
+            block[across, down] = self.values[cells]
+            found.append((rows, columns, block))
+        return found
 
 
 def fit_logistic(
-    inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, evidence: int, l1: float, l2: float
+    inputs: SparseMatrix, labels: np.ndarray, counts: np.ndarray, evidence: int, l1: float, l2: float
 ) -> np.ndarray:
     """Weights for rows that each stand for ``counts`` examples, by projected Newton steps.
 
     The first ``evidence`` inputs can only speak for label 1: their weights are never negative and cost ``l1``
     apiece, which leaves most at zero. All weights bear the ridge penalty ``l2``.
     """
-    matrix, bounded = _SparseMatrix(inputs), np.arange(inputs.shape[1]) < evidence
+    blocks, bounded = inputs.blocks(), np.arange(inputs.shape[1]) < evidence
 
     def loss(weights: np.ndarray) -> float:
-        margins = matrix.times(weights)
+        margins = inputs.times(weights)
         penalty = l1 * weights[bounded].sum() + l2 * weights @ weights / 2
         return counts @ (np.logaddexp(0, margins) - labels * margins) + penalty
 
+    def hessian(curvatures: np.ndarray, free: np.ndarray) -> np.ndarray:
+        total = l2 * np.eye(len(free))
+        for rows, columns, block in blocks:
+            used, scaled = columns[free[columns]], block[free[columns]] * np.sqrt(curvatures[rows])
+            total[np.ix_(used, used)] += scaled @ scaled.T
+        return total[np.ix_(free, free)]
+
     weights = np.zeros(inputs.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
-        chances = sigmoid(matrix.times(weights))
-        gradient = matrix.weighted_sum(counts * (chances - labels)) + l1 * bounded + l2 * weights
-        hessian = matrix.gram(counts * chances * (1 - chances)) + l2 * np.eye(len(weights))
+        chances = sigmoid(inputs.times(weights))
+        gradient = inputs.weighted_sum(counts * (chances - labels)) + l1 * bounded + l2 * weights
         free, step = ~bounded | (weights > 1e-3) | (gradient < 0), weights.copy()
-        step[free] = np.linalg.solve(hessian[np.ix_(free, free)], gradient[free])
+        step[free] = np.linalg.solve(hessian(counts * chances * (1 - chances), free), gradient[free])
         trials = (np.maximum(weights - step / 2**cut, np.where(bounded, 0, -np.inf)) for cut in range(20))
         enough = loss(weights) * (1 - 1e-7)
         if (better := next((trial for trial in trials if loss(trial) < enough), None)) is None:

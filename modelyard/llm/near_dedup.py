@@ -25,10 +25,10 @@ from modelyard.functions.arrays import indices
 from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths
 from modelyard.llm.components import connected_components
 from modelyard.llm.minhash import Banding
-from modelyard.llm.tables import texts_of
+from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, as_sets, shingles, small_batches, word_hashes
 from modelyard.operators.ordering import top_per_key
-from modelyard.operators.skew import broadcast_if_few, lookup_join, use_all_cores
+from modelyard.operators.skew import broadcast_if_few, lookup_join
 from modelyard.sources.folders import materialise, scratch_table
 
 # A document weighs this many shingles more than it has, which also bounds the rows of a tile.
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     different texts under one id may be joined through it. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    texts = use_all_cores(texts_of(docs))
+    texts = in_small_batches(texts_of(docs))
     sketches = _with_first_copy(scratch_table(_sketch(texts, likeness)))
     stars = materialise(_stars(sketches.filter(F.col("doc_id") == F.col("first_id"))))
     members = broadcast_if_few(materialise(stars.select("doc_id").distinct()))

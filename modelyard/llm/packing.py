@@ -22,10 +22,10 @@ from modelyard.functions.batches import expand_ranges
 from modelyard.functions.numeric import whole_quotient
 from modelyard.llm.chunks import ChunkEncoder, once_per_worker, read_vocabulary
 from modelyard.llm.packing_plan import Pattern, plan_sequences
-from modelyard.llm.tables import texts_of
+from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, small_batches
 from modelyard.operators.ordering import with_position
-from modelyard.operators.skew import BROADCAST_ROWS, use_all_cores
+from modelyard.operators.skew import BROADCAST_ROWS
 from modelyard.sources.folders import scratch_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -69,7 +69,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, k
             }
             yield pa.record_batch(columns | ({"ids": pieces.to_lists(np.int32)} if keep_ids else {}))
 
-    return use_all_cores(texts_of(docs)).mapInArrow(cut, f"{PIECES}, ids array<int>" if keep_ids else PIECES)
+    schema = f"{PIECES}, ids array<int>" if keep_ids else PIECES
+    return in_small_batches(texts_of(docs)).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

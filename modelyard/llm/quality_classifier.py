@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.batches import flat_values, list_lengths
 from modelyard.functions.draws import random_below, random_key
 from modelyard.llm.logistic import sigmoid
-from modelyard.llm.tables import labelled_sample, texts_of
+from modelyard.llm.tables import in_small_batches, labelled_sample, texts_of
 from modelyard.llm.words import Runs, fingerprints, shingles, small_batches, small_slices, tokens_of
-from modelyard.operators.skew import use_all_cores
 from modelyard.sources.folders import materialise, read_settings, store_table, write_settings
 
 # The fingerprint that stands for any token equal to the one before it, so that all stuttering looks alike.
@@ -78,7 +77,7 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` of every row, whatever its id. Other columns are ignored."""
         score = self.probability(docs.sparkSession, F.col("text"))
-        return use_all_cores(texts_of(docs)).select("doc_id", score.alias("score"))
+        return in_small_batches(texts_of(docs)).select("doc_id", score.alias("score"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights that are not zero in a new folder."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.skew import broadcast_if_few
+from modelyard.operators.skew import broadcast_if_few, use_all_cores
 from modelyard.operators.splits import bounded_sample
 from modelyard.sources.folders import materialise
 
@@ -15,6 +15,9 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -32,6 +35,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, spread over all cores for Python tasks.
+
+    Unless the session has chosen a size for Arrow batches, this lowers it for the rest of the session. At
+    Spark's default, the buffers for long texts hold hundreds of megabytes outside each executor's heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return use_all_cores(rows)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int, seed: int
 ) -> DataFrame:

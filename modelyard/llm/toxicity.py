@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths, to_matrix
 from modelyard.functions.draws import random_below
-from modelyard.llm.logistic import fit_logistic, sigmoid
-from modelyard.llm.tables import texts_of
+from modelyard.llm.logistic import SparseMatrix, fit_logistic, sigmoid
+from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, fingerprints, shingles, small_batches, small_slices, tokens_of
 from modelyard.operators.ordering import top_per_key
-from modelyard.operators.skew import use_all_cores
 from modelyard.sources.folders import read_settings, scratch_table, write_settings
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -92,13 +91,16 @@ class Evidence:
     counts: np.ndarray
     lengths: np.ndarray
 
-    def inputs(self, cues: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    def inputs(self, cues: np.ndarray, earlier: np.ndarray) -> SparseMatrix:
         """A row per text: log counts of some sorted cues, earlier probabilities, log length, and a one."""
         others = np.column_stack([earlier, np.log10(1 + self.lengths / 100), np.ones(len(self.lengths))])
-        matrix, known = np.pad(others, ((0, 0), (len(cues), 0))), np.isin(self.cues.values, cues)
-        cells = self.cues.owners()[known], cues.searchsorted(self.cues.values[known])
-        matrix[cells] = np.log1p(self.counts[known])
-        return matrix
+        known, (rows, columns) = np.isin(self.cues.values, cues), others.nonzero()
+        return SparseMatrix(
+            np.concatenate([self.cues.owners()[known], rows]),
+            np.concatenate([cues.searchsorted(self.cues.values[known]), len(cues) + columns]),
+            np.concatenate([np.log1p(self.counts[known]), others[rows, columns]]),
+            (len(others), len(cues) + others.shape[1]),
+        )
 
 
 @dataclass(frozen=True)
@@ -120,7 +122,7 @@ class ToxicityChain:
                 found, counts = cue_counts(spellings, tokens, np.concatenate(self.cues))
                 evidence = Evidence(found, counts.values, tokens.counts)
                 for link, (cues, weights) in enumerate(zip(self.cues, self.weights)):
-                    chances[rows, link] = sigmoid(evidence.inputs(cues, chances[rows, :link]) @ weights)
+                    chances[rows, link] = sigmoid(evidence.inputs(cues, chances[rows, :link]).times(weights))
             return from_matrix(chances)
 
         return predict(text)
@@ -134,11 +136,12 @@ class ToxicityChain:
         chances = self.probabilities(F.col("text")).alias("chances")
         named = [F.col("chances")[link].alias(f"{name}_prob") for link, name in enumerate(self.categories)]
         kept = (F.element_at("chances", -1) <= threshold).alias("kept")
-        return use_all_cores(texts_of(docs)).select("doc_id", chances).select("doc_id", *named, kept)
+        return in_small_batches(texts_of(docs)).select("doc_id", chances).select("doc_id", *named, kept)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that ``score`` keeps, with all their columns. Nothing is shuffled."""
-        return docs.filter(F.element_at(self.probabilities(F.col("text").cast("string")), -1) <= threshold)
+        """The rows that ``score`` keeps, with all their columns."""
+        overall = F.element_at(self.probabilities(F.col("text").cast("string")), -1)
+        return in_small_batches(docs).filter(overall <= threshold)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the chain in a new folder."""
@@ -176,7 +179,7 @@ def train_chain(
             weights = fit_logistic(
                 inputs, labels[:, link], ~unseen * 1.0, len(chosen[link, left_out]), settings.l1, settings.l2
             )
-            out_of_fold[unseen, link] = sigmoid(inputs[unseen] @ weights)
+            out_of_fold[unseen, link] = sigmoid(inputs.times(weights))[unseen]
         final.append(weights)
     return ToxicityChain(categories, [chosen[link, settings.folds] for link in range(len(final))], final)
 
@@ -259,4 +262,4 @@ def _only_cues(examples: DataFrame, wanted: np.ndarray) -> DataFrame:
             columns["counts"] = Runs(flat_values(batch["counts"])[kept], per_text).to_lists(np.int32)
             yield pa.record_batch(columns)
 
-    return examples.mapInArrow(narrow, examples.schema)
+    return in_small_batches(examples).mapInArrow(narrow, examples.schema)

@@ -46,7 +46,9 @@ def small_slices(texts: pa.Array) -> Iterator[slice]:
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that are cut by the size of a text column."""
-    return (batch[rows] for batch in batches for rows in small_slices(batch[column]))
+    yield from (batch[rows] for batch in batches for rows in small_slices(batch[column]))
+    # Workers outlive their tasks, and would otherwise keep the most memory that any task has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
