@@ -93,14 +93,14 @@ class Deduplicator:
         among repeated ids the last by locator. Without documents the result is empty.
         """
         rows = self.ledger().withColumn("group", F.struct("first", "collision"))
-        keepers = rows.groupBy("group").agg(
-            F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("group_size")
-        )
-        return salted_join(rows, keepers, ["group"], ["locator"]).select(
+        own = F.struct("doc_id", "locator")
+        keepers = rows.groupBy("group").agg(F.max(own).alias("keeper"), F.count("*").alias("size"))
+        repeated, keeper = materialise(keepers.filter(F.col("size") > 1)), F.coalesce("keeper", own)
+        return lookup_join(rows, repeated, ["group"], ["locator"], "left").select(
             "doc_id",
-            F.col("keeper.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("keeper.locator") == F.col("locator")).alias("kept"),
+            keeper["doc_id"].alias("keep_id"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+            (keeper["locator"] == F.col("locator")).alias("kept"),
             "digest",
             "locator",
         )
