@@ -6,11 +6,10 @@ through the planner, and the packing is global rather than per partition.
 """
 
 import json
-import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 
 from modelyard.functions.batches import expand_ranges
 from modelyard.functions.numeric import whole_quotient
-from modelyard.llm.chunks import ChunkEncoder, once_per_worker, read_vocabulary
+from modelyard.llm.chunks import ID_TYPE, ChunkEncoder, as_binary, once_per_worker, read_vocabulary
 from modelyard.llm.packing_plan import Pattern, plan_sequences
 from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, small_batches
@@ -28,6 +27,8 @@ from modelyard.operators.ordering import with_position
 from modelyard.operators.skew import BROADCAST_ROWS
 from modelyard.sources.folders import scratch_table
 
+CHUNKS_PER_CALL = 2000
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
@@ -132,10 +133,18 @@ def _chunk_encoder(definition: bytes) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A byte-level token is spelt with one character for each of its bytes.
+    sizes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
 
     def encode_chunks(chunks: list[str]) -> Iterator[bytes]:
-        for some in batched(chunks, 500):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        """A call costs more than a word, so chunks are strung together wherever no token can join them."""
+        for some in batched(chunks, CHUNKS_PER_CALL):
+            seams = enumerate(pairwise(some), start=1)
+            breaks = [at for at, (left, right) in seams if left[-1].isspace() or right[0] not in " \n"]
+            texts = ["".join(some[start:end]) for start, end in pairwise([0, *breaks, len(some)])]
+            encodings = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts]
+            ids = np.concatenate([encoding.ids for encoding in encodings]).astype(ID_TYPE)
+            ends = sizes[ids].cumsum().searchsorted(np.cumsum([len(chunk.encode()) for chunk in some])) + 1
+            yield from as_binary(Runs(ids, np.diff(ends, prepend=0))).to_numpy(zero_copy_only=False)
 
     return ChunkEncoder(encode_chunks)
