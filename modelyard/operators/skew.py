@@ -20,9 +20,10 @@ MAX_SALTS_PER_PARTITION = 4
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_if_few(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_few(summary: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Count a narrow table and mark it for broadcast only if it is short; otherwise joins shuffle it."""
-    return F.broadcast(summary) if summary.count() <= max_rows else summary
+    limit = BROADCAST_ROWS if max_rows is None else max_rows
+    return F.broadcast(summary) if summary.count() <= limit else summary
 
 
 def salted_join(
