@@ -58,6 +58,13 @@ def test_colliding_digests_drop_no_distinct_text(spark, tmp_path):
     assert outcome(stream.catch_up(files_per_batch=1)) == bag(by_full_text(rows))
 
 
+def test_a_large_group_of_copies_when_nothing_is_broadcast(shuffling_spark, tmp_path):
+    rows = [*ODD_ROWS, *[(n, "the same" if n % 3 == 0 else f"text {n // 2}") for n in range(100, 400)]]
+    documents(shuffling_spark, rows).write.parquet(str(tmp_path / "in"))
+    stream = Deduplicator(shuffling_spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    assert outcome(stream.catch_up()) == bag(by_full_text(rows))
+
+
 def test_an_empty_inbox_has_no_groups(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert outcome(Deduplicator(spark, str(tmp_path / "in"), str(tmp_path / "state")).catch_up()) == []

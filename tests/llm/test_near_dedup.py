@@ -11,7 +11,6 @@ from modelyard.llm.jobs import near_duplicates
 from modelyard.llm.minhash import Banding
 from modelyard.llm.near_dedup import Likeness, near_duplicate_groups
 from modelyard.llm.words import Runs, as_sets
-from modelyard.operators import skew
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, supplied_rows
 
 
@@ -68,8 +67,7 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     assert bag(near_duplicate_groups(documents(spark, rows), Likeness(3, 85))) == bag(expected)
 
 
-def test_no_link_is_lost_when_stars_are_split_and_nothing_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+def test_no_link_is_lost_when_stars_are_split_and_nothing_is_broadcast(shuffling_spark):
     draw, base, texts = random.Random(1), prose(1, 100), []
     for number in range(120):
         source = draw.choice(texts) if number % 3 == 2 else base
@@ -78,7 +76,7 @@ def test_no_link_is_lost_when_stars_are_split_and_nothing_is_broadcast(spark, mo
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
     expected = by_all_pairs(rows, 3, 85)
     assert 50 < sum(row[3] for row in expected) < 150
-    found = near_duplicate_groups(documents(spark, rows), Likeness(3, 85, block_shingles=2000))
+    found = near_duplicate_groups(documents(shuffling_spark, rows), Likeness(3, 85, block_shingles=2000))
     assert bag(found) == bag(expected)
 
 

@@ -1,6 +1,7 @@
 """The stages in a row, on planted cases among odd rows and on an empty table."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,7 +11,9 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.llm.test_packing import assert_packed
 
 
-def test_each_stage_acts_on_its_own_cases(spark, sample_dir, output):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_each_stage_acts_on_its_own_cases(request, session, sample_dir, output):
+    spark = request.getfixturevalue(session)
     # The insults and the password are made up for the test.
     toxic = (20, prose(20, 30) + " You stupid, worthless idiot.")
     secret = (21, "é password=hunter2hunter2 é")
