@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard import plans
 from modelyard.session import build_session
-from modelyard.sources.folders import OUTPUT_SETTING
+from modelyard.sources.folders import OUTPUT_SETTING, scratch_scope
 
 Jobs = Mapping[str, Callable[[SparkSession, str], DataFrame]]
 
@@ -50,7 +50,8 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> No
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
     spark = build_session(options.job, options.master, {OUTPUT_SETTING: options.output})
-    jobs[options.job](spark, options.data_dir).write.parquet(f"{options.output}/result")
+    with scratch_scope(spark):
+        jobs[options.job](spark, options.data_dir).write.parquet(f"{options.output}/result")
 
 
 if __name__ == "__main__":

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,5 +38,6 @@ def map_concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(threads) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        inheriting = inheritable_thread_target(spark)
+        runs = [pool.submit(copy_context().run, inheriting(action), item) for item in items]
         return [run.result() for run in runs]

@@ -9,12 +9,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.modelyard.output.dir"
 SETTINGS_FILE = "settings.json"
+ENTRIES_PER_FETCH = 10_000
+
+# The scratch folders that have been made inside the innermost ``scratch_scope``.
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -33,7 +38,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scoped_scratch.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def new_output_folder(spark: SparkSession, job: str) -> str:
@@ -65,13 +73,52 @@ def path_depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def list_folder(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, bool]]:
+    """The name and size of everything in a folder, hidden or not, and whether it is a folder itself.
+
+    A call into the JVM costs far more than an entry, so each column of many entries is fetched as one text.
+    """
+    file_system, location = _locate(spark, folder)
+    commons = spark._jvm.org.apache.commons
+    lists, join = commons.collections4, commons.lang3.StringUtils.join
+    entries = lists.IteratorUtils.toList(lists.IteratorUtils.getIterator(file_system.listStatus(location)))
+    getters = [_getter(spark, "FileStatus", name) for name in ("getPath", "getLen", "isDirectory")]
+    for start in range(0, count := len(entries), ENTRIES_PER_FETCH):
+        some = entries.subList(start, min(start + ENTRIES_PER_FETCH, count))
+        paths, sizes, kinds = (lists.CollectionUtils.collect(some, getter) for getter in getters)
+        names = lists.CollectionUtils.collect(paths, _getter(spark, "Path", "getName"))
+        columns = (join(column, "/").split("/") for column in (names, sizes, kinds))
+        yield from ((name, int(size), kind == "true") for name, size, kind in zip(*columns))
+
+
+def _getter(spark: SparkSession, hadoop_class: str, method: str):
+    """A method without arguments as a function that the JVM can apply to a whole list."""
+    owner, function = (
+        getattr(spark._jvm, f"org.apache.{name}")._java_lang_class
+        for name in (f"hadoop.fs.{hadoop_class}", "commons.collections4.Transformer")
+    )
+    handles = spark._jvm.java.lang.invoke
+    handle = handles.MethodHandles.publicLookup().unreflect(owner.getMethod(method, None))
+    return handles.MethodHandleProxies.asInterfaceInstance(function, handle)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
+    entries = list_folder(spark, folder) if exists(spark, folder) else []
+    return sorted(name for name, _, _ in entries if name.startswith(prefix))
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it is there, and return the URI where it really lies, behind any mount table."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name for name in names if name.startswith(prefix))
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has made under a name of its own."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> bool:
@@ -92,8 +139,18 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield staged
     finally:
-        file_system, location = _locate(spark, staged)
-        file_system.delete(location, True)
+        _discard(spark, staged)
+
+
+@contextmanager
+def tentative_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new path inside ``parent``, which is removed again if filling it fails."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex[:12]}"
+    try:
+        yield folder
+    except Exception:
+        _discard(spark, folder)
+        raise
 
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
@@ -139,7 +196,23 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for what only this run needs."""
-    return f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if (made := _scoped_scratch.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the checkpoints and scratch paths that were made inside. Store any result first."""
+    made: list[str] = []
+    outer = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for path in made:
+            _discard(spark, path)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

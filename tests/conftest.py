@@ -1,10 +1,13 @@
 """The session and the tables that the tests share."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from modelyard.session import build_session
+from modelyard.sources import folders
 from tests.odd_tables import write_odd_tables
 
 
@@ -54,3 +57,12 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def scratch_files(spark, tmp_path, monkeypatch):
+    """A function that lists this session's checkpoints and the scratch tables made during the test."""
+    folders.checkpoint_folder(spark)
+    places = [tmp_path / "scratch", Path(urlparse(spark.sparkContext.getCheckpointDir()).path)]
+    monkeypatch.setattr(folders, "checkpoint_folder", lambda _: str(places[0]))
+    return lambda: {path for place in places for path in place.glob("*")}

@@ -1,12 +1,15 @@
 """Reading results and comparing them."""
 
 import math
+import os
+import time
+import uuid
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
@@ -69,3 +72,17 @@ def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir: str) -> N
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def mounted(spark: SparkSession, folder: Path | str) -> str:
+    """A path to a local folder that only Hadoop's file systems can open."""
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", Path(folder).as_uri())
+    return f"viewfs://{table}/data"
+
+
+def backdate(folder: Path | str, days: int = 365) -> None:
+    """Give every file in a folder an old modification time, as copying it in from an archive would."""
+    then = time.time() - days * 86_400
+    for path in Path(folder).iterdir():
+        os.utime(path, (then, then))
