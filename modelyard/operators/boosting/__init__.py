@@ -1,9 +1,10 @@
-"""Gradient-boosted trees for a yes-or-no label.
+"""Gradient-boosted trees for a yes-or-no label, by one of two methods that the caller chooses.
 
-MLlib's ``GBTClassifier`` runs a Spark job for each level of each tree: 4,000 jobs for 200 trees of depth 20,
-and several hundred thousand for a parameter search. Here Spark draws a stratified sample of at most
-``max_examples`` labelled rows, bins it and counts like examples. Each setting is then boosted on those counts
-in a task of its own. Scoring and validation cover every row.
+* ``distributed`` learns from every example. Spark bins and counts them, and MLlib's ``GBTClassifier`` grows
+  each level of each tree in a job over all partitions. That is 4,000 jobs for 200 trees of depth 20, which
+  suits a final fit on a large table.
+* ``sampled`` learns from a stratified sample of at most ``max_examples``. Each setting is boosted on its
+  counts in a task of its own, which suits a search over hundreds of settings and quick refreshes.
 
-The model depends on the sample and the settings alone, and every split obeys those settings.
+Both give the same kind of model. Scoring, validation and the audit of its nodes cover every row.
 """

@@ -28,6 +28,7 @@ from modelyard.plans.campaigns.from_files import Exports, audience_from_files
 from modelyard.sources.csv_files import read_csv
 from modelyard.sources.tables import PURCHASE_PRODUCTS, read_table
 from tests.helpers import assert_close, records, tuples
+from tests.test_boosting import walk_audit
 from tests.test_sources import write_tree
 
 
@@ -286,3 +287,22 @@ def test_exports_become_a_list_with_the_callers_products_and_names(spark, tmp_pa
     exported = spark.read.csv(f"{output}/audience", header=True).collect()
     assert sorted(exported) == sorted((f"Name {n}", f"{n}@x", "Fine Tea") for n in range(2, 199, 2))
     assert spark.read.parquet(f"{output}/lift_summary").first().sample_size == 200
+
+
+def test_the_audit_comes_from_a_saved_model_of_all_examples(spark, sample_dir, output):
+    data, settings = CampaignData.read(spark, sample_dir), BoostingSettings(rounds=12, max_depth=5)
+    audited = records(open_model.audit_open_model(data, "news", output, settings))
+    nodes = {(node["tree_no"], node["node_no"]): node for node in audited}
+    labels = [row.opened for row in build_examples(data.training_sends, data.profiles).collect()]
+    roots = {(nodes[tree, 0]["train_examples"], nodes[tree, 0]["train_opens"]) for tree in range(12)}
+    assert roots == {(len(labels), sum(labels))} and min(node["train_examples"] for node in audited) > 0
+
+    scores = records(spark.read.parquet(f"{output}/scores"))
+    assert len(scores) == build_examples(data.validation_sends, data.profiles).count()
+    assert roc_area(scores) > 0.68
+    profiles = {row["row_id"]: row for row in records(data.profiles)}
+    for row in scores[::50]:
+        margin = sum(walk_audit(nodes, tree, profiles[row["row_id"]])[-1]["leaf_value"] for tree in range(12))
+        assert row["open_prob"] == pytest.approx(100 / (1 + np.exp(-margin)))
+    for feature, split_count, _ in spark.read.parquet(f"{output}/importance").collect():
+        assert split_count == sum(node["feature"] == feature for node in audited)
