@@ -5,15 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from modelyard.sources.folders import publish, staging_folder
+from modelyard.sources.folders import publish, scratch_scope, staging_folder
 from modelyard.sources.tables import SCHEMAS
 
+# By default Spark ignores, without an error, a file that is dated a week before the newest it has seen.
+MAX_FILE_AGE = "1000000d"
+
+
+def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """The Parquet files that arrive in a folder as a stream, whatever times they carry."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(folder)
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
-    return (
-        spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    )
+    """``watch_folder`` with the declared schema of ``table``."""
+    return watch_folder(spark, folder, SCHEMAS[table], files_per_batch)
 
 
 def for_each_batch(
@@ -26,9 +33,15 @@ def for_each_batch(
     """Start handling batches where the last run on ``output`` left off.
 
     With ``every``, such as '1 minute', the query keeps running; without, it ends when it has caught up.
-    Spark repeats a batch that was cut short, so ``handle`` must be safe to call twice with one batch.
+    Spark repeats a batch that was cut short, so ``handle`` must be safe to call twice with one batch. The
+    scratch space that it uses is released after each call.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_release)
     writer = writer.option("checkpointLocation", f"{output}/progress")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

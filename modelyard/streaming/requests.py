@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from modelyard.operators.ordering import top_per_key
 from modelyard.plans.campaigns.audiences import Scorer, deliver_requests, rule_scorer
-from modelyard.sources.folders import exists, list_names, publish, staging_folder
-from modelyard.sources.tables import CATEGORIES
+from modelyard.sources.folders import materialise
+from modelyard.sources.tables import CATEGORIES, SCHEMAS
 from modelyard.streaming.batches import for_each_batch
+from modelyard.streaming.ledger import Ledger
 
-DELIVERY_SCHEMA = (
+RECEIPT_SCHEMA = "request_id bigint, people bigint, reason string"
+LIST_SCHEMA = (
     "row_id bigint, member_id bigint, list_rank bigint, full_name string, email string, "
-    "interested_product string, open_prob double, request_id bigint"
+    "interested_product string, open_prob double"
 )
 
 
@@ -24,28 +28,59 @@ def serve_requests(
     scorer: Scorer = rule_scorer(),
     categories: Sequence[str] = CATEGORIES,
 ) -> StreamingQuery:
-    """Deliver each request's list to ``lists/request_id=<id>`` and put invalid ones in ``rejected``.
+    """Answer each ``request_id`` once, however late or often it arrives, and keep a receipt for it.
 
-    The profiles, and the models of a ``model_scorer``, are read anew for every batch. A list is written aside
-    and renamed into place only if its request has none yet, so neither a redelivered request nor a repeated
-    batch changes what was delivered.
+    A batch writes ``lists/request_id=<id>`` and the ``rejected`` requests into a folder of its own, and
+    commits them with their receipts in one step. A request that has a receipt is not scored again. The
+    profiles, and the models of a ``model_scorer``, are read anew for every batch that has work to do.
     """
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        with staging_folder(spark, output) as staged:
-            deliver_requests(batch, current_profiles(spark), staged, scorer, categories)
-            publish(spark, f"{staged}/rejected", f"{output}/rejected/batch={batch_id}")
-            for request in list_names(spark, f"{staged}/lists", "request_id="):
-                publish(spark, f"{staged}/lists/{request}", f"{output}/lists/{request}")
+        ledger = Ledger.open(spark, output, RECEIPT_SCHEMA)
+        distinct = top_per_key(batch, ["request_id"], batch.columns, 1, "copy_no").drop("copy_no")
+        fresh = materialise(ledger.unseen(materialise(distinct)))
+
+        def answer(folder: str) -> DataFrame:
+            lists = deliver_requests(fresh, current_profiles(spark), folder, scorer, categories)
+            lengths = lists.groupBy("request_id").agg(F.count("*").alias("people"))
+            reasons = spark.read.schema("request_id bigint, reason string").json(f"{folder}/rejected")
+            counted = fresh.select("request_id").join(lengths, "request_id", "left").fillna({"people": 0})
+            return counted.join(reasons, "request_id", "left")
+
+        if not fresh.isEmpty():
+            ledger.commit(answer)
 
     return for_each_batch(requests, deliver, output, every)
 
 
-def read_deliveries(spark: SparkSession, output: str) -> DataFrame:
-    """All lists that ``serve_requests`` has delivered so far."""
-    if exists(spark, f"{output}/lists"):
-        lists = spark.read.schema(DELIVERY_SCHEMA).json(f"{output}/lists")
-    else:
-        lists = spark.createDataFrame([], DELIVERY_SCHEMA)
-    return lists.select("request_id", *lists.drop("request_id").columns)
+def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """Per ``request_id``: the ``people`` on its list, any ``reason`` for rejecting it, and its ``folder``."""
+    return Ledger.open(spark, output, RECEIPT_SCHEMA).entries()
+
+
+def read_deliveries(spark: SparkSession, output: str, request_ids: Sequence[int] | None = None) -> DataFrame:
+    """All lists delivered so far, or those of some requests, for which only their own folders are opened."""
+    receipts, below = read_receipts(spark, output).filter(F.col("people") > 0), F.lit("lists")
+    if request_ids is not None:
+        receipts = receipts.filter(F.col("request_id").isin(list(request_ids)))
+        below = F.concat(F.lit("lists/request_id="), "request_id")
+    lists = _read_committed(receipts, output, below, LIST_SCHEMA)
+    request_id = F.regexp_extract("path", r"request_id=(-?\d+)/[^/]+$", 1).try_cast("long")
+    return lists.select(request_id.alias("request_id"), "*").drop("path")
+
+
+def read_rejections(spark: SparkSession, output: str) -> DataFrame:
+    """All requests that have been set aside so far, each with its ``reason``."""
+    receipts, schema = read_receipts(spark, output), f"{SCHEMAS['audience_requests']}, reason string"
+    return _read_committed(receipts.dropna(subset="reason"), output, F.lit("rejected"), schema).drop("path")
+
+
+def _read_committed(receipts: DataFrame, output: str, below: Column, schema: str) -> DataFrame:
+    """The JSON rows ``below`` the folders of some receipts, with the ``path`` of their file."""
+    spark = receipts.sparkSession
+    folders = receipts.select(F.concat_ws("/", F.lit(output), "folder", below)).distinct().collect()
+    if not folders:
+        return spark.createDataFrame([], f"{schema}, path string")
+    rows = spark.read.schema(schema).json([folder for (folder,) in folders], recursiveFileLookup=True)
+    return rows.withColumn("path", F.col("_metadata.file_path"))
