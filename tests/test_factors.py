@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from modelyard.operators.factors import sparse_fit
 from modelyard.operators.factors.model import FactorModel
 from modelyard.operators.factors.sparse_fit import fit_factors
 from modelyard.operators.factors.wide_fit import fit_wide_factors
@@ -86,8 +87,7 @@ def test_a_catalogue_too_large_to_broadcast_gives_the_same_scores(spark, matrix,
         return tuples(fit_factors(cells, rank=2, max_sweeps=1).score(cells), "user_id", "item_id")
 
     broadcast = scores_after_one_sweep()
-    for module in ("model", "sparse_fit"):
-        monkeypatch.setattr(f"modelyard.operators.factors.{module}.BROADCAST_WEIGHTS", 0)
+    monkeypatch.setattr("modelyard.operators.factors.model.BROADCAST_WEIGHTS", 0)
     assert_close(scores_after_one_sweep(), broadcast)
 
 
@@ -101,6 +101,28 @@ def test_sparse_fit_nears_the_minimum_and_logs_its_error(spark, matrix, caplog):
     assert gains[-1] <= 0.001 * np.nansum((matrix - np.nanmean(matrix)) ** 2) < gains[-2]
 
 
+def shuffled_columns(plan) -> list[set[str]]:
+    """The columns of each exchange that a physical plan runs, leaving aside what is cached."""
+    own = [set(plan.schema().fieldNames())] if "Exchange" in plan.nodeName() else []
+    children = plan.children()
+    return own + [names for at in range(children.size()) for names in shuffled_columns(children.apply(at))]
+
+
+def test_a_sweep_exchanges_only_factors_and_the_cache_is_released(spark, matrix, monkeypatch):
+    cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
+    exchanges = []
+
+    def watched(*arguments, solve=sparse_fit._solve_blocks):
+        solved = solve(*arguments)
+        exchanges.append(shuffled_columns(solved._jdf.queryExecution().executedPlan().initialPlan()))
+        return solved
+
+    monkeypatch.setattr(sparse_fit, "_solve_blocks", watched)
+    fit_factors(cells, rank=2, max_sweeps=2, cells_per_block=32)
+    assert exchanges == [[{"to", "partner", "factors", "bias"}]] * 4
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_dealing_out_hot_entities_changes_nothing(spark, matrix):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
     whole, dealt = (fit_factors(cells, rank=3, max_sweeps=1, cells_per_block=size) for size in (10_000, 32))
