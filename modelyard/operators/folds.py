@@ -4,25 +4,28 @@
 """
 
 import itertools
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import indices
 from modelyard.functions.numeric import add_up, percent, whole_quotient
 from modelyard.operators.ordering import group_key, with_position, with_running_totals
-from modelyard.operators.skew import broadcast_if_few, salted_join
+from modelyard.operators.skew import apply_per_block, broadcast_if_few, core_count, salted_join
 from modelyard.operators.unions import union_by_name
-from modelyard.sources.folders import materialise
+from modelyard.sources.folders import materialise, scratch_table
+
+log = logging.getLogger(__name__)
 
 GROUPS_PER_PAGE = 200_000
 MAX_CLASSES = 10_000
 IMBALANCE_TOLERANCE = 1e-9
 
+PAGE_SCHEMA = "page long, folds array<int>, held array<long>"
 STRETCH_SCHEMA = pa.schema(
     {"size": pa.int64(), "first": pa.int64(), "last": pa.int64(), "turns": pa.list_(pa.int32())}
 )
@@ -86,15 +89,15 @@ def stratified_group_kfold(
     """Whole groups, most lopsided first, each into the fold that leaves the classes most evenly spread.
 
     Unevenness is the mean over classes of the standard deviation of the folds' shares of the class. Every
-    choice depends on all earlier ones, so the groups are walked in order, a page at a time. Consecutive
-    groups with equal class counts are collected as one run, and placed only until their folds repeat.
+    choice depends on all earlier ones. Tasks place many pages of groups at once, each from a guess of what
+    the folds hold before it, and a page counts only once its guess is confirmed. So the result is exactly
+    that of walking the groups in order, and only one row per page is collected.
     """
-    spark = rows.sparkSession
     counts = materialise(rows.groupBy(group, label).count())
-    classes = counts.groupBy(label).sum("count").take(MAX_CLASSES + 1)
+    classes = counts.groupBy(label).sum("count").limit(MAX_CLASSES + 1).toArrow()
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values; bin it into classes first")
-    if not classes:
+    if not len(classes):
         return rows.withColumn("fold", F.lit(0))
     count = F.col("count").cast("decimal(15, 0)")
     # An exact multiple of the variance of a group's class counts. A lone class is set against an empty one.
@@ -102,27 +105,11 @@ def stratified_group_kfold(
     class_counts = F.sort_array(F.collect_list(F.struct(label, "count")))
     profiles = counts.groupBy(group).agg(class_counts.alias("counts"), spread.alias("spread"))
     queue = with_position(profiles, [F.desc("spread"), group])
-    page = Window.partitionBy("page").orderBy("position")
-    begins = ~F.col("counts").eqNullSafe(F.lag("counts").over(page))
-    queue = queue.withColumn("page", whole_quotient(F.col("position"), groups_per_page))
-    queue = queue.withColumn("run", F.when(begins, F.col("position")))
-    queue = materialise(queue.withColumn("run", F.max("run").over(page)))
-
-    sizes, pages = dict(classes), []
-    held = np.zeros((folds, len(sizes)), np.int64)
-    for page_no in range(math.ceil(queue.count() / groups_per_page)):
-        runs = queue.filter(F.col("page") == page_no).groupBy("run", "counts").count().collect()
-        placed = [(run, size, *_place_run(dict(own), size, sizes, held)) for run, own, size in sorted(runs)]
-        table = pa.table(list(zip(*placed)), names=["run", "size", "turns", "cycle_start"])
-        pages.append(materialise(spark.createDataFrame(table)))
-
-    def fold_at(step: Column) -> Column:
-        start = F.col("cycle_start").cast("int")
-        in_cycle = start + (step - start) % (F.size("turns") - start)
-        return F.get("turns", F.when(step < start, step).otherwise(in_cycle)).cast("int")
-
-    steps = F.posexplode(F.transform(indices(F.col("size").cast("int")), fold_at)).alias("step", "fold")
-    chosen = union_by_name(pages).select("run", steps).selectExpr("run + step AS position", "fold")
+    queue = scratch_table(queue.withColumn("page", whole_quotient(F.col("position"), groups_per_page)))
+    sizes = dict(zip(*classes.to_pydict().values()))
+    pages = _place_pages(queue, math.ceil(queue.count() / groups_per_page), sizes, folds)
+    seats = pages.select("page", F.posexplode("folds").alias("seat", "fold"))
+    chosen = seats.select((F.col("page") * groups_per_page + F.col("seat")).alias("position"), "fold")
     assigned = queue.join(chosen, "position").select(group_key([group]).alias("_group"), "fold")
     return _attach_folds(rows, assigned, key, group)
 
@@ -174,6 +161,55 @@ def take_turns(census: Iterable[Row], folds: int) -> Iterator[dict]:
             first, waiting = first + taken, waiting - taken
 
 
+def _place_pages(queue: DataFrame, pages: int, class_sizes: dict, folds: int) -> DataFrame:
+    """The ``folds`` of the groups of each ``page``.
+
+    A page's first guess is that the rows before it lie evenly in the folds, and later guesses are where the
+    page before it ended. The rule keeps evening the folds out, so a walk from a slightly wrong start mostly
+    falls into step with the true one. At worst one page is confirmed per pass.
+    """
+    starts = _even_starts(queue, pages, class_sizes, folds)
+
+    def place(page: pa.Table) -> pa.Table:
+        held = starts[number := page["page"][0].as_py()].copy()
+        chosen = _place_page(page.sort_by("position")["counts"].to_pylist(), class_sizes, held)
+        return pa.table({"page": [number], "folds": [chosen], "held": [held.ravel()]})
+
+    confirmed, first = [], 0
+    while first < pages:
+        end = min(first + core_count(queue), pages)
+        some = queue.filter(F.col("page").between(first, end - 1)).withColumn("block", F.col("page") - first)
+        tried = materialise(apply_per_block(some, end - first, place, PAGE_SCHEMA))
+        ends = np.array([np.reshape(held, (folds, -1)) for _, held in sorted(tried.drop("folds").collect())])
+        guessed = (ends == starts[first + 1 : end + 1]).all(axis=(1, 2))[:-1]
+        starts[first + 1 : end + 1] = ends
+        first += 1 + int(guessed.cumprod().sum())
+        confirmed.append(tried.filter(F.col("page") < first))
+        log.info("%d of %d pages of groups are placed", first, pages)
+    return union_by_name(confirmed)
+
+
+def _even_starts(queue: DataFrame, pages: int, class_sizes: dict, folds: int) -> np.ndarray:
+    """Before each page and after the last, the rows of each class so far, dealt evenly to the folds."""
+    numbers, added = dict(zip(class_sizes, itertools.count())), np.zeros((pages + 1, len(class_sizes)), int)
+    if pages > 1:
+        cells = queue.select("page", F.inline("counts").alias("class", "rows"))
+        totals = cells.groupBy("page", "class").sum("rows").toArrow()
+        for page, label, rows in zip(*totals.to_pydict().values()):
+            added[page + 1, numbers[label]] = rows
+    return (added.cumsum(axis=0)[:, None] + np.arange(folds)[::-1, None]) // folds
+
+
+def _place_page(groups: list[list[dict]], class_sizes: dict, held: np.ndarray) -> np.ndarray:
+    """The fold of each group, given by its class counts. Equal groups in a row are placed together."""
+    chosen = []
+    for counts, run in itertools.groupby(groups):
+        size = sum(1 for _ in run)
+        turns, cycle = _place_run(dict(map(dict.values, counts)), size, class_sizes, held)
+        chosen += itertools.islice(itertools.chain(turns, itertools.cycle(turns[cycle:])), size)
+    return np.array(chosen, np.int32)
+
+
 def _place_run(own: dict, groups: int, class_sizes: dict, held: np.ndarray) -> tuple[list[int], int]:
     """The folds of the first of some equal groups, and from which of these on the rest go round in a cycle.
 

@@ -1,5 +1,6 @@
 """Random hold-outs and the greedy fold assignments."""
 
+import logging
 from collections import Counter
 from unittest.mock import Mock
 
@@ -56,12 +57,26 @@ def test_runs_of_equal_groups_are_placed_together_with_the_same_result(spark, mo
     pairs = [(shop, label) for shop, shape in enumerate(shapes) for label in shape]
     numbered = [(key, *pair) for key, pair in enumerate(pairs)]
     rows = spark.createDataFrame(numbered, "id int, shop int, label int")
-    monkeypatch.setattr(folds, "_place_group", Mock(wraps=folds._place_group))
     assigned = folds.stratified_group_kfold(rows, "id", "shop", "label", groups_per_page=500)
     assert tuples(assigned.select("shop", "fold").distinct(), "shop") == list(enumerate(expected))
+    monkeypatch.setattr(folds, "_place_group", Mock(wraps=folds._place_group))
+    page = [[{"label": label, "count": n} for label, n in Counter(shape).items()] for shape in shapes]
+    assert folds._place_page(page, sizes, np.zeros_like(held)).tolist() == expected
     assert folds._place_group.call_count < len(shapes) / 10
 
 
+def test_pages_of_alternating_groups_are_confirmed_in_few_passes(spark, caplog):
+    shapes = [[0, 0, 0, 1], [0, 1, 1, 1]] * 600
+    sizes, held = Counter(label for shape in shapes for label in shape), np.zeros((5, 2), np.int64)
+    expected = [folds._place_group(Counter(shape), sizes, held) for shape in shapes]
+    cells = [(4 * shop + at, shop, shape[at]) for shop, shape in enumerate(shapes) for at in range(4)]
+    rows = spark.createDataFrame(cells, "id int, shop int, label int")
+    with caplog.at_level(logging.INFO, "modelyard"):
+        assigned = folds.stratified_group_kfold(rows, "id", "shop", "label", groups_per_page=100)
+    assert tuples(assigned.select("shop", "fold").distinct(), "shop") == list(enumerate(expected))
+    assert [record.args[0] for record in caplog.records if record.name == folds.__name__] == [4, 8, 12]
+
+
 def test_groups_of_a_single_class_go_largest_first(spark):
     shops = spark.createDataFrame(list(enumerate("abbccc")), "id int, shop string")
     assigned = folds.stratified_group_kfold(
