@@ -63,33 +63,41 @@ class Forecaster:
         Returns ``series_id``, ``step``, ``month_start``, ``scaled_prediction`` and ``predicted_amount``.
         """
         length = len(self.weights)
-        latest = (
-            differences.withColumn("window", earlier_values("scaled", length, skip=0))
-            .withColumn("following", F.lead("month_start").over(in_time_order()))
-            .filter(F.isnull("following") & F.isnotnull(F.get("window", 0)))
-        )
         rolled = F.aggregate(
             F.array_repeat(F.lit(0), horizon),
             F.col("window"),
             lambda values, _: F.array_append(values, self._next_value(values)),
         )
-        steps = latest.select(
-            "*", F.posexplode(F.slice(rolled, length + 1, horizon)).alias("index", "scaled_prediction")
-        )
-        so_far = whole_series().orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-        step = F.col("index") + 1
-        return steps.select(
-            "series_id",
-            step.alias("step"),
-            F.add_months("month_start", step).alias("month_start"),
-            "scaled_prediction",
-            (F.col("amount") + F.sum(_predicted_difference()).over(so_far)).alias("predicted_amount"),
-        )
+        return continue_series(latest_windows(differences, length), F.slice(rolled, length + 1, horizon))
 
     def _next_value(self, values: Column) -> Column:
         newest = enumerate(self.weights, start=-len(self.weights))
         return add_up(F.element_at(values, from_end) * weight for from_end, weight in newest) + self.intercept
 
 
+def latest_windows(differences: DataFrame, length: int) -> DataFrame:
+    """The last month of each series that has ``length`` scaled differences, with those as its ``window``."""
+    return (
+        differences.withColumn("window", earlier_values("scaled", length, skip=0))
+        .withColumn("following", F.lead("month_start").over(in_time_order()))
+        .filter(F.isnull("following") & F.isnotnull(F.get("window", 0)))
+        .select("series_id", "month_start", "amount", "minimum", "maximum", "window")
+    )
+
+
+def continue_series(latest: DataFrame, predictions: Column) -> DataFrame:
+    """From ``latest_windows`` and an array of the scaled differences to come, a row for each ``step``."""
+    steps = latest.select("*", F.posexplode(predictions).alias("index", "scaled_prediction"))
+    so_far = whole_series().orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    step = F.col("index") + 1
+    return steps.select(
+        "series_id",
+        step.alias("step"),
+        F.add_months("month_start", step).alias("month_start"),
+        "scaled_prediction",
+        (F.col("amount") + F.sum(_predicted_difference()).over(so_far)).alias("predicted_amount"),
+    )
+
+
 def _predicted_difference() -> Column:
     return restore(F.col("scaled_prediction"), F.col("minimum"), F.col("maximum"), SCALED_RANGE)

@@ -19,6 +19,7 @@ from modelyard.sources.tables import read_table
 
 WINDOW = 12
 HORIZON = 100
+HELD_BACK = 12
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +50,26 @@ def forecast_series(
     return fits.union(forecasts)
 
 
-def backtest(reports: DataFrame, window: int = WINDOW, held_back: int = 12) -> DataFrame:
-    """Forecast the last ``held_back`` amounts of every long enough series from the ones before them.
+def hold_back(amounts: DataFrame, window: int, held_back: int) -> tuple[DataFrame, DataFrame]:
+    """Of every long enough series, the amounts that a back-test may see and the last ``held_back``.
 
-    ``naive_amount`` repeats the last known amount, which is the forecast to beat.
+    The latter have their ``step`` and a ``naive_amount``, the last one seen, which is the forecast to beat.
     """
     length = F.count("*").over(whole_series())
     step = (F.row_number().over(in_time_order()) - length + held_back).cast("int")
-    numbered = latest_amounts(reports).withColumns({"step": step, "known": length - held_back})
+    numbered = amounts.withColumns({"step": step, "known": length - held_back})
     # A series needs one full window of differences, and one more to learn from.
     used = materialise(numbered.filter(F.col("known") >= window + 2).drop("known"))
-    differences = scaled_differences(used.filter(F.col("step") <= 0).drop("step"))
-    predicted = Forecaster.fit(differences, window).forecast(differences, held_back)
     last_known = F.first("amount").over(in_time_order()).alias("naive_amount")
     actual = used.filter(F.col("step") >= 0).select("series_id", "step", "month_start", "amount", last_known)
+    return used.filter(F.col("step") <= 0).drop("step"), actual.filter(F.col("step") > 0)
+
+
+def backtest(reports: DataFrame, window: int = WINDOW, held_back: int = HELD_BACK) -> DataFrame:
+    """Forecast the amounts that ``hold_back`` sets aside from the ones before them."""
+    known, actual = hold_back(latest_amounts(reports), window, held_back)
+    differences = scaled_differences(known)
+    predicted = Forecaster.fit(differences, window).forecast(differences, held_back)
     return actual.join(predicted.select("series_id", "step", "predicted_amount"), ["series_id", "step"])
 
 

@@ -6,12 +6,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
 from modelyard.operators.forecasting import Forecaster
+from modelyard.operators.model_forecasting import ModelForecaster
 from modelyard.operators.regression import descent_trace, least_squares, plain_descent
-from modelyard.plans.forecasting import regressions, series
+from modelyard.plans.forecasting import nonlinear, regressions, series
 from modelyard.sources.tables import read_table
 from tests.helpers import assert_close, records, table_records, tuples
 
@@ -167,3 +170,38 @@ def test_no_rows_give_no_steps(spark):
         descent_trace(spark.range(0), {"slope": F.col("id")}, F.col("id"), plain_descent(0.1), 5, 50).count()
         == 0
     )
+
+
+def test_any_regressor_forecasts_like_a_loop_over_each_series(spark, odd_dir, output):
+    reports, expected = read_table(spark, odd_dir, "monthly_series"), []
+    found = nonlinear.forecast_with_model(reports, DecisionTreeRegressor(), output, horizon=14)
+    for kind, held_back, steps, shortest in [("backtest", 12, 12, 26), ("forecast", 0, 14, 13)]:
+        whole = {name: [*own.values()] for name, own in read_series(odd_dir).items() if len(own) >= shortest}
+        seen = {name: dict(enumerate(amounts[: len(amounts) - held_back])) for name, amounts in whole.items()}
+        windows = np.vstack([sliding_window_view(scaled(own), 13) for own in seen.values() if len(own) > 13])
+        *weights, intercept, _ = fit_by_numpy([windows[:, :12]], windows[:, 12])
+        (tree,) = ModelForecaster.load(spark, f"{output}/{kind}/model").model.stages
+        for name, own in seen.items():
+            differences, amounts = np.diff(list(own.values())), np.full(2, own[len(own) - 1])
+            by_tree, by_line = list(scaled(own)), list(scaled(own))
+            for step in range(1, steps + 1):
+                by_tree.append(tree.predict(Vectors.dense(by_tree[-12:])))
+                by_line.append(np.dot(by_line[-12:], weights) + intercept)
+                shares = (np.array([by_tree[-1], by_line[-1]]) + 1) / 2
+                amounts += differences.min() + shares * np.ptp(differences)
+                actual = whole[name][len(own) + step - 1] if held_back else None
+                expected.append((kind, name, step, actual, by_tree[-1], *amounts))
+    assert_close(tuples(found, "kind", "series_id", "step"), expected, 1e-6)
+
+
+def test_the_forest_beats_repeating_the_last_amount(spark, sample_dir, output):
+    reports = read_table(spark, sample_dir, "monthly_series")
+    nonlinear.forecast_with_model(reports, nonlinear.default_regressor(), output, horizon=1)
+    errors = spark.read.parquet(f"{output}/backtest_errors").collect()
+    assert np.mean([row.model_error < row.naive_error for row in errors]) > 0.85
+    assert np.median([row.model_error / row.linear_error for row in errors if row.linear_error]) < 1.5
+
+
+def test_series_too_short_to_learn_from_give_no_forecast(spark, odd_dir, output):
+    reports = read_table(spark, odd_dir, "monthly_series").filter("series_id IN ('thirteen', 'pair')")
+    assert nonlinear.forecast_with_model(reports, DecisionTreeRegressor(), output).count() == 0
