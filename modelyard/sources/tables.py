@@ -71,6 +71,8 @@ SCHEMAS = {
         "activations array<float>"
     ),
     "image_encoder": "unit_id bigint, bias float, weights array<float>, direction array<float>",
+    "style_filters": "layer_id bigint, layer string, patch int, channels int, weights array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 
