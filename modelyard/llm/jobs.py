@@ -5,21 +5,29 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.bpe import BytePairCodec
 from modelyard.llm.exact_dedup import Deduplicator
+from modelyard.llm.fixity import audit_replicas
+from modelyard.llm.graph_search import GraphIndex
+from modelyard.llm.hard_negatives import mine_hard_negatives
 from modelyard.llm.line_dedup import drop_repeated_lines
 from modelyard.llm.near_dedup import Likeness, near_duplicate_groups
 from modelyard.llm.packing import pack_documents
 from modelyard.llm.quality_classifier import train_quality_model
 from modelyard.llm.quality_rules import apply_quality_rules
 from modelyard.llm.secret_scan import BASE_KINDS, SecretScanner, samples_from_corpus
+from modelyard.llm.spelling import group_spellings, word_occurrences
 from modelyard.llm.tables import labelled_sample, read_corpus, table_path
 from modelyard.llm.toxicity import CATEGORY_SEEDS, ToxicityChain, train_chain, with_seeded_categories
 from modelyard.operators.skew import use_all_cores
-from modelyard.sources.folders import scratch_path
+from modelyard.sources.folders import list_folder, new_output_folder, scratch_path
 
 # Vocabulary files, in the folder that TOKENIZER_DIR names.
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# One embedding in so many, by its id, is an anchor of the mining or a query of the search.
+ROWS_PER_ANCHOR = 100
+ROWS_PER_QUERY = 50
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and judge it by what line cleaning leaves of it."""
@@ -32,6 +40,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus(spark, data_dir), Likeness(shingle_words=3, min_percent=85))
 
 
+def archive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the replicas of a web archive, which are the folders in ``archives``, against each other."""
+    entries = list_folder(spark, f"{data_dir}/archives")
+    replicas = {name: f"{data_dir}/archives/{name}" for name, _, is_folder in entries if is_folder}
+    return audit_replicas(spark, replicas)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the documents through the deduplicator, and keep the largest id of equal texts."""
     stream = Deduplicator(spark, table_path(data_dir, "documents"), scratch_path(spark, "deduplication"))
@@ -98,3 +113,21 @@ def toxicity_chain(spark: SparkSession, data_dir: str, max_rows: int = 20_000) -
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its probabilities of insult, contempt and toxicity, and a verdict."""
     return toxicity_chain(spark, data_dir).score(read_corpus(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each word of the documents to the far commoner spelling that it is one or more edits from."""
+    return group_spellings(word_occurrences(read_corpus(spark, data_dir)))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, find the rows of other labels that nearly match its best positives."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a graph index of all embeddings, and find the five nearest others of every fiftieth."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    index = GraphIndex.build(embeddings, f"{new_output_folder(spark, 'nearest_embeddings')}/index")
+    return index.search(embeddings.filter(F.col("vec_id") % ROWS_PER_QUERY == 0))
