@@ -3,7 +3,8 @@
 Each replica's records are the leaves of a tree. A file's inner nodes are ranges of offsets, and not counts
 of records, so that damage which merges or splits records leaves all other branches as they were. Above the
 files are shelves, by the hash of the file's name, and one root. Every node has a bounded number of
-children. The audit compares the roots and goes down only where hashes differ.
+children. The audit compares the roots and goes down only where hashes differ. Nodes also count the
+unreadable stretches below them, which leads it to damage that all replicas share.
 """
 
 from collections.abc import Mapping, Sequence
@@ -49,12 +50,14 @@ class MerkleTrees:
             F.pmod(F.xxhash64("file"), F.lit(shelves)).alias("shelf"),
             whole_quotient(offset, span_bytes * spans_per_section).alias("section"),
             whole_quotient(offset, span_bytes).alias("span"),
+            (~F.col("intact")).cast("long").alias("faults"),
             _node_hash(b"\0", offset, F.col("length"), F.hex("digest"), F.col("file")),
         )
         levels = [store_table(leaves, f"{folder}/level-{len(PATH)}")]
         for depth in reversed(range(len(PATH))):
             children = F.sort_array(F.collect_list(F.struct(PATH[depth], "hash")))["hash"]
-            nodes = levels[0].groupBy("replica", *PATH[:depth]).agg(_node_hash(b"\1", children))
+            summary = [_node_hash(b"\1", children), F.sum("faults").alias("faults")]
+            nodes = levels[0].groupBy("replica", *PATH[:depth]).agg(*summary)
             levels.insert(0, store_table(nodes, f"{folder}/level-{depth}"))
         write_settings(spark, folder, {"replicas": sorted(replicas)})
         return cls(sorted(replicas), levels)
@@ -67,19 +70,19 @@ class MerkleTrees:
 
     def roots(self) -> dict[str, str | None]:
         """Each replica's root hash; None for one without files."""
-        return dict.fromkeys(self.replicas) | dict(self.levels[0].collect())
+        return dict.fromkeys(self.replicas) | dict(self.levels[0].select("replica", "hash").collect())
 
     def mismatches(self) -> list[DataFrame]:
-        """From the root down, each level's nodes that differ between replicas or are missing in one.
+        """From the root down, each level's nodes that differ, are missing in a replica or hold a fault.
 
-        Only the children of such nodes are compared. If the roots agree, the list is empty.
+        Only the children of such nodes are compared. If the roots agree and are sound, the list is empty.
         """
         found: list[DataFrame] = []
         for depth, nodes in enumerate(self.levels):
             if depth > 1:
                 nodes = nodes.join(found[-1], list(PATH[: depth - 1]), "left_semi")
             differs = (F.min("hash") != F.max("hash")) | F.count("*").between(1, len(self.replicas) - 1)
-            compared = nodes.groupBy(*PATH[:depth]).agg(differs.alias("differs"))
+            compared = nodes.groupBy(*PATH[:depth]).agg((differs | (F.max("faults") > 0)).alias("differs"))
             differing = materialise(compared.filter("differs"))
             if not (count := differing.count()):
                 break
@@ -87,7 +90,7 @@ class MerkleTrees:
         return found
 
     def findings(self) -> DataFrame:
-        """One row for each version of a stretch of bytes that not every replica holds at that offset.
+        """One row for each version of a stretch of bytes that is damaged, or that some replica lacks.
 
         Beside ``file``, ``offset``, ``length``, ``sha256``, ``record_id`` and ``url``, the arrays ``held_by``
         and ``lacking`` name the replicas. The ``verdict`` is 'damaged' for bytes that are no valid record,

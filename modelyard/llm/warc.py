@@ -1,6 +1,6 @@
 """Writing pages to WARC files, and reading WARC files as a table of their records.
 
-Files are streamed, one per task at a time, so memory does not grow with their size.
+Files are streamed, one per task at a time, so memory grows only with the longest record or damaged stretch.
 """
 
 import base64
@@ -9,8 +9,8 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
-from itertools import batched, chain
-from typing import BinaryIO, NamedTuple
+from itertools import batched, chain, groupby
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelyard.sources.files import FileTree
+from modelyard.llm.files import ChunkedFile, FileTree, read_chunks
+from modelyard.operators.unions import union_by_name
 from modelyard.sources.folders import exists, materialise
+from modelyard.sources.manifest import FileManifest
 
 GZIP_START, WARC_START, BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 GZIP_FORMAT = 31
@@ -43,8 +45,7 @@ def write_warc(pages: DataFrame, folder: str, date: str, compression: int = 6) -
     """
     if exists(pages.sparkSession, folder):
         raise FileExistsError(folder)
-    tree = FileTree.at(pages.sparkSession, folder)
-    tree.make_folder()
+    tree = FileTree.make(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -88,23 +89,21 @@ def read_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     be read as a record, or fails its own checksum, is a row that is not ``intact`` and that ends where the
     next good record starts. An empty file is one such row. A folder that does not exist is an error.
     """
-    trees = {replica: FileTree.at(spark, folder) for replica, folder in replicas.items()}
-    listing = [
-        (replica, name)
-        for replica, tree in trees.items()
-        for name in tree.names()
-        if name.endswith((".warc", ".warc.gz"))
-    ]
     layout = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with trees[row["replica"]].open(row["file"]) as source:
-                for some in batched(_stretches(source, row["file"].endswith(".gz")), 10_000):
-                    yield pa.RecordBatch.from_pylist([row | stretch for stretch in some], layout)
-
-    files = spark.createDataFrame(listing, "replica string, file string")
-    return files.repartition(max(len(listing), 1)).mapInArrow(scan, RECORDS)
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for (replica, file, size), own in groupby(rows, lambda row: row[:3]):
+            source, origin = ChunkedFile((row[3] for row in own), size), {"replica": replica, "file": file}
+            for some in batched(_stretches(source, file.endswith(".gz")), 10_000):
+                yield pa.RecordBatch.from_pylist([origin | stretch for stretch in some], layout)
+
+    parts = [
+        read_chunks(FileManifest.of(spark, folder, ending)).select(F.lit(replica).alias("replica"), "*")
+        for replica, folder in replicas.items()
+        for ending in (".warc", ".warc.gz")
+    ]
+    return union_by_name(parts).mapInArrow(scan, RECORDS) if parts else spark.createDataFrame([], RECORDS)
 
 
 class _Record(NamedTuple):
@@ -112,10 +111,11 @@ class _Record(NamedTuple):
     fields: dict[str, str]
 
 
-def _stretches(source: BinaryIO, compressed: bool) -> Iterator[dict]:
+def _stretches(source: ChunkedFile, compressed: bool) -> Iterator[dict]:
     parse, marker = (_compressed_record, GZIP_START) if compressed else (_plain_record, WARC_START)
-    offset, size = 0, source.seek(0, 2)
+    offset, size = 0, source.size
     while True:
+        source.release(offset)
         record = parse(source, offset)
         restarts = (at for at in _occurrences(source, marker, offset + 1) if parse(source, at))
         end, fields = record or (next(restarts, size), {})
@@ -131,7 +131,7 @@ def _stretches(source: BinaryIO, compressed: bool) -> Iterator[dict]:
             return
 
 
-def _compressed_record(source: BinaryIO, offset: int) -> _Record | None:
+def _compressed_record(source: ChunkedFile, offset: int) -> _Record | None:
     """The gzip member at an offset, if it holds a record and its checksum is right."""
     source.seek(offset)
     inflater, head = zlib.decompressobj(GZIP_FORMAT), b""
@@ -147,7 +147,7 @@ def _compressed_record(source: BinaryIO, offset: int) -> _Record | None:
     return _Record(end, _fields(head.partition(BLANK_LINE)[0])) if head.startswith(WARC_START) else None
 
 
-def _plain_record(source: BinaryIO, offset: int) -> _Record | None:
+def _plain_record(source: ChunkedFile, offset: int) -> _Record | None:
     """The uncompressed record at an offset, if it is as long as it says and matches its block digest."""
     source.seek(offset)
     head = source.readline(BLOCK_BYTES)
@@ -175,7 +175,7 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in lines}
 
 
-def _occurrences(source: BinaryIO, marker: bytes, offset: int) -> Iterator[int]:
+def _occurrences(source: ChunkedFile, marker: bytes, offset: int) -> Iterator[int]:
     while True:
         source.seek(offset)
         if not (block := source.read(BLOCK_BYTES + len(marker) - 1)):
@@ -184,7 +184,7 @@ def _occurrences(source: BinaryIO, marker: bytes, offset: int) -> Iterator[int]:
         offset += BLOCK_BYTES
 
 
-def _hash_range(source: BinaryIO, start: int, end: int, algorithm: str) -> bytes:
+def _hash_range(source: ChunkedFile, start: int, end: int, algorithm: str) -> bytes:
     source.seek(start)
     digest = hashlib.new(algorithm)
     for at in range(start, end, BLOCK_BYTES):

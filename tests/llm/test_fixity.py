@@ -1,15 +1,18 @@
 """WARC files and their audit. All damage here is made up for the tests."""
 
 import gzip
+import hashlib
 import random
 import zlib
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm.fixity import MerkleTrees, audit_replicas
+from modelyard.llm.jobs import archive_findings
 from modelyard.llm.warc import format_record, read_records, write_warc
-from tests.helpers import records, tuples
+from tests.helpers import mounted, records, tuples
 
 DATE = "2025-01-01T00:00:00Z"
 
@@ -25,7 +28,7 @@ def flipped(content, at):
 
 def lay_out(root, replicas):
     for replica, files in replicas.items():
-        (root / replica).mkdir()
+        (root / replica).mkdir(parents=True)
         for name, parts in files.items():
             (root / replica / name).write_bytes(b"".join(parts))
     return {replica: str(root / replica) for replica in replicas}
@@ -78,6 +81,26 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     assert repairs == [("bit", 2), ("cut", 5), *emptied, ("head", 0), ("lost", 0), ("plain", 1), ("swap", 5)]
 
 
+def test_the_job_equals_comparing_every_record_also_where_all_replicas_share_the_damage(spark, tmp_path):
+    draw, replicas, holders = random.Random(3), defaultdict(dict), defaultdict(list)
+    for replica in "abc":
+        for name in ("day 1.warc.gz", "_hidden.warc.gz", "plain.warc"):
+            parts = replicas[replica][name] = []
+            for number in range(30):
+                damaged = number == 20 or (number % 2 == 0 and draw.random() < 0.15)
+                content = record(number, name.endswith(".gz"))
+                content = flipped(content, 400) if damaged else content
+                place = name, sum(map(len, parts)), hashlib.sha256(content).hexdigest(), damaged
+                holders[place].append(replica)
+                parts.append(content)
+    lay_out(tmp_path / "archives", replicas)
+    found = {
+        (row.file, row.offset, row.sha256, row.verdict == "damaged"): row.held_by
+        for row in archive_findings(spark, mounted(spark, tmp_path)).collect()
+    }
+    assert found == {place: held_by for place, held_by in holders.items() if place[3] or len(held_by) < 3}
+
+
 def test_the_descent_follows_one_branch_to_one_fault(spark, tmp_path):
     packed = [record(n) for n in range(100)]
     good = {f"{n}.warc.gz": packed for n in range(2)}
