@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.paths import decode_path
 from modelyard.sources.csv_files import DIALECT
-from modelyard.sources.files import FileTree
-from modelyard.sources.hidden_files import is_hidden, unmarked, visible_copies
+from modelyard.sources.manifest import FileManifest
 
 OPENED_ENDING = "_OPEN.csv"
 NOT_OPENED_ENDING = "_NOT_OPEN.csv"
@@ -34,15 +32,8 @@ def read_campaign_folder(spark: SparkSession, folder: str, line_breaks: bool = T
     own open flag is stale and is ignored. Bounce lists and backups are never opened. Pass
     ``line_breaks=False`` when no value holds one: Spark can then split a large file among tasks.
     """
-
-    def read_lines(path: str) -> DataFrame:
-        reader = spark.read.schema(LINE_SCHEMA).options(**DIALECT, multiLine=line_breaks)
-        lines = reader.csv(path, recursiveFileLookup=True, pathGlobFilter=f"*{OPENED_ENDING}")
-        return lines.withColumn("file_name", decode_path(F.col("_metadata.file_name")))
-
-    lines, tree = read_lines(folder), FileTree.at(spark, folder)
-    if hidden := [name for name in tree.names() if name.endswith(OPENED_ENDING) and is_hidden(name)]:
-        copies = read_lines(visible_copies(spark, tree, hidden))
-        lines = lines.union(copies.withColumn("file_name", unmarked(F.col("file_name"))))
+    files = FileManifest.of(spark, folder, OPENED_ENDING)
+    lines = files.read("csv", LINE_SCHEMA, **DIALECT, multiLine=line_breaks)
+    lines = lines.withColumn("file_name", F.substring_index("file", "/", -1))
     texts = [F.nullif(name, F.lit("")).alias(name) for name in ("full_name", "email", "band")]
     return label_sends(lines).select("campaign", "opened", *texts)

@@ -1,14 +1,11 @@
 """A folder tree of image files, laid out as ``<folder>/[<subfolder>/]<image id>``."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.paths import decode_path
-from modelyard.sources.files import FileTree
-from modelyard.sources.folders import path_depth
-from modelyard.sources.hidden_files import is_hidden, unmarked, visible_copies
+from modelyard.sources.manifest import FileManifest
 
+DECODED = "struct(image.height, image.width, image.nChannels AS channels, image.data AS pixels) AS image"
 UNDECODED = "named_struct('height', -1, 'width', -1, 'channels', -1, 'pixels', X'') AS image"
 
 
@@ -19,30 +16,13 @@ def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
     that is empty or cannot be decoded has a height of -1. ``image_id`` is the file's name up to its ending,
     or null if that is no number.
     """
-    tree = FileTree.at(spark, root)
-    sizes = tree.sizes()
-    files = _decode(spark, root)
-    if hidden := [name for name, size in sizes.items() if size and is_hidden(name)]:
-        copies = _decode(spark, visible_copies(spark, tree, hidden))
-        files = files.union(copies.withColumn("below", F.transform("below", unmarked)))
-    if empty := [name.split("/") for name, size in sizes.items() if not size]:
-        files = files.union(spark.createDataFrame(pa.table({"below": empty})).selectExpr("below", UNDECODED))
-    below = F.col("below")
-    return files.select(
-        F.concat_ws("/", F.lit(root.rstrip("/")), below).alias("path"),
+    manifest = FileManifest.of(spark, root)
+    decoded = manifest.read("image", dropInvalid=False).selectExpr("file", DECODED)
+    below = F.split("file", "/")
+    return decoded.union(manifest.empty_files().selectExpr("file", UNDECODED)).select(
+        F.concat_ws("/", F.lit(root.rstrip("/")), "file").alias("path"),
         F.substring_index(F.element_at(below, -1), ".", 1).try_cast("long").alias("image_id"),
         F.when(F.size(below) > 1, below[0]).alias("folder"),
         F.when(F.size(below) > 2, F.array_join(F.slice(below, 2, F.size(below) - 2), "/")).alias("subfolder"),
         "image",
     )
-
-
-def _decode(spark: SparkSession, root: str) -> DataFrame:
-    """The files that Spark lists: the parts of their paths ``below`` the root, and their ``image``."""
-    files = spark.read.format("image").options(recursiveFileLookup=True, dropInvalid=False).load(root)
-    parts = F.array_remove(F.split(decode_path(F.parse_url("image.origin", F.lit("PATH"))), "/"), "")
-    fields = {"height": "height", "width": "width", "channels": "nChannels", "pixels": "data"}
-    return files.select(
-        F.slice(parts, path_depth(spark, root) + 1, F.size(parts)).alias("below"),
-        F.struct(*[F.col("image")[theirs].alias(ours) for ours, theirs in fields.items()]).alias("image"),
-    )

@@ -12,12 +12,13 @@ from modelyard.plans.campaigns.examples import ingest_campaign_files
 from modelyard.plans.images.editing import ingest_image_folder
 from modelyard.plans.recommenders.scores import merge_score_files
 from modelyard.plans.recommenders.sql import MERGED_SCORES_SQL
-from modelyard.sources import folders
+from modelyard.session import map_concurrently
+from modelyard.sources import folders, manifest
 from modelyard.sources.campaign_files import read_campaign_folder
 from modelyard.sources.csv_files import read_csv, write_csv
 from modelyard.sources.model_store import ModelStore
 from modelyard.sources.tables import read_table
-from tests.helpers import assert_matches_sql, tuples
+from tests.helpers import assert_matches_sql, mounted, tuples
 from tests.odd_tables import NAMES
 
 
@@ -126,10 +127,39 @@ def test_a_cluster_must_name_its_shared_folder():
         folders.checkpoint_folder(cluster)
 
 
-def test_campaign_files_are_read_whatever_their_names_start_with(spark, tmp_path):
+@pytest.fixture(params=["local", "mounted"])
+def reach(request, spark):
+    """Turns a local folder into the path by which the library is to reach it."""
+    return lambda folder: mounted(spark, folder) if request.param == "mounted" else folder
+
+
+def test_the_manifest_lists_and_reads_every_file_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest, "FILES_PER_PAGE", 5)
+    monkeypatch.setattr(manifest, "LINKS_PER_SCAN", 2)
+    monkeypatch.setattr(folders, "ENTRIES_PER_FETCH", 3)
+    names = ["a.T", "_a b+%é.T", ".b/c.T", ".b/_d/e-f.T", ".b/g/.h.T"]
+    names += ["_k=v/i.T", "_metadata/j.T", "_metadata.T"]
+    files = {name: name.encode() for name in names} | {"none.T": b"", ".b/none.T": b""}
+    root = mounted(spark, write_tree(tmp_path / "_my files", files | {".b/other.txt": b"x"}))
+    listed = manifest.FileManifest.of(spark, root, ".T")
+    assert dict(listed.files.select("file", "size").collect()) == {name: len(files[name]) for name in files}
+    assert tuples(listed.empty_files(), "file") == [(".b/none.T",), ("none.T",)]
+    assert tuples(listed.read("text").drop("size"), "file") == [(name, name) for name in sorted(names)]
+
+
+def test_a_scope_removes_its_own_scratch_space_and_no_other(spark, scratch_files):
+    earlier = folders.scratch_table(spark.range(3))
+    before = scratch_files()
+    with folders.scratch_scope(spark):
+        map_concurrently(spark, lambda store: store(earlier), [folders.materialise, folders.scratch_table])
+        assert scratch_files() - before
+    assert not scratch_files() - before and earlier.count() == 3
+
+
+def test_campaign_files_are_read_whatever_their_names_start_with(spark, tmp_path, reach):
     names = ["2024a_OPEN.csv", "_promo_OPEN.csv", ".x_NOT_OPEN.csv", "_old/b_OPEN.csv", "_k=v_OPEN.csv"]
     folder = write_tree(tmp_path / "in", dict.fromkeys(names, b"a,b,c,d\nAda,ada@example.org,gold,1\n"))
-    sends = read_campaign_folder(spark, folder).select("campaign", "opened")
+    sends = read_campaign_folder(spark, reach(folder)).select("campaign", "opened")
     assert tuples(sends, "campaign") == [(".x", 0), ("2024a", 1), ("_k=v", 1), ("_promo", 1), ("b", 1)]
 
 
@@ -139,10 +169,10 @@ def test_a_large_campaign_file_without_line_breaks_is_split(spark, tmp_path):
     assert sends.rdd.getNumPartitions() > 1 and sends.count() == 400_000
 
 
-def test_every_image_file_is_decoded_or_listed(spark, tmp_path, output):
+def test_every_image_file_is_decoded_or_listed(spark, tmp_path, output, reach):
     good = ["photo/cats/1.bmp", "photo/_new/2.bmp", "photo/.old/3.bmp", "_style/4.bmp", "photo/_5.bmp"]
     bad = {"photo/6.bmp": b"", "photo/_new/7.bmp": b"", "photo/.old/8.bmp": b"made-up damage"}
-    root = write_tree(tmp_path / "in", dict.fromkeys(good, one_line_bitmap((1, 2, 3))) | bad)
+    root = reach(write_tree(tmp_path / "in", dict.fromkeys(good, one_line_bitmap((1, 2, 3))) | bad))
     images = ingest_image_folder(spark, root, output)
     assert tuples(images.select("image_id", "folder", "subfolder"), "image_id") == [
         (1, "photo", "cats"),
