@@ -12,14 +12,16 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.expressions import lower_ascii
 from modelyard.operators.skew import broadcast_if_few, lookup_join, salted_join
+from modelyard.operators.unions import union_by_name
 from modelyard.sources.folders import exists, materialise, scratch_path, scratch_table, store_table
-from modelyard.streaming.batches import for_each_batch, write_once
+from modelyard.streaming.batches import for_each_batch, watch_folder, write_once
 
 STATE_SETTINGS = {
     "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -35,8 +37,7 @@ DOCUMENTS = "doc_id long, text string"
 ARRIVALS = f"doc_id long, locator {LOCATOR}, digest binary, batch_no long"
 LEDGER = f"doc_id long, locator {LOCATOR}, digest binary, first_id long, first {LOCATOR}, collision string"
 
-# Up to this many files are named in a scan for contents. Beyond that the scan covers the whole inbox.
-MAX_NAMED_FILES = 5_000
+FILES_PER_FETCH = 5_000
 
 
 def sha256(content: Column) -> Column:
@@ -66,8 +67,7 @@ class Deduplicator:
 
     def catch_up(self, files_per_batch: int = 10_000) -> "Deduplicator":
         """Take in the files that have arrived since the last call, or since a crash, and then return."""
-        reader = self.spark.readStream.schema(DOCUMENTS).option("maxFilesPerTrigger", files_per_batch)
-        files = reader.parquet(_as_pattern(self.inbox))
+        files = watch_folder(self.spark, _as_pattern(self.inbox), DOCUMENTS, files_per_batch)
         digests = files.select("doc_id", _locator(files), self.digest(self._content()).alias("digest"))
         for_each_batch(digests, self._note_arrivals, f"{self.folder}/digesting").awaitTermination()
         if exists(self.spark, f"{self.folder}/arrivals"):
@@ -114,7 +114,7 @@ class Deduplicator:
 
     def _arrivals_and_entries(self) -> DataFrame:
         """The stream of documents, together with the state's ``entry`` for each digest that they touch."""
-        arrivals = self.spark.readStream.schema(ARRIVALS).parquet(f"{self.folder}/arrivals/batch-*")
+        arrivals = watch_folder(self.spark, f"{self.folder}/arrivals/batch-*", ARRIVALS, files_per_batch=None)
         state = arrivals.groupBy("digest").agg(
             F.min(F.struct("batch_no", "locator", "doc_id")).alias("entry"), F.count("*").alias("seen")
         )
@@ -148,13 +148,18 @@ class Deduplicator:
         return both.filter(differs).select("locator", "collision")
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
+        """The content at each locator. Only the files that are named are read, a page of them at a time."""
         wanted = materialise(locators.distinct())
         files = wanted.sparkSession.read.schema(DOCUMENTS).parquet(_as_pattern(self.inbox))
-        names = [row.file for row in wanted.select("locator.file").distinct().take(MAX_NAMED_FILES + 1)]
-        if len(names) <= MAX_NAMED_FILES:
-            files = files.filter(F.col("_metadata.file_path").isin(names))
-        found = files.select(_locator(files), "text").join(broadcast_if_few(wanted), "locator", "left_semi")
-        return scratch_table(found.select("locator", self._content().alias("content")))
+
+        def fetch(names: list[str]) -> DataFrame:
+            texts = files.filter(F.col("_metadata.file_path").isin(names)).select(_locator(files), "text")
+            own = broadcast_if_few(wanted.filter(F.col("locator.file").isin(names)))
+            found = texts.join(own, "locator", "left_semi")
+            return scratch_table(found.select("locator", self._content().alias("content")))
+
+        named = (row.file for row in wanted.select("locator.file").distinct().collect())
+        return union_by_name([fetch(list(page)) for page in batched(named, FILES_PER_FETCH)] or [fetch([])])
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

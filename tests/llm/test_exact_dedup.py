@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from modelyard.llm import exact_dedup
 from modelyard.llm.exact_dedup import Deduplicator
 from modelyard.llm.jobs import exact_duplicates
 from modelyard.llm.sql import EXACT_DUPLICATES_SQL
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, backdate
 from tests.llm.corpora import ODD_ROWS, bag, documents
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -27,7 +28,7 @@ def outcome(stream):
     return bag(stream.groups().select("doc_id", "keep_id", "group_size", "kept"))
 
 
-def test_state_outlasts_a_crash_and_a_restart(spark, tmp_path, monkeypatch):
+def test_state_outlasts_a_crash_and_takes_in_files_dated_long_ago(spark, tmp_path, monkeypatch):
     inbox, folder, provider = str(tmp_path / "in box"), str(tmp_path / "state"), spark.conf.get(PROVIDER)
     later = [(20, "ONE"), (21, ODD_ROWS[3][1]), (22, ODD_ROWS[3][1] + "x"), (23, "É"), (24, "é")]
     documents(spark, ODD_ROWS).write.parquet(inbox)
@@ -38,6 +39,8 @@ def test_state_outlasts_a_crash_and_a_restart(spark, tmp_path, monkeypatch):
         raise RuntimeError("made-up crash")
 
     documents(spark, later).write.mode("append").parquet(inbox)
+    backdate(inbox)
+    monkeypatch.setattr(exact_dedup, "FILES_PER_FETCH", 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Deduplicator, "_settle", settle_and_crash)
         Deduplicator(spark, inbox, folder).catch_up()
