@@ -32,7 +32,7 @@ GAP = np.uint64(0x2545F4914F6CDD1D)
 KEYS_PER_BATCH = 500_000
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 1) -> DataFrame:
     """Per row: ``doc_id``, its ``text`` without the ``repeated_lines``, and counts of lines.
 
     ``n_lines`` is the number before, ``n_exact`` and ``n_near`` those removed. A null text becomes empty, and
@@ -60,19 +60,19 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8)
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 1) -> DataFrame:
     """The ``place`` of every line that is within ``max_edits`` of an ``earlier`` one, and their ``edits``.
 
-    An edit inserts, deletes or replaces a word; the white space between words does not matter. Lines of
-    fewer than ``min_words`` words repeat only equal ones, and lines without words never repeat. The earlier
-    line may itself be a repeat. Lines of any length count in full; a line of n words has about
-    (2n) ** ``max_edits`` variants.
+    An edit inserts, deletes or replaces a word, and the edits must leave at least one word standing; so "yes"
+    does not repeat "no". The white space between words does not matter, and lines without words never repeat.
+    The earlier line may itself be a repeat. Lines of any length count in full; a line of n words has about
+    (2n) ** ``max_edits`` variants. A caller may spare lines under ``min_words``, unless they are equal.
 
     Places are ordered by id, null first, then by a hash of the text where ids tie, then by line number.
     Rows that are equal in id and text are one document.
     """
-    if not 0 < 2 * max_edits < min_words:
-        raise ValueError("max_edits must be at least 1, and min_words more than twice as much")
+    if min(max_edits, min_words) < 1:
+        raise ValueError("max_edits and min_words must be at least 1")
     lines = (
         use_all_cores(_identified(docs))
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -110,12 +110,12 @@ def _summarise(lines: DataFrame, max_edits: int, min_words: int) -> DataFrame:
 
 def _stretch_keys(words: Runs, max_edits: int, min_words: int) -> Runs:
     """For each number of words that a line may lose, the hash of each stretch at each place it may have."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.values)])
+    sums = np.cumsum(np.pad(words.values, (1, max_edits)))
     long_enough = words.counts >= min_words
     starts, lengths, parts = words.offsets()[:-1][long_enough], words.counts[long_enough], max_edits + 1
     keys = []
     for lost in range(parts):
-        common = lengths - lost
+        common = np.maximum(lengths - lost, 0)
         for part in range(parts):
             begin, end = starts + common * part // parts, starts + common * (part + 1) // parts
             shifts = [0] if part == 0 else [lost] if part == max_edits else range(lost + 1)
@@ -144,9 +144,12 @@ def _variant_keys(words: np.ndarray, edits: int) -> Iterator[np.ndarray]:
 
 
 def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
+    only_gaps = GAP * np.full(max_edits, BASE).cumprod().cumsum()
+
     def as_batch(positions: list[int], keys: list[np.ndarray]) -> pa.RecordBatch:
-        owners = np.repeat(positions, [len(some) for some in keys])
-        return pa.record_batch([owners, np.concatenate(keys).view(np.int64)], ["position", "variant"])
+        owners, variants = np.repeat(positions, [len(some) for some in keys]), np.concatenate(keys)
+        worded = ~np.isin(variants, only_gaps)
+        return pa.record_batch([owners[worded], variants[worded].view(np.int64)], ["position", "variant"])
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         positions, keys, held = [], [], 0
