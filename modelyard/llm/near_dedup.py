@@ -7,24 +7,27 @@
    every group while each set moves only once.
 4. Two members of a star may be alike although neither is like the centre. So wherever a star still spans
    several groups, those outside its largest group become centres in turn. No link inside a bucket is lost.
+5. Where those are too many for one block, ``prefix_filter`` first sends each to its likeliest partner, and
+   then takes out all that provably have no further link.
 
 Checks run in tiles of bounded size, which emit only the links that join two groups.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import indices
 from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths
 from modelyard.llm.components import connected_components
 from modelyard.llm.minhash import Banding
+from modelyard.llm.prefix_filter import likeliest_partners, prefix_postings
 from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, as_sets, shingles, small_batches, word_hashes
 from modelyard.operators.ordering import top_per_key
@@ -33,6 +36,8 @@ from modelyard.sources.folders import materialise, scratch_table
 
 # A document weighs this many shingles more than it has, which also bounds the rows of a tile.
 ROW_WEIGHT = 100
+# A tile takes about as many members as centres, and at least this many. So a large star fills many tasks.
+FEWEST_MEMBERS = 32
 
 
 @dataclass(frozen=True)
@@ -68,9 +73,10 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     members = broadcast_if_few(materialise(stars.select("doc_id").distinct()))
     sets = scratch_table(_full_sets(texts.join(members, "doc_id", "left_semi").distinct(), likeness))
 
-    links = materialise(_confirm(_nearest_stars(stars), sets, likeness))
-    unsettled = materialise(_unsettled_stars(stars, links))
-    further = _confirm(unsettled, _promising(sets, unsettled, likeness.min_percent), likeness)
+    spokes = stars.filter(F.col("centre") < F.col("doc_id"))
+    nearest = spokes.groupBy("doc_id").agg(F.min("centre").alias("partner"))
+    links = materialise(_Tiles.of(_around_partners(nearest), sets, likeness).confirm())
+    further = _further_links(materialise(_unsettled_stars(stars, links)), links, sets, likeness)
     roots = connected_components(links.union(further)).toDF("first_id", "root")
 
     component = F.coalesce("root", "first_id", "doc_id")
@@ -83,7 +89,10 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns. A repeated row stays once."""
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of rows with the same id and text one stays: the first when they are written out as text.
+    """
     groups = near_duplicate_groups(docs, likeness)
     dropped = broadcast_if_few(materialise(groups.filter(~F.col("kept")).select("doc_id")))
     remaining = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
@@ -91,7 +100,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     if not docs.groupBy("doc_id").count().filter(F.col("count") > 1).count():
         return remaining
     packed = remaining.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    return top_per_key(packed, ["doc_id", "version"], ["version"], 1, "turn").select("row.*")
+    first = top_per_key(packed, ["doc_id", "version"], [F.col("row").cast("string")], 1, "turn")
+    return first.select("row.*")
 
 
 def _digests(sets: Runs) -> pa.Array:
@@ -140,18 +150,40 @@ def _stars(sketches: DataFrame) -> DataFrame:
     return lookup_join(seats, centres, ["bucket"], ["doc_id"]).select("centre", "doc_id").distinct()
 
 
-def _nearest_stars(stars: DataFrame) -> DataFrame:
-    spokes = stars.filter(F.col("centre") < F.col("doc_id"))
-    nearest = spokes.groupBy("doc_id").agg(F.min("centre").alias("star"))
+def _around_partners(partners: DataFrame) -> DataFrame:
+    """A star around each ``partner``, with the documents that have chosen it."""
+    nearest = partners.select("doc_id", F.col("partner").alias("star"))
     members = nearest.union(nearest.select(F.col("star").alias("doc_id"), "star").distinct())
     return members.withColumns({"group": F.col("doc_id"), "is_centre": F.col("doc_id") == F.col("star")})
 
 
+def _further_links(unsettled: DataFrame, links: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """What is left to find in the unsettled stars. One block of centres costs at most two copies of a set."""
+    tiles = _Tiles.of(unsettled, _promising(sets, unsettled, likeness.min_percent), likeness)
+    calm, crowded = tiles.where(F.col("down") == 1), tiles.where(F.col("down") > 1)
+    if not crowded.grid.count():
+        return calm.confirm()
+    stars = materialise(crowded.seated().select(F.col("star").alias("centre"), "doc_id").distinct())
+    own_sets = sets.join(broadcast_if_few(stars.select("doc_id")), "doc_id", "left_semi")
+    postings = scratch_table(prefix_postings(own_sets, likeness.min_percent))
+    partners = materialise(likeliest_partners(_with_group(postings, links)))
+    guided = materialise(_Tiles.of(_around_partners(partners), sets, likeness).confirm())
+
+    roots = connected_components(links.union(guided))
+    still_open = stars.join(likeliest_partners(_with_group(postings, roots)), "doc_id", "left_semi")
+    rest = _Tiles.of(_unsettled_stars(materialise(still_open), roots), sets, likeness)
+    return calm.confirm().union(guided).union(rest.confirm())
+
+
+def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
+    groups = materialise(links.groupBy(F.col("node").alias("doc_id")).agg(F.min("parent").alias("group")))
+    joined = rows.join(broadcast_if_few(groups), "doc_id", "left")
+    return joined.withColumn("group", F.coalesce("group", "doc_id"))
+
+
 def _unsettled_stars(stars: DataFrame, links: DataFrame) -> DataFrame:
     """The stars that span several groups. Those with the same largest group are merged and named after it."""
-    groups = materialise(links.groupBy(F.col("node").alias("doc_id")).agg(F.min("parent").alias("group")))
-    members = stars.join(broadcast_if_few(groups), "doc_id", "left")
-    members = members.withColumn("group", F.coalesce("group", "doc_id"))
+    members = _with_group(stars, links)
     tallies = members.groupBy("centre", "group").count()
     largest = F.max(F.struct("count", "group"))["group"]
     spans = tallies.groupBy("centre").agg(largest.alias("star"), F.count("*").alias("groups"))
@@ -176,26 +208,48 @@ def _promising(sets: DataFrame, members: DataFrame, min_percent: int) -> DataFra
     return chosen.join(hopeless, F.xxhash64("digest") == F.col("set"), "left_anti")
 
 
-def _confirm(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between groups, from comparing the centres of each ``star`` with its members on the full sets.
+@dataclass(frozen=True)
+class _Tiles:
+    """Members of stars with their full sets, and per ``star`` a ``grid`` that is ``down`` by ``across``.
 
     Centres and members are each dealt into blocks by weight, and a tile brings one of each together.
     """
-    rows = sets.join(broadcast_if_few(materialise(members)), "doc_id")
-    weight = F.least((F.col("n_shingles") + ROW_WEIGHT) / likeness.block_shingles, F.lit(1.0))
-    grid = rows.groupBy("star").agg(
-        F.ceil(F.sum(F.when(F.col("is_centre"), weight))).alias("down"), F.ceil(F.sum(weight)).alias("across")
-    )
-    down, across, draw = F.col("down"), F.col("across"), F.xxhash64("digest")
-    as_member = F.transform(indices(down), lambda row: row * across + F.pmod(draw, across))
-    as_centre = F.transform(indices(across), lambda column: F.pmod(draw, down) * across + column)
-    tiles = F.when(F.col("is_centre"), F.array_union(as_member, as_centre)).otherwise(as_member)
-    return (
-        lookup_join(rows, materialise(grid.filter(down > 0)), ["star"], ["digest"])
-        .select("star", F.explode(tiles).alias("tile"), "group", "shingles")
-        .groupBy("star", "tile")
-        .applyInArrow(lambda tile: _link_tile(tile, likeness.min_percent), "node long, parent long")
-    )
+
+    rows: DataFrame
+    grid: DataFrame
+    min_percent: int
+
+    @classmethod
+    def of(cls, members: DataFrame, sets: DataFrame, likeness: Likeness) -> "_Tiles":
+        rows = sets.join(broadcast_if_few(materialise(members)), "doc_id")
+        weight = F.least((F.col("n_shingles") + ROW_WEIGHT) / likeness.block_shingles, F.lit(1.0))
+        down = F.ceil(F.sum(F.when(F.col("is_centre"), weight)))
+        by_count = F.count("*") / F.greatest(F.count_if("is_centre") / down, F.lit(FEWEST_MEMBERS))
+        across = F.ceil(F.greatest(F.sum(weight), by_count))
+        grid = rows.groupBy("star").agg(down.alias("down"), across.alias("across"))
+        return cls(rows, materialise(grid.dropna()), likeness.min_percent)
+
+    def where(self, condition: Column) -> "_Tiles":
+        """Only the stars whose grid meets a condition."""
+        return replace(self, grid=self.grid.filter(condition))
+
+    def seated(self) -> DataFrame:
+        """The members of the stars in the grid, each with its list of ``tiles``."""
+        down, across, draw = F.col("down"), F.col("across"), F.xxhash64("digest")
+        as_member = F.transform(indices(down), lambda row: row * across + F.pmod(draw, across))
+        as_centre = F.transform(indices(across), lambda column: F.pmod(draw, down) * across + column)
+        tiles = F.when(F.col("is_centre"), F.array_union(as_member, as_centre)).otherwise(as_member)
+        return lookup_join(self.rows, self.grid, ["star"], ["digest"]).withColumn("tiles", tiles)
+
+    def confirm(self) -> DataFrame:
+        """Links between groups, from comparing the centres of each star with its members on the full sets."""
+        min_percent = self.min_percent
+        return (
+            self.seated()
+            .select("star", F.explode("tiles").alias("tile"), "group", "shingles")
+            .groupBy("star", "tile")
+            .applyInArrow(lambda tile: _link_tile(tile, min_percent), "node long, parent long")
+        )
 
 
 def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:

@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from modelyard.llm import near_dedup
 from modelyard.llm.components import connected_components
 from modelyard.llm.jobs import near_duplicates
 from modelyard.llm.minhash import Banding
-from modelyard.llm.near_dedup import Likeness, near_duplicate_groups
+from modelyard.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from modelyard.llm.words import Runs, as_sets
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, supplied_rows
 
@@ -80,5 +82,30 @@ def test_no_link_is_lost_when_stars_are_split_and_nothing_is_broadcast(shuffling
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("pages", [300, 1200])
+def test_pages_of_one_template_near_the_threshold_reach_few_tiles_each(spark, monkeypatch, pages):
+    draw, sent = random.Random(pages), []
+
+    def counted(tiles, confirm=near_dedup._Tiles.confirm):
+        sent.append(tiles.seated().agg(F.sum(F.size("tiles"))).first()[0] or 0)
+        return confirm(tiles)
+
+    own_words = [30, *(draw.choice([16, 19, 20, 20, 21, 22, 23, 25]) for _ in range(pages - 1))]
+    tails = [" ".join(f"p{page}w{at}" for at in range(count)) for page, count in enumerate(own_words)]
+    rows = [(page, f"{prose(1, 202)} {tail}") for page, tail in enumerate(tails)]
+    expected = by_all_pairs(rows, 3, 85)
+    assert 0.6 * pages < sum(row[3] for row in expected) < 0.9 * pages
+    monkeypatch.setattr(near_dedup._Tiles, "confirm", counted)
+    found = near_duplicate_groups(documents(spark, rows), Likeness(3, 85, block_shingles=30_000))
+    assert bag(found) == bag(expected)
+    assert sum(sent) < 4 * pages
+
+
+def test_of_rows_with_one_id_and_text_the_first_as_text_stays(spark):
+    rows = [(1, prose(1, 20), source) for source in ("web", "books", "news")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert bag(drop_near_duplicates(docs)) == [rows[1]]
+
+
 def test_the_job_equals_the_comparison_of_all_pairs(spark, sample_dir):
     assert bag(near_duplicates(spark, sample_dir)) == bag(by_all_pairs(supplied_rows(sample_dir), 3, 85))
