@@ -6,6 +6,7 @@ import numpy as np
 
 MAX_NEWTON_STEPS = 100
 ROWS_PER_BLOCK = 512
+INPUTS_PER_TURN = 128
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -29,6 +30,11 @@ class SparseMatrix(NamedTuple):
         """The sum of the rows, each times its own number."""
         return np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1])
 
+    def only(self, wanted: np.ndarray) -> "SparseMatrix":
+        """The columns that a mask selects."""
+        kept, seats, shape = wanted[self.columns], wanted.cumsum() - 1, (self.shape[0], int(wanted.sum()))
+        return SparseMatrix(self.rows[kept], seats[self.columns[kept]], self.values[kept], shape)
+
     def blocks(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows, columns and dense values of blocks of about equally full rows. Most use very few columns."""
         by_fill = np.bincount(self.rows, minlength=self.shape[0]).argsort(kind="stable")
@@ -45,12 +51,36 @@ class SparseMatrix(NamedTuple):
 def fit_logistic(
     inputs: SparseMatrix, labels: np.ndarray, counts: np.ndarray, evidence: int, l1: float, l2: float
 ) -> np.ndarray:
-    """Weights for rows that each stand for ``counts`` examples, by projected Newton steps.
+    """Weights for rows that each stand for ``counts`` examples.
 
     The first ``evidence`` inputs can only speak for label 1: their weights are never negative and cost ``l1``
     apiece, which leaves most at zero. All weights bear the ridge penalty ``l2``.
+
+    Only a working set of inputs is solved for. Those whose gradient asks for a weight join it, the steepest
+    first, until none is left outside. So any number of inputs costs little more than the useful ones.
     """
-    blocks, bounded = inputs.blocks(), np.arange(inputs.shape[1]) < evidence
+    weights, bounded = np.zeros(inputs.shape[1]), np.arange(inputs.shape[1]) < evidence
+    working = ~bounded
+    while True:
+        some = inputs.only(working)
+        weights[working] = _newton(some, labels, counts, bounded[working], weights[working], l1, l2)
+        gradient = inputs.weighted_sum(counts * (sigmoid(some.times(weights[working])) - labels)) + l1
+        if not len(asking := np.flatnonzero(~working & (gradient < 0))):
+            return weights
+        working[asking[np.argsort(gradient[asking], kind="stable")[:INPUTS_PER_TURN]]] = True
+
+
+def _newton(
+    inputs: SparseMatrix,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    bounded: np.ndarray,
+    weights: np.ndarray,
+    l1: float,
+    l2: float,
+) -> np.ndarray:
+    """Improve some weights by projected Newton steps."""
+    blocks = inputs.blocks()
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs.times(weights)
@@ -58,13 +88,12 @@ def fit_logistic(
         return counts @ (np.logaddexp(0, margins) - labels * margins) + penalty
 
     def hessian(curvatures: np.ndarray, free: np.ndarray) -> np.ndarray:
-        total = l2 * np.eye(len(free))
+        total, seats = l2 * np.eye(free.sum()), free.cumsum() - 1
         for rows, columns, block in blocks:
-            used, scaled = columns[free[columns]], block[free[columns]] * np.sqrt(curvatures[rows])
+            used, scaled = seats[columns[free[columns]]], block[free[columns]] * np.sqrt(curvatures[rows])
             total[np.ix_(used, used)] += scaled @ scaled.T
-        return total[np.ix_(free, free)]
+        return total
 
-    weights = np.zeros(inputs.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
         chances = sigmoid(inputs.times(weights))
         gradient = inputs.weighted_sum(counts * (chances - labels)) + l1 * bounded + l2 * weights

@@ -75,7 +75,11 @@ class QualityModel:
         return score(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` of every row, whatever its id. Other columns are ignored."""
+        """``doc_id`` and the ``score`` of every row's whole text, whatever its length.
+
+        Rows are scored one by one, also with null or repeated ids, and a null text counts as empty. Other
+        columns are ignored, and an empty table gives an empty result.
+        """
         score = self.probability(docs.sparkSession, F.col("text"))
         return in_small_batches(texts_of(docs)).select("doc_id", score.alias("score"))
 

@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths, to_matrix
+from modelyard.functions.arrays import indices
+from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths
 from modelyard.functions.draws import random_below
 from modelyard.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, fingerprints, shingles, small_batches, small_slices, tokens_of
 from modelyard.operators.ordering import top_per_key
-from modelyard.sources.folders import read_settings, scratch_table, write_settings
+from modelyard.sources.folders import materialise, read_settings, scratch_table, write_settings
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
@@ -37,10 +38,9 @@ CATEGORY_SEEDS = {
 
 @dataclass(frozen=True)
 class ChainSettings:
-    """A model has at most ``max_cues`` cues, each with a G statistic of at least ``min_evidence``."""
+    """Every cue with a G statistic of at least ``min_evidence`` is an input; ``l1`` chooses among them."""
 
     folds: int = 4
-    max_cues: int = 400
     min_evidence: float = 20.0
     l1: float = 0.5
     l2: float = 0.02
@@ -161,27 +161,52 @@ def train_chain(
 ) -> ToxicityChain:
     """Fit a chain to a ``labelled_sample`` whose ``labels`` follow the order of ``categories``.
 
-    Spark extracts and screens the cues. Only the counts of the chosen ones are collected, which the sample's
-    bound limits. A category without cues gets about its base rate, and 0.5 if there are no examples at all.
+    Spark extracts and screens the cues. The fits of a link then run side by side, each in a task that holds
+    the sample's counts of those cues. A category without cues gets about its base rate, and 0.5 if there are
+    no examples at all.
     """
-    examples = scratch_table(_examples(sample, settings))
+    examples, turns = scratch_table(_examples(sample, settings)), settings.folds + 1
     chosen = _screen_cues(examples, len(categories), settings)
-    table = _only_cues(examples, np.concatenate(list(chosen.values()))).toArrow().sort_by("doc_id")
-    cues = Runs(flat_values(table["cues"]), list_lengths(table["cues"]))
-    evidence = Evidence(cues, flat_values(table["counts"]), table["length"].to_numpy())
-    labels, folds = to_matrix(table["labels"], len(categories)), table["fold"].to_numpy()
+    narrow = _only_cues(examples, np.concatenate(list(chosen.values())))
+    # The last turn leaves out no fold, and gives the model that is kept.
+    copies = narrow.withColumn("left_out", F.explode(indices(turns)))
+    dealt = materialise(copies.repartitionById(turns, "left_out"))
 
-    out_of_fold, final = np.zeros(labels.shape), []
+    out_of_fold, cues, weights = np.zeros((examples.count(), len(categories))), [], []
     for link in range(len(categories)):
-        # The last turn leaves out no fold, and gives the model that is kept.
-        for left_out in range(settings.folds + 1):
-            inputs, unseen = evidence.inputs(chosen[link, left_out], out_of_fold[:, :link]), folds == left_out
-            weights = fit_logistic(
-                inputs, labels[:, link], ~unseen * 1.0, len(chosen[link, left_out]), settings.l1, settings.l2
-            )
-            out_of_fold[unseen, link] = sigmoid(inputs.times(weights))[unseen]
-        final.append(weights)
-    return ToxicityChain(categories, [chosen[link, settings.folds] for link in range(len(final))], final)
+        needed = dealt if link < len(categories) - 1 else dealt.filter(F.col("left_out") == settings.folds)
+        offered = [chosen[link, left_out] for left_out in range(turns)]
+        final = np.zeros(len(offered[-1]) + link + 2)
+        for fit in _fit_link(needed, offered, out_of_fold[:, :link], settings).collect():
+            out_of_fold[fit.unseen, link] = fit.chances
+            if fit.left_out == settings.folds:
+                final = np.array(fit.weights)
+        unused = np.flatnonzero(final[: len(offered[-1])] == 0)
+        cues.append(np.delete(offered[-1], unused))
+        weights.append(np.delete(final, unused))
+    return ToxicityChain(categories, cues, weights)
+
+
+def _fit_link(
+    dealt: DataFrame, cues: Sequence[np.ndarray], earlier: np.ndarray, settings: ChainSettings
+) -> DataFrame:
+    """Per partition, the ``weights`` without its fold, and their ``chances`` for that fold's examples."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(batches)):
+            return
+        table = pa.Table.from_batches(parts).sort_by("doc_id")
+        left_out = table["left_out"][0].as_py()
+        found = Runs(flat_values(table["cues"]), list_lengths(table["cues"]))
+        evidence = Evidence(found, flat_values(table["counts"]), table["length"].to_numpy())
+        inputs, unseen = evidence.inputs(cues[left_out], earlier), table["fold"].to_numpy() == left_out
+        labels = pc.list_element(table["labels"], earlier.shape[1]).to_numpy()
+        weights = fit_logistic(inputs, labels, ~unseen * 1.0, len(cues[left_out]), settings.l1, settings.l2)
+        columns = [[left_out], [weights], [np.flatnonzero(unseen)], [sigmoid(inputs.times(weights))[unseen]]]
+        yield pa.record_batch(columns, ["left_out", "weights", "unseen", "chances"])
+
+    schema = "left_out long, weights array<double>, unseen array<long>, chances array<double>"
+    return dealt.mapInArrow(fit, schema)
 
 
 def _examples(sample: DataFrame, settings: ChainSettings) -> DataFrame:
@@ -215,7 +240,7 @@ def _examples(sample: DataFrame, settings: ChainSettings) -> DataFrame:
 def _screen_cues(
     examples: DataFrame, links: int, settings: ChainSettings
 ) -> dict[tuple[int, int], np.ndarray]:
-    """The sorted cues of each (link, fold left out): those most over-represented among its positives."""
+    """The sorted cues of each (link, fold left out): those clearly over-represented among its positives."""
     models = [(link, left_out) for link in range(links) for left_out in range(settings.folds + 1)]
     tallies = []
     for number, (link, left_out) in enumerate(models):
@@ -240,8 +265,7 @@ def _screen_cues(
         .withColumn("evidence", 2 * (apart - _log_likelihood(all_positives, all_rows)))
         .filter(F.col("evidence") >= settings.min_evidence)
     )
-    best = top_per_key(scored, ["model"], [F.desc("evidence"), "cue"], settings.max_cues, "rank")
-    numbers, cues = (column.to_numpy() for column in best.select("model", "cue").toArrow().columns)
+    numbers, cues = (column.to_numpy() for column in scored.select("model", "cue").toArrow().columns)
     return {model: np.sort(cues[numbers == number]) for number, model in enumerate(models)}
 
 
