@@ -1,11 +1,14 @@
 """Secret spans against Python's regular expressions. Every credential here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import string
+import uuid
+from collections import Counter
+from itertools import pairwise
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from modelyard.llm.jobs import secret_spans
 from modelyard.llm.secret_scan import ALPHABET, SecretScanner, samples_from_corpus
 from modelyard.llm.tables import read_corpus
 from tests.helpers import physical_plan, records
-from tests.llm.corpora import ODD_ROWS, bag, documents, supplied_rows
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, supplied_rows
 
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 HEX = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
@@ -74,9 +77,54 @@ def test_overlapping_spans_get_one_mask(spark, scanner):
     assert bag(masked) == bag(ODD_ROWS + [(20, "é token=* 😀 *"), (21, "* é")])
 
 
-def test_without_samples_only_patterns_count(spark):
-    untrained = SecretScanner.train(samples_from_corpus(documents(spark, [(1, None), (None, "")])))
-    assert not np.any(untrained.log_ratios) and untrained.scan(documents(spark, [])).count() == 0
+@pytest.mark.parametrize("texts", [["Это обычный текст.", "这是普通的文字。"], [None, ""]])
+def test_keys_are_found_and_uuids_spared_in_a_corpus_without_ascii_words(spark, scanner, texts):
+    draw = random.Random(1)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(100)]
+    uuids = [str(uuid.UUID(int=draw.getrandbits(128), version=4)) for _ in range(50)]
+    docs = documents(spark, list(enumerate([*keys, *uuids, *(f"order/{each.upper()}" for each in uuids)])))
+    foreign = SecretScanner.train(samples_from_corpus(documents(spark, list(enumerate(texts)))))
+    for trained in (foreign, scanner):
+        flagged = {doc_id for doc_id, spans in trained.scan(docs).collect() if spans}
+        assert len(flagged) >= 95 and max(flagged) < len(keys)
+    assert foreign.scan(documents(spark, [])).count() == 0
+
+
+def test_samples_of_one_kind_are_refused(spark):
+    with pytest.raises(ValueError, match="both"):
+        SecretScanner.train(spark.createDataFrame([("word", False), (None, True)], ["value", "is_random"]))
+
+
+def plain_markov_model(samples):
+    """The chance of a character after another: half by the characters, half by their classes."""
+    classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+    kind = {character: members for members in classes for character in members}
+    pairs = [pair for sample in samples for pair in pairwise(sample)]
+    counts = Counter(pairs) + Counter((kind[a], kind[b]) for a, b in pairs)
+    totals = Counter(a for a, _ in pairs) + Counter(kind[a] for a, _ in pairs)
+
+    def chance(a, b):
+        by_class = (counts[kind[a], kind[b]] + 1) / (totals[kind[a]] + 4) / len(kind[b])
+        return ((counts[a, b] + by_class) / (totals[a] + 1) + by_class) / 2
+
+    return chance
+
+
+def test_random_spans_match_two_plain_markov_models(spark):
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(ALPHABET, k=20)) for _ in range(200)]
+    names = [prose(seed, 6).strip(".").replace(" ", "_") for seed in range(200)]
+    samples = [(key, True) for key in keys[:100]] + [(name, False) for name in names[:100]]
+    scanner = SecretScanner.train(spark.createDataFrame(samples, ["value", "is_random"]))
+    as_key, as_name = plain_markov_model(keys[:100]), plain_markov_model(names[:100])
+    text = " é ".join(names[n][: n % 13] + keys[n][: n % 21] for n in range(100, 200))
+    expected = [
+        ("random", *token.span())
+        for token in re.finditer("[A-Za-z0-9+/_-]{16,}", text)
+        if sum(math.log(as_key(*pair) / as_name(*pair)) - 0.6 for pair in pairwise(token[0])) > 0
+    ]
+    assert 10 < len(expected) < 60
+    assert list(map(tuple, scanner.scan(documents(spark, [(1, text)])).first().spans)) == expected
 
 
 def test_the_job_lists_every_base_span_and_leaves_clean_documents_alone(spark, sample_dir):
