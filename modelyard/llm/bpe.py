@@ -10,13 +10,14 @@ Documents are encoded where they are read, without a shuffle.
 
 import base64
 import heapq
+import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,37 @@ MEMO_BYTES = 64 << 20
 MEMO_ENTRY_BYTES = 150
 
 
+@cache
+def pinned_split_pattern() -> str:
+    """The split pattern with its classes spelled out as the tiktoken library sees them.
+
+    Each regular expression engine has its own version of Unicode, and they disagree on recently assigned
+    characters. A class's members are what survives an encoding that matches nothing else. Executors get the
+    finished pattern and do not need the library.
+    """
+    import tiktoken
+
+    every_character = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    plain_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def ranges_of(name: str) -> str:
+        sieve = tiktoken.Encoding(name, pat_str=f"{name}+", mergeable_ranks=plain_bytes, special_tokens={})
+        members = sieve.decode(sieve.encode_ordinary(every_character))
+        codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    classes = {name: ranges_of(name) for name in (r"\s", r"\p{L}", r"\p{N}")}
+    pattern = chunks.SPLIT_PATTERN.replace("".join(classes), "".join(classes.values()))
+    for name, ranges in [*classes.items(), (r"\S", "^" + classes[r"\s"])]:
+        pattern = pattern.replace(name, f"[{ranges}]")
+    return pattern
+
+
 class BytePairMonoid:
     """The encodings of byte strings under a table of ranks, with ``join`` as product and () as unit."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every byte")
         self._ranks = ranks
@@ -45,16 +73,16 @@ class BytePairMonoid:
             self._tokens[rank] = token
         self._table = pa.array(self._tokens, pa.large_binary())
         self._sizes = np.array([len(token or b"") for token in self._tokens])
-        self._split = regex.compile(chunks.SPLIT_PATTERN).findall
+        self._split = re.compile(split_pattern).findall
         self._memo: dict[bytes, Ids] = {}
         self._held = 0
         self.encode_texts = chunks.ChunkEncoder(lambda some: map(self._encode_chunk, some)).encode
 
     @classmethod
-    def parse(cls, rank_file: bytes) -> "BytePairMonoid":
+    def parse(cls, rank_file: bytes, split_pattern: str) -> "BytePairMonoid":
         """From lines of a token in base64 and its rank."""
         lines = (line.split() for line in rank_file.splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
 
     def encode(self, content: bytes) -> Ids:
         """The tokens of some bytes, as the product of those of their halves."""
@@ -142,7 +170,8 @@ class BytePairCodec:
     @classmethod
     def from_ranks(cls, spark: SparkSession, path: str) -> "BytePairCodec":
         """For a rank file, which ``read_vocabulary`` finds."""
-        return cls(chunks.once_per_worker(spark, chunks.read_vocabulary(spark, path), BytePairMonoid.parse))
+        build = partial(BytePairMonoid.parse, split_pattern=pinned_split_pattern())
+        return cls(chunks.once_per_worker(spark, chunks.read_vocabulary(spark, path), build))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the array ``ids``."""

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm.bpe import BytePairCodec, BytePairMonoid
+from modelyard.llm.bpe import BytePairCodec, BytePairMonoid, pinned_split_pattern
 from modelyard.llm.chunks import SPLIT_PATTERN
 from modelyard.llm.jobs import MULTILINGUAL_RANKS, token_round_trip
 from tests.llm.corpora import ODD_ROWS, bag, documents, supplied_rows
@@ -21,7 +22,7 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, supplied_rows
 LINES = Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS).read_bytes().splitlines()
 RANKS = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, LINES)}
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-MONOID = BytePairMonoid(RANKS)
+MONOID = BytePairMonoid(RANKS, pinned_split_pattern())
 
 
 @settings(deadline=None, max_examples=300)
@@ -32,12 +33,27 @@ def test_texts_encode_as_the_library_does(texts):
     assert MONOID.decode_texts(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_does():
+    # With these ranks a marker merges with the byte after it just where the pattern keeps the two together.
+    merges = [bytes([marker, byte]) for marker in b"a1!" for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + merges)}
+    library = tiktoken.Encoding("probe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codes = [*range(0x80, 0xD800), *range(0xE000, 0x110000)]
+    pattern = re.compile(pinned_split_pattern())
+    for marker in "a1!":
+        ids = library.encode_ordinary("".join(f"{marker}{chr(code)}\n" for code in codes))
+        together = [token >= 256 for token in ids if token >= 256 or token == ord(marker)]
+        assert together == [pattern.match(marker + chr(code)).end() == 2 for code in codes]
+    recent = "a\u0558's"
+    assert MONOID.encode_texts(pa.array([recent])).values.tolist() == LIBRARY.encode_ordinary(recent)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_joining_equals_encoding_the_whole_under_any_ranks(seed):
     draw = random.Random(seed)
     merged = {bytes(draw.choices(b"ab", k=draw.randint(2, 6))): None for _ in range(40)}
     tokens = [bytes([byte]) for byte in range(256)] + list(merged)
-    monoid = BytePairMonoid({token: rank for rank, token in enumerate(tokens)})
+    monoid = BytePairMonoid({token: rank for rank, token in enumerate(tokens)}, ".+")
     for _ in range(50):
         parts = [bytes(draw.choices(b"ab", k=draw.randint(0, 40))) for _ in range(3)]
         a, b, c = map(monoid.encode, parts)
