@@ -14,7 +14,9 @@ from modelyard.llm.tables import texts_of
 
 SYMBOL = r"[#*$%&|<>]"
 SYMBOL_RUN = r"[!?#*$%&|<>~^=+@]{2,}"
-SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*(\s|$)|[。！？]"""
+# The marks that end a sentence only before white space, then those that always do: of Chinese and Japanese,
+# Urdu, Armenian, Ethiopic, Burmese, Khmer, Tibetan, Mongolian, Canadian syllabics and Devanagari verse.
+SENTENCE_END = r"""[.!?…।؟]["'”’»)\]]*(\s|$)|[。！？．｡۔։።፧။។།᠃᙮॥]"""
 MENU_SEPARATOR = r"\s[|>»›·•]\s"
 FAULTS = ("navigation", "boilerplate", "punctuation")
 

@@ -7,7 +7,7 @@ from modelyard.llm.jobs import quality_verdicts
 from modelyard.llm.quality_rules import QualityRules, apply_quality_rules
 from modelyard.llm.sql import TEXT_STATISTICS_SQL
 from tests.helpers import assert_matches_sql, physical_plan, records
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, supplied_rows
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -50,6 +50,35 @@ def test_failing_lines_go_and_heavy_losses_reject(spark):
     assert not rejected["kept"] and not rejected["base_failed"]
 
 
+def passes_by_hand(line, rules=QualityRules()):
+    if not line.strip(" \t\x0b\x0c\r"):
+        return True
+    items = len(re.split(r"(?a)\s[|>»›·•]\s", line))
+    is_menu = items >= 3 and len(line) <= 30 * items
+    is_link = re.sub(r"^\W+|\W+$", "", line.lower()) in rules.navigation_phrases
+    is_notice = len(line) <= 200 and any(phrase in line.lower() for phrase in rules.boilerplate_phrases)
+    tail = re.split(r"(?a)\s", line.rstrip(" ")[-60:])
+    finished = any(word.rstrip("\"'”’»)]").endswith(tuple(".!?…")) for word in tail)
+    in_runs = sum(map(len, re.findall(r"[!?#*$%&|<>~^=+@]{2,}", line)))
+    return finished and 10 * in_runs <= len(line) and not (is_menu or is_link or is_notice)
+
+
+def test_clean_texts_and_verdicts_match_a_plain_version(spark, sample_dir):
+    rows, expected = supplied_rows(sample_dir) + ODD_ROWS, []
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        lost = sum(len(line) for line in lines if not passes_by_hand(line))
+        kept = 2 * lost <= len(text or "") and not counted_by_hand(doc_id, text)[-1]
+        expected.append((doc_id, kept, "\n".join(filter(passes_by_hand, lines))))
+    judged = apply_quality_rules(documents(spark, rows))
+    assert bag(judged.select("doc_id", "kept", "clean_text")) == bag(expected)
+
+
+def test_sentences_of_other_scripts_count_as_finished(spark):
+    rows = [(number, prose(number, 30).replace(".", mark)) for number, mark in enumerate("۔։።။។།।。")]
+    assert apply_quality_rules(documents(spark, rows)).filter("kept").count() == len(rows)
+
+
 def test_a_loss_exactly_at_the_limit_passes(spark):
     rows = [(1, "abc.\nvwxyz"), (2, "abc.\nuvwxyz")]
     judged = apply_quality_rules(documents(spark, rows), QualityRules(min_words=1))
