@@ -78,7 +78,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to stored pieces whose ``length`` is from 1 to ``capacity``.
 
     A sequence is filled from offset 0 without gaps. Pieces of equal length take their places in the order of
-    ``doc_id`` and ``piece``.
+    ``doc_id`` and ``piece``. Other columns are kept under any name but those two new ones.
     """
     demand = np.zeros(capacity + 1, np.int64)
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -92,9 +92,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     rank, length = F.col("position"), F.col("length")
     fits = (length == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     turn = rank - F.col("first_rank")
-    ranked = with_position(pieces, ["doc_id", "piece", "ids_crc32"], by=["length"])
+    order, unplaced = ["doc_id", "piece", "ids_crc32"], pieces.drop("sequence_id", "offset")
+    ranked = with_position(unplaced.select("length", *order, F.struct("*").alias("row")), order, ["length"])
     return ranked.join(F.broadcast(slots) if len(table) <= BROADCAST_ROWS else slots, fits).select(
-        *pieces.columns,
+        "row.*",
         (F.col("first_sequence") + whole_quotient(turn, F.col("copies"))).alias("sequence_id"),
         (F.col("first_offset") + turn % F.col("copies") * length).alias("offset"),
     )

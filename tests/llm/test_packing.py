@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from modelyard.llm.jobs import PACKING_TOKENIZER, packed_sequences
-from modelyard.llm.packing import assemble_sequences, pack_documents
+from modelyard.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from modelyard.llm.packing_plan import knapsack, plan_sequences
 from tests.helpers import records
 from tests.llm.corpora import ODD_ROWS, bag, documents, supplied_rows
@@ -52,6 +52,27 @@ def test_a_plan_holds_exactly_the_demand(counts):
     assert held == Counter(dict(enumerate(counts, 1)))
 
 
+def fewest_sequences(lengths, capacity, fills=()):
+    """The optimum, by trying every sequence for every piece."""
+    if not lengths:
+        return len(fills)
+    choices = {
+        tuple(sorted([*fills[:at], fill + lengths[0], *fills[at + 1 :]]))
+        for at, fill in enumerate([*fills, 0])
+        if fill + lengths[0] <= capacity
+    }
+    return min(fewest_sequences(lengths[1:], capacity, choice) for choice in choices)
+
+
+def test_small_plans_are_at_or_next_to_the_exhaustive_optimum():
+    random, excess = np.random.default_rng(0), []
+    for _ in range(40):
+        lengths = sorted(random.integers(3, 20, 10).tolist(), reverse=True)
+        planned = sum(count for _, count in plan_sequences(np.bincount(lengths, minlength=31)))
+        excess.append(planned - fewest_sequences(lengths, 30))
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 def test_the_plan_is_near_the_optimum_where_best_fit_decreasing_is_not():
     # The classic hard case: 9,000 sequences suffice, and best fit by falling length takes 11,000.
     demand = np.zeros(101, np.int64)
@@ -68,6 +89,14 @@ def test_odd_rows_are_packed_and_assembled(spark):
         assert sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]] == piece["ids"]
 
 
+def test_pieces_keep_columns_named_like_the_packing_s_own(spark):
+    pieces = spark.range(3).selectExpr(
+        "id AS doc_id", "0 AS piece", "0 AS ids_crc32", "2 AS length", "id + 7 AS position", "'x' AS copies"
+    )
+    packed = pack_pieces(pieces, capacity=4).select("position", "copies", "offset")
+    assert [row[:2] for row in bag(packed)] == [(7, "x"), (8, "x"), (9, "x")]
+
+
 def test_a_tokenizer_that_rewrites_texts_is_refused(spark):
     with pytest.raises(ValueError):
         pack_documents(documents(spark, []), "word_bpe_49k.json")
