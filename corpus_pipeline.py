@@ -3,7 +3,8 @@
 Every stage is a function of a session, the documents that the stage before has kept, and the folder of the
 tables. All but the last return the columns that they were given. Null and empty texts are not toxic, are
 copies of each other and hold no secret, so one of them reaches the packing. Repeated rows stay once. An
-empty table gives an empty result.
+empty table gives an empty result. Texts of any length count in full in every stage, and further columns are
+passed on untouched whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from modelyard.llm.near_dedup import drop_near_duplicates
 from modelyard.llm.packing import pack_documents
 from modelyard.llm.secret_scan import SecretScanner, samples_from_corpus
 from modelyard.llm.tables import read_corpus
-from modelyard.sources.folders import new_output_folder, store_table
+from modelyard.sources.folders import new_output_folder, scratch_scope, store_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in a folder. Each stage's result is stored and read by the next."""
+    """Apply the stages to the documents in a folder. Each stage's result is stored and read by the next.
+
+    A stage's scratch tables are removed as soon as its result is stored.
+    """
     docs, output = read_corpus(spark, sf_dir), new_output_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        with scratch_scope(spark):
+            docs = store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
