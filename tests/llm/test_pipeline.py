@@ -35,12 +35,14 @@ def test_each_stage_acts_on_its_own_cases(request, session, sample_dir, output):
     assert_packed(corpus_pipeline.pack(spark, docs, sample_dir), outcomes[-1], 1024)
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
+def test_an_empty_corpus_passes_every_stage_and_leaves_only_their_outputs(spark, tmp_path, scratch_files):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     session = spark.newSession()
     session.conf.set(OUTPUT_SETTING, str(tmp_path))
+    before = scratch_files()
     assert corpus_pipeline.run(session, str(tmp_path)).count() == 0
+    assert not scratch_files() - before
     assert {path.name for path in tmp_path.glob("corpus-*/*")} == dict(corpus_pipeline.STAGES).keys()
 
 
