@@ -6,7 +6,8 @@ a whole rotation of the word that lacks the character. So in sorted order, words
 in one range of equal prefixes. See Garfield, "The Permuterm Subject Index" (1976).
 
 A range holds at most one word per character of the alphabet and one shorter word, however large the corpus
-is and however many words have a common stem. No range can therefore be hot.
+is and however many words have a common stem. No range can therefore be hot. Ranges are dealt to partitions by
+hash, and each partition sorts and scans its own.
 """
 
 from collections.abc import Iterator
@@ -31,12 +32,10 @@ def near_words(words: DataFrame) -> DataFrame:
     range in which it has company, and each of its neighbours is listed in exactly one of them. No word may
     hold the terminator.
     """
-    in_order = Window.partitionBy("prefix").orderBy("word_no")
-    whole_range = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_range = Window.partitionBy("prefix")
     ranges = (
         _spelled_rotations(words)
         .unionByName(_fingerprinted_rotations(words))
-        .repartitionByRange("prefix")
         .withColumn("size", F.count("*").over(whole_range))
         .filter(F.col("size") > 1)
         .withColumn("range", F.collect_list(F.struct("word_no", "echo")).over(whole_range))

@@ -57,7 +57,7 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
     ignored, and an empty table gives an empty result.
     """
     words = _numbered_words(occurrences, rules)
-    tallies = near_words(words).groupBy("word_no").agg(
+    tallies = near_words(use_all_cores(words)).groupBy("word_no").agg(
         F.sum(F.size("near")).alias("n_near"), F.min(F.array_min("near")).alias("form_no")
     )
     leaders = tallies.join(words.toDF("form_no", "form", "form_n"), "form_no")
@@ -82,7 +82,8 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
 def _numbered_words(occurrences: DataFrame, rules: SpellingRules) -> DataFrame:
     """``word_no``, ``word`` and ``n``, numbered by falling count and then in code point order."""
     word = F.col("word")
-    usable = occurrences.filter((F.length(word) >= rules.min_length) & ~word.contains(TERMINATOR))
-    counts = usable.groupBy(word).agg(F.count("*").alias("n")).filter(F.col("n") >= rules.min_count)
-    ranked = with_position(counts, [F.desc("n"), word])
-    return use_all_cores(scratch_table(ranked.select(F.col("position").alias("word_no"), word, "n")))
+    usable = (F.length(word) >= rules.min_length) & ~word.contains(TERMINATOR)
+    # Tied to the count, the test is made once per word. Otherwise Spark would push it to each occurrence.
+    counts = occurrences.groupBy(word).agg(F.when(usable, F.count("*")).alias("n"))
+    ranked = with_position(counts.filter(F.col("n") >= rules.min_count), [F.desc("n"), word])
+    return scratch_table(ranked.select(F.col("position").alias("word_no"), word, "n"))
