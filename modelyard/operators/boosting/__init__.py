@@ -1,8 +1,8 @@
 """Gradient-boosted trees for a yes-or-no label, by one of two methods that the caller chooses.
 
 * ``distributed`` learns from every example. Spark bins and counts them, and MLlib's ``GBTClassifier`` grows
-  each level of each tree in a job over all partitions. That is 4,000 jobs for 200 trees of depth 20, which
-  suits a final fit on a large table.
+  each level of each tree in a job over all partitions. That is 1,200 jobs for 200 trees of depth 6 and 4,000
+  at depth 20, which suits a final fit on a large table.
 * ``sampled`` learns from a stratified sample of at most ``max_examples``. Each setting is boosted on its
   counts in a task of its own, which suits a search over hundreds of settings and quick refreshes.
 
