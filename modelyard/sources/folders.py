@@ -18,8 +18,23 @@ OUTPUT_SETTING = "spark.modelyard.output.dir"
 SETTINGS_FILE = "settings.json"
 ENTRIES_PER_FETCH = 10_000
 
-# The scratch folders that have been made inside the innermost ``scratch_scope``.
-_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+
+class _ScratchRegister:
+    """Notes the scratch folders that are made inside the innermost ``scratch_scope``, if there is one."""
+
+    def __init__(self) -> None:
+        self.current: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+    def note(self, path: str) -> None:
+        if (made := self.current.get()) is not None:
+            made.append(path)
+
+    def __reduce__(self) -> tuple:
+        # Classes that travel to tasks refer to this module, and a context variable cannot be pickled.
+        return type(self), ()
+
+
+_scratch = _ScratchRegister()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -39,8 +54,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and cut their lineage."""
     checkpoint_folder(rows.sparkSession)
     stored = rows.checkpoint()
-    if (made := _scoped_scratch.get()) is not None:
-        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    _scratch.note(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
     return stored
 
 
@@ -197,8 +211,7 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for what only this run needs."""
     path = f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if (made := _scoped_scratch.get()) is not None:
-        made.append(path)
+    _scratch.note(path)
     return path
 
 
@@ -206,11 +219,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the checkpoints and scratch paths that were made inside. Store any result first."""
     made: list[str] = []
-    outer = _scoped_scratch.set(made)
+    outer = _scratch.current.set(made)
     try:
         yield
     finally:
-        _scoped_scratch.reset(outer)
+        _scratch.current.reset(outer)
         for path in made:
             _discard(spark, path)
 

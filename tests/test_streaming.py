@@ -97,7 +97,7 @@ def test_upserts_add_up_to_the_merged_scores(spark, odd_dir, output, run_with_a_
     run_with_a_crash(
         "register_scores", scores, lambda arrivals: scores.upsert_sign_ups(arrivals, table, output)
     )
-    assert len(list(Path(table.folder).glob("*-snapshot"))) == 2
+    assert len(list(Path(table.folder).glob("*-snapshot"))) == 3
     assert_matches_sql(table.read(), MERGED_SCORES_SQL, odd_dir)
 
 
