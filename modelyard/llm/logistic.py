@@ -1,5 +1,6 @@
 """The logistic function, and a logistic regression for examples that Spark has boiled down to a matrix."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +8,7 @@ import numpy as np
 MAX_NEWTON_STEPS = 100
 ROWS_PER_BLOCK = 512
 INPUTS_PER_TURN = 128
+CELLS_PER_STEP = 500_000
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -22,13 +24,29 @@ class SparseMatrix(NamedTuple):
     values: np.ndarray
     shape: tuple[int, int]
 
+    @classmethod
+    def stacked(cls, parts: Iterable["SparseMatrix"], width: int) -> "SparseMatrix":
+        """Some matrices one below the other, in half the usual bytes per cell."""
+        rows, columns, values, height = bytearray(), bytearray(), bytearray(), 0
+        for part in parts:
+            rows += (part.rows + height).astype(np.int32).tobytes()
+            columns += part.columns.astype(np.int32).tobytes()
+            values += part.values.astype(np.float32).tobytes()
+            height += part.shape[0]
+        places = (np.frombuffer(each, np.int32) for each in (rows, columns))
+        return cls(*places, np.frombuffer(values, np.float32), (height, width))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The dot product of each row with the weights."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
     def weighted_sum(self, by_row: np.ndarray) -> np.ndarray:
         """The sum of the rows, each times its own number."""
-        return np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1])
+        total = np.zeros(self.shape[1])
+        for start in range(0, len(self.rows), CELLS_PER_STEP):
+            some = slice(start, start + CELLS_PER_STEP)
+            total += np.bincount(self.columns[some], self.values[some] * by_row[self.rows[some]], len(total))
+        return total
 
     def only(self, wanted: np.ndarray) -> "SparseMatrix":
         """The columns that a mask selects."""

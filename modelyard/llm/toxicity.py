@@ -11,6 +11,7 @@ and word beginnings that Spark finds most tied to a category among the labelled
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import indices
 from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths
 from modelyard.functions.draws import random_below
 from modelyard.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, fingerprints, shingles, small_batches, small_slices, tokens_of
 from modelyard.operators.ordering import top_per_key
-from modelyard.sources.folders import materialise, read_settings, scratch_table, write_settings
+from modelyard.session import map_concurrently
+from modelyard.sources.folders import read_settings, scratch_table, write_settings
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
@@ -165,48 +166,60 @@ def train_chain(
     the sample's counts of those cues. A category without cues gets about its base rate, and 0.5 if there are
     no examples at all.
     """
-    examples, turns = scratch_table(_examples(sample, settings)), settings.folds + 1
+    examples = scratch_table(_examples(sample, settings))
     chosen = _screen_cues(examples, len(categories), settings)
-    narrow = _only_cues(examples, np.concatenate(list(chosen.values())))
-    # The last turn leaves out no fold, and gives the model that is kept.
-    copies = narrow.withColumn("left_out", F.explode(indices(turns)))
-    dealt = materialise(copies.repartitionById(turns, "left_out"))
+    narrow = scratch_table(_only_cues(examples, np.concatenate(list(chosen.values()))))
+    ids = np.sort(narrow.select("doc_id").toArrow()["doc_id"].to_numpy())
 
-    out_of_fold, cues, weights = np.zeros((examples.count(), len(categories))), [], []
+    out_of_fold, cues, weights = np.zeros((len(ids), len(categories))), [], []
     for link in range(len(categories)):
-        needed = dealt if link < len(categories) - 1 else dealt.filter(F.col("left_out") == settings.folds)
-        offered = [chosen[link, left_out] for left_out in range(turns)]
-        final = np.zeros(len(offered[-1]) + link + 2)
-        for fit in _fit_link(needed, offered, out_of_fold[:, :link], settings).collect():
-            out_of_fold[fit.unseen, link] = fit.chances
-            if fit.left_out == settings.folds:
-                final = np.array(fit.weights)
-        unused = np.flatnonzero(final[: len(offered[-1])] == 0)
-        cues.append(np.delete(offered[-1], unused))
+        # The last turn leaves out no fold and gives the model that is kept. The last link needs no other.
+        turns = range(settings.folds + 1) if link < len(categories) - 1 else [settings.folds]
+        earlier, offered = out_of_fold[:, :link], chosen[link, settings.folds]
+        fits = [_fit(narrow, turn, chosen[link, turn], ids, earlier, settings) for turn in turns]
+        final = np.zeros(len(offered) + link + 2)
+        for fit in chain.from_iterable(map_concurrently(sample.sparkSession, lambda f: f.collect(), fits)):
+            out_of_fold[fit.unseen, link], final = fit.chances, np.array(fit.weights)
+        unused = np.flatnonzero(final[: len(offered)] == 0)
+        cues.append(np.delete(offered, unused))
         weights.append(np.delete(final, unused))
     return ToxicityChain(categories, cues, weights)
 
 
-def _fit_link(
-    dealt: DataFrame, cues: Sequence[np.ndarray], earlier: np.ndarray, settings: ChainSettings
+def _fit(
+    examples: DataFrame,
+    left_out: int,
+    cues: np.ndarray,
+    ids: np.ndarray,
+    earlier: np.ndarray,
+    settings: ChainSettings,
 ) -> DataFrame:
-    """Per partition, the ``weights`` without its fold, and their ``chances`` for that fold's examples."""
+    """One row of the ``weights`` learnt without a fold, and of their ``chances`` for its examples.
+
+    ``earlier`` has a row for each of the sorted ``ids``, and ``unseen`` refers to those rows.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (parts := list(batches)):
+        facts = []
+
+        def inputs_of(batch: pa.RecordBatch) -> SparseMatrix:
+            seats = ids.searchsorted(batch["doc_id"])
+            facts.append(np.array([seats, batch["fold"], pc.list_element(batch["labels"], earlier.shape[1])]))
+            found = Runs(flat_values(batch["cues"]), list_lengths(batch["cues"]))
+            evidence = Evidence(found, flat_values(batch["counts"]), batch["length"].to_numpy())
+            return evidence.inputs(cues, earlier[seats])
+
+        inputs = SparseMatrix.stacked(map(inputs_of, batches), len(cues) + earlier.shape[1] + 2)
+        if not facts:
             return
-        table = pa.Table.from_batches(parts).sort_by("doc_id")
-        left_out = table["left_out"][0].as_py()
-        found = Runs(flat_values(table["cues"]), list_lengths(table["cues"]))
-        evidence = Evidence(found, flat_values(table["counts"]), table["length"].to_numpy())
-        inputs, unseen = evidence.inputs(cues[left_out], earlier), table["fold"].to_numpy() == left_out
-        labels = pc.list_element(table["labels"], earlier.shape[1]).to_numpy()
-        weights = fit_logistic(inputs, labels, ~unseen * 1.0, len(cues[left_out]), settings.l1, settings.l2)
-        columns = [[left_out], [weights], [np.flatnonzero(unseen)], [sigmoid(inputs.times(weights))[unseen]]]
-        yield pa.record_batch(columns, ["left_out", "weights", "unseen", "chances"])
-
-    schema = "left_out long, weights array<double>, unseen array<long>, chances array<double>"
-    return dealt.mapInArrow(fit, schema)
+        seats, folds, labels = np.hstack(facts)
+        unseen = folds == left_out
+        weights = fit_logistic(inputs, labels, ~unseen * 1.0, len(cues), settings.l1, settings.l2)
+        chances = sigmoid(inputs.only(weights != 0).times(weights[weights != 0]))
+        yield pa.record_batch({"weights": [weights], "unseen": [seats[unseen]], "chances": [chances[unseen]]})
+
+    schema = "weights array<double>, unseen array<long>, chances array<double>"
+    return examples.coalesce(1).mapInArrow(fit, schema)
 
 
 def _examples(sample: DataFrame, settings: ChainSettings) -> DataFrame:
