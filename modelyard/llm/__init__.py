@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: cleaning, deduplication, scoring and packing.
 
 The operators read only the columns ``doc_id`` and ``text`` of a table of documents, so other columns may
-have any name. A null text counts as empty. Nothing else in the library depends on this package.
+have any name. A null text counts as empty. Two more work on a table of embeddings: the search for neighbours
+and the mining of hard negatives. Nothing else in the library depends on this package.
 """
