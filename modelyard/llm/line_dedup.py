@@ -23,7 +23,8 @@ from modelyard.llm.expressions import WORD, let
 from modelyard.llm.tables import texts_of
 from modelyard.llm.words import Runs, scramble, small_batches, word_hashes
 from modelyard.operators.ordering import with_position
-from modelyard.operators.skew import broadcast_if_few, lookup_join, salted_join, use_all_cores
+from modelyard.operators.sieve import sieved_join
+from modelyard.operators.skew import lookup_join, salted_join, use_all_cores
 from modelyard.sources.folders import materialise, scratch_table
 
 # The base of the polynomial that hashes a variant, and the value of a gap in it: arbitrary odd numbers.
@@ -37,7 +38,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 1)
 
     ``n_lines`` is the number before, ``n_exact`` and ``n_near`` those removed. A null text becomes empty, and
     so does one that loses every line. Repeated rows each get the same result. Other columns are ignored,
-    and an empty table gives an empty result.
+    and an empty table gives an empty result. Texts that lose no line are sieved out before the shuffle.
     """
     repeats = repeated_lines(docs, max_edits, min_words).select("place.*", "edits")
     removals = repeats.groupBy("document").agg(
@@ -52,7 +53,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 1)
 
     lines = F.split("text", "\n")
     cleaned = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(lines, remaining))
-    return _identified(docs).join(removals, "document", "left").select(
+    return sieved_join(_identified(docs), scratch_table(removals), ["document"], "left", narrow=False).select(
         "document.doc_id",
         cleaned.alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
@@ -86,7 +87,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 1) -> D
     is_copy = F.coalesce(F.col("place") != F.col("earlier"), F.lit(False))
 
     suspects = with_position(_sharing_a_stretch(placed.filter(~is_copy)), ["place"]).drop("group_size")
-    suspects = scratch_table(lines.join(broadcast_if_few(materialise(suspects)), "place").distinct())
+    suspects = scratch_table(sieved_join(lines, materialise(suspects), ["place"]).distinct())
     exact = placed.filter(is_copy).select("place", "earlier", F.lit(0).alias("edits")).distinct()
     return exact.union(_near_repeats(suspects, max_edits))
 
@@ -170,7 +171,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """Join distinct lines on their variants, and verify each against the earliest line of each variant."""
-    variants = _variants(lines, max_edits)
+    variants = scratch_table(_variants(lines, max_edits))
     ends = variants.groupBy("variant").agg(F.min("position").alias("first"), F.max("position").alias("last"))
     shared = materialise(ends.filter(F.col("first") < F.col("last")).drop("last"))
     met = lookup_join(variants, shared, ["variant"], ["position"]).filter(F.col("first") < F.col("position"))
