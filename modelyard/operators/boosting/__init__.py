@@ -1,10 +1,12 @@
-"""Gradient-boosted trees for a yes-or-no label, by one of two methods that the caller chooses.
+"""Gradient-boosted trees for a yes-or-no label, by one of three methods that the caller chooses.
 
+* ``regional`` learns from every example. All trees share their first splits, and each region below those is
+  boosted in a task of its own. That is a handful of jobs at any depth, which suits the standard refresh.
 * ``distributed`` learns from every example. Spark bins and counts them, and MLlib's ``GBTClassifier`` grows
   each level of each tree in a job over all partitions. That is 1,200 jobs for 200 trees of depth 6 and 4,000
-  at depth 20, which suits a final fit on a large table.
+  at depth 20, which suits shallow trees, all of whose splits should be free.
 * ``sampled`` learns from a stratified sample of at most ``max_examples``. Each setting is boosted on its
-  counts in a task of its own, which suits a search over hundreds of settings and quick refreshes.
+  counts in a task of its own, which suits a search over hundreds of settings.
 
 Both give the same kind of model. Scoring, validation and the audit of its nodes cover every row.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.operators.audiences import THRESHOLD, select_audience
+from modelyard.operators.boosting.fit import REGIONAL
 from modelyard.plans.campaigns.audiences import EXPORT_COLUMNS, export_list, model_scorer
 from modelyard.plans.campaigns.examples import (
     EVERY_PRODUCT,
@@ -72,7 +73,7 @@ def audience_from_files(
     """
     data = exports.read(spark, Catalogue(products, display_names), training_campaigns)
     store = model_store(spark, output)
-    train_open_model(data, EVERY_PRODUCT, store, output)
+    train_open_model(data, EVERY_PRODUCT, store, output, method=REGIONAL)
     examples = count_examples(data.training_sends, data.profiles).agg(F.sum("copies")).first()[0]
 
     recent = data.profiles.filter(F.col("opted_in") & (F.col("recency") < max_recency))

@@ -289,9 +289,10 @@ def test_exports_become_a_list_with_the_callers_products_and_names(spark, tmp_pa
     assert spark.read.parquet(f"{output}/lift_summary").first().sample_size == 200
 
 
-def test_the_audit_comes_from_a_saved_model_of_all_examples(spark, sample_dir, output):
+@pytest.mark.parametrize("method", ["regional", "distributed"])
+def test_the_audit_comes_from_a_saved_model_of_all_examples(spark, sample_dir, output, method):
     data, settings = CampaignData.read(spark, sample_dir), BoostingSettings(rounds=12, max_depth=5)
-    audited = records(open_model.audit_open_model(data, "news", output, settings))
+    audited = records(open_model.audit_open_model(data, "news", output, settings, method))
     nodes = {(node["tree_no"], node["node_no"]): node for node in audited}
     labels = [row.opened for row in build_examples(data.training_sends, data.profiles).collect()]
     roots = {(nodes[tree, 0]["train_examples"], nodes[tree, 0]["train_opens"]) for tree in range(12)}
