@@ -39,7 +39,8 @@ def fit_wide_factors(
     The best model needs no more factors than there are products, so any further ones are zero. The fit ends
     when a sweep changes the products' factors by less than the share ``tolerance``, and warns if
     ``max_sweeps`` come first. The summary has a row per pattern of gaps, so a table of more than
-    ``max_summarised`` products is unpivoted, and ``fit_factors`` minimises the same objective.
+    ``max_summarised`` products is unpivoted, and ``fit_factors`` minimises the same objective. The
+    two stop at slightly different points, which shows mostly in the cells that were not observed.
     """
     if rank < 1 or penalty <= 0 or max_sweeps < 1:
         raise ValueError("rank, penalty and max_sweeps must be positive")

@@ -141,6 +141,21 @@ def test_wide_fit_nears_the_minimum_and_logs_its_error(spark, matrix, penalty, c
     assert caplog.records[-1].args[-1] == approx(error, rel=0.05)
 
 
+def test_both_solvers_of_a_wide_table_predict_alike(spark, matrix):
+    columns = {f"p{index}": column for index, column in enumerate(matrix.T)}
+    wide = spark.createDataFrame(pa.table({"customer": np.arange(len(matrix)), **columns}))
+
+    def completed(max_summarised: int) -> np.ndarray:
+        model = fit_wide_factors(wide, "customer", list(columns), rank=10, max_summarised=max_summarised)
+        users, items = weights_of(model)
+        cells = [prediction(users[u], items[i], model.global_bias) for u in sorted(users) for i in columns]
+        return np.reshape(cells, matrix.shape)
+
+    gaps, seen = (completed(6) - completed(5)) / np.nanstd(matrix), ~np.isnan(matrix)
+    assert np.sqrt(np.mean(gaps[seen] ** 2)) < 0.01
+    assert np.sqrt(np.mean(gaps[~seen] ** 2)) < 0.1
+
+
 def test_recommendations_follow_from_the_saved_weights(spark, tiny_dir, output):
     cells = read_cells(spark, tiny_dir)
     model, rated = ratings.train_rating_model(cells, output), tuples(cells)
