@@ -2,7 +2,8 @@
 
 Vectors are rounded to integers, so scores and ties are the same on every machine. Rows are sharded in the
 order of their labels, and each shard gets a cover tree. An anchor looks for its positives only in the shards
-of its label. Each positive then sets a window of scores, which is searched in every tree. All is exact.
+of its label. Each positive then sets a window of scores, which is searched in every tree whose shard lies in
+a ball that reaches into the window. All is exact.
 """
 
 from dataclasses import dataclass
@@ -16,17 +17,22 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import squared_norm
 from modelyard.functions.batches import list_lengths
-from modelyard.llm.cover_tree import NO_SCORE, CoverTree, Nodes, grow_nodes
+from modelyard.llm.cover_tree import NO_SCORE, SLACK, CoverTree, Nodes, grow_nodes
+from modelyard.llm.expressions import let
 from modelyard.llm.shards import Shards, padded_matrix
 from modelyard.operators.ordering import top_per_key
-from modelyard.operators.skew import lookup_join
+from modelyard.operators.skew import broadcast_if_few, lookup_join
 from modelyard.sources.folders import materialise, scratch_path
 
 MAX_SCORE = 2**63 - 2**20
 WINDOWS_PER_DESCENT = 1024
+BROADCAST_VALUES = 8_000_000
 
-# A row is a leaf of its home node, and the centre of any number of nodes.
-TREE_SCHEMA = "home int, centre_of array<struct<node: int, parent: int, radius: double>>"
+# A row is a leaf of its home node, and the centre of any number of nodes. A shard's first row holds its ball.
+TREE_SCHEMA = (
+    "home int, centre_of array<struct<node: int, parent: int, radius: double>>, "
+    "ball struct<centre: array<double>, radius: double>"
+)
 MATCH_SCHEMA = "query_id long, positive_id long, positive_score long, vec_id long, score long"
 
 
@@ -78,7 +84,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     low, high = F.ceil(percent * mining.min_percent), F.floor(percent * mining.max_percent)
     windows = F.collect_list(_window(F.col("vec_id"), F.col("score"), low, high)).alias("windows")
     asking = materialise(anchors.join(positives.groupBy("query_id").agg(windows), "query_id"))
-    return search(trees.to_every_shard(asking), False, mining.negatives).select(
+    return search(_visits_within_reach(asking, trees), False, mining.negatives).select(
         F.col("query_id").alias("anchor_id"),
         "positive_id",
         "rank",
@@ -106,13 +112,38 @@ def _window(positive_id: Column, score: Column, low: Column, high: Column) -> Co
     return F.struct(*positive, in_range(low).alias("low"), in_range(high).alias("high"))
 
 
+def _visits_within_reach(anchors: DataFrame, trees: Shards) -> DataFrame:
+    """A visit by each anchor to each shard, but for those that provably score outside all its windows."""
+    balls = materialise(trees.rows.dropna(subset="ball").select("shard", "ball.*"))
+    width = balls.agg(F.max(F.size("centre"))).first()[0] or 1
+    visits = trees.to_every_shard(anchors).join(broadcast_if_few(balls, BROADCAST_VALUES // width), "shard")
+    products = F.zip_with("vector", "centre", lambda own, other: F.coalesce(own * other, F.lit(0.0)))
+    middle = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    span = F.struct(middle.alias("middle"), (F.sqrt(squared_norm("vector")) * F.col("radius")).alias("reach"))
+
+    def meets_a_window(scores: Column) -> Column:
+        lowest, highest = scores["middle"] - scores["reach"], scores["middle"] + scores["reach"]
+        return F.exists("windows", lambda window: (window["low"] <= highest) & (window["high"] >= lowest))
+
+    return visits.filter(let(span, meets_a_window)).drop("centre", "radius")
+
+
+def _ball_around(points: np.ndarray) -> dict:
+    """A ball around the mean that holds all points, with room for rounding."""
+    centre = points.mean(axis=0)
+    radius = np.linalg.norm(points - centre, axis=1).max()
+    return {"centre": centre, "radius": radius + SLACK * (radius + np.linalg.norm(centre))}
+
+
 def _tree_columns(shard: pa.Table) -> dict[str, pa.Array]:
-    nodes, homes = grow_nodes(padded_matrix(shard["vector"]))
+    points = padded_matrix(shard["vector"])
+    nodes, homes = grow_nodes(points)
     order = np.argsort(nodes.centre, kind="stable").astype(np.int32)
     fields = [order, nodes.parent[order].astype(np.int32), nodes.radius[order]]
     offsets = np.searchsorted(nodes.centre[order], np.arange(len(shard) + 1)).astype(np.int32)
     listed = pa.StructArray.from_arrays(fields, ["node", "parent", "radius"])
-    return {"home": pa.array(homes), "centre_of": pa.ListArray.from_arrays(offsets, listed)}
+    ball = pa.array([_ball_around(points), *[None] * (len(shard) - 1)])
+    return {"home": pa.array(homes), "centre_of": pa.ListArray.from_arrays(offsets, listed), "ball": ball}
 
 
 def _read_tree(shard: pa.Table) -> CoverTree:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.llm import jobs
 from modelyard.llm.cover_tree import NO_SCORE, CoverTree, grow_nodes
 from modelyard.llm.hard_negatives import Mining, mine_hard_negatives
+from modelyard.llm.shards import Shards
 from modelyard.llm.sql import HARD_NEGATIVES_SQL
 from tests.helpers import assert_matches_sql
 from tests.llm.corpora import bag
@@ -64,6 +65,21 @@ def test_shards_with_a_hot_label_and_a_hot_vector_equal_all_pairs(shuffling_spar
     assert mined(shuffling_spark, rows, rows_per_shard=200) == plain_mining(rows) != []
 
 
+def test_anchors_skip_most_shards_of_clustered_labels_and_lose_no_triple(spark, monkeypatch):
+    centres = clustered(40, 16, 10, 0.2)
+    vectors = np.repeat(centres, 20, axis=0) + np.random.default_rng(1).normal(0, 0.1, (800, 16))
+    rows = [(n, vector, n // 20) for n, vector in enumerate(vectors.tolist())]
+    search, visits = Shards.search, []
+
+    def counted_search(shards, visiting, *rest):
+        visits.append(visiting.count())
+        return search(shards, visiting, *rest)
+
+    monkeypatch.setattr(Shards, "search", counted_search)
+    assert mined(spark, rows, rows_per_shard=20) == plain_mining(rows) != []
+    assert visits[-1] < 0.25 * 80 * 40
+
+
 def test_odd_rows(spark):
     rows = [(0, [1.0, 0.0], 0), (1, [5.0], 0), (2, [4.0, 0.0, 9.0], 1), (3, [5.0, 1.0], 1), (4, [3.99], 1)]
     rows += [(5, [-1.0, 0.0], 0), (6, [-1.0], 1), (10, [], 1), (20, [0.0, 0.0], 0), (30, [1.0, 2.0], 5)]

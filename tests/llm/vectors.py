@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Names that the vector operators use for their own columns.
 CLASHING = ("vector", "shard", "block", "position", "group_size", "turn", "node", "score", "is_anchor")
+CLASHING += ("landmark", "ball", "centre", "radius")
 
 # Rows that take no part in any search.
 UNUSABLE_ROWS = [
