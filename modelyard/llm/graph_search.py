@@ -3,6 +3,9 @@
 Every row is indexed, and building takes time in proportion to the rows. Queries go in blocks to each shard,
 where a beam search finds candidates in single precision. These get their true cosine in double precision,
 and only each query's best leave the task. Rows of one direction share a node, so copies cost nothing.
+
+An index may also have *landmarks*, a random sample of its rows. Rows are then sharded in the order of their
+nearest landmark, and a query can keep to the shards around it, so that its cost does not grow with the index.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite
@@ -19,10 +22,13 @@ from modelyard.functions.batches import expand_ranges, from_matrix
 from modelyard.llm.pruned_graph import NOWHERE, beam_search, build_edges
 from modelyard.llm.shards import Shards, padded_matrix
 from modelyard.operators.ordering import top_per_key
-from modelyard.sources.folders import materialise
+from modelyard.operators.skew import lookup_join
+from modelyard.operators.splits import bounded_sample
+from modelyard.sources.folders import exists, materialise
 
 BEAM_WIDTH = 96
 QUERIES_PER_STEP = 128
+MAX_LANDMARK_VALUES = 16_000_000
 
 GRAPH_SCHEMA = "node int, edges array<int>"
 MATCH_SCHEMA = "query_id long, vec_id long, score double"
@@ -33,13 +39,17 @@ Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """A node keeps ``degree`` edges, pruned with ``alpha`` from what a beam of ``build_width`` proposes."""
+    """A node keeps ``degree`` edges, pruned with ``alpha`` from what a beam of ``build_width`` proposes.
+
+    For searches that probe only some shards, choose a few ``landmarks`` for each shard.
+    """
 
     degree: int = 32
     build_width: int = 64
     alpha: float = 1.2
     rows_per_shard: int = 8192
     seed: int = 0
+    landmarks: int = 0
 
     def __post_init__(self) -> None:
         if min(self.degree, self.build_width, self.alpha, self.rows_per_shard) < 1:
@@ -56,6 +66,7 @@ class GraphIndex:
     """
 
     shards: Shards
+    landmarks: np.ndarray | None = None
 
     @classmethod
     def build(
@@ -63,32 +74,57 @@ class GraphIndex:
     ) -> "GraphIndex":
         """Index every row and store the graphs in a new folder."""
         rows, index = _directed(embeddings), partial(_graph_columns, settings=settings)
-        return cls(Shards.build(rows, ["vec_id"], settings.rows_per_shard, index, GRAPH_SCHEMA, folder))
+        order, landmarks = ["vec_id"], None
+        if settings.landmarks > 0:
+            rows = materialise(_one_per_id(rows))
+            drawn = bounded_sample(rows, ["vec_id"], settings.landmarks, settings.seed)
+            drawn.write.parquet(f"{folder}/landmarks")
+            landmarks = _read_landmarks(rows.sparkSession, folder)
+        if landmarks is not None:
+            rows, order = rows.withColumn("landmark", _nearest_of(landmarks, 1)[0]), ["landmark", "vec_id"]
+        return cls(Shards.build(rows, order, settings.rows_per_shard, index, GRAPH_SCHEMA, folder), landmarks)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "GraphIndex":
         """An index that ``build`` has stored."""
-        return cls(Shards.load(spark, folder))
+        return cls(Shards.load(spark, folder), _read_landmarks(spark, folder))
 
-    def search(self, queries: DataFrame, count: int = 5, width: int = BEAM_WIDTH) -> DataFrame:
+    def search(
+        self, queries: DataFrame, count: int = 5, width: int = BEAM_WIDTH, probes: int | None = None
+    ) -> DataFrame:
         """Each query's ``count`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
         The row with the query's own id is passed over, and ties go to the smaller id. A wider beam misses
-        fewer neighbours and takes longer.
+        fewer neighbours and takes longer. A query visits every shard, or with ``probes`` only those that
+        hold the rows of that many of its nearest landmarks, which suits vectors that lie in clusters.
         """
-        return self._nearest(queries, count, width, lambda *problem: beam_search(*problem)[0])
+        return self._nearest(queries, count, width, lambda *problem: beam_search(*problem)[0], probes)
 
-    def recall(self, queries: DataFrame, count: int = 5, width: int = BEAM_WIDTH) -> float | None:
+    def recall(
+        self, queries: DataFrame, count: int = 5, width: int = BEAM_WIDTH, probes: int | None = None
+    ) -> float | None:
         """The share of the true neighbours, by brute force, that ``search`` finds; None if there are none."""
-        found = self.search(queries, count, width).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        found = self.search(queries, count, width, probes).select("query_id", "vec_id", F.lit(1).alias("hit"))
         truth = self._nearest(queries, count, width, _scan_all).join(found, ["query_id", "vec_id"], "left")
         return truth.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
 
-    def _nearest(self, queries: DataFrame, count: int, width: int, propose: Proposer) -> DataFrame:
-        distinct = top_per_key(_directed(queries).dropna(subset="vec_id"), ["vec_id"], ["vector"], 1, "turn")
-        asking = materialise(distinct.select(F.col("vec_id").alias("query_id"), "vector"))
+    def visits(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
+        """The beam searches that ``search`` would run: ``query_id``, ``vector`` and ``shard``."""
+        if probes is not None and probes < 1:
+            raise ValueError("a query probes at least one landmark")
+        asking = materialise(_one_per_id(_directed(queries)).withColumnRenamed("vec_id", "query_id"))
+        if probes is None or self.landmarks is None:
+            return self.shards.to_every_shard(asking)
+        homes = materialise(self.shards.rows.select("landmark", "shard").distinct())
+        probing = asking.select("query_id", F.explode(_nearest_of(self.landmarks, probes)).alias("landmark"))
+        routes = lookup_join(probing, homes, ["landmark"], ["query_id"]).select("query_id", "shard")
+        return asking.join(materialise(routes.distinct()), "query_id")
+
+    def _nearest(
+        self, queries: DataFrame, count: int, width: int, propose: Proposer, probes: int | None = None
+    ) -> DataFrame:
         answer = partial(_search_graph, count=count, width=max(width, count + 1), propose=propose)
-        found = self.shards.search(self.shards.to_every_shard(asking), answer, MATCH_SCHEMA)
+        found = self.shards.search(self.visits(queries, probes), answer, MATCH_SCHEMA)
         ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -98,6 +134,37 @@ def _directed(embeddings: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return top_per_key(rows.dropna(subset="vec_id"), ["vec_id"], ["vector"], 1, "turn").drop("turn")
+
+
+def _read_landmarks(spark: SparkSession, folder: str) -> np.ndarray | None:
+    """The distinct directions of an index's landmarks, in sorted order; None if it has none."""
+    if not exists(spark, f"{folder}/landmarks"):
+        return None
+    drawn = spark.read.parquet(f"{folder}/landmarks")
+    values = drawn.agg(F.count("*") * F.max(F.size("vector"))).first()[0] or 0
+    if values > MAX_LANDMARK_VALUES:
+        raise ValueError(f"the landmarks have over {MAX_LANDMARK_VALUES} components in all; choose fewer")
+    return np.unique(_Vectors(drawn.toArrow()["vector"]).units, axis=0) if values else None
+
+
+def _nearest_of(landmarks: np.ndarray, count: int) -> Column:
+    """The numbers of the ``count`` landmarks that are nearest to a row's ``vector``."""
+
+    @F.arrow_udf("array<long>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        units = _Vectors(vectors, landmarks.shape[1]).units[:, : landmarks.shape[1]]
+        steps = np.array_split(units, len(units) // QUERIES_PER_STEP + 1)
+        return from_matrix(np.vstack([_highest_cosines(landmarks, some, count) for some in steps]))
+
+    return nearest("vector")
+
+
+def _highest_cosines(points: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
+    return np.argpartition(-queries.astype(float) @ points.T, min(count, len(points)) - 1)[:, :count]
+
+
 class _Vectors:
     """Vectors in double precision with their ``norms``, and as ``units`` in single precision.
 
@@ -120,7 +187,7 @@ def _graph_columns(shard: pa.Table, settings: GraphSettings) -> dict[str, pa.Arr
 
 
 def _scan_all(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    return np.argpartition(-queries.astype(float) @ points.T, min(width, len(points)) - 1)[:, :width]
+    return _highest_cosines(points, queries, width)
 
 
 def _search_graph(block: pa.Table, shard: pa.Table, count: int, width: int, propose: Proposer) -> pa.Table:

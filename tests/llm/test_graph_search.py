@@ -77,19 +77,32 @@ def test_the_index_measures_its_own_recall(spark, output):
     assert 0.9 > index.recall(queries, width=8) == approx(recall_of(found, vectors, 20))
 
 
-def test_odd_rows(spark, output):
+def test_probing_visits_few_shards_and_keeps_the_recall(spark, output):
+    vectors = clustered(4000, 24, 40, 0.5)
+    vectors[::3] = vectors[0]
+    table = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    GraphIndex.build(table, output, GraphSettings(16, 32, rows_per_shard=100, landmarks=300))
+    index, queries = GraphIndex.load(spark, output), table.filter("vec_id % 20 = 0")
+    assert index.visits(queries, probes=6).count() < 0.3 * 200 * index.shards.count
+    assert recall_of(tuples(index.search(queries, probes=6), "query_id", "rank"), vectors, 20) > 0.95
+
+
+@pytest.mark.parametrize(("landmarks", "probes"), [(0, None), (3, 3)])
+def test_odd_rows(spark, output, landmarks, probes):
     rows = [(0, [1.0, 0.0], 0), (1, [2.0**700], None), (2, [3.0, 0.0, 4.0], 0), (3, [1.0], 0)]
     rows += [(4, [-(2.0**-700)], 0)]
     left_out = [*UNUSABLE_ROWS, (5, [], 0), (6, [0.0, -0.0], 0), rows[0], (2, [4.0], 0)]
     table = embeddings(spark, rows + left_out)
-    found = GraphIndex.build(table, output, GraphSettings(rows_per_shard=2)).search(table)
+    index = GraphIndex.build(table, output, GraphSettings(rows_per_shard=2, landmarks=landmarks))
+    found = index.search(table, probes=probes)
     padded = np.array([[1.0, 0, 0], [1, 0, 0], [3, 0, 4], [1, 0, 0], [-1, 0, 0]])
     assert_close(tuples(found, "query_id", "rank"), plain_nearest(padded, 1))
 
 
-def test_an_empty_index_finds_nothing(spark, output):
-    index = GraphIndex.build(embeddings(spark, []), output)
-    assert index.search(embeddings(spark, [(1, [1.0], 0)])).count() == 0
+@pytest.mark.parametrize(("landmarks", "probes"), [(0, None), (3, 3)])
+def test_an_empty_index_finds_nothing(spark, output, landmarks, probes):
+    index = GraphIndex.build(embeddings(spark, []), output, GraphSettings(landmarks=landmarks))
+    assert index.search(embeddings(spark, [(1, [1.0], 0)]), probes=probes).count() == 0
 
 
 def test_supplied_embeddings_reach_the_recall(spark, large_dir):
