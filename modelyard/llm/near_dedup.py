@@ -31,6 +31,7 @@ from modelyard.llm.prefix_filter import likeliest_partners, prefix_postings
 from modelyard.llm.tables import in_small_batches, texts_of
 from modelyard.llm.words import Runs, as_sets, shingles, small_batches, word_hashes
 from modelyard.operators.ordering import top_per_key
+from modelyard.operators.sieve import sieved_join
 from modelyard.operators.skew import broadcast_if_few, lookup_join
 from modelyard.sources.folders import materialise, scratch_table
 
@@ -70,8 +71,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     texts = in_small_batches(texts_of(docs))
     sketches = _with_first_copy(scratch_table(_sketch(texts, likeness)))
     stars = materialise(_stars(sketches.filter(F.col("doc_id") == F.col("first_id"))))
-    members = broadcast_if_few(materialise(stars.select("doc_id").distinct()))
-    sets = scratch_table(_full_sets(texts.join(members, "doc_id", "left_semi").distinct(), likeness))
+    members = sieved_join(texts, materialise(stars.select("doc_id").distinct()), ["doc_id"], "left_semi")
+    sets = scratch_table(_full_sets(members.distinct(), likeness))
 
     spokes = stars.filter(F.col("centre") < F.col("doc_id"))
     nearest = spokes.groupBy("doc_id").agg(F.min("centre").alias("partner"))
@@ -94,8 +95,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Of rows with the same id and text one stays: the first when they are written out as text.
     """
     groups = near_duplicate_groups(docs, likeness)
-    dropped = broadcast_if_few(materialise(groups.filter(~F.col("kept")).select("doc_id")))
-    remaining = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = materialise(groups.filter(~F.col("kept")).select("doc_id"))
+    remaining = sieved_join(docs, dropped, ["doc_id"], "left_anti")
     # Only repeated ids make it necessary to bring whole rows together.
     if not docs.groupBy("doc_id").count().filter(F.col("count") > 1).count():
         return remaining
