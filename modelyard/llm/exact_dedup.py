@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.expressions import lower_ascii
-from modelyard.operators.skew import broadcast_if_few, lookup_join, salted_join
+from modelyard.operators.sieve import sieved_join
+from modelyard.operators.skew import lookup_join, salted_join
 from modelyard.operators.unions import union_by_name
 from modelyard.sources.folders import exists, materialise, scratch_path, scratch_table, store_table
 from modelyard.streaming.batches import for_each_batch, watch_folder, write_once
@@ -154,8 +155,8 @@ class Deduplicator:
 
         def fetch(names: list[str]) -> DataFrame:
             texts = files.filter(F.col("_metadata.file_path").isin(names)).select(_locator(files), "text")
-            own = broadcast_if_few(wanted.filter(F.col("locator.file").isin(names)))
-            found = texts.join(own, "locator", "left_semi")
+            own = wanted.filter(F.col("locator.file").isin(names))
+            found = sieved_join(texts, own, ["locator"], "left_semi")
             return scratch_table(found.select("locator", self._content().alias("content")))
 
         named = (row.file for row in wanted.select("locator.file").distinct().collect())
@@ -170,9 +171,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     folder = scratch_path(docs.sparkSession, "deduplication")
     stored = store_table(docs, f"{folder}/inbox")
     groups = Deduplicator(docs.sparkSession, f"{folder}/inbox", folder).catch_up().groups()
-    dropped = broadcast_if_few(materialise(groups.filter(~F.col("kept")).select("locator")))
+    dropped = materialise(groups.filter(~F.col("kept")).select("locator"))
     packed = stored.select(_locator(stored), F.struct("*").alias("row"))
-    return packed.join(dropped, "locator", "left_anti").select("row.*")
+    return sieved_join(packed, dropped, ["locator"], "left_anti").select("row.*")
 
 
 def _as_pattern(path: str) -> str:
