@@ -2,7 +2,7 @@
 
 The keys are summed up in a split-block Bloom filter (Putze, Sanders and Singler, "Cache-, Hash- and
 Space-Efficient Bloom Filters", 2007): each key picks a block and sets one bit in each of its words. The
-filter is an ordinary table with a row per block, built by one aggregation and tested through a broadcast join.
+filter is an ordinary table with a row per block, built by one aggregation and tested by a broadcast join.
 """
 
 import math
