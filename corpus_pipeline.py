@@ -15,10 +15,12 @@ from modelyard.llm.jobs import PACKING_TOKENIZER, toxicity_chain
 from modelyard.llm.near_dedup import drop_near_duplicates
 from modelyard.llm.packing import pack_documents
 from modelyard.llm.secret_scan import SecretScanner, samples_from_corpus
+from modelyard.llm.settings import in_small_batches, small_arrow_batches
 from modelyard.llm.tables import read_corpus
 from modelyard.sources.folders import new_output_folder, scratch_scope, store_table
 
 
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a chain, learnt from the labelled documents in the folder, finds toxic."""
     return toxicity_chain(spark, sf_dir).drop_toxic(docs)
@@ -64,6 +66,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, output = read_corpus(spark, sf_dir), new_output_folder(spark, "corpus")
     for name, stage in STAGES:
-        with scratch_scope(spark):
+        with scratch_scope(spark), small_arrow_batches(spark):
             docs = store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs

@@ -9,8 +9,8 @@ ledger, once per document however often a batch is retried. Only built-in functi
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import batched
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.expressions import lower_ascii
+from modelyard.llm.settings import temporary_settings
 from modelyard.operators.sieve import sieved_join
 from modelyard.operators.skew import lookup_join, salted_join
 from modelyard.operators.unions import union_by_name
@@ -182,18 +183,7 @@ def _as_pattern(path: str) -> str:
     return posixpath.join(parent, f"{{{name}}}")
 
 
-@contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
+def _disk_backed_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries that start in here keep their state in RocksDB. The session's settings are then put back."""
     settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in STATE_SETTINGS.items()}
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return temporary_settings(spark, settings)

@@ -14,6 +14,7 @@ from modelyard.llm.packing import pack_documents
 from modelyard.llm.quality_classifier import train_quality_model
 from modelyard.llm.quality_rules import apply_quality_rules
 from modelyard.llm.secret_scan import BASE_KINDS, SecretScanner, samples_from_corpus
+from modelyard.llm.settings import in_small_batches
 from modelyard.llm.spelling import group_spellings, word_occurrences
 from modelyard.llm.tables import labelled_sample, read_corpus, table_path
 from modelyard.llm.toxicity import CATEGORY_SEEDS, ToxicityChain, train_chain, with_seeded_categories
@@ -59,6 +60,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read_corpus(spark, data_dir))
 
 
+@in_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labels of four fifths of the documents, and score all of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -92,6 +94,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE, decode it again, and give the digests of both."""
     codec = BytePairCodec.from_ranks(spark, MULTILINGUAL_RANKS)
@@ -110,6 +113,7 @@ def toxicity_chain(spark: SparkSession, data_dir: str, max_rows: int = 20_000) -
     return train_chain(with_seeded_categories(sample), [*CATEGORY_SEEDS, "toxic"])
 
 
+@in_small_batches
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its probabilities of insult, contempt and toxicity, and a verdict."""
     return toxicity_chain(spark, data_dir).score(read_corpus(spark, data_dir))

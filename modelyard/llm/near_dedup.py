@@ -28,11 +28,12 @@ from modelyard.functions.batches import expand_ranges, flat_values, from_matrix,
 from modelyard.llm.components import connected_components
 from modelyard.llm.minhash import Banding
 from modelyard.llm.prefix_filter import likeliest_partners, prefix_postings
-from modelyard.llm.tables import in_small_batches, texts_of
+from modelyard.llm.settings import small_arrow_batches
+from modelyard.llm.tables import texts_of
 from modelyard.llm.words import Runs, as_sets, shingles, small_batches, word_hashes
 from modelyard.operators.ordering import top_per_key
 from modelyard.operators.sieve import sieved_join
-from modelyard.operators.skew import broadcast_if_few, lookup_join
+from modelyard.operators.skew import broadcast_if_few, lookup_join, use_all_cores
 from modelyard.sources.folders import materialise, scratch_table
 
 # A document weighs this many shingles more than it has, which also bounds the rows of a tile.
@@ -68,17 +69,10 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     different texts under one id may be joined through it. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    texts = in_small_batches(texts_of(docs))
-    sketches = _with_first_copy(scratch_table(_sketch(texts, likeness)))
-    stars = materialise(_stars(sketches.filter(F.col("doc_id") == F.col("first_id"))))
-    members = sieved_join(texts, materialise(stars.select("doc_id").distinct()), ["doc_id"], "left_semi")
-    sets = scratch_table(_full_sets(members.distinct(), likeness))
-
-    spokes = stars.filter(F.col("centre") < F.col("doc_id"))
-    nearest = spokes.groupBy("doc_id").agg(F.min("centre").alias("partner"))
-    links = materialise(_Tiles.of(_around_partners(nearest), sets, likeness).confirm())
-    further = _further_links(materialise(_unsettled_stars(stars, links)), links, sets, likeness)
-    roots = connected_components(links.union(further)).toDF("first_id", "root")
+    texts = use_all_cores(texts_of(docs))
+    with small_arrow_batches(docs.sparkSession):
+        sketches = _with_first_copy(scratch_table(_sketch(texts, likeness)))
+        roots = connected_components(_confirmed_links(texts, sketches, likeness)).toDF("first_id", "root")
 
     component = F.coalesce("root", "first_id", "doc_id")
     return lookup_join(sketches, roots, ["first_id"], ["doc_id"], "left").select(
@@ -105,6 +99,19 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return first.select("row.*")
 
 
+def _confirmed_links(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough links between the first copies of the sets to join up every group."""
+    stars = materialise(_stars(sketches.filter(F.col("doc_id") == F.col("first_id"))))
+    members = sieved_join(texts, materialise(stars.select("doc_id").distinct()), ["doc_id"], "left_semi")
+    sets = scratch_table(_full_sets(members.distinct(), likeness))
+
+    spokes = stars.filter(F.col("centre") < F.col("doc_id"))
+    nearest = spokes.groupBy("doc_id").agg(F.min("centre").alias("partner"))
+    links = materialise(_Tiles.of(_around_partners(nearest), sets, likeness).confirm())
+    further = _further_links(materialise(_unsettled_stars(stars, links)), links, sets, likeness)
+    return links.union(further)
+
+
 def _digests(sets: Runs) -> pa.Array:
     return pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary())
 

@@ -21,10 +21,11 @@ from modelyard.functions.batches import expand_ranges
 from modelyard.functions.numeric import whole_quotient
 from modelyard.llm.chunks import ID_TYPE, ChunkEncoder, as_binary, once_per_worker, read_vocabulary
 from modelyard.llm.packing_plan import Pattern, plan_sequences
-from modelyard.llm.tables import in_small_batches, texts_of
+from modelyard.llm.settings import small_arrow_batches
+from modelyard.llm.tables import texts_of
 from modelyard.llm.words import Runs, small_batches
 from modelyard.operators.ordering import with_position
-from modelyard.operators.skew import BROADCAST_ROWS
+from modelyard.operators.skew import BROADCAST_ROWS, use_all_cores
 from modelyard.sources.folders import scratch_table
 
 CHUNKS_PER_CALL = 2000
@@ -37,7 +38,9 @@ def pack_documents(
     docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, keep_ids: bool = False
 ) -> DataFrame:
     """The pieces of ``cut_documents``, each with its ``sequence_id`` and ``offset`` from ``pack_pieces``."""
-    return pack_pieces(scratch_table(cut_documents(docs, tokenizer, capacity, end_id, keep_ids)), capacity)
+    with small_arrow_batches(docs.sparkSession):
+        pieces = scratch_table(cut_documents(docs, tokenizer, capacity, end_id, keep_ids))
+    return pack_pieces(pieces, capacity)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
@@ -71,7 +74,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, k
             yield pa.record_batch(columns | ({"ids": pieces.to_lists(np.int32)} if keep_ids else {}))
 
     schema = f"{PIECES}, ids array<int>" if keep_ids else PIECES
-    return in_small_batches(texts_of(docs)).mapInArrow(cut, schema)
+    return use_all_cores(texts_of(docs)).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths
 from modelyard.functions.draws import random_below
 from modelyard.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from modelyard.llm.tables import in_small_batches, texts_of
+from modelyard.llm.tables import texts_of
 from modelyard.llm.words import Runs, fingerprints, shingles, small_batches, small_slices, tokens_of
 from modelyard.operators.ordering import top_per_key
+from modelyard.operators.skew import use_all_cores
 from modelyard.session import map_concurrently
 from modelyard.sources.folders import read_settings, scratch_table, write_settings
 
@@ -137,12 +138,12 @@ class ToxicityChain:
         chances = self.probabilities(F.col("text")).alias("chances")
         named = [F.col("chances")[link].alias(f"{name}_prob") for link, name in enumerate(self.categories)]
         kept = (F.element_at("chances", -1) <= threshold).alias("kept")
-        return in_small_batches(texts_of(docs)).select("doc_id", chances).select("doc_id", *named, kept)
+        return use_all_cores(texts_of(docs)).select("doc_id", chances).select("doc_id", *named, kept)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that ``score`` keeps, with all their columns."""
         overall = F.element_at(self.probabilities(F.col("text").cast("string")), -1)
-        return in_small_batches(docs).filter(overall <= threshold)
+        return use_all_cores(docs).filter(overall <= threshold)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the chain in a new folder."""
@@ -299,4 +300,4 @@ def _only_cues(examples: DataFrame, wanted: np.ndarray) -> DataFrame:
             columns["counts"] = Runs(flat_values(batch["counts"])[kept], per_text).to_lists(np.int32)
             yield pa.record_batch(columns)
 
-    return in_small_batches(examples).mapInArrow(narrow, examples.schema)
+    return use_all_cores(examples).mapInArrow(narrow, examples.schema)

@@ -1,11 +1,9 @@
 """The stages in a row, on planted cases among odd rows and on an empty table."""
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from modelyard.llm.tables import BATCH_BYTES, in_small_batches
 from modelyard.sources.folders import OUTPUT_SETTING, store_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.llm.test_packing import assert_packed
@@ -40,16 +38,7 @@ def test_an_empty_corpus_passes_every_stage_and_leaves_only_their_outputs(spark,
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     session = spark.newSession()
     session.conf.set(OUTPUT_SETTING, str(tmp_path))
-    before = scratch_files()
+    before, settings = scratch_files(), session.conf.getAll
     assert corpus_pipeline.run(session, str(tmp_path)).count() == 0
-    assert not scratch_files() - before
+    assert not scratch_files() - before and session.conf.getAll == settings
     assert {path.name for path in tmp_path.glob("corpus-*/*")} == dict(corpus_pipeline.STAGES).keys()
-
-
-def test_long_texts_reach_python_in_small_batches(spark):
-    def measure(batches):
-        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
-
-    texts = spark.newSession().range(4000, numPartitions=4).select(F.lpad("id", 10_000, "x").alias("text"))
-    sizes = in_small_batches(texts).mapInArrow(measure, "size long").collect()
-    assert max(size for (size,) in sizes) < 1.1 * BATCH_BYTES
