@@ -162,11 +162,12 @@ def test_held_out_labels_never_reach_the_model(spark, odd_dir, output):
     assert tuples(first, "send_id", "row_id", "member_id") == tuples(second, "send_id", "row_id", "member_id")
 
 
-def test_tuning_saves_the_winner_as_the_latest_version(spark, tiny_dir, output):
+@pytest.mark.parametrize("method", ["sampled", "regional"])
+def test_tuning_saves_the_winner_as_the_latest_version(spark, tiny_dir, output, method):
     data, store = CampaignData.read(spark, tiny_dir), open_model.model_store(spark, output)
     open_model.refresh_open_model(data, "news", store)
     grid = {"positive_weight": (1.0, open_model.BALANCED), "rounds": (2, 10), "max_depth": (2, 6)}
-    results = open_model.tune_open_model(data, "news", store, output, grid)
+    results = open_model.tune_open_model(data, "news", store, output, grid, method=method)
     assert (
         tuples(read_csv(spark, f"{output}/candidates", results.schema), "candidate_id")
         == tuples(results, "candidate_id")
