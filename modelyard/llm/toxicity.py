@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from modelyard.functions.batches import expand_ranges, flat_values, from_matrix, list_lengths
 from modelyard.functions.draws import random_below
 from modelyard.llm.logistic import SparseMatrix, fit_logistic, sigmoid
+from modelyard.llm.settings import small_arrow_batches
 from modelyard.llm.tables import texts_of
 from modelyard.llm.words import Runs, fingerprints, shingles, small_batches, small_slices, tokens_of
 from modelyard.operators.ordering import top_per_key
+from modelyard.operators.sieve import sieved_join
 from modelyard.operators.skew import use_all_cores
 from modelyard.session import map_concurrently
 from modelyard.sources.folders import read_settings, scratch_table, write_settings
@@ -141,9 +143,15 @@ class ToxicityChain:
         return use_all_cores(texts_of(docs)).select("doc_id", chances).select("doc_id", *named, kept)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that ``score`` keeps, with all their columns."""
-        overall = F.element_at(self.probabilities(F.col("text").cast("string")), -1)
-        return use_all_cores(docs).filter(overall <= threshold)
+        """The rows that ``score`` keeps, with all their columns. Only digests of the others are stored."""
+        text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+        # The id takes part only to spread the copies of one toxic text over many tasks.
+        key = [F.xxhash64("doc_id").alias("spread"), F.unhex(F.sha2(text, 256)).alias("digest")]
+        toxic = use_all_cores(docs).filter(F.element_at(self.probabilities(text), -1) > threshold)
+        with small_arrow_batches(docs.sparkSession):
+            rejected = scratch_table(toxic.select(*key))
+        packed = docs.select(*key, F.struct("*").alias("row"))
+        return sieved_join(packed, rejected, rejected.columns, "left_anti").select("row.*")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the chain in a new folder."""
