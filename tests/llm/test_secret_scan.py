@@ -26,7 +26,7 @@ ACCESS = "AKIA" + "MADEUP7Q" * 2
 def base_spans(text):
     rules = [("assign", ASSIGNED, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -51,6 +51,12 @@ def test_pattern_spans_match_python(spark, scanner):
     assert not re.search("Python|Arrow", physical_plan(scanned))
 
 
+def test_an_assignment_spans_its_whole_match_but_only_its_value_is_masked(spark, scanner):
+    docs = documents(spark, [(1, "😀 my_Token = 'abcdef' passwd=short")])
+    assert list(map(tuple, scanner.scan(docs).first().spans)) == [("assign", 5, 20)]
+    assert docs.select(scanner.redact(F.col("text"), "*")).first()[0] == "😀 my_Token = '*' passwd=short"
+
+
 def test_the_models_tell_unseen_keys_from_identifiers(spark, scanner):
     draw = random.Random(0)
     alphabets = [some + string.digits for some in (string.ascii_letters, "abcdef", string.ascii_uppercase)]
