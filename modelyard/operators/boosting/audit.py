@@ -1,11 +1,13 @@
 """The examples behind every node of an ensemble.
 
 Like examples are counted first. Each task then walks its share down all trees and passes on one tally per
-node, so the shuffle is as large as the model and not as the examples times the trees.
+node, so the shuffle is as large as the model and not as the examples times the trees. Where the trees share a
+trunk, a task has the examples of one region and walks only that region's branches.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.batches import to_matrix
+from modelyard.functions.batches import expand_ranges, flat_values, list_lengths, to_matrix
+from modelyard.operators.boosting.branches import apply_by_region, left_to_right
 from modelyard.operators.boosting.cells import count_by_value
-from modelyard.operators.boosting.model import BoostedTrees, apply_page, tree_pages, unpack
+from modelyard.operators.boosting.model import BoostedTrees, apply_page, packed, tree_pages, trees_in, unpack
 from modelyard.operators.boosting.trees import LEAF, Tree
 from modelyard.operators.unions import union_by_name
 
 TALLIES = ("tree_no", "node_no", "positives", "negatives")
+TALLY_SCHEMA = "tree_no int, node_no int, positives long, negatives long"
 
 
 def audit_nodes(model: BoostedTrees, examples: DataFrame, label: str) -> DataFrame:
@@ -31,12 +35,11 @@ def audit_nodes(model: BoostedTrees, examples: DataFrame, label: str) -> DataFra
     """
     counted = count_by_value(examples, model.features, label)
     vectors = counted.select(F.array(*model.features).alias("vector"), "positives", "negatives")
-    tallies = union_by_name(
-        [
-            apply_page(page, lambda shared: _tally(vectors, shared, len(model.features)))
-            for page in tree_pages(model.trees)
-        ]
-    )
+    if model.trunk is None:
+        tally = partial(_tally, vectors, width=len(model.features))
+        tallies = union_by_name([apply_page(page, tally) for page in tree_pages(model.trees)])
+    else:
+        tallies = _tally_by_region(vectors, model)
 
     @F.arrow_udf("double")
     def just_below(thresholds: pa.Array) -> pa.Array:
@@ -60,20 +63,55 @@ def audit_nodes(model: BoostedTrees, examples: DataFrame, label: str) -> DataFra
 def _tally(vectors: DataFrame, shared: Broadcast, width: int) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = unpack(shared)
-        at_leaves = [np.zeros((len(tree.value), 2), np.int64) for _, tree in trees]
-        for batch in batches:
-            matrix, counts = to_matrix(batch["vector"], width), np.column_stack(batch.columns[1:])
-            for (_, tree), totals in zip(trees, at_leaves):
-                np.add.at(totals, tree._replace(value=np.arange(len(totals))).predict(matrix), counts)
-        for (tree_no, tree), totals in zip(trees, at_leaves):
-            numbers = np.arange(len(totals), dtype=np.int32)
-            columns = [np.full_like(numbers, tree_no), numbers, *_add_up(tree, totals).T]
-            yield pa.record_batch(columns, TALLIES)
-
-    per_task = vectors.mapInArrow(walk, "tree_no int, node_no int, positives long, negatives long")
+        for (tree_no, _), totals in zip(trees, _walk(batches, trees, width)):
+            yield _tally_rows(tree_no, totals)
+
+    per_task = vectors.mapInArrow(walk, TALLY_SCHEMA)
     return per_task.groupBy(*TALLIES[:2]).sum(*TALLIES[2:]).toDF(*TALLIES)
 
 
+def _tally_by_region(vectors: DataFrame, model: BoostedTrees) -> DataFrame:
+    trunk, width = model.trunk, len(model.features)
+    inner, places = np.flatnonzero(trunk.feature != LEAF), left_to_right(trunk)
+
+    def walk(rows: pa.Table, branches: pa.Table) -> pa.Table:
+        totals = _walk(rows.to_batches(), trees_in(branches), width)
+        named = branches.select(["node", "tree_no", "depth"]).sort_by("tree_no")
+        return named.append_column("totals", pa.array([each.ravel() for each in totals]))
+
+    def whole_tree(parts: pa.Table) -> pa.Table:
+        sizes, counts = list_lengths(parts["depth"]), flat_values(parts["totals"]).reshape(-1, 2)
+        regions, in_trunk = parts["node"].to_numpy(), np.zeros((len(places), 2), np.int64)
+        np.add.at(in_trunk, regions, counts[np.cumsum(sizes) - sizes])
+        # Nodes are numbered level by level. A region that came in several slices repeats the keys of its own.
+        depths = np.append(trunk.depth[inner], flat_values(parts["depth"]))
+        homes = np.append(inner, np.repeat(regions, sizes))
+        seats = np.append(np.zeros_like(inner), expand_ranges(np.zeros_like(sizes), sizes))
+        keys, numbers = np.unique_inverse((depths * len(places) + places[homes]) * sizes.max() + seats)
+        totals = np.zeros((len(keys), 2), np.int64)
+        np.add.at(totals, numbers, np.concatenate([_add_up(trunk, in_trunk)[inner], counts]))
+        return pa.table(_tally_rows(parts["tree_no"][0].as_py(), totals))
+
+    schema = "node long, tree_no long, depth array<short>, totals array<long>"
+    per_slice = apply_by_region(vectors, "vector", trunk, packed(model.trees), walk, schema)
+    return per_slice.groupBy("tree_no").applyInArrow(whole_tree, TALLY_SCHEMA)
+
+
+def _walk(batches: Iterable[pa.RecordBatch], trees: Sequence[tuple[int, Tree]], width: int) -> list:
+    """For each tree, the positives and negatives that reach each of its nodes."""
+    at_leaves = [np.zeros((len(tree.value), 2), np.int64) for _, tree in trees]
+    for batch in batches:
+        matrix, counts = to_matrix(batch["vector"], width), np.column_stack(batch.select(TALLIES[2:]).columns)
+        for (_, tree), totals in zip(trees, at_leaves):
+            np.add.at(totals, tree._replace(value=np.arange(len(totals))).predict(matrix), counts)
+    return [_add_up(tree, totals) for (_, tree), totals in zip(trees, at_leaves)]
+
+
+def _tally_rows(tree_no: int, totals: np.ndarray) -> pa.RecordBatch:
+    numbers = np.arange(len(totals), dtype=np.int32)
+    return pa.record_batch([np.full_like(numbers, tree_no), numbers, *totals.T], TALLIES)
+
+
 def _add_up(tree: Tree, totals: np.ndarray) -> np.ndarray:
     """From the deepest level up, give each inner node the totals of its two children."""
     inner = np.flatnonzero(tree.feature != LEAF)
