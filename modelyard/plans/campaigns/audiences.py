@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.audiences import (
@@ -16,7 +16,12 @@ from modelyard.operators.audiences import (
 from modelyard.operators.skew import salted_join
 from modelyard.operators.unions import union_by_name
 from modelyard.plans.campaigns.examples import PROFILE_KEY, CampaignData, Catalogue, user_profiles
-from modelyard.plans.campaigns.open_model import ensure_open_models, load_open_model, model_store
+from modelyard.plans.campaigns.open_model import (
+    ensure_open_models,
+    load_open_model,
+    model_store,
+    with_open_prob,
+)
 from modelyard.plans.recommenders.scores import complete_scores, read_score_sources
 from modelyard.sources.csv_files import write_csv
 from modelyard.sources.folders import materialise, new_output_folder
@@ -26,8 +31,8 @@ from modelyard.sources.tables import CATEGORIES, read_table
 EXPORT_COLUMNS = ["full_name", "email", "interested_product"]
 LIST_COLUMNS = [*PROFILE_KEY, "list_rank", *EXPORT_COLUMNS, "open_prob"]
 
-# For a category, the columns ``interested_product`` and ``open_prob`` as expressions over the profiles.
-Scorer = Callable[[str], dict[str, Column]]
+# Takes profiles and a category, and adds the columns ``interested_product`` and ``open_prob``.
+Scorer = Callable[[DataFrame, str], DataFrame]
 
 
 def export_list(audience: DataFrame, path: str, file_format: str = "csv") -> None:
@@ -43,18 +48,22 @@ def export_list(audience: DataFrame, path: str, file_format: str = "csv") -> Non
 
 def rule_scorer(catalogue: Catalogue = Catalogue()) -> Scorer:
     """Scores by each category's fixed rule."""
-    return lambda category: {
-        "interested_product": catalogue.interest(category),
-        "open_prob": rule_open_prob(catalogue.products_of(category)),
-    }
+
+    def score(profiles: DataFrame, category: str) -> DataFrame:
+        interested = profiles.withColumn("interested_product", catalogue.interest(category))
+        return interested.withColumn("open_prob", rule_open_prob(catalogue.products_of(category)))
+
+    return score
 
 
 def model_scorer(store: ModelStore, catalogue: Catalogue = Catalogue()) -> Scorer:
     """Scores by whichever of a category's saved models is the latest at the time of asking."""
-    return lambda category: {
-        "interested_product": catalogue.interest(category),
-        "open_prob": 100 * load_open_model(store, category).probability(),
-    }
+
+    def score(profiles: DataFrame, category: str) -> DataFrame:
+        scored = with_open_prob(profiles, load_open_model(store, category)).drop("predicted")
+        return scored.withColumn("interested_product", catalogue.interest(category))
+
+    return score
 
 
 def rule_audience(
@@ -67,7 +76,7 @@ def rule_audience(
     **bounds: float,
 ) -> DataFrame:
     """Select and export one list by the category's fixed rule. ``bounds`` go to ``select_audience``."""
-    customers = profiles.filter("opted_in").withColumns(rule_scorer(catalogue)(category))
+    customers = rule_scorer(catalogue)(profiles.filter("opted_in"), category)
     needed = customers.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency")
     audience = materialise(select_audience(needed, PROFILE_KEY, method, **bounds).select(*LIST_COLUMNS))
     export_list(audience, f"{output}/{category}_{method}", file_format)
@@ -79,7 +88,7 @@ def model_audiences(
 ) -> DataFrame:
     """Select and export a list per method with the category's saved model, training one if there is none."""
     ensure_open_models(data, store, [category])
-    customers = data.profiles.filter("opted_in").withColumns(model_scorer(store, data.catalogue)(category))
+    customers = model_scorer(store, data.catalogue)(data.profiles.filter("opted_in"), category)
     scored = materialise(customers.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency"))
     lists = []
     for method in methods:
@@ -101,7 +110,7 @@ def completed_audience(
     """Select and export a headcount list from predicted scores, so that gaps count against nobody."""
     opted_in = members.filter(F.col("epaper") == 1).select("member_id", "full_name", "email")
     joined = salted_join(opted_in, completed, ["email"], ["member_id"])
-    customers = joined.withColumns(rule_scorer(catalogue)(category))
+    customers = rule_scorer(catalogue)(joined, category)
     described = ["full_name", "email", "recency", "open_prob", "interested_product"]
     audience = select_audience(
         customers.select("member_id", *described), ["member_id"], HEADCOUNT, max_recency, headcount=headcount
@@ -124,16 +133,11 @@ def deliver_requests(
     """
     checked = materialise(requests.distinct().withColumn("reason", request_problem(categories)))
     checked.filter(F.isnotnull("reason")).write.json(f"{output}/rejected", ignoreNullFields=False)
-    per_category = [
-        F.struct(
-            F.lit(category).alias("product_category"),
-            *[value.alias(name) for name, value in scorer(category).items()],
-        )
-        for category in categories
-    ]
-    customers = profiles.filter("opted_in").select(
-        *PROFILE_KEY, "full_name", "email", "recency", F.inline(F.array(*per_category))
-    )
+    scored, per_category = profiles.filter("opted_in"), [f"_scores_{at}" for at in range(len(categories))]
+    for name, category in zip(per_category, categories):
+        scores = F.struct(F.lit(category).alias("product_category"), "interested_product", "open_prob")
+        scored = scorer(scored, category).select(*scored.columns, scores.alias(name))
+    customers = scored.select(*PROFILE_KEY, "full_name", "email", "recency", F.inline(F.array(*per_category)))
     valid = checked.filter(F.isnull("reason"))
     lists = answer_requests(valid, customers, PROFILE_KEY).select("request_id", *LIST_COLUMNS)
     best_first = lists.sortWithinPartitions("request_id", "list_rank")

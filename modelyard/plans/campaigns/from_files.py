@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from modelyard.operators.audiences import THRESHOLD, select_audience
 from modelyard.operators.boosting.fit import REGIONAL
-from modelyard.plans.campaigns.audiences import EXPORT_COLUMNS, export_list
+from modelyard.plans.campaigns.audiences import EXPORT_COLUMNS, export_list, model_scorer
 from modelyard.plans.campaigns.examples import (
     EVERY_PRODUCT,
     PROFILE_KEY,
@@ -18,12 +18,7 @@ from modelyard.plans.campaigns.examples import (
     build_profiles,
     count_examples,
 )
-from modelyard.plans.campaigns.open_model import (
-    load_open_model,
-    model_store,
-    train_open_model,
-    with_open_prob,
-)
+from modelyard.plans.campaigns.open_model import model_store, train_open_model
 from modelyard.session import map_concurrently
 from modelyard.sources.campaign_files import read_campaign_folder
 from modelyard.sources.csv_files import read_csv
@@ -82,8 +77,7 @@ def audience_from_files(
     examples = count_examples(data.training_sends, data.profiles).agg(F.sum("copies")).first()[0]
 
     recent = data.profiles.filter(F.col("opted_in") & (F.col("recency") < max_recency))
-    scored = with_open_prob(recent, load_open_model(store, EVERY_PRODUCT))
-    scored = scored.withColumn("interested_product", data.catalogue.interest(EVERY_PRODUCT))
+    scored = model_scorer(store, data.catalogue)(recent, EVERY_PRODUCT)
     scored = materialise(scored.select(*PROFILE_KEY, *EXPORT_COLUMNS, "open_prob", "recency"))
     audience = select_audience(scored, PROFILE_KEY, THRESHOLD, max_recency, min_open_prob)
     export_list(audience, f"{output}/audience")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import lift
 from modelyard.operators.audiences import SHORT_LIST, interested_product, select_audience
+from modelyard.operators.boosting.fit import fit_boosted_trees, prepare_training
 from modelyard.operators.boosting.trees import BoostingSettings
 from modelyard.operators.metrics import classification_report
 from modelyard.operators.tuning import blend_ranks, grid_search, parameter_grid
@@ -26,7 +27,7 @@ from modelyard.plans.campaigns.examples import (
 )
 from modelyard.plans.campaigns.from_files import Exports, audience_from_files
 from modelyard.sources.csv_files import read_csv
-from modelyard.sources.tables import PURCHASE_PRODUCTS, read_table
+from modelyard.sources.tables import PURCHASE_PRODUCTS, SCHEMAS, read_table
 from tests.helpers import assert_close, records, tuples
 from tests.test_boosting import walk_audit
 from tests.test_sources import write_tree
@@ -308,3 +309,28 @@ def test_the_audit_comes_from_a_saved_model_of_all_examples(spark, sample_dir, o
         assert row["open_prob"] == pytest.approx(100 / (1 + np.exp(-margin)))
     for feature, split_count, _ in spark.read.parquet(f"{output}/importance").collect():
         assert split_count == sum(node["feature"] == feature for node in audited)
+
+
+@pytest.fixture(scope="module")
+def news_store(spark, odd_dir, tmp_path_factory):
+    """A store with a short regional model of the news category."""
+    data = CampaignData.read(spark, odd_dir)
+    store = open_model.model_store(spark, str(tmp_path_factory.mktemp("news")))
+    examples = build_examples(data.training_sends, data.profiles)
+    training = prepare_training(examples, [], data.catalogue.features("news"), "opened", "regional")
+    store.save("news", fit_boosted_trees(spark, training, BoostingSettings(rounds=3, max_depth=2)))
+    return store
+
+
+def test_requests_are_answered_from_a_model_larger_than_a_page(
+    spark, odd_dir, news_store, output, monkeypatch
+):
+    monkeypatch.setattr("modelyard.operators.boosting.model.NODES_PER_PAGE", 7)
+    profiles, model = user_profiles(spark, odd_dir), open_model.load_open_model(news_store, "news")
+    request = (1, None, "headcount", "news", 1000, None, 9)
+    asked = spark.createDataFrame([request], SCHEMAS["audience_requests"])
+    lists = audiences.deliver_requests(asked, profiles, output, audiences.model_scorer(news_store), ["news"])
+    scored = open_model.with_open_prob(profiles.filter("opted_in and recency < 1000"), model)
+    best = sorted(tuples(scored.select(-F.col("open_prob"), "row_id", "member_id")))[:9]
+    listed = [(-row["open_prob"], row["row_id"], row["member_id"]) for row in records(lists, "list_rank")]
+    assert len(listed) == 9 and listed == best
