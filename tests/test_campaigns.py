@@ -27,8 +27,9 @@ from modelyard.plans.campaigns.examples import (
 )
 from modelyard.plans.campaigns.from_files import Exports, audience_from_files
 from modelyard.sources.csv_files import read_csv
+from modelyard.sources.folders import materialise
 from modelyard.sources.tables import PURCHASE_PRODUCTS, SCHEMAS, read_table
-from tests.helpers import assert_close, records, tuples
+from tests.helpers import assert_close, physical_plan, records, tuples
 from tests.test_boosting import walk_audit
 from tests.test_sources import write_tree
 
@@ -53,6 +54,27 @@ def test_lift_and_report_of_a_worked_example(spark):
     assert_close(tuples(report, "class_label"), [(0, 1.0, 1 / 3, 0.5, 3, 0.6), (1, 0.5, 1.0, 2 / 3, 2, 0.6)])
 
 
+@pytest.mark.parametrize("per_range", [50, 500_000])
+def test_candidate_curves_equal_separate_ones_from_one_shuffle_of_scores(spark, monkeypatch, per_range):
+    monkeypatch.setattr(lift, "STRETCHES_PER_RANGE", per_range)
+    random = np.random.default_rng(4)
+    subjects = np.append(np.full(200, 7), random.integers(0, 300, 700)).tolist()
+    rows = list(zip(subjects, range(900), random.integers(0, 2, 900).tolist()))
+    examples = spark.createDataFrame(rows, "subject long, send long, opened int")
+    rules = [F.lit(50.0), F.col("subject") % 4 * 25.0, F.col("subject") * 37 % 301 / 3.01]
+    scores = lift.label_stretches(examples, "subject", ["send"]).select(
+        "stretch", F.posexplode(F.array(*rules)).alias("candidate_id", "open_prob")
+    )
+    curves = lift.candidate_lift_curves(materialise(scores)).drop("stretch")
+    assert physical_plan(curves).count("Exchange") == 1
+    apart = [lift.lift_curve(examples.withColumn("open_prob", rule), ["subject", "send"]) for rule in rules]
+    assert tuples(curves, "candidate_id", "member_number") == [
+        (candidate_id, *row)
+        for candidate_id, curve in enumerate(apart)
+        for row in tuples(curve.select(*curves.columns[1:]), "member_number")
+    ]
+
+
 def test_tied_candidates_share_their_mean_rank(spark):
     rows = [(0, 5.0, 0.9), (1, 7.0, 0.6), (2, 7.0, 0.8)]
     candidates = spark.createDataFrame(rows, "candidate_id int, increase_ratio double, accuracy double")
