@@ -356,3 +356,11 @@ def test_requests_are_answered_from_a_model_larger_than_a_page(
     best = sorted(tuples(scored.select(-F.col("open_prob"), "row_id", "member_id")))[:9]
     listed = [(-row["open_prob"], row["row_id"], row["member_id"]) for row in records(lists, "list_rank")]
     assert len(listed) == 9 and listed == best
+
+
+def test_categories_are_scored_without_broadcasting_a_tree(spark, odd_dir, news_store, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.boosting.model.NODES_PER_PAGE", 0)
+    profiles = user_profiles(spark, odd_dir)
+    scored = records(open_model.score_categories(profiles, news_store, ["news"]))
+    assert len(scored) == profiles.filter("opted_in").count()
+    assert all(0 < row["open_prob"] < 100 for row in scored)
