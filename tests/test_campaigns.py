@@ -364,3 +364,11 @@ def test_categories_are_scored_without_broadcasting_a_tree(spark, odd_dir, news_
     scored = records(open_model.score_categories(profiles, news_store, ["news"]))
     assert len(scored) == profiles.filter("opted_in").count()
     assert all(0 < row["open_prob"] < 100 for row in scored)
+
+
+def test_lists_are_exported_from_a_model_larger_than_a_page(spark, odd_dir, news_store, output, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.boosting.model.NODES_PER_PAGE", 7)
+    data = CampaignData.read(spark, odd_dir)
+    listed = audiences.model_audiences(data, "news", ["headcount"], news_store, output, headcount=9)
+    chances = [row["open_prob"] for row in records(listed, "list_rank")]
+    assert len(chances) == 9 and chances == sorted(chances, reverse=True)
