@@ -372,3 +372,11 @@ def test_lists_are_exported_from_a_model_larger_than_a_page(spark, odd_dir, news
     listed = audiences.model_audiences(data, "news", ["headcount"], news_store, output, headcount=9)
     chances = [row["open_prob"] for row in records(listed, "list_rank")]
     assert len(chances) == 9 and chances == sorted(chances, reverse=True)
+
+
+def test_the_audit_collects_no_tree(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.boosting.model.NODES_PER_PAGE", 0)
+    data = CampaignData.read(spark, odd_dir)
+    nodes = open_model.audit_open_model(data, "news", output, BoostingSettings(rounds=2, max_depth=1))
+    examples = build_examples(data.training_sends, data.profiles).count()
+    assert [row["train_examples"] for row in records(nodes.filter("node_no = 0"))] == [examples] * 2
