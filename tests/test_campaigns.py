@@ -380,3 +380,11 @@ def test_the_audit_collects_no_tree(spark, odd_dir, output, monkeypatch):
     nodes = open_model.audit_open_model(data, "news", output, BoostingSettings(rounds=2, max_depth=1))
     examples = build_examples(data.training_sends, data.profiles).count()
     assert [row["train_examples"] for row in records(nodes.filter("node_no = 0"))] == [examples] * 2
+
+
+def test_training_and_validation_collect_no_tree(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.boosting.model.NODES_PER_PAGE", 0)
+    data, store = CampaignData.read(spark, odd_dir), open_model.model_store(spark, output)
+    settings = BoostingSettings(rounds=2, max_depth=1)
+    scored = open_model.train_open_model(data, "news", store, output, settings, method="regional")
+    assert scored.count() == build_examples(data.validation_sends, data.profiles).count()
