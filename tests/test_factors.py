@@ -123,6 +123,23 @@ def test_a_sweep_exchanges_only_factors_and_the_cache_is_released(spark, matrix,
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+@pytest.mark.parametrize("rows_per_salt", [2, 50_000])
+def test_a_large_catalogue_is_scored_without_shuffling_factors_per_pair(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr("modelyard.operators.factors.model.BROADCAST_WEIGHTS", 0)
+    monkeypatch.setattr("modelyard.operators.skew.ROWS_PER_SALT", rows_per_salt)
+    weights = [(key, [1.0, float(key)], key / 2) for key in range(9)]
+    users = spark.createDataFrame(weights, ["user_id", "factors", "bias"])
+    items = spark.createDataFrame(weights, ["item_id", "factors", "bias"])
+    known = [(user, item) for user in range(9) for item in range(user + 1)] + [(8, 8)]
+    pairs = spark.createDataFrame([*known, (9, 1), (1, 9), (None, 1)], "user_id int, item_id int")
+    scored = FactorModel(users, items, 3.0).score(pairs)
+    exchanges = shuffled_columns(scored._jdf.queryExecution().executedPlan().initialPlan())
+    per_pair = [{"item_id", "user_factors"}, {"user_id", "item_factors"}]
+    assert not any(wide <= names for names in exchanges for wide in per_pair)
+    expected = [(user, item, 1.0 + user * item, 4 + user * item + (user + item) / 2) for user, item in known]
+    assert tuples(scored, "user_id", "item_id") == expected
+
+
 def test_dealing_out_hot_entities_changes_nothing(spark, matrix):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
     whole, dealt = (fit_factors(cells, rank=3, max_sweeps=1, cells_per_block=size) for size in (10_000, 32))
