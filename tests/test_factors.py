@@ -140,6 +140,17 @@ def test_a_large_catalogue_is_scored_without_shuffling_factors_per_pair(spark, m
     assert tuples(scored, "user_id", "item_id") == expected
 
 
+def test_the_objective_of_a_large_catalogue_shuffles_no_factors_per_pair(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.factors.model.BROADCAST_WEIGHTS", 0)
+    users = spark.createDataFrame([(1, [1.0, 2.0], 1.0)], ["user_id", "factors", "bias"])
+    items = spark.createDataFrame([(7, [0.5, -1.0], 0.5)], ["item_id", "factors", "bias"])
+    cells = spark.createDataFrame([(1, 7, 4.0)], ["user_id", "item_id", "rating"])
+    measured = FactorModel(users, items, 3.0).objective(cells, 0.1)
+    exchanges = shuffled_columns(measured._jdf.queryExecution().executedPlan().initialPlan())
+    assert not any("rating" in names and names & {"user_factors", "item_factors"} for names in exchanges)
+    assert tuples(measured) == [(1, 1.0, 1.0, 0.75, 1.75)]
+
+
 def test_dealing_out_hot_entities_changes_nothing(spark, matrix):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
     whole, dealt = (fit_factors(cells, rank=3, max_sweeps=1, cells_per_block=size) for size in (10_000, 32))
