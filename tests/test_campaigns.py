@@ -388,3 +388,10 @@ def test_training_and_validation_collect_no_tree(spark, odd_dir, output, monkeyp
     settings = BoostingSettings(rounds=2, max_depth=1)
     scored = open_model.train_open_model(data, "news", store, output, settings, method="regional")
     assert scored.count() == build_examples(data.validation_sends, data.profiles).count()
+
+
+def test_importances_count_the_trunk_of_a_model_saved_by_several_tasks(news_store):
+    model = open_model.load_open_model(news_store, "news")
+    assert model.trees.select(F.input_file_name()).distinct().count() > 1
+    splits = sum(row["split_count"] for row in records(model.feature_importance()))
+    assert splits == model.nodes().filter("leaf_value is not null").count() - 3 > 0
