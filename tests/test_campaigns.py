@@ -395,3 +395,11 @@ def test_importances_count_the_trunk_of_a_model_saved_by_several_tasks(news_stor
     assert model.trees.select(F.input_file_name()).distinct().count() > 1
     splits = sum(row["split_count"] for row in records(model.feature_importance()))
     assert splits == model.nodes().filter("leaf_value is not null").count() - 3 > 0
+
+
+def test_the_node_table_joins_saved_branches_into_whole_trees(news_store):
+    model = open_model.load_open_model(news_store, "news")
+    nodes, sides = records(model.nodes(), "tree_no", "node_no"), ("left_node", "right_node")
+    assert model.trees.count() > sum(node["depth"] == 0 for node in nodes) == 3
+    children = [(n["tree_no"], n[side], n["depth"] + 1) for n in nodes if n["feature"] for side in sides]
+    assert sorted(children) == [(n["tree_no"], n["node_no"], n["depth"]) for n in nodes if n["depth"]]
