@@ -1,6 +1,7 @@
 """Factor models: the objective they reach, and that scores follow from the stored weights."""
 
 import logging
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from modelyard.operators.factors import sparse_fit
 from modelyard.operators.factors.model import FactorModel
 from modelyard.operators.factors.sparse_fit import fit_factors
 from modelyard.operators.factors.wide_fit import fit_wide_factors
+from modelyard.operators.neighbours import dense
 from modelyard.plans.recommenders import ratings, scores, sql
 from modelyard.plans.recommenders.neighbours import read_cells
 from modelyard.sources.tables import ALL_PRODUCTS
@@ -151,6 +153,61 @@ def test_the_objective_of_a_large_catalogue_shuffles_no_factors_per_pair(spark,
     assert tuples(measured) == [(1, 1.0, 1.0, 0.75, 1.75)]
 
 
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_sweeps_do_not_pile_up_on_disk(spark, matrix, monkeypatch, scratch_files):
+    cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
+    stored, shuffled = [], []
+
+    def watched(*arguments, solve=sparse_fit._solve_blocks):
+        stored.append(scratch_files())
+        shuffled.append(shuffle_files(spark))
+        return solve(*arguments)
+
+    monkeypatch.setattr(sparse_fit, "_solve_blocks", watched)
+    monkeypatch.setattr(sparse_fit, "_centred", noting_shuffles(spark, sparse_fit._centred, totals := set()))
+    model = fit_factors(cells, rank=2, max_sweeps=3)
+    assert [len(files - stored[0]) for files in stored] == [0, 1, 1, 1, 1, 1]
+    assert not shuffled[-1] - shuffled[0] - totals
+    assert (model.users.count(), model.items.count()) == matrix.shape
+
+
+def noting_shuffles(spark, function, set_aside: set[Path]):
+    """The same function, which also notes the shuffle files that it leaves."""
+
+    def noting(*arguments):
+        before, result = shuffle_files(spark), function(*arguments)
+        set_aside.update(shuffle_files(spark) - before)
+        return result
+
+    return noting
+
+
+def test_a_large_catalogue_is_searched_in_waves_with_the_same_offers(spark, monkeypatch):
+    random, shelves_searched = np.random.default_rng(2), []
+    own, theirs = random.normal(size=(200, 7)), random.normal(size=(120, 7))
+    users, items = (
+        spark.createDataFrame([(at, row, 0.0) for at, row in enumerate(side)], [key, "factors", "bias"])
+        for key, side in (("user_id", own.tolist()), ("item_id", theirs.tolist()))
+    )
+    order = np.argsort(-own @ theirs.T).tolist()
+    rated = spark.createDataFrame([(at, row[0]) for at, row in enumerate(order)], ["user_id", "item_id"])
+
+    def watched(probes, *arguments, apply=dense.apply_in_slices, **named):
+        shelves_searched.append({row.shelf for row in probes.select("shelf").collect()})
+        return apply(probes, *arguments, **named)
+
+    monkeypatch.setattr(dense, "VALUES_PER_SIDE", 400)
+    monkeypatch.setattr(dense, "apply_in_slices", watched)
+    offers = FactorModel(users, items, 0.0).recommend(rated, items_per_box=10)
+    assert [row[2] for row in tuples(offers, "user_id", "item_rank")] == sum((row[1:6] for row in order), [])
+    _, *waves = shelves_searched
+    assert len(waves) > 1 and sum(map(len, waves)) == len(set().union(*waves))
+
+
 def test_dealing_out_hot_entities_changes_nothing(spark, matrix):
     cells = spark.createDataFrame(cells_of(matrix), "user_id long, item_id string, rating double")
     whole, dealt = (fit_factors(cells, rank=3, max_sweeps=1, cells_per_block=size) for size in (10_000, 32))
