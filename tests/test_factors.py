@@ -215,6 +215,26 @@ def test_dealing_out_hot_entities_changes_nothing(spark, matrix):
     assert_close(tuples(dealt.items, "item_id"), tuples(whole.items, "item_id"))
 
 
+def test_communities_shorten_the_routes_and_change_no_weight(spark, monkeypatch):
+    random, sent = np.random.default_rng(3), []
+    circles = [(user, 40 * at + user % 40) for user in range(400) for at in range(8) if (user // 40 + at) % 4]
+    bestseller = [(user, -1) for user in range(300, 420)]
+    rows = [(user, item, float(random.integers(6))) for user, item in circles + bestseller]
+    cells = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+
+    def watched(side, partners, *arguments, solve=sparse_fit._solve_blocks):
+        sent.append(partners.weights.selectExpr("sum(size(route))").first()[0])
+        return solve(side, partners, *arguments)
+
+    monkeypatch.setattr(sparse_fit, "_solve_blocks", watched)
+    monkeypatch.setattr(sparse_fit, "PIECES_PER_BLOCK", 4)
+    monkeypatch.setattr("modelyard.operators.factors.communities.MAX_PARTNERS", 50)
+    plain, grouped = (fit_factors(cells, 3, max_sweeps=1, cells_per_block=size) for size in (10_000, 250))
+    assert sum(sent[2:]) < 0.5 * sum(sent[:2])
+    assert_close(tuples(grouped.users, "user_id"), tuples(plain.users, "user_id"))
+    assert_close(tuples(grouped.items, "item_id"), tuples(plain.items, "item_id"))
+
+
 @pytest.mark.parametrize("penalty", [0.1, 2.0])
 def test_wide_fit_nears_the_minimum_and_logs_its_error(spark, matrix, penalty, caplog):
     columns = {f"p{index}": column for index, column in enumerate(matrix.T)}
