@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from modelyard.llm.words import Runs
+from modelyard.llm.words import Runs, release_memory
 from modelyard.sources.folders import read_bytes
 
 Built = TypeVar("Built")
@@ -41,6 +41,7 @@ def once_per_worker(
     def get() -> Built:
         if "built" not in shared.value:
             shared.value["built"] = build(shared.value["content"])
+            release_memory()
         return shared.value["built"]
 
     return get

@@ -1,5 +1,7 @@
 """Words and runs of words as 64-bit fingerprints, for a batch of texts inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,18 +39,30 @@ class Runs(NamedTuple):
         return pa.ListArray.from_arrays(pa.array(self.offsets(), pa.int32()), self.values.astype(dtype))
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow and the C library have freed.
+
+    Workers outlive their tasks, and each allocator would otherwise keep the most that it has ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def small_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each about ``SLICE_BYTES`` long, which bounds working memory."""
+    """Consecutive ranges of whole texts, each about ``SLICE_BYTES`` long, which bounds working memory.
+
+    That memory is released after the last of them.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = [*run_starts(ends // SLICE_BYTES).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    yield from (slice(start, end) for start, end in pairwise(cuts))
+    release_memory()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that are cut by the size of a text column."""
     yield from (batch[rows] for batch in batches for rows in small_slices(batch[column]))
-    # Workers outlive their tasks, and would otherwise keep the most memory that any task has needed.
-    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
