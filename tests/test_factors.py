@@ -153,6 +153,24 @@ def test_the_objective_of_a_large_catalogue_shuffles_no_factors_per_pair(spark,
     assert tuples(measured) == [(1, 1.0, 1.0, 0.75, 1.75)]
 
 
+@pytest.mark.parametrize("rows_per_salt", [2, 50_000])
+def test_much_rated_items_are_shuffled_once_to_as_few_blocks_as_fit(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr("modelyard.operators.factors.model.BROADCAST_WEIGHTS", 0)
+    monkeypatch.setattr("modelyard.operators.skew.ROWS_PER_SALT", rows_per_salt)
+    weights = [(key, [1.0, float(key)], key / 2) for key in range(30)]
+    users = spark.createDataFrame(weights, ["user_id", "factors", "bias"])
+    items = spark.createDataFrame(weights[:4], ["item_id", "factors", "bias"])
+    known = [(user, item) for user in range(30) for item in range(3)] + [(29, 2)]
+    pairs = spark.createDataFrame([*known, (30, 1), (1, 9), (None, 1), (1, None)], "user_id int, item_id int")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    scored = FactorModel(users, items, 3.0).score(pairs)
+    exchanges = shuffled_columns(scored._jdf.queryExecution().executedPlan().initialPlan())
+    assert sum("item_factors" in names for names in exchanges) == 1
+    assert scored.rdd.getNumPartitions() == 4
+    expected = [(user, item, 1.0 + user * item, 4 + user * item + (user + item) / 2) for user, item in known]
+    assert tuples(scored, "user_id", "item_id") == expected
+
+
 def shuffle_files(spark) -> set[Path]:
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
