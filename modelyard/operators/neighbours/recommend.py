@@ -4,17 +4,18 @@
 and ``similarity`` for each ``user_id``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordering import best_first, top_per_key
-from modelyard.operators.skew import salted_join
+from modelyard.operators.skew import core_count, salted_join, task_count
 from modelyard.sources.folders import materialise
 
 CELL = ["user_id", "item_id"]
 
 # Every follower of a neighbour is joined to all of that neighbour's ratings, so salting starts early.
 FOLLOWERS_PER_SALT = 5000
+CELLS_PER_TASK = 200_000
 
 
 def neighbour_ratings(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
@@ -24,6 +25,16 @@ def neighbour_ratings(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     return salted_join(materialise(neighbours), rated, ["neighbour_id"], ["user_id"], **salting)
 
 
+def _by_cell(rated: DataFrame, cells: DataFrame) -> GroupedData:
+    """The neighbours' ratings by user and item, in a number of tasks that grows with the ``cells``.
+
+    A user's neighbours lie in different tasks, so aggregating before the shuffle would merge hardly any rows.
+    It would only hold them all in memory, and spill them.
+    """
+    tasks = task_count(cells, max(cells.count() // CELLS_PER_TASK, core_count(cells)))
+    return rated.repartition(tasks, *CELL).groupBy(*CELL)
+
+
 def neighbour_means(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     """Per user and item: how many neighbours rated it, and their plain ``mean_rating``.
 
@@ -32,14 +43,10 @@ def neighbour_means(neighbours: DataFrame, cells: DataFrame) -> DataFrame:
     counted = neighbours.select(
         "user_id", "neighbour_id", F.count("*").over(Window.partitionBy("user_id")).alias("neighbour_count")
     )
-    return (
-        neighbour_ratings(counted, cells)
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").cast("int").alias("rater_count"),
-            F.avg("rating").alias("mean_rating"),
-            F.when(F.count("*") == F.max("neighbour_count"), F.avg("rating")).alias("strict_mean"),
-        )
+    return _by_cell(neighbour_ratings(counted, cells), cells).agg(
+        F.count("*").cast("int").alias("rater_count"),
+        F.avg("rating").alias("mean_rating"),
+        F.when(F.count("*") == F.max("neighbour_count"), F.avg("rating")).alias("strict_mean"),
     )
 
 
@@ -51,7 +58,7 @@ def unseen_items(scores: DataFrame, cells: DataFrame) -> DataFrame:
 def recommend_from_neighbours(neighbours: DataFrame, cells: DataFrame, list_length: int = 5) -> DataFrame:
     """Each user's best unseen items by the neighbours' mean rating, as ``score`` and ``item_rank``."""
     rated = neighbour_ratings(neighbours.select("user_id", "neighbour_id"), cells)
-    scores = rated.groupBy(*CELL).agg(F.avg("rating").alias("score"))
+    scores = _by_cell(rated, cells).agg(F.avg("rating").alias("score"))
     return top_per_key(
         unseen_items(scores, cells), ["user_id"], best_first("score", "item_id"), list_length, "item_rank"
     )
